@@ -1,0 +1,175 @@
+"""Parquet tables that grow by one numbered folder per batch.
+
+A commit counts once Spark has marked its folder complete, so readers see all of a batch or none
+of it, and a batch that is run again writes the same folder instead of adding rows. A commit
+holds only what its batch changed, so its cost does not grow with the table. Each table has one
+writer at a time. Old folders are never removed here; `obsolete_folders` names those that a
+retention job may take.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from hazeline.sources.folders import child, is_complete, list_names
+
+COMMIT = "commit"
+SNAPSHOT = "snapshot"
+
+Transform = Callable[[DataFrame], DataFrame]
+
+
+class CommittedTable:
+    """What all such tables share: writing commits and finding the complete ones.
+
+    Args:
+        sort_by: columns to sort each file by, so that filters on them can skip most of it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, sort_by: Sequence[str] = ()):
+        self.spark = spark
+        self.path = path
+        self.schema = StructType.fromDDL(schema)
+        self.sort_by = sort_by
+
+    def commit(self, version: int, rows: DataFrame) -> None:
+        """Store `rows` as commit `version`, in place of an earlier attempt at it."""
+        self._write(rows, self._folder(COMMIT, version))
+
+    def has(self, version: int) -> bool:
+        """Whether a commit is complete."""
+        return is_complete(self.spark, self._folder(COMMIT, version))
+
+    def next_version(self) -> int:
+        """The number after the last complete commit's; 0 for a new table."""
+        return max(self._versions(COMMIT), default=-1) + 1
+
+    def read_commit(self, version: int) -> DataFrame:
+        """The rows of one commit."""
+        return self._scan([self._folder(COMMIT, version)])
+
+    def _folder(self, kind: str, version: int) -> str:
+        return child(self.path, f"{kind}-{version:010d}")
+
+    def _versions(self, kind: str, before: int | None = None) -> list[int]:
+        """Complete versions in order. They are written in turn, so only the last can be unfinished."""
+        names = (name.partition("-") for name in list_names(self.spark, self.path))
+        found = sorted(int(number) for prefix, _, number in names if prefix == kind and number.isdigit())
+        versions = [version for version in found if before is None or version < before]
+        while versions and not is_complete(self.spark, self._folder(kind, versions[-1])):
+            versions.pop()
+        return versions
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.sort_by)
+        rows.write.mode("overwrite").parquet(folder)
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        if folders:
+            return self.spark.read.schema(self.schema).parquet(*folders)
+        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
+        return self.spark.range(1).select(*nulls).limit(0)
+
+
+class CommitLog(CommittedTable):
+    """A table whose commits are read as they were written."""
+
+    def read(self, since: int = 0) -> DataFrame:
+        """The rows of all commits, or of those from a version on."""
+        return self._scan([self._folder(COMMIT, version) for version in self._versions(COMMIT) if version >= since])
+
+    def latest(self) -> DataFrame:
+        """The rows of the last commit alone, for results that are published whole each time."""
+        return self._scan([self._folder(COMMIT, version) for version in self._versions(COMMIT)[-1:]])
+
+
+class FoldedTable(CommittedTable):
+    """A table whose content is `fold` applied to the union of its commits.
+
+    `fold` is an aggregation that can be applied to its own output, such as sums or the newest
+    row per key. Every `compact_every` commits the content is stored as a snapshot, so a read
+    never opens more folders than that.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        fold: Transform,
+        sort_by: Sequence[str] = (),
+        compact_every: int = 32,
+    ):
+        super().__init__(spark, path, schema, sort_by)
+        self.fold = fold
+        self.compact_every = compact_every
+
+    def commit(self, version: int, rows: DataFrame) -> None:
+        settled = self._live_folders(before=version)
+        if len(settled) >= self.compact_every:
+            self._write(self.fold(self._scan(settled)), self._folder(SNAPSHOT, version - 1))
+        super().commit(version, rows)
+
+    def read(self, before: int | None = None, narrow: Transform | None = None) -> DataFrame:
+        """The table as it is now, or as it was before a commit.
+
+        `narrow` picks whole keys out of the stored rows, so that only those are folded.
+        """
+        stored = self._scan(self._live_folders(before))
+        return self.fold(narrow(stored) if narrow else stored)
+
+    def obsolete_folders(self) -> list[str]:
+        """Folders that the newest snapshot has made unnecessary."""
+        stored = {self._folder(kind, version) for kind in (COMMIT, SNAPSHOT) for version in self._versions(kind)}
+        return sorted(stored - set(self._live_folders()))
+
+    def _live_folders(self, before: int | None = None) -> list[str]:
+        snapshots = self._versions(SNAPSHOT, before)[-1:]
+        covered = max(snapshots, default=-1)
+        commits = [version for version in self._versions(COMMIT, before) if version > covered]
+        return [self._folder(SNAPSHOT, v) for v in snapshots] + [self._folder(COMMIT, v) for v in commits]
+
+
+class KeyedTable(FoldedTable):
+    """A table with one row per key, changed by upserts and deletions."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        sort_by: Sequence[str] = (),
+        compact_every: int = 32,
+    ):
+        stored_schema = f"{schema}, deleted boolean, version bigint"
+        super().__init__(spark, path, stored_schema, self._newest, sort_by, compact_every)
+        self.keys = list(keys)
+        self.values = [name for name in self.schema.names[:-2] if name not in keys]
+
+    def commit(self, version: int, rows: DataFrame) -> None:
+        """Upsert `rows`, at most one per key. Those whose optional `deleted` is true remove their key."""
+        if "deleted" not in rows.columns:
+            rows = rows.withColumn("deleted", F.lit(False))
+        super().commit(version, rows.withColumn("version", F.lit(version)))
+
+    def replace(self, version: int, old: DataFrame, new: DataFrame) -> None:
+        """Turn the stored rows `old` into `new`, committing only the keys in which they differ."""
+        before = old.select(*self.keys, F.struct(*self.values).alias("old"))
+        after = new.select(*self.keys, F.struct(*self.values).alias("new"))
+        changed = before.join(after, self.keys, "full").where(~F.col("old").eqNullSafe(F.col("new")))
+        self.commit(version, changed.select(*self.keys, "new.*", F.col("new").isNull().alias("deleted")))
+
+    def read(self, before: int | None = None, narrow: Transform | None = None) -> DataFrame:
+        return super().read(before, narrow).drop("deleted", "version")
+
+    def _newest(self, stored: DataFrame) -> DataFrame:
+        others = [name for name in self.schema.names if name not in self.keys]
+        newest = stored.groupBy(*self.keys).agg(*(F.max_by(name, "version").alias(name) for name in others))
+        return newest.where(~F.col("deleted")).select(*self.schema.names)

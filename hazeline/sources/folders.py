@@ -1,0 +1,73 @@
+"""Folders on any file system that Spark can reach, and work folders for intermediate results."""
+
+from __future__ import annotations
+
+import re
+import tempfile
+import uuid
+
+from pyspark.sql import SparkSession
+
+from hazeline.errors import NoSharedFolderError, OutputExistsError
+
+SUCCESS_MARKER = "_SUCCESS"
+
+
+def child(folder: str, *names: str) -> str:
+    """A path or URI below `folder`."""
+    return "/".join([str(folder).rstrip("/"), *names])
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether Spark finished writing a folder."""
+    return exists(spark, child(folder, SUCCESS_MARKER))
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly inside a folder; none if it is absent."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return [status.getPath().getName() for status in file_system.listStatus(location)]
+
+
+def refuse_existing(spark: SparkSession, folder: str, replace: bool) -> None:
+    """Fail before any work is done if `folder` exists and may not be replaced."""
+    if not replace and exists(spark, folder):
+        raise OutputExistsError(f"{folder} already exists; ask for it to be replaced or name another folder")
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder, which every executor can reach.
+
+    It comes from `spark.checkpoint.dir`. Only a session on a single machine may do without
+    that setting, and gets a temporary folder.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured is None and not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise NoSharedFolderError("set spark.checkpoint.dir to a folder that all executors can reach")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="hazeline-"))
+    return context.getCheckpointDir()
+
+
+def work_folder(spark: SparkSession, label: str) -> str:
+    """Make a new, empty folder in the shared folder. It is removed when the application ends."""
+    folder = child(shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder
+
+
+def _locate(spark: SparkSession, path: str):
+    """The Hadoop file system and path objects for a path or URI."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
