@@ -5,18 +5,19 @@ Weeks here are numbered, as (year, week). See `WeekRule` for what happens at yea
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.defaults import TOP_CHANGES
-from hazeline.functions.calendar import CALENDAR_WEEKS, WEEK_RULES, WeekRule, year_and_week
+from hazeline.functions.calendar import CALENDAR_WEEKS, WEEK_RULES, WeekRule, utc_date, year_and_week
 from hazeline.functions.text import comma_line, padded_change, padded_week, report_line
 from hazeline.operators.changes import largest_change, with_deltas
 from hazeline.operators.filters import complete
+from hazeline.operators.joins import KeyFilter, salted_join
 from hazeline.operators.ranking import number_rows, top_k
-from hazeline.operators.totals import means_by
+from hazeline.operators.totals import means_by, merge_totals, totals_by, with_mean
 
 # Year over year, means are rounded half-up before they are subtracted, and changes before they are ranked.
 MEAN_DECIMALS = 6
@@ -40,11 +41,21 @@ def largest_weekly_change(weekly: DataFrame, by: Sequence[str] = ("county",)) ->
     )
 
 
-def weekly_change_by_week_rule(readings: DataFrame) -> DataFrame:
-    """Each county's largest weekly change under every named week rule, from one scan."""
-    weeks = (F.struct(F.lit(name).alias("week_rule"), *year_and_week(rule)) for name, rule in WEEK_RULES.items())
-    labelled = complete(readings).select("county", "aqi", F.inline(F.array(*weeks)))
-    weekly = means_by(labelled, "county", "week_rule", "year", "week")
+def weekly_change_by_week_rule(readings: DataFrame, rules: Mapping[str, WeekRule] = WEEK_RULES) -> DataFrame:
+    """Each county's largest weekly change under several named week rules.
+
+    The readings are totalled once, over the stretches of days that no rule divides. Each rule
+    then puts its own weeks together from those.
+    """
+    cuts = (WeekRule(first_day).start(utc_date()) for first_day in sorted({rule.first_day for rule in rules.values()}))
+    stretches = totals_by(complete(readings), "county", F.greatest(F.trunc(utc_date(), "year"), *cuts).alias("day"))
+    day = F.col("day")
+    weeks = (
+        F.struct(F.lit(name).alias("week_rule"), rule.year(day).alias("year"), rule.week(day).alias("week"))
+        for name, rule in rules.items()
+    )
+    labelled = stretches.repartition("county").select("*", F.inline(F.array(*weeks)))
+    weekly = with_mean(merge_totals(labelled, "county", "week_rule", "year", "week"))
     return largest_weekly_change(weekly, by=["county", "week_rule"]).drop("n_weeks")
 
 
@@ -78,16 +89,16 @@ def rank_all_changes(changes: DataFrame) -> DataFrame:
     return number_rows(changes, _change_order(), name="rank", first=0).withColumn("line", change_line())
 
 
-def watchlist_top_changes(weekly: DataFrame, watchlists: DataFrame, k: int = TOP_CHANGES) -> DataFrame:
+def watchlist_top_changes(readings: DataFrame, watchlists: DataFrame, k: int = TOP_CHANGES) -> DataFrame:
     """The top `k` yearly changes among the counties of every watchlist.
 
     A list's top `k` can only come from its counties' own top `k`. Those are found once per
     county, however many lists it is on, and only they are copied to the lists.
     """
-    entries = watchlists.select("watchlist_id", "county").distinct()
-    changes = largest_yearly_changes(weekly.join(entries.select("county").distinct(), "county", "left_semi"))
-    contenders = top_k(changes, _change_order(), k, by=["county"])
-    return top_changes(entries.join(contenders, "county"), k, by=["watchlist_id"])
+    entries = complete(watchlists, ["county"]).select("watchlist_id", "county").distinct()
+    watched = KeyFilter(watchlists, ["county"]).candidates(readings)
+    contenders = top_k(largest_yearly_changes(weekly_means(watched)), _change_order(), k, by=["county"])
+    return top_changes(salted_join(entries, contenders, "county"), k, by=["watchlist_id"])
 
 
 def change_item() -> Column:

@@ -83,11 +83,16 @@ def rolling_means(readings: DataFrame, spans: Sequence[int] = (7, 30)) -> DataFr
     """Daily means, with the mean of all readings in the last so many calendar days as `mean_<span>d`."""
     daily = totals_by(complete(readings), "county", time_slot(DAY_MS).cast("int").alias("day"))
 
-    def trailing(span: int) -> Column:
-        frame = Window.partitionBy("county").orderBy("day").rangeBetween(1 - span, 0)
-        return F.sum("aqi_sum").over(frame) / F.sum("n_readings").over(frame)
+    def running(name: str, days_ago: int) -> Column:
+        frame = Window.partitionBy("county").orderBy("day").rangeBetween(Window.unboundedPreceding, -days_ago)
+        return F.coalesce(F.sum(name).over(frame), F.lit(0))
 
-    rolled = daily.withColumns({f"mean_{span}d": trailing(span) for span in spans})
+    # Spark adds up a sliding frame anew for every row. A difference of running sums costs the same for any span.
+    def trailing(name: str, span: int) -> Column:
+        return running(name, 0) - running(name, span)
+
+    means = {f"mean_{span}d": trailing("aqi_sum", span) / trailing("n_readings", span) for span in spans}
+    rolled = daily.withColumns(means)
     return with_mean(rolled).withColumn("day", F.date_from_unix_date("day"))
 
 

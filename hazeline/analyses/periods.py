@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hazeline.functions.calendar import CYCLES, ISO_WEEKS, MONTH, SUNDAY_WEEKS, WEEKDAY, Cycle, utc_date
 from hazeline.operators.filters import complete
 from hazeline.operators.ranking import extremes
-from hazeline.operators.totals import totals_by, with_mean
+from hazeline.operators.totals import summed_totals, totals_by, with_mean
 
 
 def calendar_fields(readings: DataFrame) -> DataFrame:
@@ -36,11 +36,18 @@ def period_means(readings: DataFrame, cycle: Cycle) -> DataFrame:
     return with_mean(totals).withColumn("period", cycle.name(F.col("period")))
 
 
-def by_both_cycles(rows: DataFrame) -> DataFrame:
-    """Two rows for each row with a `day`: as (unit, period), its weekday and its month."""
-    day = F.col("day")
-    periods = (F.struct(F.lit(c.unit).alias("unit"), c.name(c.number(day)).alias("period")) for c in CYCLES)
-    return rows.select("*", F.inline(F.array(*periods)))
+def totals_in_both_cycles(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add up totals that have a `day` by weekday and by month, as (unit, period) within the groups `by`."""
+    units = [cycle.unit for cycle in CYCLES]
+    numbered = totals.withColumns({cycle.unit: cycle.number(F.col("day")) for cycle in CYCLES})
+    summed = numbered.groupingSets([[*by, unit] for unit in units], *by, *units).agg(*summed_totals())
+    return summed.select(
+        *by,
+        F.coalesce(*(F.when(F.isnotnull(unit), unit) for unit in units)).alias("unit"),
+        F.coalesce(*(cycle.name(F.col(cycle.unit)) for cycle in CYCLES)).alias("period"),
+        "n_readings",
+        "aqi_sum",
+    )
 
 
 def period_extremes(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -55,8 +62,8 @@ def period_extremes(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def county_period_extremes(readings: DataFrame) -> DataFrame:
     """Each county's own best and worst weekday, and its best and worst month, from one scan."""
-    periods = by_both_cycles(complete(readings).withColumn("day", utc_date()))
-    means = with_mean(totals_by(periods, "county", "unit", "period"))
+    singles = complete(readings).withColumns({"day": utc_date(), "n_readings": F.lit(1), "aqi_sum": F.col("aqi")})
+    means = with_mean(totals_in_both_cycles(singles, by=["county"]))
     return extremes(means, ["mean_aqi", "period"], by=["county", "unit"]).select(
         "county",
         "unit",

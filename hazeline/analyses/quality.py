@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.defaults import SCALE_MAX
-from hazeline.operators.filters import complete, rejected
+from hazeline.operators.filters import READING_COLUMNS, complete, rejected
 from hazeline.sources.exports import UNREADABLE, parse_exports
-from hazeline.sources.reading_lines import READING_COLUMNS, parse_lines
+from hazeline.sources.reading_lines import parse_lines
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ def quality_profile(readings: DataFrame, counties: DataFrame) -> DataFrame:
 
 
 def reconcile(exported: DataFrame, archived: DataFrame) -> DataFrame:
-    """Per county, on how many times two tables of readings give equal or different sets of values, or only one has any."""
+    """Per county, at how many times two tables give equal or different sets of values, or only one has any."""
     in_export, in_archive = F.col("in_export"), F.col("in_archive")
     values = (
         _stack([exported, archived])

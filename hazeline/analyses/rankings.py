@@ -13,12 +13,14 @@ from hazeline.operators.filters import TimeRange, complete
 from hazeline.operators.ranking import number_rows, top_k
 from hazeline.operators.totals import means_by
 
+# The two sides of a ranking read one list from opposite ends, ties included.
+RANKED_BY = ("mean_aqi", "county")
 SIDES = {"cleanest": F.asc, "most_polluted": F.desc}
 
 
 def side_order(side: str) -> list[Column]:
-    """The order of a ranking. The two sides read one list from opposite ends, ties included."""
-    return [SIDES[side]("mean_aqi"), SIDES[side]("county")]
+    """The order of the 'cleanest' or the 'most_polluted' side of a ranking."""
+    return [SIDES[side](name) for name in RANKED_BY]
 
 
 def county_means(readings: DataFrame, period: TimeRange = REPORT_YEAR) -> DataFrame:
@@ -33,8 +35,13 @@ def yearly_county_means(readings: DataFrame) -> DataFrame:
 
 def leaderboards(means: DataFrame, by: Sequence[str], k: int = TOP_COUNTIES) -> DataFrame:
     """Per group of county means, the `k` cleanest and the `k` most polluted, with `side` and `position`."""
-    cleanest, polluted = (top_k(means, side_order(side), k, by).withColumn("side", F.lit(side)) for side in SIDES)
-    return cleanest.unionByName(polluted)
+    both_sides = means.withColumn("side", F.explode(F.lit(list(SIDES))))
+    order = [
+        direction(F.when(F.col("side") == side, F.col(name)))
+        for side, direction in SIDES.items()
+        for name in RANKED_BY
+    ]
+    return top_k(both_sides, order, k, by=[*by, "side"])
 
 
 def state_county_rankings(readings: DataFrame, counties: DataFrame, k: int = TOP_COUNTIES) -> DataFrame:

@@ -35,11 +35,7 @@ class Report(ABC):
 
     def compute(self, readings: DataFrame) -> DataFrame:
         """The report's rows for typed readings."""
-        return self.rows(self.totals(readings))
-
-    def totals(self, readings: DataFrame) -> DataFrame:
-        """The totals of the kept readings at the report's grain."""
-        return totals_by(complete(readings).where(self.keeps()), *self.grain())
+        return self.rows(totals_by(complete(readings).where(self.keeps()), *self.grain()))
 
     def keeps(self) -> Column:
         """Whether a reading takes part."""
@@ -47,15 +43,15 @@ class Report(ABC):
 
     @abstractmethod
     def grain(self) -> list[Column]:
-        """The keys by which readings are totalled."""
+        """The keys by which readings are totalled. They depend on a reading's county and UTC date alone."""
 
     @abstractmethod
     def rows(self, totals: DataFrame) -> DataFrame:
         """The typed result."""
 
     @abstractmethod
-    def order(self) -> Column:
-        """The order in which rows are printed."""
+    def in_order(self, rows: DataFrame) -> DataFrame:
+        """The rows in the order in which they are printed."""
 
     @abstractmethod
     def line(self) -> Column:
@@ -82,14 +78,14 @@ class PeriodExtremes(Report):
         label = F.when(F.col("extreme") == "lowest", self.lowest_label).otherwise(self.highest_label)
         return ends.select("extreme", "period", "mean_aqi", F.concat(label, "period").alias("label"))
 
-    def order(self) -> Column:
-        return F.when(F.col("extreme") == "lowest", 1).otherwise(2)
+    def in_order(self, rows: DataFrame) -> DataFrame:
+        return rows.orderBy(F.col("extreme") == "highest").limit(2)
 
     def line(self) -> Column:
         return report_line("label", "mean_aqi")
 
     def entries(self, rows: DataFrame) -> DataFrame:
-        return rows.select(self.order(), "period", "mean_aqi")
+        return rows.select(F.when(F.col("extreme") == "lowest", 1).otherwise(2), "period", "mean_aqi")
 
 
 @dataclass(frozen=True)
@@ -110,8 +106,8 @@ class CountyRanking(Report):
         ranked = top_k(with_mean(totals), rankings.side_order(self.side), self.k)
         return ranked.select("position", "county", "mean_aqi")
 
-    def order(self) -> Column:
-        return F.col("position")
+    def in_order(self, rows: DataFrame) -> DataFrame:
+        return rows.orderBy("position").limit(self.k)
 
     def line(self) -> Column:
         return report_line("county", "mean_aqi")
@@ -134,14 +130,14 @@ class LargestWeeklyChange(Report):
     def rows(self, totals: DataFrame) -> DataFrame:
         return changes.largest_weekly_change(with_mean(totals)).select("county", "max_change")
 
-    def order(self) -> Column:
-        return F.col("county")
+    def in_order(self, rows: DataFrame) -> DataFrame:
+        return rows.orderBy("county")
 
     def line(self) -> Column:
         return report_line("county", "max_change")
 
     def entries(self, rows: DataFrame) -> DataFrame:
-        return number_rows(rows, [self.order()]).select("position", "county", "max_change")
+        return number_rows(rows, [F.asc("county")]).select("position", "county", "max_change")
 
 
 @dataclass(frozen=True)
@@ -163,8 +159,8 @@ class TopYearlyChanges(Report):
     def rows(self, totals: DataFrame) -> DataFrame:
         return changes.top_changes(changes.largest_yearly_changes(with_mean(totals)), self.k)
 
-    def order(self) -> Column:
-        return F.col("rank")
+    def in_order(self, rows: DataFrame) -> DataFrame:
+        return rows.orderBy("rank").limit(self.k)
 
     def line(self) -> Column:
         return changes.change_line()

@@ -46,10 +46,13 @@ def coverage_from_sketches(sketches: DataFrame) -> DataFrame:
 
 
 def reading_sample(readings: DataFrame, size: int = 20, seed: int = 0) -> DataFrame:
-    """`size` random readings of every county and year, each with the `weight` of readings it stands for."""
-    dated = complete(readings).select("county", utc_year().alias("year"), "aqi", "epoch_ms")
+    """`size` random readings of every county and year, each with the `weight` of readings it stands for.
+
+    Repeated readings get separate chances through a `row_id` column; see `with_row_ids`.
+    """
+    dated = complete(readings).select("county", utc_year().alias("year"), "aqi", "epoch_ms", "row_id")
     drawn = stratified_sample(dated, ["county", "year"], size, seed).withColumnRenamed("stratum_size", "n_readings")
-    return drawn.withColumn("weight", F.col("n_readings") / F.least("n_readings", F.lit(size)))
+    return drawn.drop("row_id").withColumn("weight", F.col("n_readings") / F.least("n_readings", F.lit(size)))
 
 
 def _merge_sketches(sketches: DataFrame, key: str) -> DataFrame:

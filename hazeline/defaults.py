@@ -1,5 +1,6 @@
 """The standard parameters of the reports. Each can be overridden where it is used."""
 
+from hazeline.functions.calendar import HOUR_MS
 from hazeline.operators.filters import TimeRange
 
 # The reporting year: 2020 in UTC, without its last second.
@@ -26,3 +27,6 @@ TOP_CHANGES = 25
 # Air is unhealthy above the first value; the index is defined from 0 to the second.
 UNHEALTHY_ABOVE = 100
 SCALE_MAX = 500
+
+# A message of the live feed is late if it is received more than 72 hours after its reading.
+MAX_DELAY_MS = 72 * HOUR_MS

@@ -9,6 +9,10 @@ class OutputExistsError(HazelineError):
     """The output folder is already there and the job was not told to replace it."""
 
 
+class NoOutputError(HazelineError):
+    """A folder holds no finished version of what was asked for."""
+
+
 class RejectedInputError(HazelineError):
     """A strict job met input that it could not use."""
 
@@ -18,5 +22,9 @@ class RejectedInputError(HazelineError):
         self.quarantine = quarantine
 
 
+class CheckpointMismatchError(HazelineError):
+    """A stream's checkpoint and its tables do not belong together."""
+
+
 class NoSharedFolderError(HazelineError):
     """A cluster session names no folder that all of its machines can reach."""

@@ -67,7 +67,7 @@ class Cycle:
 
     def name(self, number: Column) -> Column:
         """The full upper-case English name of a period number."""
-        return F.element_at(F.lit(list(self.names)), number)
+        return F.elt(number, *map(F.lit, self.names))
 
 
 WEEKDAY = Cycle("weekday", "DAYOFWEEK", WEEKDAYS)

@@ -1,5 +1,6 @@
 """Batch jobs that write their results.
 
-A job is given one output folder and writes named subfolders into it, such as `report`,
-`readings` and `quarantine`. Replacing an output rewrites those subfolders and nothing else.
+A job is given one output folder and writes named results into a new version of it, such as
+`report`, `readings` and `quarantine`. They replace the earlier ones together, and only if the job
+succeeds; see `hazeline.sources.versions`.
 """

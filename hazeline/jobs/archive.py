@@ -1,4 +1,7 @@
-"""Stored tables that the feed's new readings, corrections and withdrawals keep up to date."""
+"""Stored tables that the feed's new readings, corrections and withdrawals keep up to date.
+
+Batches of messages may come in any order, overlap or be repeated. Each is applied whole or not at all.
+"""
 
 from __future__ import annotations
 
@@ -6,76 +9,77 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.functions.calendar import CALENDAR_WEEKS, WeekRule, year_and_week
-from hazeline.operators.filters import accepted, complete, matching, rejected
+from hazeline.operators.filters import READING_COLUMNS, accepted, complete, rejected
+from hazeline.operators.joins import KeyFilter
 from hazeline.operators.revisions import (
     READING_KEY,
     amend,
     check_messages,
+    new_winners,
     usable_messages,
     value_messages,
     winning_messages,
 )
-from hazeline.operators.totals import TOTALS_SCHEMA, merge_totals, totals_by, with_mean
-from hazeline.sources.commits import CommitLog, FoldedTable, KeyedTable
-from hazeline.sources.folders import child
+from hazeline.operators.totals import TOTALS_SCHEMA, summed_totals, totals_by, with_mean
+from hazeline.sources.stored import FoldedTable, KeyedTable, PublishedTable
 from hazeline.sources.tables import SCHEMAS
+from hazeline.sources.versions import VersionedFolder
 
 MESSAGE_SCHEMA = SCHEMAS["reading_feed"]
 ARCHIVE_SCHEMA = "county string, epoch_ms bigint, aqi int, message_id bigint"
 WEEK_KEY = ["county", "year", "week"]
-WEEK_SCHEMA = f"county string, year int, week int, {TOTALS_SCHEMA}"
 
 
 class ReadingArchive:
     """The archive with the feed merged in.
 
     Corrections reach back years, so merging by rewriting would rewrite nearly everything each
-    time. A merge therefore commits only its batch's winning messages, and readers apply them to
+    time. A merge therefore stores only its batch's winning messages, and readers apply them to
     the stored rows. `compact` writes the merged rows out, so that later reads have less to apply.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        # Version n of the rows has all commits of messages before n worked in.
-        self.rows = CommitLog(spark, child(path, "rows"), ARCHIVE_SCHEMA)
-        self.messages = CommitLog(spark, child(path, "messages"), MESSAGE_SCHEMA)
+        self.folder = VersionedFolder(spark, path)
+        self.rows = PublishedTable(self.folder, "rows", ARCHIVE_SCHEMA)
+        self.messages = FoldedTable(self.folder, "messages", MESSAGE_SCHEMA, fold=winning_messages)
         self.quarantine = FoldedTable(
-            spark, child(path, "quarantine"), f"{MESSAGE_SCHEMA}, reason string", lambda rows: rows.distinct()
+            self.folder, "quarantine", f"{MESSAGE_SCHEMA}, reason string", fold=lambda ignored: ignored.distinct()
         )
 
     def create(self, readings: DataFrame) -> None:
         """Store the complete readings as the first version, unless there is one already."""
-        if not self.rows.next_version():
-            self.rows.commit(0, complete(readings).withColumn("message_id", F.lit(None)))
+        if not self.folder.n_versions():
+            with self.folder.new_version() as version:
+                self.rows.write(version, complete(readings).withColumn("message_id", F.lit(None)))
 
     def merge(self, messages: DataFrame) -> None:
-        """Merge a batch of messages. Batches may come in any order, overlap or be repeated."""
-        version = self.messages.next_version()
+        """Merge a batch of messages. Those that cannot be used go to `quarantine`."""
         checked = check_messages(messages)
-        self.quarantine.commit(version, rejected(checked))
-        self.messages.commit(version, winning_messages(accepted(checked)))
+        with self.folder.new_version() as version:
+            self.quarantine.write(version, rejected(checked))
+            self.messages.write(version, winning_messages(accepted(checked)))
 
     def read(self) -> DataFrame:
         """All rows after the last finished merge. `message_id` is null in those that no message has touched."""
-        worked_in = max(self.rows.next_version() - 1, 0)
-        messages = self.messages.read()
-        if worked_in:
-            # Older messages still take part, for they may outrank one that was merged later.
-            messages = messages.join(self.messages.read(since=worked_in), READING_KEY, "left_semi")
-        return amend(self.rows.latest(), winning_messages(messages))
+        messages = self.messages.unfolded()
+        written = self.rows.last_written()
+        if written and written.number > 1:
+            # Older messages for these readings still take part, for they may outrank one that was merged later.
+            messages = KeyFilter(self.messages.written_since(written.number), READING_KEY).candidates(messages)
+        return amend(self.rows.read(), messages)
 
     def compact(self) -> None:
         """Write the merged rows as a new version. What `read` returns stays the same."""
-        version = self.messages.next_version()
-        if not self.rows.has(version):
-            self.rows.commit(version, self.read())
+        with self.folder.new_version() as version:
+            self.rows.write(version, self.read())
 
 
 class WeeklyMeansTable:
     """Weekly means that follow the feed.
 
-    A refresh recomputes only the weeks that its messages touch: the archive's totals, less the
-    archive rows that messages have replaced, plus the standing readings. As totals are
-    recomputed rather than adjusted, a repeated or interrupted refresh cannot count anything twice.
+    Each week keeps an exact count and sum. A message that wins over the known ones takes out what
+    its reading contributed so far and puts its own value in. No week is recounted, so a
+    correction to the busiest county costs as little as any other, and a repeated one does nothing.
 
     Args:
         archive: the readings that the feed amends, the same in every run; None if it stands alone.
@@ -84,60 +88,66 @@ class WeeklyMeansTable:
     def __init__(
         self, spark: SparkSession, path: str, archive: DataFrame | None = None, rule: WeekRule = CALENDAR_WEEKS
     ):
-        self.archive = None if archive is None else complete(archive)
+        self.archive = None if archive is None else complete(archive).select(*READING_COLUMNS)
         self.rule = rule
-        self.weeks = KeyedTable(spark, child(path, "weeks"), WEEK_SCHEMA, WEEK_KEY, sort_by=["year", "week"])
-        self.messages = FoldedTable(
-            spark,
-            child(path, "messages"),
-            f"{MESSAGE_SCHEMA}, year int, week int",
-            self._dated_winners,
-            sort_by=["year", "week"],
+        self.folder = VersionedFolder(spark, path)
+        self.winners = KeyedTable(
+            self.folder, "winners", f"{MESSAGE_SCHEMA}, is_first boolean, replaced_aqi int", READING_KEY
+        )
+        self.weeks = KeyedTable(
+            self.folder,
+            "weeks",
+            f"county string, year int, week int, {TOTALS_SCHEMA}, old_n bigint, old_sum bigint",
+            WEEK_KEY,
         )
 
-    def refresh(self, messages: DataFrame) -> int:
+    def refresh(self, messages: DataFrame) -> DataFrame:
         """Apply a batch of messages: upsert the weeks that change and delete those left empty.
 
-        The first refresh stores the archive's own weeks beforehand, as version 0. Returns the
-        number of the version that it made.
+        Returns those weeks, with their counts and means before and after. The first refresh
+        stores the archive's own weeks beforehand, as a version of their own.
         """
-        if self.archive is not None and not self.weeks.has(0):
-            self.weeks.commit(0, self._weekly_totals(self.archive))
-        batch = self.messages.next_version()
-        self.messages.commit(batch, self._dated_winners(usable_messages(messages)))
-        touched = matching(self.messages.read_commit(batch), WEEK_KEY, calendar=["year", "week"])
-        winners = self.messages.read(narrow=touched)
-        totals = self._weekly_totals(value_messages(winners))
-        if self.archive is not None:
-            totals = self._add_archive(totals, touched(self.weeks.read(before=1)), winners)
-        version = self.weeks.next_version()
-        self.weeks.replace(version, self.weeks.read(narrow=touched), totals)
-        return version
+        if self.archive is not None and not self.folder.n_versions():
+            with self.folder.new_version() as version:
+                totals = totals_by(self.archive, "county", *year_and_week(self.rule))
+                self.weeks.write(version, totals.withColumns({"old_n": F.lit(0), "old_sum": F.lit(0)}))
+        arrived = usable_messages(messages)
+        with self.folder.new_version() as version:
+            known = KeyFilter(arrived, READING_KEY).candidates(self.winners.unfolded())
+            winners = self.winners.write(version, new_winners(known, arrived))
+            changed = self.weeks.write(version, self._changed_weeks(winners))
+        return changed.selectExpr(
+            *WEEK_KEY,
+            "old_n",
+            "n_readings AS new_n",
+            "try_divide(old_sum, old_n) AS old_mean",
+            "try_divide(aqi_sum, n_readings) AS new_mean",
+        )
 
     def read(self) -> DataFrame:
         """(county, year, week, n_readings, mean_aqi) after the last finished refresh."""
-        return with_mean(self.weeks.read())
+        return with_mean(self.weeks.read().drop("old_n", "old_sum"))
 
-    def changes(self, version: int) -> DataFrame:
-        """The weeks whose count or sum a refresh changed, with counts and means before and after."""
-        after = with_mean(self.weeks.read_commit(version)).select(
-            *WEEK_KEY, F.col("n_readings").alias("new_n"), F.col("mean_aqi").alias("new_mean")
-        )
-        before = with_mean(self.weeks.read(before=version, narrow=matching(after, WEEK_KEY)))
+    def _changed_weeks(self, winners: DataFrame) -> DataFrame:
+        week = ["county", *year_and_week(self.rule)]
+        stored = self.weeks.read(KeyFilter(winners.select(*week), WEEK_KEY).candidates)
+        put_in = value_messages(winners).select(*week, F.lit(1).alias("n_readings"), F.col("aqi").alias("aqi_sum"))
+        taken_out = self._replaced_readings(winners).select(*week, F.lit(-1), -F.col("aqi").cast("bigint"))
         return (
-            after.join(before.toDF(*WEEK_KEY, "old_n", "old_mean"), WEEK_KEY, "left")
-            .fillna(0, ["old_n", "new_n"])
-            .select(*WEEK_KEY, "old_n", "new_n", "old_mean", "new_mean")
+            stored.withColumns({"old_n": F.col("n_readings"), "old_sum": F.col("aqi_sum")})
+            .unionByName(put_in.union(taken_out), allowMissingColumns=True)
+            .groupBy(*WEEK_KEY)
+            .agg(*summed_totals(), F.sum("old_n").alias("old_n"), F.sum("old_sum").alias("old_sum"))
+            .fillna(0, ["old_n", "old_sum"])
+            .where("n_readings <> old_n OR aqi_sum <> old_sum")
+            .withColumn("deleted", F.col("n_readings") == 0)
         )
 
-    def _add_archive(self, standing: DataFrame, archived: DataFrame, winners: DataFrame) -> DataFrame:
-        replaced = self._weekly_totals(self.archive.join(winners, READING_KEY, "left_semi"))
-        taken_out = replaced.withColumns({name: -F.col(name) for name in ("n_readings", "aqi_sum")})
-        merged = merge_totals(archived.unionByName(taken_out).unionByName(standing), *WEEK_KEY)
-        return merged.where(F.col("n_readings") > 0)
-
-    def _weekly_totals(self, readings: DataFrame) -> DataFrame:
-        return totals_by(readings, "county", *year_and_week(self.rule))
-
-    def _dated_winners(self, messages: DataFrame) -> DataFrame:
-        return winning_messages(messages).select("*", *year_and_week(self.rule))
+    def _replaced_readings(self, winners: DataFrame) -> DataFrame:
+        """What new winners displace: the value of an earlier message, or else the archive's rows."""
+        replaced = complete(winners.selectExpr("county", "replaced_aqi AS aqi", "epoch_ms"))
+        if self.archive is None:
+            return replaced
+        first = winners.where("is_first")
+        candidates = KeyFilter(first, READING_KEY).candidates(self.archive)
+        return replaced.unionByName(candidates.join(first, READING_KEY, "left_semi"))

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.operators.filters import accepted, rejected
-from hazeline.sources.commits import CommitLog, FoldedTable
 from hazeline.sources.exports import FAULT_SCHEMA, UNREADABLE, parse_exports
-from hazeline.sources.folders import child
 from hazeline.sources.parquet import cached
+from hazeline.sources.stored import AppendedTable, FoldedTable
+from hazeline.sources.versions import VersionedFolder
 
 LEDGER_SCHEMA = "file_id bigint, file_name string, delivered_ms bigint, readable boolean"
 RECORD_SCHEMA = "file_name string, position int, file_id bigint, county string, aqi int, epoch_ms bigint"
@@ -19,25 +19,25 @@ class DeliveredReadings:
     """The valid elements of each file's current delivery.
 
     A file's current delivery is its readable one with the greatest delivered_ms, then file_id.
-    The ledger lists the deliveries that are done and so decides which are current. It is
-    written last: until then a run's records stay unseen, and a restart writes over them.
+    The ledger lists the deliveries that are done and so decides which are current. Records that
+    have been replaced are hidden at once, and left out of the table's next snapshot.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.ledger = CommitLog(spark, child(path, "ledger"), LEDGER_SCHEMA)
-        self.records = FoldedTable(spark, child(path, "records"), RECORD_SCHEMA, self._keep_current)
-        self.quarantine = CommitLog(spark, child(path, "quarantine"), FAULT_SCHEMA)
+        self.folder = VersionedFolder(spark, path)
+        self.ledger = FoldedTable(self.folder, "ledger", LEDGER_SCHEMA, fold=lambda entries: entries)
+        self.records = FoldedTable(self.folder, "records", RECORD_SCHEMA, fold=self._keep_current)
+        self.quarantine = AppendedTable(self.folder, "quarantine", FAULT_SCHEMA)
 
     def load(self, deliveries: DataFrame) -> None:
-        """Load those of the (file_id, file_name, delivered_ms, body) rows that are not done yet."""
-        version = self.ledger.next_version()
+        """Load those of the (file_id, file_name, delivered_ms, body) rows that are not done yet: all, or none."""
         pending = deliveries.join(self.ledger.read(), "file_id", "left_anti")
-        with cached(parse_exports(pending.drop("delivered_ms"))) as elements:
-            self.records.commit(version, accepted(elements))
-            self.quarantine.commit(version, rejected(elements))
-        unreadable = self.quarantine.read_commit(version).where(F.col("reason") == UNREADABLE)
-        done = pending.join(unreadable.select("file_id", "reason"), "file_id", "left")
-        self.ledger.commit(version, done.withColumn("readable", F.col("reason").isNull()))
+        with self.folder.new_version() as version, cached(parse_exports(pending.drop("delivered_ms"))) as elements:
+            self.records.write(version, accepted(elements))
+            faults = self.quarantine.write(version, rejected(elements))
+            unreadable = faults.where(F.col("reason") == UNREADABLE).select("file_id", "reason")
+            done = pending.join(unreadable, "file_id", "left")
+            self.ledger.write(version, done.withColumn("readable", F.isnull("reason")))
 
     def read(self) -> DataFrame:
         """The table after the last finished run."""

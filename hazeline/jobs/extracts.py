@@ -13,10 +13,10 @@ from hazeline.defaults import LISTED_COUNTIES, REPORT_YEAR
 from hazeline.functions.calendar import CALENDAR_WEEKS, WeekRule
 from hazeline.functions.text import fits_one_field
 from hazeline.operators.filters import TimeRange, accepted, complete, is_listed, rejected
-from hazeline.sources.folders import child, refuse_existing
-from hazeline.sources.parquet import cached, quarantine, store
+from hazeline.sources.parquet import cached, publish_table, quarantine
 from hazeline.sources.reading_lines import check_writable, write_readings
 from hazeline.sources.text_files import read_lines
+from hazeline.sources.versions import publish
 from hazeline.sources.weekly_lines import LAYOUTS, read_weekly_means, write_weekly_means
 
 
@@ -26,9 +26,10 @@ def export_readings_text(readings: DataFrame, output: str, *, strict: bool = Fal
     Readings that a line cannot hold, for a null or a delimiter in the county, go to `quarantine`.
     """
     checked = check_writable(readings)
-    quarantine(rejected(checked), child(output, "quarantine"), strict=strict)
-    write_readings(accepted(checked), child(output, "readings"))
-    return read_lines(readings.sparkSession, child(output, "readings")).select("line")
+    with publish(readings.sparkSession, output) as version:
+        quarantine(rejected(checked), version, strict=strict)
+        write_readings(accepted(checked), version.folder("readings"))
+    return read_lines(readings.sparkSession, version.folder("readings")).select("line")
 
 
 def extract_counties(
@@ -37,7 +38,7 @@ def extract_counties(
     """Store the readings of some counties in a time range under `readings`, one folder per county."""
     kept = complete(readings).where(is_listed(counties) & period.holds())
     # Rebalancing gathers a quiet county into one file and still splits a busy one over many tasks.
-    stored = store(kept.hint("rebalance", "county"), child(output, "readings"), partition_by=["county"])
+    stored = publish_table(kept.hint("rebalance", "county"), output, "readings", partition_by=["county"])
     # Spark files the empty code under the folder that it reads back as null.
     return stored.fillna({"county": ""})
 
@@ -47,12 +48,12 @@ def export_weekly_means(
 ) -> DataFrame:
     """Write the weekly means as one text folder per layout. Counties that a line cannot hold are skipped."""
     spark = readings.sparkSession
-    refuse_existing(spark, output, replace)
-    with cached(weekly_means(readings.where(fits_one_field(F.col("county"))), rule)) as weekly:
+    means = weekly_means(readings.where(fits_one_field(F.col("county"))), rule).drop("n_readings")
+    with publish(spark, output, replace=replace) as version, cached(means):
         for layout in LAYOUTS:
-            write_weekly_means(weekly, child(output, layout), layout, replace=True)
+            write_weekly_means(means, version.folder(layout), layout)
     reloaded = (
-        read_weekly_means(spark, child(output, layout), layout).select(F.lit(layout).alias("layout"), "*")
+        read_weekly_means(spark, version.folder(layout), layout).select(F.lit(layout).alias("layout"), "*")
         for layout in LAYOUTS
     )
     return reduce(DataFrame.unionByName, reloaded)

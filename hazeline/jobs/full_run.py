@@ -4,18 +4,23 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.analyses.reports import STANDARD_REPORTS, Report
+from hazeline.functions.calendar import utc_date
 from hazeline.jobs.ingest import ingest_exports
-from hazeline.jobs.reports import publish_report, published_report
-from hazeline.sources.folders import child, is_complete
-from hazeline.sources.parquet import cached
+from hazeline.jobs.reports import write_report
+from hazeline.operators.totals import count_and_sum, merge_totals
+from hazeline.sources.folders import child
+from hazeline.sources.parquet import materialize
 from hazeline.sources.reading_lines import read_readings
 from hazeline.sources.text_files import Paths
+from hazeline.sources.versions import VersionedFolder, current_folder, publish
 
 log = logging.getLogger(__name__)
 
@@ -26,30 +31,54 @@ def exports_to_reports(
     output: str,
     reports: Sequence[Report] = STANDARD_REPORTS,
     *,
+    bundled: bool = False,
     strict: bool = False,
 ) -> DataFrame:
-    """Ingest the exports, write each report to a folder of its name, and list all their lines.
+    """Ingest the exports into the folder `ingest`, write each report to a folder of its name, and list their lines.
 
-    A stage that fails ends the run and commits nothing. Started again with the same output
+    A stage that fails ends the run and publishes nothing. Started again with the same output
     folder, the job keeps every finished stage and does the rest, so new exports need a new folder.
     The result has one (report, position, item, value) row per report line.
     """
-    text_folder = child(output, "readings")
-    if is_complete(spark, text_folder):
-        log.info("keeping the readings in %s", text_folder)
-    else:
-        ingest_exports(spark, exports, output, strict=strict)
-    with cached(read_readings(spark, text_folder)) as readings:
-        listings = [_finish_report(report, readings, child(output, report.name)) for report in reports]
-    return reduce(DataFrame.unionByName, listings)
-
-
-def _finish_report(report: Report, readings: DataFrame, folder: str) -> DataFrame:
-    rows = published_report(readings.sparkSession, folder)
-    if rows is None:
-        with cached(report.totals(readings)) as totals:
-            rows = publish_report(report, totals, folder)
-    else:
-        log.info("keeping the report in %s", folder)
+    ingested = child(output, "ingest")
+    if _is_pending(spark, ingested):
+        ingest_exports(spark, exports, ingested, bundled=bundled, strict=strict)
+    pending = [report for report in reports if _is_pending(spark, child(output, report.name))]
+    if pending:
+        _write_reports(pending, read_readings(spark, current_folder(spark, ingested, "readings")), output)
+    return reduce(DataFrame.unionByName, (_listing(spark, report, output) for report in reports))
+
+
+def _is_pending(spark: SparkSession, stage: str) -> bool:
+    if VersionedFolder(spark, stage).n_versions():
+        log.info("keeping the finished stage %s", stage)
+        return False
+    return True
+
+
+def _write_reports(reports: Sequence[Report], readings: DataFrame, output: str) -> None:
+    """Scan the readings once. What is left for each report is too little to fill a cluster, so they run together."""
+    spark = readings.sparkSession
+    days = materialize(_shared_totals(reports, readings))
+
+    @inheritable_thread_target(spark)
+    def write(report: Report) -> None:
+        with publish(spark, child(output, report.name)) as version:
+            write_report(report, merge_totals(days.where(report.keeps()), *report.grain()), version)
+
+    with ThreadPoolExecutor(len(reports)) as pool:
+        for stage in [pool.submit(write, report) for report in reports]:
+            stage.result()
+
+
+def _shared_totals(reports: Sequence[Report], readings: DataFrame) -> DataFrame:
+    """The totals of readings that all reports treat alike, with the earliest time standing for each group."""
+    alike = readings.groupBy("county", utc_date(), *(report.keeps() for report in reports))
+    totals = alike.agg(F.min("epoch_ms").alias("epoch_ms"), *count_and_sum())
+    return totals.select("county", "epoch_ms", "n_readings", "aqi_sum")
+
+
+def _listing(spark: SparkSession, report: Report, output: str) -> DataFrame:
+    rows = spark.read.parquet(current_folder(spark, child(output, report.name), "table"))
     entries = report.entries(rows).toDF("position", "item", "value")
     return entries.select(F.lit(report.name).alias("report"), F.col("position").cast("bigint"), "item", "value")

@@ -3,39 +3,56 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hazeline.analyses import quality
 from hazeline.functions.calendar import utc_year
 from hazeline.operators.filters import accepted, rejected
-from hazeline.sources.exports import parse_exports, read_export_files
+from hazeline.session import recommended_settings
+from hazeline.sources.exports import parse_exports, read_exports
 from hazeline.sources.folders import child
-from hazeline.sources.parquet import cached, quarantine, store
+from hazeline.sources.parquet import cached, publish_table, quarantine, require_none, store
 from hazeline.sources.reading_lines import parse_lines, read_readings, write_readings
 from hazeline.sources.text_files import Paths
+from hazeline.sources.versions import publish
 
 
-def ingest_exports(spark: SparkSession, exports: Paths, output: str, *, strict: bool = False) -> DataFrame:
+def ingest_exports(
+    spark: SparkSession, exports: Paths, output: str, *, bundled: bool = False, strict: bool = False
+) -> DataFrame:
     """Flatten JSON export files into the text folder `readings`, and return it as read back.
 
-    Repeats all stay. Unreadable files and invalid elements go to `quarantine`. If `strict`,
-    either one fails the job before earlier readings are touched.
+    Repeats all stay. Unreadable exports and invalid elements go to `quarantine`. If `strict`,
+    either one fails the job and the earlier readings stay current. See `read_exports` for `bundled`.
     """
-    with cached(parse_exports(read_export_files(spark, exports))) as elements:
-        faults = rejected(elements).select("file_name", "position", "element", "reason")
-        quarantine(faults, child(output, "quarantine"), strict=strict)
-        write_readings(accepted(elements), child(output, "readings"))
-    return read_readings(spark, child(output, "readings"))
+    parsed = parse_exports(read_exports(spark, exports, bundled=bundled))
+    with publish(spark, output) as version, cached(parsed) as elements:
+        quarantine(rejected(elements).select("file_name", "position", "content", "reason"), version, strict=strict)
+        write_readings(accepted(elements), version.folder("readings"))
+    return read_readings(spark, version.folder("readings"))
 
 
 def load_lines(lines: DataFrame, output: str, *, strict: bool = False) -> DataFrame:
-    """Store readings text as the typed table `readings`, partitioned by year, and return that table.
+    """Store (file_name, line) rows as typed readings partitioned by year, and return those.
 
-    Every line ends up either there or in `quarantine`. Columns that identify a line, other
-    than its text and file, are stored with the reading.
+    One pass puts each line into exactly one part of the table `lines`: under `outcome=loaded`
+    its reading and any further columns that identify it, or under `outcome=quarantined` also its
+    file, its text and the reason.
     """
-    quarantine(quality.rejected_lines(lines), child(output, "quarantine"), strict=strict)
-    typed = accepted(parse_lines(lines)).drop("file_name", "line").withColumn("year", utc_year())
-    return store(typed, child(output, "readings"), partition_by=["year"])
+    malformed = F.col("reason").isNotNull()
+    outcomes = parse_lines(lines).withColumns(
+        {
+            "file_name": F.when(malformed, F.col("file_name")),
+            "line": F.when(malformed, F.col("line")),
+            "outcome": F.when(malformed, "quarantined").otherwise("loaded"),
+            "year": F.when(~malformed, utc_year()),
+        }
+    )
+    with publish(lines.sparkSession, output) as version, recommended_settings(lines.sparkSession):
+        stored = store(outcomes, version.folder("lines"), partition_by=["outcome", "year"])
+        if strict:
+            require_none(stored.where("outcome = 'quarantined'"), child(version.folder("lines"), "outcome=quarantined"))
+    return stored.where("outcome = 'loaded'").drop("outcome", "file_name", "line", "reason")
 
 
 def consolidate_readings(deliveries: DataFrame, lines: DataFrame, archive: DataFrame, output: str) -> DataFrame:
@@ -45,4 +62,4 @@ def consolidate_readings(deliveries: DataFrame, lines: DataFrame, archive: DataF
         "line": accepted(parse_lines(lines)),
         "archive": archive,
     }
-    return store(quality.consolidate(origins), child(output, "readings"))
+    return publish_table(quality.consolidate(origins), output, "readings")

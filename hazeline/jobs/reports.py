@@ -1,7 +1,7 @@
 """From text files to written reports.
 
-In an output folder, `report` holds the printed lines, in order when its files are read by name.
-It is written last, so its `_SUCCESS` marker stands for the whole job.
+The result `report` holds the printed lines, in order when its files are read by name. Each job
+refuses an output folder that exists unless it is told to `replace` it.
 """
 
 from __future__ import annotations
@@ -14,10 +14,10 @@ from hazeline.analyses.reports import Report
 from hazeline.functions.calendar import CALENDAR_WEEKS, WeekRule
 from hazeline.functions.text import report_line
 from hazeline.operators.totals import with_mean
-from hazeline.sources.folders import child, is_complete, refuse_existing
-from hazeline.sources.parquet import cached, quarantine, store
+from hazeline.sources.parquet import quarantine, store
 from hazeline.sources.reading_lines import tally_lines
 from hazeline.sources.text_files import Paths, read_lines, write_lines
+from hazeline.sources.versions import Version, publish
 from hazeline.sources.weekly_lines import write_weekly_means
 
 
@@ -27,48 +27,40 @@ def run_report(
     """Run an air-quality report in one scan of readings text, and return its typed rows.
 
     Besides `report`, the output gets the same rows as Parquet in `table`, malformed lines in
-    `quarantine` and, for the two change reports, the text folder `weekly_means`.
-
-    Args:
-        strict: fail after writing the quarantine, and before any report, if a line is malformed.
-        replace: accept an output folder that exists.
+    `quarantine` and, for the two change reports, the text folder `weekly_means`. If `strict`, a
+    malformed line fails the job after the quarantine is written, and no report appears.
     """
-    refuse_existing(spark, output, replace)
-    with tally_lines(read_lines(spark, inputs), report.grain(), report.keeps()) as (totals, malformed):
-        quarantine(malformed, child(output, "quarantine"), strict=strict)
-        return publish_report(report, totals, output)
+    with (
+        publish(spark, output, replace=replace) as version,
+        tally_lines(read_lines(spark, inputs), report.grain(), report.keeps()) as (totals, malformed),
+    ):
+        quarantine(malformed, version, strict=strict)
+        return write_report(report, totals, version)
 
 
-def publish_report(report: Report, totals: DataFrame, output: str) -> DataFrame:
-    """Write a report's folders from its totals, over any earlier attempt, and return its typed rows."""
+def write_report(report: Report, totals: DataFrame, version: Version) -> DataFrame:
+    """Write a report's folders from its totals, and return its typed rows."""
     if report.weekly_layout:
-        write_weekly_means(with_mean(totals), child(output, "weekly_means"), report.weekly_layout, replace=True)
-    rows = store(report.rows(totals), child(output, "table"))
-    write_lines(rows.orderBy(report.order()), report.line(), child(output, "report"), replace=True)
+        write_weekly_means(with_mean(totals), version.folder("weekly_means"), report.weekly_layout)
+    rows = store(report.rows(totals), version.folder("table"))
+    write_lines(report.in_order(rows), report.line(), version.folder("report"))
     return rows
 
 
-def published_report(spark: SparkSession, output: str) -> DataFrame | None:
-    """The typed rows of the report in `output`, or None unless it was written to the end."""
-    return spark.read.parquet(child(output, "table")) if is_complete(spark, child(output, "report")) else None
-
-
 def run_word_count(spark: SparkSession, inputs: Paths, output: str, *, replace: bool = False) -> DataFrame:
     """Write `word, tab, n` for every token of some text files, in byte order, and return what was written."""
-    refuse_existing(spark, output, replace)
-    counts = words.word_counts(read_lines(spark, inputs).withColumnRenamed("line", "text"))
-    write_lines(counts.orderBy("word"), report_line("word", "n"), child(output, "report"), replace=True)
-    fields = F.split("line", "\t")
-    return read_lines(spark, child(output, "report")).select(
-        fields[0].alias("word"), fields[1].cast("bigint").alias("n")
-    )
+    with publish(spark, output, replace=replace) as version:
+        counts = words.word_counts(read_lines(spark, inputs).withColumnRenamed("line", "text"))
+        write_lines(counts.orderBy("word"), report_line("word", "n"), version.folder("report"))
+    written = read_lines(spark, version.folder("report")).select(F.split("line", "\t").alias("fields"))
+    return written.selectExpr("fields[0] AS word", "bigint(fields[1]) AS n")
 
 
 def run_change_ranking(
     readings: DataFrame, output: str, *, rule: WeekRule = CALENDAR_WEEKS, replace: bool = False
 ) -> DataFrame:
     """Write the largest year-over-year change of every county and week number as one ranked report."""
-    refuse_existing(readings.sparkSession, output, replace)
-    ranked = changes.rank_all_changes(changes.largest_yearly_changes(changes.weekly_means(readings, rule)))
-    write_lines(ranked, F.col("line"), child(output, "report"), replace=True)
+    with publish(readings.sparkSession, output, replace=replace) as version:
+        ranked = changes.rank_all_changes(changes.largest_yearly_changes(changes.weekly_means(readings, rule)))
+        write_lines(ranked, F.col("line"), version.folder("report"))
     return ranked

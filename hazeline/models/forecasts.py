@@ -18,7 +18,8 @@ from hazeline.defaults import UNHEALTHY_ABOVE
 from hazeline.functions.calendar import utc_date, week_start
 from hazeline.models.features import from_log, on_scale, to_log, training_set, with_vector
 from hazeline.operators.filters import complete
-from hazeline.sources.parquet import checkpoint
+from hazeline.sources.parquet import materialize
+from hazeline.sources.versions import publish
 
 # Backtests learn from the weeks that end before this Sunday and are scored on those from it on.
 BACKTEST_FROM = date(2020, 7, 5)
@@ -102,24 +103,27 @@ def risk(history: DataFrame, model: LogisticRegressionModel) -> DataFrame:
     return scored.select(*history.columns, vector_to_array(F.col("probability"))[1].alias("risk"))
 
 
-def backtest_forecast(readings: DataFrame, model_path: str, test_from: date = BACKTEST_FROM) -> DataFrame:
-    """Fit and store the forecast on the past, then score the reloaded model on the later weeks."""
+def backtest_forecast(readings: DataFrame, output: str, test_from: date = BACKTEST_FROM) -> DataFrame:
+    """Fit the forecast on the past and store it as `model`, then score the reloaded model on the later weeks."""
     past, later = _split(readings, test_from)
-    fit_forecast(past).save(model_path)
-    scored = forecast(later, LinearRegressionModel.load(model_path))
+    with publish(readings.sparkSession, output) as version:
+        fit_forecast(past).save(version.folder("model"))
+    scored = forecast(later, LinearRegressionModel.load(version.folder("model")))
     return scored.select("county", "week_start", "previous_aqi", "actual_aqi", "predicted_aqi")
 
 
-def backtest_risk(readings: DataFrame, model_path: str, test_from: date = BACKTEST_FROM) -> DataFrame:
-    """Fit and store the risk model on the past, then score the reloaded model on the later weeks."""
+def backtest_risk(readings: DataFrame, output: str, test_from: date = BACKTEST_FROM) -> DataFrame:
+    """Fit the risk on the past and store it as `model`, then score the reloaded model on the later weeks."""
     past, later = _split(readings, test_from)
-    fit_risk(past).save(model_path)
-    return risk(later, LogisticRegressionModel.load(model_path)).select("county", "week_start", "unhealthy", "risk")
+    with publish(readings.sparkSession, output) as version:
+        fit_risk(past).save(version.folder("model"))
+    scored = risk(later, LogisticRegressionModel.load(version.folder("model")))
+    return scored.select("county", "week_start", "unhealthy", "risk")
 
 
 def _split(readings: DataFrame, test_from: date) -> tuple[DataFrame, DataFrame]:
     """The rows with a known outcome: those whose week is over by `test_from`, and those from it on."""
-    known = checkpoint(weekly_history(readings).where(F.col("actual_aqi").isNotNull()))
+    known = materialize(weekly_history(readings).where(F.col("actual_aqi").isNotNull()))
     return known.where(F.date_add("week_start", 7) <= test_from), known.where(F.col("week_start") >= test_from)
 
 

@@ -18,8 +18,7 @@ from hazeline.analyses.weekly import weekly_series
 from hazeline.functions.calendar import DAY_MS
 from hazeline.models.features import from_log, on_scale, to_log, training_set, with_vector
 from hazeline.operators.filters import TimeRange
-from hazeline.sources.folders import child
-from hazeline.sources.parquet import checkpoint, store
+from hazeline.sources.parquet import materialize, publish_table
 
 FIRST_WEEK = date(2020, 1, 5)
 N_WEEKS = 52
@@ -44,9 +43,9 @@ def estimate_missing_weeks(
     """
     if first_week.isoweekday() != 7:
         raise ValueError(f"{first_week} is not a Sunday")
-    grid = checkpoint(_with_levels(_week_grid(readings, counties, first_week, n_weeks)))
+    grid = materialize(_with_levels(_week_grid(readings, counties, first_week, n_weeks)))
     features = _features()
-    cells = checkpoint(_with_surroundings(grid, counties).withColumn("features", F.array(*features)))
+    cells = materialize(_with_surroundings(grid, counties).withColumn("features", F.array(*features)))
     examples = cells.where(F.col("local").isNotNull()).withColumn("label", F.col("local"))
     model = LinearRegression(solver="normal", regParam=1e-4).fit(training_set(examples, len(features), [-0.1, 0.1]))
     estimates = model.transform(with_vector(cells.where(F.col("local").isNull()))).select(
@@ -55,7 +54,7 @@ def estimate_missing_weeks(
         "actual_aqi",
         on_scale(from_log(F.col("expected") + F.col("prediction"))).alias("estimated_aqi"),
     )
-    return store(estimates, child(output, "estimates"))
+    return publish_table(estimates, output, "estimates")
 
 
 def is_held_out(week_number: Column) -> Column:

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from hazeline.functions.calendar import utc_date
 from hazeline.operators.filters import complete
 from hazeline.operators.totals import means_by
-from hazeline.sources.folders import child
-from hazeline.sources.parquet import checkpoint, store
+from hazeline.sources.parquet import materialize, publish_table
 
 N_MONTHS = 12
 N_CLUSTERS = 4
@@ -47,9 +46,9 @@ def cluster_profiles(readings: DataFrame, output: str, max_misplaced: float = 0.
     and this one makes the result repeatable and never worse than that obvious grouping. It stops
     once at most the share `max_misplaced` of counties is nearer to another cluster's mean.
     """
-    profiles = checkpoint(seasonal_profiles(readings))
+    profiles = materialize(seasonal_profiles(readings))
     clustered = profiles.withColumn("cluster", _fit(profiles, max_misplaced))
-    centers = store(clustered.groupBy("cluster").agg(*_size_and_center()), child(output, "centers"))
+    centers = publish_table(clustered.groupBy("cluster").agg(*_size_and_center()), output, "centers")
     return clustered.join(centers, "cluster").select(
         "county", "peak_month", "cluster", _distance(F.col("center")).alias("distance")
     )

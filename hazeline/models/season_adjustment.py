@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from hazeline.functions.calendar import utc_date
 from hazeline.operators.filters import complete
 from hazeline.operators.totals import summed_totals, totals_by, with_mean
-from hazeline.sources.parquet import checkpoint
+from hazeline.sources.parquet import materialize
 
 
 def season_adjusted_means(readings: DataFrame) -> DataFrame:
@@ -30,7 +30,8 @@ def season_adjusted_means(readings: DataFrame) -> DataFrame:
     month = F.unix_date(F.trunc(utc_date(), "month")).alias("month")
     cell = F.struct("month", F.col("n_readings").alias("n"), F.col("aqi_sum").alias("total"))
     monthly = totals_by(complete(readings), "county", month)
-    counties = checkpoint(with_mean(monthly.groupBy("county").agg(*summed_totals(), F.collect_list(cell).alias("cells"))))
+    counties = monthly.groupBy("county").agg(*summed_totals(), F.collect_list(cell).alias("cells"))
+    counties = materialize(with_mean(counties))
     cells = counties.select("county", "n_readings", "mean_aqi", F.inline("cells"))
     margins = cells.groupBy("month").agg(
         F.sum("n").alias("n"), F.sum(F.col("total") - F.col("n") * F.col("mean_aqi")).alias("excess")

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+READING_COLUMNS = ("county", "aqi", "epoch_ms")
+
 
 @dataclass(frozen=True)
 class TimeRange:
@@ -26,11 +28,9 @@ def is_listed(values: Sequence[str], column: str = "county") -> Column:
     return F.col(column).isin(list(values))
 
 
-def complete(rows: DataFrame, columns: Sequence[str] = ("county", "aqi", "epoch_ms")) -> DataFrame:
+def complete(rows: DataFrame, columns: Sequence[str] = READING_COLUMNS) -> DataFrame:
     """The rows without a null in `columns`."""
-    for name in columns:
-        rows = rows.where(F.col(name).isNotNull())
-    return rows
+    return rows.where(" AND ".join(f"{name} IS NOT NULL" for name in columns))
 
 
 def accepted(checked: DataFrame) -> DataFrame:
@@ -41,22 +41,3 @@ def accepted(checked: DataFrame) -> DataFrame:
 def rejected(checked: DataFrame) -> DataFrame:
     """The rows for which a check found a `reason` to object."""
     return checked.where(F.col("reason").isNotNull())
-
-
-def matching(
-    wanted: DataFrame, keys: Sequence[str], calendar: Sequence[str] = ()
-) -> Callable[[DataFrame], DataFrame]:
-    """A function that keeps the rows of any table whose `keys` occur in `wanted`.
-
-    `calendar` names key columns such as a day or week, whose values are few whatever the size of
-    the data. They are fetched and also applied as plain filters, which reach the scan and let it
-    skip the parts of a stored table that a batch does not touch.
-    """
-    values = wanted.agg(*map(F.collect_set, calendar)).first() if calendar else ()
-
-    def narrow(rows: DataFrame) -> DataFrame:
-        for name, present in zip(calendar, values):
-            rows = rows.where(F.col(name).isin(sorted(present)))
-        return rows.join(wanted.select(*keys).distinct(), list(keys), "left_semi").select(*rows.columns)
-
-    return narrow

@@ -1,18 +1,24 @@
-"""Graph algorithms as sequences of joins.
+"""Graph algorithms as sequences of Spark steps.
 
-Each step is written to a work folder in the shared checkpoint folder. That keeps plans short,
-gives the next step true sizes to plan with, and lets the job go on when executors are lost.
+Each step is written to the shared checkpoint folder. That keeps plans short, gives the next step
+true sizes to plan with, and lets the job go on when executors are lost.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import count
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazeline.sources.folders import child, work_folder
-from hazeline.sources.parquet import store
+from hazeline.sources.folders import child, work_path
+from hazeline.sources.parquet import materialize, store
+
+# A task contracts about this many edges at a time, whatever the size of its partition.
+CHUNK_EDGES = 2_000_000
 
 
 def both_ways(edges: DataFrame, a: str = "src", b: str = "dst") -> DataFrame:
@@ -20,32 +26,31 @@ def both_ways(edges: DataFrame, a: str = "src", b: str = "dst") -> DataFrame:
     return edges.select(F.inline(F.array(F.struct(a, b), F.struct(F.col(b).alias(a), F.col(a).alias(b)))))
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Label the ends of undirected (src, dst) edges: one (node, component) row per linked node.
+def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> DataFrame:
+    """Label the 64-bit ends of undirected (src, dst) edges: one (node, component) row per linked node.
 
-    The label is one of the component's nodes. The method is randomised contraction (Bögeholz,
-    Brand and Todor, "In-database connected component analysis", 2020): every node merges into
-    the lowest-hashed one among itself and its neighbors, under a new hash in each step. The
-    graph shrinks by a constant factor per step, even if it is one long chain, and a component
-    is never gathered in one place.
+    In each step, every task contracts the pieces that its own edges connect into their lowest
+    node. Pieces that share a node give the edges of the next, smaller graph. This is the
+    small-star operation of Kiveris et al. ("Connected Components in MapReduce and Beyond", 2014)
+    applied to pieces. The order of nodes is drawn anew each time, so a long chain shrinks
+    geometrically too. A component may span any number of tasks, but edges that come partitioned
+    by neighborhood need fewer steps.
     """
-    folder = work_folder(edges.sparkSession, "components")
-    links = store(_simple(edges), child(folder, "links-0"))
     merges = []
-    for step in count(1):
-        leader = F.least(*(F.struct(F.xxhash64(F.lit(step), end), F.col(end).alias("node")) for end in ("src", "dst")))
-        merge = both_ways(links).groupBy(F.col("src").alias("node")).agg(F.min(leader)["node"].alias("component"))
-        merges.append(merge)
-        for end in ("src", "dst"):
-            links = links.join(merge.toDF(end, "merged"), end).withColumn(end, F.col("merged")).drop("merged")
-        links = store(_simple(links), child(folder, f"links-{step}"))
-        if links.isEmpty():
+    for step in count():
+        pieces = _contract_locally(edges, step, chunk_edges)
+        # A node has one row for each chunk that it occurs in, however many edges it has.
+        lowest = F.min_by("piece", F.xxhash64(F.lit(step), "piece")).over(Window.partitionBy("node"))
+        merge = materialize(pieces.repartition("node").distinct().withColumn("component", lowest))
+        merges.append(merge.where("piece = component").drop("piece"))
+        edges = merge.where("piece <> component").selectExpr("piece AS src", "component AS dst")
+        if edges.isEmpty():
             break
+        edges = edges.distinct()
     labels = merges.pop()
     for merge in reversed(merges):
-        labels = merge.join(labels.toDF("component", "final"), "component", "left").select(
-            "node", F.coalesce("final", "component").alias("component")
-        )
+        joined = merge.join(labels.toDF("component", "final"), "component", "left")
+        labels = joined.select("node", F.coalesce("final", "component").alias("component"))
     return labels
 
 
@@ -56,26 +61,51 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     The least source wins among equally near ones. The search spreads from all sources at once,
     one hop per step, until it reaches nothing new.
     """
-    spark = edges.sparkSession
-    folder = work_folder(spark, "nearest")
+    folder = work_path(edges.sparkSession, "nearest")
     paths = [child(folder, "hops-0")]
-    frontier = store(sources.select("node", F.col("node").alias("source"), F.lit(0).alias("hops")), paths[0])
-    outward = store(edges.join(frontier.select(F.col("node").alias("dst")), "dst", "left_anti"), child(folder, "edges"))
-    layers = spark.read.schema(frontier.schema)
+    frontier = store(sources.selectExpr("node", "node AS source", "0 AS hops"), paths[0])
+    outward = materialize(edges.join(frontier, F.expr("dst = node"), "left_anti"))
+    layers = edges.sparkSession.read.schema(frontier.schema)
     while not frontier.isEmpty():
-        reached = (
-            outward.join(frontier.withColumnRenamed("node", "src"), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.min("source").alias("source"), (F.min("hops") + 1).alias("hops"))
+        offers = outward.join(frontier, F.expr("src = node")).selectExpr("dst AS node", "source", "hops + 1 AS hops")
+        # A neighbor of the frontier that was seen before lies in one of the last two layers, and keeps its fewer hops.
+        seen = paths[1:][-2:]
+        best = (
+            (offers.unionByName(layers.parquet(*seen)) if seen else offers)
+            .groupBy("node")
+            .agg(F.min("source").alias("source"), F.min("hops").alias("hops"))
         )
-        # A neighbor of the frontier that was seen before lies in one of the last two layers.
-        fresh = reached.join(layers.parquet(*paths[-2:]), "node", "left_anti")
+        fresh = best.where(F.col("hops") == len(paths))
         paths.append(child(folder, f"hops-{len(paths)}"))
         frontier = store(fresh, paths[-1])
     return layers.parquet(*paths)
 
 
-def _simple(edges: DataFrame) -> DataFrame:
-    """Each undirected edge once, without loops."""
-    ends = F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
-    return edges.where(F.col("src") != F.col("dst")).select(*ends).distinct()
+def _contract_locally(edges: DataFrame, step: int, chunk_edges: int) -> DataFrame:
+    """(node, piece) rows, where `piece` is the lowest node that the edges of the same chunk lead to."""
+
+    def contract(chunk: pa.Table) -> pa.RecordBatch:
+        nodes = np.concatenate([chunk["src"], chunk["dst"]])
+        ranks = np.concatenate([chunk["src_rank"], chunk["dst_rank"]])
+        _, first, ends = np.unique(ranks, return_index=True, return_inverse=True)
+        root = np.arange(len(first))
+        a, b = ends.reshape(2, -1)
+        while (a != b).any():
+            np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+            while (root[root] != root).any():
+                root = root[root]
+            a, b = root[a], root[b]
+        return pa.record_batch({"node": nodes[first], "piece": nodes[first][root]})
+
+    def contract_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk = []
+        for batch in batches:
+            chunk.append(batch)
+            if sum(map(len, chunk)) >= chunk_edges:
+                yield contract(pa.Table.from_batches(chunk))
+                chunk = []
+        if chunk:
+            yield contract(pa.Table.from_batches(chunk))
+
+    ranks = (F.xxhash64(F.lit(step), end).alias(f"{end}_rank") for end in ("src", "dst"))
+    return edges.select("src", "dst", *ranks).mapInArrow(contract_chunks, "node bigint, piece bigint")

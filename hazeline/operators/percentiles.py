@@ -15,24 +15,20 @@ def histogram_percentiles(
 
     The running weight is built in two levels, across and within blocks of values that share
     their upper 16 bits. No window then holds more than 65,536 rows, whatever the values are.
-    The columns `by` must not be null.
     """
     counts = histogram.groupBy(*by, value).agg(F.sum(weight).alias("_weight"))
-    counts = counts.withColumn("_block", F.shiftright(value, 16))
-    group = Window.partitionBy(*by)
+    counts = counts.withColumn("_block", F.struct(*by, F.shiftright(value, 16).alias("number")))
+    group = Window.partitionBy(*(F.col("_block")[name] for name in by))
     blocks = (
-        counts.groupBy(*by, "_block")
+        counts.groupBy("_block")
         .agg(F.sum("_weight").alias("_weight"))
         .select(
-            *by,
             "_block",
-            (F.sum("_weight").over(group.orderBy("_block")) - F.col("_weight")).alias("_before"),
+            (F.sum("_weight").over(group.orderBy("_block.number")) - F.col("_weight")).alias("_before"),
             F.sum("_weight").over(group).alias(weight),
         )
     )
-    within_block = F.sum("_weight").over(Window.partitionBy(*by, "_block").orderBy(value))
-    running = counts.join(blocks, [*by, "_block"]).withColumn("_running", F.col("_before") + within_block)
+    within_block = F.sum("_weight").over(Window.partitionBy("_block").orderBy(value))
+    running = counts.join(blocks, "_block").withColumn("_running", F.col("_before") + within_block)
     reached = {p: F.col("_running") * 100 >= F.col(weight) * p for p in percents}
-    return running.groupBy(*by, weight).agg(
-        *(F.min(F.when(reached[p], F.col(value))).alias(f"p{p}") for p in percents)
-    )
+    return running.groupBy(*by, weight).agg(*(F.min(F.when(reached[p], F.col(value))).alias(f"p{p}") for p in percents))

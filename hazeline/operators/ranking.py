@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline.functions.partitions import row_in_partition
-from hazeline.sources.parquet import checkpoint
+from hazeline.sources.parquet import cached, checkpoint
 
 
 def extremes(rows: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -48,18 +47,18 @@ def number_rows(
     """Number all rows of each group in `order`, however large the group is.
 
     A window would sort a whole group in one task. Here the rows are sorted across all tasks,
-    each task numbers its own range, and the sizes of the ranges before it are added. The sorted
-    rows are checkpointed first, so a lost executor cannot move the range boundaries. Without
-    groups, the result is still in `order`. The columns `by` must not be null.
+    each task numbers its own range, and the group's rows in the ranges before it are added. The
+    sorted rows are checkpointed first, so a lost executor cannot move the range boundaries.
+    Without groups, the result is still in `order`. The columns `by` must not be null.
     """
-    ranges = checkpoint(
-        rows.orderBy(*by, *order).withColumns({"_range": F.spark_partition_id(), name: row_in_partition()})
-    )
-    sizes = dict(ranges.groupBy("_range").count().collect())
-    starts = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0))
-    start = F.get(F.from_json(F.lit(str(starts)), "array<bigint>"), "_range")
-    numbered = ranges.withColumn(name, F.col(name) + start).drop("_range")
-    if by:
-        group_starts = numbered.groupBy(*by).agg(F.min(name).alias("_group_start"))
-        numbered = numbered.join(group_starts, list(by)).withColumn(name, F.col(name) - F.col("_group_start"))
-    return numbered.select(*rows.columns, (F.col(name) + first).alias(name))
+    # A sort reads its input twice, first to sample the boundaries.
+    with cached(rows):
+        ranges = checkpoint(
+            rows.orderBy(*by, *order).withColumns({"_range": F.spark_partition_id(), "_row": row_in_partition()})
+        )
+    parts = ranges.groupBy("_range", *by).agg(F.count("*").alias("_size"), F.min("_row").alias("_first_row"))
+    before = F.sum("_size").over(Window.partitionBy(*by).orderBy("_range")) - F.col("_size")
+    offsets = parts.select("_range", *by, (before - F.col("_first_row") + first).alias("_offset"))
+    # Without groups there is one offset per partition.
+    numbered = ranges.join(offsets if by else F.broadcast(offsets), ["_range", *by])
+    return numbered.select(*rows.columns, (F.col("_row") + F.col("_offset")).alias(name))

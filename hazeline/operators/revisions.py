@@ -5,11 +5,12 @@ A message names a reading by county and epoch_ms, and sets its value or withdraw
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline.functions.calendar import HOUR_MS, time_slot
 from hazeline.operators.filters import accepted, complete
+from hazeline.operators.joins import without_keys
 
 READING_KEY = ["county", "epoch_ms"]
 
@@ -34,20 +35,36 @@ def value_messages(messages: DataFrame) -> DataFrame:
     return complete(messages).where(~F.col("withdrawn"))
 
 
+def precedence() -> Column:
+    """A message as a struct that is greatest for the one that wins: by received_ms, then message_id."""
+    return F.struct("received_ms", "message_id", "aqi", "withdrawn")
+
+
 def winning_messages(usable: DataFrame) -> DataFrame:
-    """Per reading, the usable message with the greatest received_ms, then message_id.
+    """Per reading, the usable message that takes precedence.
 
     Withdrawals can win and are kept, so that an older message arriving later cannot undo them.
     The winners of a union of winners are the overall winners, whatever the batches were.
     """
-    newest = F.max(F.struct("received_ms", "message_id", "aqi", "withdrawn"))
-    return usable.groupBy(*READING_KEY).agg(newest.alias("winner")).select(*READING_KEY, "winner.*")
+    return usable.groupBy(*READING_KEY).agg(F.max(precedence()).alias("winner")).select(*READING_KEY, "winner.*")
+
+
+def new_winners(known: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The arrived messages that outrank all known ones for their reading. Redeliveries do not.
+
+    `is_first` says that no message was known, and `replaced_aqi` is the value that one had set.
+    """
+    both = known.withColumn("known", precedence()).unionByName(arrived, allowMissingColumns=True)
+    best = both.groupBy(*READING_KEY).agg(F.max(precedence()).alias("winner"), F.max("known").alias("known"))
+    return best.where("NOT winner <=> known").selectExpr(
+        *READING_KEY, "winner.*", "known IS NULL AS is_first", "if(known.withdrawn, NULL, known.aqi) AS replaced_aqi"
+    )
 
 
-def amend(readings: DataFrame, winners: DataFrame) -> DataFrame:
-    """Let each winner replace all rows of its reading by its own, or by none if it is a withdrawal."""
-    untouched = readings.join(winners, READING_KEY, "left_anti")
-    return untouched.unionByName(value_messages(winners).select(*readings.columns))
+def amend(readings: DataFrame, usable: DataFrame) -> DataFrame:
+    """Let each winning message replace all rows of its reading by its own, or by none if it is a withdrawal."""
+    untouched = without_keys(readings, usable, READING_KEY)
+    return untouched.unionByName(value_messages(winning_messages(usable)).select(*readings.columns))
 
 
 def revision_history(messages: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.operators.ranking import top_k
@@ -13,29 +13,10 @@ from hazeline.operators.ranking import top_k
 def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int, seed: int = 0) -> DataFrame:
     """Draw `size` rows from each stratum, or all if fewer, with equal chances and no replacement.
 
-    Adds `stratum_size`. Each row gets an exponentially distributed ticket from a hash of its
-    content, and the lowest tickets win. Identical rows need separate chances but may be very
-    many, so they are counted and only their `size` lowest tickets are made, by Rényi's rule:
-    among n such tickets, the step from the (i-1)th lowest to the ith is itself exponential,
-    with rate n - i + 1. The columns `strata` must not be null.
+    Adds `stratum_size`. A row's ticket is a hash of its content and the lowest tickets win, so a
+    retried task draws the same rows, and no task passes on more than `size` rows of a stratum.
+    Copies need a column that tells them apart, and the columns `strata` must not be null.
     """
-    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    contenders = distinct.withColumns(
-        {
-            "_hash": F.xxhash64(F.lit(seed), *rows.columns),
-            "_copy": F.explode(F.sequence(F.lit(1), F.least("_copies", F.lit(size)))),
-        }
-    )
-
-    def add_step(ticket: Column, index: Column) -> Column:
-        return ticket - F.log(_uniform(F.xxhash64("_hash", index))) / (F.col("_copies") - index + 1)
-
-    tickets = contenders.withColumn("_ticket", F.aggregate(F.sequence(F.lit(1), "_copy"), F.lit(0.0), add_step))
-    drawn = top_k(tickets, [F.asc("_ticket"), F.asc("_hash")], size, by=strata, name="_draw")
+    drawn = top_k(rows.withColumn("_ticket", F.xxhash64(F.lit(seed), *rows.columns)), [F.asc("_ticket")], size, strata)
     sizes = rows.groupBy(*strata).agg(F.count("*").alias("stratum_size"))
     return drawn.join(sizes, list(strata)).select(*rows.columns, "stratum_size")
-
-
-def _uniform(hashed: Column) -> Column:
-    """A 64-bit hash as a number in (0, 1]."""
-    return (F.shiftrightunsigned(hashed, 11) + 1) / float(1 << 53)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.analyses import changes
 from hazeline.jobs.reports import run_change_ranking
-from hazeline.sources.folders import child, work_folder
+from hazeline.sources.folders import work_path
 from hazeline.sources.tables import read_table
 
 
@@ -22,14 +22,12 @@ def yearly_deltas(spark: SparkSession, tables: str) -> DataFrame:
 
 def yearly_change_ranking(spark: SparkSession, tables: str) -> DataFrame:
     """The year-over-year report for all counties, without a cut-off."""
-    output = child(work_folder(spark, "yearly_change_ranking"), "output")
-    return run_change_ranking(read_table(spark, tables, "readings"), output)
+    return run_change_ranking(read_table(spark, tables, "readings"), work_path(spark, "output"))
 
 
 def watchlist_top_yearly_changes(spark: SparkSession, tables: str) -> DataFrame:
     """The year-over-year top 25 of every user's watchlist."""
-    weekly = changes.weekly_means(read_table(spark, tables, "readings"))
-    return changes.watchlist_top_changes(weekly, read_table(spark, tables, "watchlists"))
+    return changes.watchlist_top_changes(read_table(spark, tables, "readings"), read_table(spark, tables, "watchlists"))
 
 
 def weekly_change_by_week_rule(spark: SparkSession, tables: str) -> DataFrame:

@@ -5,21 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.jobs import extracts, ingest
-from hazeline.sources.folders import child, work_folder
-from hazeline.sources.replay import unpack_exports
+from hazeline.sources.folders import work_path
+from hazeline.sources.replay import as_export_bundles
 from hazeline.sources.tables import read_table, spread
 
 
 def export_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """The JSON exports flattened to readings text."""
-    folder = work_folder(spark, "export_ingest")
-    exports = unpack_exports(read_table(spark, tables, "export_files"), child(folder, "input"))
-    return ingest.ingest_exports(spark, exports, child(folder, "output"))
+    exports = as_export_bundles(read_table(spark, tables, "export_files"))
+    return ingest.ingest_exports(spark, exports, work_path(spark, "output"), bundled=True)
 
 
 def load_reading_lines(spark: SparkSession, tables: str) -> DataFrame:
     """The readings text as a typed table, partitioned by year."""
-    return ingest.load_lines(read_table(spark, tables, "reading_lines"), work_folder(spark, "load_reading_lines"))
+    return ingest.load_lines(read_table(spark, tables, "reading_lines"), work_path(spark, "output"))
 
 
 def consolidated_readings(spark: SparkSession, tables: str) -> DataFrame:
@@ -28,23 +27,20 @@ def consolidated_readings(spark: SparkSession, tables: str) -> DataFrame:
         spread(read_table(spark, tables, "export_files")),
         read_table(spark, tables, "reading_lines"),
         read_table(spark, tables, "readings"),
-        work_folder(spark, "consolidated_readings"),
+        work_path(spark, "output"),
     )
 
 
 def readings_text_export(spark: SparkSession, tables: str) -> DataFrame:
     """The archive written out as readings text."""
-    readings = read_table(spark, tables, "readings")
-    return extracts.export_readings_text(readings, work_folder(spark, "readings_text_export"))
+    return extracts.export_readings_text(read_table(spark, tables, "readings"), work_path(spark, "output"))
 
 
 def listed_county_extract(spark: SparkSession, tables: str) -> DataFrame:
     """The listed counties' readings of 2020, in a folder for each county."""
-    readings = read_table(spark, tables, "readings")
-    return extracts.extract_counties(readings, work_folder(spark, "listed_county_extract"))
+    return extracts.extract_counties(read_table(spark, tables, "readings"), work_path(spark, "output"))
 
 
 def weekly_means_export(spark: SparkSession, tables: str) -> DataFrame:
     """The weekly means written as text in both layouts, and read back."""
-    output = child(work_folder(spark, "weekly_means_export"), "output")
-    return extracts.export_weekly_means(read_table(spark, tables, "readings"), output)
+    return extracts.export_weekly_means(read_table(spark, tables, "readings"), work_path(spark, "output"))

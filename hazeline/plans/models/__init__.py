@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.models import forecasts, gap_filling, monitors, profiles, season_adjustment
-from hazeline.sources.folders import child, work_folder
+from hazeline.sources.folders import work_path
 from hazeline.sources.tables import read_table
 
 
@@ -16,26 +16,23 @@ def season_adjusted_county_means(spark: SparkSession, tables: str) -> DataFrame:
 
 def seasonal_profile_clusters(spark: SparkSession, tables: str) -> DataFrame:
     """Four groups of counties whose AQI runs a similar course through the year."""
-    readings = read_table(spark, tables, "readings")
-    return profiles.cluster_profiles(readings, work_folder(spark, "seasonal_profile_clusters"))
+    return profiles.cluster_profiles(read_table(spark, tables, "readings"), work_path(spark, "output"))
 
 
 def next_week_forecast(spark: SparkSession, tables: str) -> DataFrame:
     """Weekly means forecast a week ahead from July 2020 on, next to what happened."""
-    model_path = child(work_folder(spark, "next_week_forecast"), "model")
-    return forecasts.backtest_forecast(read_table(spark, tables, "readings"), model_path)
+    return forecasts.backtest_forecast(read_table(spark, tables, "readings"), work_path(spark, "output"))
 
 
 def unhealthy_week_risk(spark: SparkSession, tables: str) -> DataFrame:
     """The predicted chance of an unhealthy reading in each week from July 2020 on, next to what happened."""
-    model_path = child(work_folder(spark, "unhealthy_week_risk"), "model")
-    return forecasts.backtest_risk(read_table(spark, tables, "readings"), model_path)
+    return forecasts.backtest_risk(read_table(spark, tables, "readings"), work_path(spark, "output"))
 
 
 def missing_week_estimates(spark: SparkSession, tables: str) -> DataFrame:
     """Estimates for the weeks of 2020 that counties did not report, and for a held-out tenth."""
     readings, counties = read_table(spark, tables, "readings"), read_table(spark, tables, "counties")
-    return gap_filling.estimate_missing_weeks(readings, counties, work_folder(spark, "missing_week_estimates"))
+    return gap_filling.estimate_missing_weeks(readings, counties, work_path(spark, "output"))
 
 
 def faulty_monitor_detection(spark: SparkSession, tables: str) -> DataFrame:

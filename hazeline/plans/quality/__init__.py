@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from hazeline.analyses import quality, summaries
 from hazeline.operators.filters import accepted
 from hazeline.sources.exports import parse_exports
-from hazeline.sources.folders import child, work_folder
-from hazeline.sources.parquet import store
-from hazeline.sources.tables import read_table, spread
+from hazeline.sources.folders import work_path
+from hazeline.sources.parquet import publish_table
+from hazeline.sources.tables import read_table, spread, with_row_ids
 
 
 def rejected_reading_lines(spark: SparkSession, tables: str) -> DataFrame:
@@ -36,10 +36,9 @@ def export_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
 def approx_monitoring_coverage(spark: SparkSession, tables: str) -> DataFrame:
     """Monitored counties and county-days per month, per year and in all, from stored monthly sketches."""
     sketches = summaries.monthly_coverage_sketches(read_table(spark, tables, "readings"))
-    stored = store(sketches, child(work_folder(spark, "approx_monitoring_coverage"), "sketches"))
-    return summaries.coverage_from_sketches(stored)
+    return summaries.coverage_from_sketches(publish_table(sketches, work_path(spark, "output"), "sketches"))
 
 
 def stratified_reading_sample(spark: SparkSession, tables: str) -> DataFrame:
     """Twenty random readings of every county and year, weighted to stand for the rest."""
-    return summaries.reading_sample(read_table(spark, tables, "readings"))
+    return summaries.reading_sample(with_row_ids(read_table(spark, tables, "readings")))

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from hazeline.analyses import reports
 from hazeline.jobs import full_run
 from hazeline.jobs.reports import run_report, run_word_count
-from hazeline.sources.folders import child, work_folder
-from hazeline.sources.replay import unpack_exports, unpack_lines
+from hazeline.sources.folders import work_path
+from hazeline.sources.replay import as_export_bundles, as_text_files
 from hazeline.sources.tables import read_table
 
 
@@ -44,19 +44,16 @@ def top_yearly_changes_report(spark: SparkSession, tables: str) -> DataFrame:
 
 def word_count_report(spark: SparkSession, tables: str) -> DataFrame:
     """How often each token occurs in the text corpus."""
-    folder = work_folder(spark, "word_count_report")
-    text = unpack_lines(read_table(spark, tables, "text_lines"), "text", child(folder, "input"))
-    return run_word_count(spark, text, child(folder, "output"))
+    text = as_text_files(read_table(spark, tables, "text_lines"), "text")
+    return run_word_count(spark, text, work_path(spark, "output"))
 
 
 def exports_to_reports(spark: SparkSession, tables: str) -> DataFrame:
     """Every line of the six air-quality reports, made from the JSON exports in one restartable run."""
-    folder = work_folder(spark, "exports_to_reports")
-    exports = unpack_exports(read_table(spark, tables, "export_files"), child(folder, "input"))
-    return full_run.exports_to_reports(spark, exports, child(folder, "output"))
+    exports = as_export_bundles(read_table(spark, tables, "export_files"))
+    return full_run.exports_to_reports(spark, exports, work_path(spark, "output"), bundled=True)
 
 
 def _from_reading_lines(spark: SparkSession, tables: str, report: reports.Report) -> DataFrame:
-    folder = work_folder(spark, report.name)
-    text = unpack_lines(read_table(spark, tables, "reading_lines"), "line", child(folder, "input"))
-    return run_report(spark, report, text, child(folder, "output"))
+    text = as_text_files(read_table(spark, tables, "reading_lines"), "line")
+    return run_report(spark, report, text, work_path(spark, "output"))

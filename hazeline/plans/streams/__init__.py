@@ -4,73 +4,73 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazeline.sources.folders import child, work_folder
+from hazeline.sources.folders import work_path
 from hazeline.sources.replay import replay_lines, replay_table
 from hazeline.sources.tables import read_table
 from hazeline.streaming import alerts, feed, files, readings
-from hazeline.streaming.base import StreamJob
 
 
 def stream_export_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """The valid elements of every delivery, appended as the exports arrive."""
-    return _on_table(files.ExportIngest(spark, work_folder(spark, "stream")), tables, "export_files")
+    job = files.ExportIngest(spark, work_path(spark, "output"))
+    return job.catch_up(replay_table(spark, tables, "export_files"))
 
 
 def stream_period_extremes(spark: SparkSession, tables: str) -> DataFrame:
     """The best and worst weekday and month, kept current as readings text arrives."""
-    return _on_text(files.PeriodExtremes(spark, work_folder(spark, "stream")), tables, "reading_lines", "line")
+    job = files.PeriodExtremes(spark, work_path(spark, "output"))
+    return job.catch_up(replay_lines(read_table(spark, tables, "reading_lines"), "line"))
 
 
 def stream_word_count(spark: SparkSession, tables: str) -> DataFrame:
     """Token counts, kept current as text files arrive."""
-    return _on_text(files.WordCount(spark, work_folder(spark, "stream")), tables, "text_lines", "text")
+    job = files.WordCount(spark, work_path(spark, "output"))
+    return job.catch_up(replay_lines(read_table(spark, tables, "text_lines"), "text"))
 
 
 def stream_county_leaderboard(spark: SparkSession, tables: str) -> DataFrame:
     """Each year's ten cleanest and ten most polluted counties, kept current as readings arrive."""
-    return _on_table(readings.CountyLeaderboard(spark, work_folder(spark, "stream")), tables, "readings")
+    job = readings.CountyLeaderboard(spark, work_path(spark, "output"))
+    return job.catch_up(replay_table(spark, tables, "readings"))
 
 
 def stream_largest_weekly_change(spark: SparkSession, tables: str) -> DataFrame:
     """Each county's largest weekly change, kept right when late readings alter old weeks."""
-    return _on_table(readings.LargestWeeklyChange(spark, work_folder(spark, "stream")), tables, "readings")
+    job = readings.LargestWeeklyChange(spark, work_path(spark, "output"))
+    return job.catch_up(replay_table(spark, tables, "readings"))
 
 
 def stream_unhealthy_spells(spark: SparkSession, tables: str) -> DataFrame:
     """Spells of unhealthy readings at most three days apart, joined when a late reading links them."""
-    return _on_table(readings.UnhealthySpells(spark, work_folder(spark, "stream")), tables, "readings")
+    job = readings.UnhealthySpells(spark, work_path(spark, "output"))
+    return job.catch_up(replay_table(spark, tables, "readings"))
 
 
 def stream_weekly_means(spark: SparkSession, tables: str) -> DataFrame:
     """The weekly means of the feed's standing readings."""
-    return _on_table(feed.WeeklyMeans(spark, work_folder(spark, "stream")), tables, "reading_feed")
+    job = feed.WeeklyMeans(spark, work_path(spark, "output"))
+    return job.catch_up(replay_table(spark, tables, "reading_feed"))
 
 
 def stream_current_aqi(spark: SparkSession, tables: str) -> DataFrame:
     """Each county's newest reading that has not been withdrawn."""
-    return _on_table(feed.CurrentAqi(spark, work_folder(spark, "stream")), tables, "reading_feed")
+    job = feed.CurrentAqi(spark, work_path(spark, "output"))
+    return job.catch_up(replay_table(spark, tables, "reading_feed"))
 
 
 def stream_daily_means_on_time(spark: SparkSession, tables: str) -> DataFrame:
     """Daily means of the messages that came within three days, with later ones set aside."""
-    return _on_table(feed.DailyMeansOnTime(spark, work_folder(spark, "stream")), tables, "reading_feed")
+    job = feed.DailyMeansOnTime(spark, work_path(spark, "output"))
+    return job.catch_up(replay_table(spark, tables, "reading_feed"))
 
 
 def stream_watchlist_alerts(spark: SparkSession, tables: str) -> DataFrame:
     """One alert for each list, county and day on which the feed passes the list's level."""
-    job = alerts.WatchlistAlerts(spark, work_folder(spark, "stream"), read_table(spark, tables, "watchlists"))
-    return _on_table(job, tables, "reading_feed")
+    job = alerts.WatchlistAlerts(spark, work_path(spark, "output"), read_table(spark, tables, "watchlists"))
+    return job.catch_up(replay_table(spark, tables, "reading_feed"))
 
 
 def stream_neighbor_confirmations(spark: SparkSession, tables: str) -> DataFrame:
     """For each unhealthy message, how many bordering counties had one within a day."""
-    job = alerts.NeighborConfirmations(spark, work_folder(spark, "stream"), read_table(spark, tables, "counties"))
-    return _on_table(job, tables, "reading_feed")
-
-
-def _on_table(job: StreamJob, tables: str, name: str) -> DataFrame:
-    return job.catch_up(replay_table(job.spark, tables, name, child(job.path, "input")))
-
-
-def _on_text(job: StreamJob, tables: str, name: str, column: str) -> DataFrame:
-    return job.catch_up(replay_lines(read_table(job.spark, tables, name), column, child(job.path, "input")))
+    job = alerts.NeighborConfirmations(spark, work_path(spark, "output"), read_table(spark, tables, "counties"))
+    return job.catch_up(replay_table(spark, tables, "reading_feed"))

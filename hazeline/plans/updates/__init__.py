@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from hazeline.jobs.archive import ReadingArchive, WeeklyMeansTable
 from hazeline.jobs.deliveries import DeliveredReadings
 from hazeline.operators.revisions import revision_history
-from hazeline.sources.folders import child, work_folder
-from hazeline.sources.parquet import store
+from hazeline.sources.folders import work_path
+from hazeline.sources.parquet import publish_table
 from hazeline.sources.replay import split_into_batches
 from hazeline.sources.tables import read_table, spread
 
@@ -17,7 +17,7 @@ RUNS = 2
 
 def incremental_export_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """The records of each export's current delivery, loaded over several runs."""
-    table = DeliveredReadings(spark, work_folder(spark, "incremental_export_ingest"))
+    table = DeliveredReadings(spark, work_path(spark, "output"))
     for deliveries in split_into_batches(spread(read_table(spark, tables, "export_files")), "file_id", RUNS):
         table.load(deliveries)
     return table.read()
@@ -25,7 +25,7 @@ def incremental_export_ingest(spark: SparkSession, tables: str) -> DataFrame:
 
 def merge_reading_feed(spark: SparkSession, tables: str) -> DataFrame:
     """The archive after the feed has been merged into it, batch by batch."""
-    archive = ReadingArchive(spark, work_folder(spark, "merge_reading_feed"))
+    archive = ReadingArchive(spark, work_path(spark, "output"))
     archive.create(read_table(spark, tables, "readings"))
     for messages in split_into_batches(read_table(spark, tables, "reading_feed"), "message_id", RUNS):
         archive.merge(messages)
@@ -34,11 +34,11 @@ def merge_reading_feed(spark: SparkSession, tables: str) -> DataFrame:
 
 def refresh_weekly_means(spark: SparkSession, tables: str) -> DataFrame:
     """The stored weekly means that the feed changes, before and after."""
-    table = WeeklyMeansTable(spark, work_folder(spark, "refresh_weekly_means"), read_table(spark, tables, "readings"))
-    return table.changes(table.refresh(read_table(spark, tables, "reading_feed")))
+    table = WeeklyMeansTable(spark, work_path(spark, "output"), read_table(spark, tables, "readings"))
+    return table.refresh(read_table(spark, tables, "reading_feed"))
 
 
 def reading_revision_history(spark: SparkSession, tables: str) -> DataFrame:
     """Every value that the feed gave a reading, with the time during which it was in force."""
     history = revision_history(read_table(spark, tables, "reading_feed"))
-    return store(history, child(work_folder(spark, "reading_revision_history"), "history"))
+    return publish_table(history, work_path(spark, "output"), "history")

@@ -1,28 +1,33 @@
-"""The Spark session used by the command line. The library itself works in any session."""
+"""Spark settings that suit these jobs. Results never depend on them, and a session's own choice always wins."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 RECOMMENDED_SETTINGS = {
     # A busy county makes one join partition large; split it even if that costs a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Tables stored by year have few partition values, so tasks can write them without sorting.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Streams accept data however late, so their state must not be limited by the heap.
-    "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
-def build_session(app_name: str = "hazeline", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session, applying each recommended setting that nobody has set already."""
-    spark = SparkSession.builder.appName(app_name).config(map=dict(settings or {})).getOrCreate()
-    for key, value in RECOMMENDED_SETTINGS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    return spark
+@contextmanager
+def recommended_settings(spark: SparkSession) -> Iterator[None]:
+    """Within the block, apply each recommended setting that the session leaves unset."""
+    missing = [key for key in RECOMMENDED_SETTINGS if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, RECOMMENDED_SETTINGS[key])
+    try:
+        yield
+    finally:
+        for key in missing:
+            spark.conf.unset(key)

@@ -1,8 +1,8 @@
-"""The per-state JSON exports: each file is one array with an object per reading.
+"""The per-state JSON exports: each is one array with an object per reading.
 
 Spark's JSON reader drops a whole file for one odd element, takes a lone object for an array and
-ignores whatever follows the array. Here a file is read as text and parsed once in the JVM, so
-that each fault costs exactly what it touches. An array cannot be split, so work is spread by file.
+ignores whatever follows the array. Here an export is read as text and parsed once in the JVM, so
+that each fault costs exactly what it touches. An array cannot be split, so work is spread by export.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.functions.text import fits_one_field, strict_integer
-from hazeline.sources.text_files import Paths, path_list
+from hazeline.sources.text_files import Paths, path_list, read_lines, write_lines
 
 # The fields of an element that are used. They are variants so that their JSON types can be checked.
 ELEMENT_SCHEMA = "struct<GISJOIN: variant, aqi: variant, epoch_time: struct<`$numberLong`: variant>>"
@@ -21,11 +21,17 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 UNREADABLE = "unreadable_file"
 
 # What is kept in quarantine about an unreadable delivery or an invalid element.
-FAULT_SCHEMA = "file_id bigint, file_name string, position int, element string, reason string"
+FAULT_SCHEMA = "file_id bigint, file_name string, position int, content string, reason string"
 
 
-def read_export_files(spark: SparkSession, paths: Paths) -> DataFrame:
-    """Read export files, or folders of them, as one (file_name, body) row per file."""
+def read_exports(spark: SparkSession, paths: Paths, *, bundled: bool = False) -> DataFrame:
+    """Read JSON files, or folders of them, as one (file_name, body) row per export.
+
+    A file is one export. If `bundled`, the files are JSON Lines with a whole export on each line,
+    which is the form to use once there are too many exports to list them one by one.
+    """
+    if bundled:
+        return read_lines(spark, paths).withColumnRenamed("line", "body")
     paths = path_list(paths)
     texts = spark.read.text(paths, wholetext=True, recursiveFileLookup=True)
     file_name = F.input_file_name().alias("file_name")
@@ -36,49 +42,64 @@ def read_export_files(spark: SparkSession, paths: Paths) -> DataFrame:
     return texts.select(file_name, F.col("value").alias("body")).unionByName(empty)
 
 
-def parse_exports(files: DataFrame) -> DataFrame:
+def write_bundles(exports: DataFrame, folder: str) -> None:
+    """Write each `body` as one line of a new folder of JSON Lines files.
+
+    Line breaks become tabs. JSON treats the two alike, as spacing between values and as an error
+    inside a string, so a bundled export is exactly as readable as it was.
+    """
+    body = F.coalesce("body", F.lit(""))
+    for line_break in ("\r", "\n"):
+        body = F.replace(body, F.lit(line_break), F.lit("\t"))
+    write_lines(exports, body, folder)
+
+
+def parse_exports(exports: DataFrame) -> DataFrame:
     """Turn rows that have a `body` into one row per array element, keeping their other columns.
 
-    Adds position (from 1), county, aqi, epoch_ms, reason and element. `reason` is null for a
+    Adds position (from 1), county, aqi, epoch_ms, reason and content. `reason` is null for a
     valid element. An invalid one has 'invalid_county', 'invalid_aqi' or 'invalid_time', and its
-    JSON in `element`. A body that is not exactly one well-formed array gives one row with
-    reason 'unreadable_file', and an empty array gives none.
+    JSON as `content`. A body that is not exactly one well-formed array gives one row with reason
+    'unreadable_file' and itself as `content`. An empty array gives no row.
 
     A key that is repeated within an object keeps its last value. Spark offers that only as the
     session setting `spark.sql.variant.allowDuplicateKeys`, which this function switches on.
     """
-    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    kept = [name for name in files.columns if name != "body"]
-    arrays = files.select(*kept, _elements(F.col("body")).alias("elements"))
-    exploded = arrays.withColumn("readable", F.col("elements").isNotNull()).select(
-        *kept, "readable", F.posexplode(F.coalesce("elements", F.array(F.lit(None)))).alias("index", "json")
+    exports.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    kept = [name for name in exports.columns if name != "body"]
+    # The body is dropped before the array is exploded, so that it is never copied to the elements.
+    arrays = exports.withColumn("elements", _elements(F.col("body"))).selectExpr(
+        *kept, "elements", "elements IS NOT NULL AS readable", "if(elements IS NULL, body, NULL) AS unreadable_body"
     )
-    fields = F.try_variant_get("json", "$", ELEMENT_SCHEMA)
-    typed = exploded.withColumns(
+    exploded = arrays.selectExpr(
+        *kept, "readable", "unreadable_body", "posexplode(coalesce(elements, array(NULL))) AS (index, json)"
+    )
+    texts = exploded.withColumn("fields", F.try_variant_get("json", "$", ELEMENT_SCHEMA)).withColumns(
         {
-            "county": _text_of(fields["GISJOIN"], "STRING"),
-            "aqi": strict_integer(_text_of(fields["aqi"], "STRING", "BIGINT"), "int"),
-            "epoch_ms": strict_integer(
-                _text_of(fields["epoch_time"]["$numberLong"], "STRING", "BIGINT"), "bigint"
-            ),
+            "county": _text_of("fields.GISJOIN", "STRING"),
+            "aqi": _text_of("fields.aqi", "STRING", "BIGINT"),
+            "epoch_ms": _text_of("fields.epoch_time.`$numberLong`", "STRING", "BIGINT"),
         }
     )
+    typed = texts.withColumns(
+        {"aqi": strict_integer(F.col("aqi"), "int"), "epoch_ms": strict_integer(F.col("epoch_ms"), "bigint")}
+    )
     reason = (
         F.when(~F.col("readable"), UNREADABLE)
-        .when(F.col("county").isNull() | ~fits_one_field(F.col("county")), "invalid_county")
-        .when(F.col("aqi").isNull(), "invalid_aqi")
-        .when(F.col("epoch_ms").isNull(), "invalid_time")
+        .when(F.isnull("county") | ~fits_one_field(F.col("county")), "invalid_county")
+        .when(F.isnull("aqi"), "invalid_aqi")
+        .when(F.isnull("epoch_ms"), "invalid_time")
     )
     record = F.struct(
-        F.when(F.col("readable"), F.col("index") + 1).alias("position"),
+        F.expr("if(readable, index + 1, NULL) AS position"),
         "county",
         "aqi",
         "epoch_ms",
-        reason.alias("reason"),
-        F.when(reason.isNotNull(), F.to_json("json")).alias("element"),
+        "reason",
+        F.expr("if(reason IS NULL, NULL, coalesce(to_json(json), unreadable_body)) AS content"),
     )
     # Passing through a generator keeps later filters from decoding each element again.
-    return typed.select(*kept, F.inline(F.array(record)))
+    return typed.withColumn("reason", reason).select(*kept, F.inline(F.array(record)))
 
 
 def _elements(body: Column) -> Column:
@@ -97,6 +118,6 @@ def _elements(body: Column) -> Column:
     return F.get(F.get(F.filter(F.array(parsed), is_whole), 0), 0)
 
 
-def _text_of(value: Column, *json_types: str) -> Column:
+def _text_of(field: str, *json_types: str) -> Column:
     """A variant as text if it has one of the given types. A bare 42.0 is a DECIMAL, not a BIGINT."""
-    return F.when(F.schema_of_variant(value).isin(*json_types), value.cast("string"))
+    return F.when(F.schema_of_variant(field).isin(*json_types), F.col(field).cast("string"))

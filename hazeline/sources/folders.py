@@ -6,11 +6,10 @@ import re
 import tempfile
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-from hazeline.errors import NoSharedFolderError, OutputExistsError
-
-SUCCESS_MARKER = "_SUCCESS"
+from hazeline.errors import NoSharedFolderError
 
 
 def child(folder: str, *names: str) -> str:
@@ -24,11 +23,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether Spark finished writing a folder."""
-    return exists(spark, child(folder, SUCCESS_MARKER))
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if it is absent."""
     file_system, location = _locate(spark, folder)
@@ -37,10 +31,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
-def refuse_existing(spark: SparkSession, folder: str, replace: bool) -> None:
-    """Fail before any work is done if `folder` exists and may not be replaced."""
-    if not replace and exists(spark, folder):
-        raise OutputExistsError(f"{folder} already exists; ask for it to be replaced or name another folder")
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Make an empty file, failing if it is there already."""
+    file_system, location = _locate(spark, path)
+    file_system.create(location, False).close()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -54,20 +48,23 @@ def shared_folder(spark: SparkSession) -> str:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if configured is None and not re.fullmatch(r"local(\[.*\])?", context.master):
             raise NoSharedFolderError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="hazeline-"))
+        context.setCheckpointDir(configured or _until_exit(spark, tempfile.mkdtemp(prefix="hazeline-")))
     return context.getCheckpointDir()
 
 
-def work_folder(spark: SparkSession, label: str) -> str:
-    """Make a new, empty folder in the shared folder. It is removed when the application ends."""
-    folder = child(shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
-    file_system, location = _locate(spark, folder)
+def work_path(spark: SparkSession, name: str) -> str:
+    """An unused path to write to. It lies in a new part of the shared folder that is removed when Spark ends."""
+    return child(_until_exit(spark, child(shared_folder(spark), f"work-{uuid.uuid4().hex}")), name)
+
+
+def _until_exit(spark: SparkSession, new_folder: str) -> str:
+    file_system, location = _locate(spark, new_folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
-    return folder
+    return new_folder
 
 
-def _locate(spark: SparkSession, path: str):
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path objects for a path or URI."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

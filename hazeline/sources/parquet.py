@@ -9,30 +9,50 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.errors import RejectedInputError
-from hazeline.sources.folders import shared_folder
+from hazeline.sources.folders import shared_folder, work_path
+from hazeline.sources.versions import Version, publish
 
 
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write `rows` as the whole content of a Parquet table and return that table."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.parquet(path, partitionBy=list(partition_by) or None)
+    """Write `rows` as a new Parquet table and return that table."""
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def quarantine(rejected: DataFrame, path: str, *, strict: bool = False) -> DataFrame:
-    """Store rejected input for inspection. If `strict`, go on to fail unless there is none.
+def publish_table(rows: DataFrame, output: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Make `rows` the current table of some name in an output folder, and return that table."""
+    with publish(rows.sparkSession, output) as version:
+        return store(rows, version.folder(name), partition_by)
+
+
+def quarantine(rejected: DataFrame, version: Version, *, strict: bool = False) -> None:
+    """Store rejected input as the table `quarantine`. If `strict`, go on to fail unless there is none.
 
     A row stands for one record, or for as many as its `n_copies` column says.
     """
-    stored = store(rejected, path)
-    if strict and not stored.isEmpty():
-        copies = F.col("n_copies") if "n_copies" in stored.columns else F.lit(1)
-        raise RejectedInputError(stored.agg(F.sum(copies)).first()[0], path)
-    return stored
+    stored = store(rejected, version.folder("quarantine"))
+    if strict:
+        require_none(stored, version.folder("quarantine"))
+
+
+def require_none(rejected: DataFrame, path: str) -> None:
+    """Fail if any input was rejected, saying how much and where it is listed."""
+    n_rejected = rejected.agg(F.sum("n_copies" if "n_copies" in rejected.columns else F.lit(1))).first()[0]
+    if n_rejected:
+        raise RejectedInputError(n_rejected, path)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once, into a table in the shared folder.
+
+    Later steps then read only the columns that they need, are planned with true sizes, and
+    survive the loss of the executors that made the rows.
+    """
+    return store(rows, work_path(rows.sparkSession, "step"))
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, keeping their partitions and order."""
+    """Like `materialize`, for rows whose partitions and order have to stay as they are."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 

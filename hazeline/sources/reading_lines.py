@@ -13,12 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.functions.text import comma_line, fits_one_field, is_integer, leading_fields, strict_integer
-from hazeline.operators.filters import accepted, rejected
+from hazeline.operators.filters import READING_COLUMNS, accepted, rejected
 from hazeline.operators.totals import totals_by
 from hazeline.sources.parquet import cached
 from hazeline.sources.text_files import Paths, read_lines, write_lines
 
-READING_COLUMNS = ("county", "aqi", "epoch_ms")
 MALFORMED_SCHEMA = "file_name string, line string, reason string, n_copies bigint"
 
 
@@ -77,5 +76,5 @@ def check_writable(readings: DataFrame) -> DataFrame:
 
 
 def write_readings(readings: DataFrame, folder: str) -> None:
-    """Write readings that pass `check_writable` as text, in place of any earlier ones."""
-    write_lines(readings, comma_line(*READING_COLUMNS), folder, replace=True)
+    """Write readings that pass `check_writable` as a new folder of text."""
+    write_lines(readings, comma_line(*READING_COLUMNS), folder)

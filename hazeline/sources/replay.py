@@ -1,8 +1,8 @@
 """Playing stored tables back in the form in which their content arrived.
 
 The raw inputs are kept as tables: lines of text files, bodies of JSON files, messages. To rerun
-a file job on them, or to backfill a stream, they are put back into files or batches here. No
-row is added, changed or left out.
+a file job on them, or to backfill a stream, they are put back into files or batches here, in the
+shared work folder. No row is added, changed or left out.
 """
 
 from __future__ import annotations
@@ -12,21 +12,26 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazeline.sources.tables import SCHEMAS, read_table, spread, table_path
+from hazeline.sources.exports import write_bundles
+from hazeline.sources.folders import work_path
+from hazeline.sources.parquet import store
+from hazeline.sources.tables import read_table, spread, stream_table, table_path
 from hazeline.sources.text_files import read_lines, stream_lines, write_lines
 
 BATCHES = 3
 
 
-def unpack_lines(lines: DataFrame, column: str, folder: str) -> str:
-    """Write a column of lines to a new folder of text files, and return the folder."""
+def as_text_files(lines: DataFrame, column: str) -> str:
+    """Write a column of lines as text files, and return their folder."""
+    folder = work_path(lines.sparkSession, "text")
     write_lines(lines, F.col(column), folder)
     return folder
 
 
-def unpack_exports(deliveries: DataFrame, folder: str) -> str:
-    """Write each delivery's body to a file of its own in a new folder, and return the folder."""
-    spread(deliveries.select("body")).write.option("maxRecordsPerFile", 1).text(folder)
+def as_export_bundles(deliveries: DataFrame) -> str:
+    """Write the deliveries' bodies as JSON files with one export per line, and return their folder."""
+    folder = work_path(deliveries.sparkSession, "exports")
+    write_bundles(deliveries, folder)
     return folder
 
 
@@ -36,29 +41,19 @@ def split_into_batches(rows: DataFrame, key: str, batches: int) -> list[DataFram
     return [rows.where(batch == number) for number in range(batches)]
 
 
-def stream_table(spark: SparkSession, name: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Follow a folder into which Parquet files of an input table arrive."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
-
-
-def replay_table(spark: SparkSession, tables: str, name: str, folder: str, batches: int = BATCHES) -> DataFrame:
-    """Stream a stored input table in batches. Only one with too few files is copied, to `folder`."""
-    table = read_table(spark, tables, name)
-    if len(table.inputFiles()) >= batches:
-        folder = table_path(tables, name)
-    else:
-        spread(table, waves=batches).write.parquet(folder)
-        table = spark.read.schema(SCHEMAS[name]).parquet(folder)
+def replay_table(spark: SparkSession, tables: str, name: str, batches: int = BATCHES) -> DataFrame:
+    """Stream a stored input table in batches of files. Only one with too few files is copied first."""
+    folder, table = table_path(tables, name), read_table(spark, tables, name)
+    if len(table.inputFiles()) < batches:
+        folder = work_path(spark, name)
+        table = store(spread(table, batches), folder)
     return stream_table(spark, name, folder, _files_per_batch(table, batches))
 
 
-def replay_lines(lines: DataFrame, column: str, folder: str, batches: int = BATCHES) -> DataFrame:
-    """Unpack a column of lines into `folder` and stream the text files in batches."""
+def replay_lines(lines: DataFrame, column: str, batches: int = BATCHES) -> DataFrame:
+    """Stream a column of lines in batches of text files."""
     spark = lines.sparkSession
-    unpack_lines(spread(lines.select(column), waves=batches), column, folder)
+    folder = as_text_files(spread(lines.select(column), batches), column)
     return stream_lines(spark, folder, _files_per_batch(read_lines(spark, folder), batches))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hazeline.sources.folders import child
 
@@ -32,11 +33,24 @@ def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables, name))
 
 
-def spread(scan: DataFrame, waves: int = 1) -> DataFrame:
-    """Give every core `waves` partitions of a scan that is too small to have that many.
+def with_row_ids(table: DataFrame) -> DataFrame:
+    """Add `row_id`, a Parquet row's file and place in it. It stays the same however the scan is split."""
+    return table.withColumn("row_id", F.struct("_metadata.file_name", "_metadata.row_index"))
+
+
+def stream_table(spark: SparkSession, name: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Follow a folder into which Parquet files of an input table arrive."""
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
+
+
+def spread(scan: DataFrame, at_least: int | None = None) -> DataFrame:
+    """Give a small scan `at_least` so many partitions, by default one per core.
 
     This pays before work that is heavy per row, such as parsing whole files. A large table is
     returned as it is, without a shuffle.
     """
-    wanted = waves * scan.sparkSession.sparkContext.defaultParallelism
+    wanted = at_least or scan.sparkSession.sparkContext.defaultParallelism
     return scan if scan.rdd.getNumPartitions() >= wanted else scan.repartition(wanted)

@@ -17,10 +17,10 @@ LAYOUTS = {
 }
 
 
-def write_weekly_means(weekly: DataFrame, folder: str, layout: str, *, replace: bool = False) -> None:
+def write_weekly_means(weekly: DataFrame, folder: str, layout: str) -> None:
     """Write weekly means with a two-digit week and every digit needed to restore the mean."""
     fields = [padded_week(F.col(name)) if name == "week" else F.col(name) for name in LAYOUTS[layout]]
-    write_lines(weekly, comma_line(*fields), folder, replace=replace)
+    write_lines(weekly, comma_line(*fields), folder)
 
 
 def read_weekly_means(spark: SparkSession, paths: Paths, layout: str) -> DataFrame:

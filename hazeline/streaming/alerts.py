@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.analyses.regions import borders
 from hazeline.defaults import UNHEALTHY_ABOVE
-from hazeline.functions.calendar import DAY_MS, time_slot, utc_date
-from hazeline.operators.filters import matching
+from hazeline.functions.calendar import DAY_MS, time_slot
+from hazeline.operators.joins import KeyFilter, calendar_values, is_among, salted_join
 from hazeline.operators.revisions import value_messages
-from hazeline.sources.commits import FoldedTable, KeyedTable
-from hazeline.sources.folders import child
-from hazeline.sources.parquet import cached, checkpoint
+from hazeline.sources.parquet import cached, materialize
+from hazeline.sources.stored import FoldedTable, KeyedTable
 from hazeline.streaming.base import StreamJob
 
-ALERT_KEY = ["watchlist_id", "county", "day"]
 PLACE = ["county", "slot"]
 MESSAGE = ["message_id", "county", "epoch_ms", "aqi", "slot"]
 
@@ -31,49 +29,54 @@ class WatchlistAlerts(StreamJob):
     def __init__(self, spark: SparkSession, path: str, watchlists: DataFrame):
         super().__init__(spark, path)
         level = F.min(F.coalesce("alert_level", F.lit(UNHEALTHY_ABOVE))).alias("alert_level")
-        self.levels = watchlists.groupBy("watchlist_id", "county").agg(level)
-        self.table = FoldedTable(
-            spark,
-            child(path, "alerts"),
-            "watchlist_id bigint, county string, day date, alert_level int",
-            lambda alerts: alerts,
-            sort_by=["day"],
+        self.levels = materialize(watchlists.where("county IS NOT NULL").groupBy("watchlist_id", "county").agg(level))
+        self.alerts = FoldedTable(
+            self.folder,
+            "alerts",
+            "watchlist_id bigint, county string, day date, alert_level int, slot bigint",
+            fold=lambda alerts: alerts,
+            sort_by=["slot"],
         )
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        daily = value_messages(batch).groupBy("county", utc_date().alias("day")).agg(F.max("aqi").alias("peak"))
-        with cached(daily.join(self.levels, "county").where(F.col("peak") > F.col("alert_level"))) as triggered:
-            sent = self.table.read(narrow=matching(triggered, ["county", "day"], calendar=["day"]))
-            self.table.commit(batch_id, triggered.join(sent, ALERT_KEY, "left_anti"))
+    def apply(self, batch: DataFrame) -> None:
+        peaks = value_messages(batch).groupBy("county", time_slot(DAY_MS).alias("slot")).agg(F.max("aqi").alias("aqi"))
+        with self.folder.new_version() as version, cached(peaks):
+            triggered = salted_join(self.levels, peaks, "county").where("aqi > alert_level")
+            sent = self.alerts.read().where(is_among("slot", calendar_values(peaks, "slot")))
+            fresh = triggered.join(sent, ["watchlist_id", *PLACE], "left_anti")
+            self.alerts.write(version, fresh.withColumn("day", F.date_from_unix_date(F.col("slot").cast("int"))))
+
+    def read(self) -> DataFrame:
+        return self.alerts.read().drop("slot")
 
 
 class NeighborConfirmations(StreamJob):
     """Count, for each high message, the bordering counties with a high message within `reach_ms` of it.
 
-    Messages are never paired with messages. Time is cut into slots as wide as the reach, and a
-    county's high messages in one slot confirm one unbroken span: from the first less the reach
-    to the last plus the reach. A message thus meets at most three spans per bordering county.
+    Messages are never paired with messages. Time is cut into slots as wide as the reach. Within
+    a slot, all of a county's high messages together confirm the times up to some `until_ms` and
+    those from some `from_ms` on. A message thus meets one row per bordering county at most.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, counties: DataFrame, above: int = UNHEALTHY_ABOVE, reach_ms: int = DAY_MS
     ):
         super().__init__(spark, path)
-        self.borders = checkpoint(borders(counties))
+        self.borders = materialize(borders(counties))
         self.above = above
         self.reach_ms = reach_ms
-        self.spans = FoldedTable(
-            spark,
-            child(path, "spans"),
-            "county string, slot bigint, from_ms bigint, to_ms bigint",
-            _widest_spans,
+        self.cover = FoldedTable(
+            self.folder,
+            "cover",
+            "county string, slot bigint, until_ms bigint, from_ms bigint",
+            fold=_widest_cover,
             sort_by=["slot"],
         )
-        self.table = KeyedTable(
-            spark,
-            child(path, "confirmations"),
+        self.confirmations = KeyedTable(
+            self.folder,
+            "confirmations",
             "message_id bigint, county string, epoch_ms bigint, aqi int, slot bigint, n_confirming bigint",
-            ["message_id"],
+            MESSAGE,
             sort_by=["slot"],
         )
 
@@ -81,44 +84,45 @@ class NeighborConfirmations(StreamJob):
         high = value_messages(stream).where(F.col("aqi") > self.above)
         return high.withColumn("slot", time_slot(self.reach_ms)).select(*MESSAGE)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        time = F.col("epoch_ms")
-        with cached(batch) as arrived:
-            spans = arrived.withColumns({"from_ms": time - self.reach_ms, "to_ms": time + self.reach_ms})
-            self.spans.commit(batch_id, _widest_spans(spans))
-            with cached(self._messages_to_count(arrived, self.spans.read_commit(batch_id))) as messages:
-                counted = self._count_confirming(messages)
-                self.table.commit(batch_id, counted.where(~F.col("n_confirming").eqNullSafe(F.col("n_stored"))))
+    def apply(self, batch: DataFrame) -> None:
+        with self.folder.new_version() as version:
+            new_cover = self.cover.write(version, self._cover_of(batch))
+            in_reach = is_among("slot", calendar_values(new_cover, "slot"))
+            cover = _widest_cover(self.cover.unfolded().where(in_reach).unionByName(new_cover))
+            counted = (
+                self._messages_to_count(batch, new_cover, in_reach)
+                .join(self._across_borders(cover), PLACE, "left")
+                .groupBy(*MESSAGE, "n_stored")
+                .agg(F.expr("count_if(epoch_ms <= until_ms OR epoch_ms >= from_ms) AS n_confirming"))
+            )
+            self.confirmations.write(version, counted.where("NOT n_confirming <=> n_stored"))
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("slot")
+        return self.confirmations.read().drop("slot")
+
+    def _cover_of(self, messages: DataFrame) -> DataFrame:
+        """What messages confirm: the end of the slot before theirs, all of their own and the start of the next."""
+        step, time = F.col("step"), F.col("epoch_ms")
+        reached = messages.withColumn("step", F.explode(F.lit([-1, 0, 1]))).select(
+            "county",
+            (F.col("slot") + step).alias("slot"),
+            F.when(step >= 0, time + self.reach_ms).alias("until_ms"),
+            F.when(step < 0, time - self.reach_ms).alias("from_ms"),
+        )
+        return _widest_cover(reached)
 
-    def _messages_to_count(self, arrived: DataFrame, new_spans: DataFrame) -> DataFrame:
+    def _messages_to_count(self, arrived: DataFrame, new_cover: DataFrame, in_reach: Column) -> DataFrame:
         """The batch's messages and the stored ones that it may confirm, once each, with any stored count."""
-        places = self._reach(new_spans).select(*PLACE).unionByName(new_spans.select(*PLACE))
-        stored = self.table.read(narrow=matching(places, PLACE, calendar=["slot"]))
+        touched = KeyFilter(self._across_borders(new_cover).unionByName(new_cover), PLACE)
+        stored = touched.candidates(self.confirmations.unfolded().where(in_reach))
+        # A count never falls, so the greatest stored one is the newest.
         together = stored.unionByName(arrived, allowMissingColumns=True)
         return together.groupBy(*MESSAGE).agg(F.max("n_confirming").alias("n_stored"))
 
-    def _count_confirming(self, messages: DataFrame) -> DataFrame:
-        slots = _with_adjacent_slots(messages.select("slot"))
-        spans = self._reach(self.spans.read(narrow=matching(slots, ["slot"], calendar=["slot"])))
-        witness = F.when(F.col("epoch_ms").between(F.col("from_ms"), F.col("to_ms")), F.col("neighbor"))
-        return (
-            messages.join(spans, PLACE, "left")
-            .groupBy(*MESSAGE, "n_stored")
-            .agg(F.count_distinct(witness).alias("n_confirming"))
-        )
-
-    def _reach(self, spans: DataFrame) -> DataFrame:
-        """Each span, as `neighbor`, at every bordering county and slot in which it can confirm a message."""
-        return _with_adjacent_slots(spans.withColumnRenamed("county", "neighbor").join(self.borders, "neighbor"))
-
-
-def _widest_spans(spans: DataFrame) -> DataFrame:
-    return spans.groupBy(*PLACE).agg(F.min("from_ms").alias("from_ms"), F.max("to_ms").alias("to_ms"))
+    def _across_borders(self, cover: DataFrame) -> DataFrame:
+        """Each county's cover, moved to every county that borders it."""
+        return cover.withColumnRenamed("county", "neighbor").join(self.borders, "neighbor").drop("neighbor")
 
 
-def _with_adjacent_slots(rows: DataFrame) -> DataFrame:
-    """Each row in its own slot and in the two next to it."""
-    return rows.withColumn("slot", F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)))
+def _widest_cover(cover: DataFrame) -> DataFrame:
+    return cover.groupBy(*PLACE).agg(F.max("until_ms").alias("until_ms"), F.min("from_ms").alias("from_ms"))

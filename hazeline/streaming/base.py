@@ -7,42 +7,43 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from hazeline.sources.commits import CommitLog, FoldedTable
+from hazeline.errors import CheckpointMismatchError
+from hazeline.session import recommended_settings
 from hazeline.sources.folders import child
+from hazeline.sources.versions import VersionedFolder
 
 
 class StreamJob(ABC):
     """A stream that keeps its checkpoint and tables in one folder, and resumes from there.
 
-    Each batch is committed under its batch id, and `table` is committed last. After a stop Spark
-    presents the unfinished batch again with the same id and rows. If `table` has it, it is
-    passed over; otherwise all of its commits are written again.
+    Every batch makes exactly one version of the folder. After a stop, Spark presents the batch
+    that it had not closed again, and that is passed over if its version was finished.
     """
 
     output_mode = "append"
-    table: CommitLog | FoldedTable
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
+        self.folder = VersionedFolder(spark, path)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job, including any aggregation kept in Spark's state store."""
         return stream
 
     @abstractmethod
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Commit one batch of the prepared stream."""
+    def apply(self, batch: DataFrame) -> None:
+        """Write one new version of the folder from a batch of the prepared stream."""
 
+    @abstractmethod
     def read(self) -> DataFrame:
         """The result after the last finished batch."""
-        return self.table.read()
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow `stream` at an interval such as '1 minute', or without one, until it has caught up."""
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._apply_once)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.option("checkpointLocation", child(self.path, "checkpoint")).start()
+        # A query keeps the settings that it was started with.
+        with recommended_settings(self.folder.spark):
+            return writer.option("checkpointLocation", child(self.folder.path, "_checkpoint")).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all that has arrived so far, stop, and return the result."""
@@ -50,8 +51,11 @@ class StreamJob(ABC):
         return self.read()
 
     def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
-        if self.table.has(batch_id):
+        n_applied = self.folder.n_versions()
+        if batch_id == n_applied:
+            self.apply(batch)
+        elif batch_id == n_applied - 1:
             # The state store only moves on when the batch is computed.
-            batch.write.format("noop").mode("overwrite").save()
+            batch.write.format("noop").mode("append").save()
         else:
-            self.apply(batch, batch_id)
+            raise CheckpointMismatchError(f"{self.folder.path} holds {n_applied} batches, but batch {batch_id} is next")

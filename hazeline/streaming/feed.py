@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazeline.functions.calendar import CALENDAR_WEEKS, HOUR_MS, WeekRule, utc_date
+from hazeline.defaults import MAX_DELAY_MS
+from hazeline.functions.calendar import CALENDAR_WEEKS, WeekRule, utc_date
 from hazeline.jobs.archive import MESSAGE_SCHEMA, WeeklyMeansTable
-from hazeline.operators.filters import matching
-from hazeline.operators.revisions import READING_KEY, amend, usable_messages, value_messages, winning_messages
-from hazeline.sources.commits import CommitLog, FoldedTable, KeyedTable
-from hazeline.sources.folders import child
+from hazeline.operators.joins import KeyFilter
+from hazeline.operators.revisions import READING_KEY, usable_messages, value_messages, winning_messages
 from hazeline.sources.parquet import cached
+from hazeline.sources.stored import AppendedTable, FoldedTable, KeyedTable
 from hazeline.streaming.base import StreamJob
 
 
@@ -21,9 +21,8 @@ class WeeklyMeans(StreamJob):
     def __init__(self, spark: SparkSession, path: str, rule: WeekRule = CALENDAR_WEEKS):
         super().__init__(spark, path)
         self.means = WeeklyMeansTable(spark, path, rule=rule)
-        self.table = self.means.weeks
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def apply(self, batch: DataFrame) -> None:
         self.means.refresh(batch)
 
     def read(self) -> DataFrame:
@@ -42,53 +41,56 @@ class CurrentAqi(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.winners = FoldedTable(spark, child(path, "messages"), MESSAGE_SCHEMA, winning_messages)
-        self.table = KeyedTable(
-            spark, child(path, "current"), "county string, epoch_ms bigint, aqi int, message_id bigint", ["county"]
-        )
+        self.winners = FoldedTable(self.folder, "winners", MESSAGE_SCHEMA, fold=winning_messages)
+        self.current = KeyedTable(self.folder, "current", MESSAGE_SCHEMA, ["county"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return winning_messages(usable_messages(stream))
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.winners.commit(batch_id, batch)
-        settled = self.winners.read_commit(batch_id)
-        with cached(self.table.read(narrow=matching(settled, ["county"]))) as old:
-            candidates = amend(old, settled)
-            withdrawn = old.join(settled.where("withdrawn"), READING_KEY, "left_semi")
-            if not withdrawn.isEmpty():
-                earlier = value_messages(self.winners.read(narrow=matching(withdrawn, ["county"])))
-                candidates = candidates.unionByName(earlier.select(*old.columns))
-            newest = candidates.groupBy("county").agg(*(F.max_by(name, "epoch_ms").alias(name) for name in self.table.values))
-            self.table.replace(batch_id, old, newest)
+    def apply(self, batch: DataFrame) -> None:
+        with self.folder.new_version() as version:
+            settled = self.winners.write(version, batch)
+            with cached(self.current.read(KeyFilter(settled, ["county"]).candidates)) as old:
+                self.current.write(version, _newest_standing(self._candidates(old, settled)))
+
+    def read(self) -> DataFrame:
+        return self.current.read().select("county", "epoch_ms", "aqi", "message_id")
+
+    def _candidates(self, old: DataFrame, settled: DataFrame) -> DataFrame:
+        withdrawals = settled.where("withdrawn")
+        lost = KeyFilter(old.join(withdrawals, READING_KEY, "left_semi"), ["county"])
+        looked_up = winning_messages(lost.candidates(self.winners.unfolded().unionByName(settled)))
+        return lost.others(old.unionByName(settled)).unionByName(looked_up)
 
 
 class DailyMeansOnTime(StreamJob):
     """Provisional daily means of the messages received within `max_delay_ms` of their reading.
 
     Later ones are counted and set aside in the table `late`. Each message counts once, however
-    late its redelivery, so the state store keeps every message id.
+    late its redelivery, so the state store remembers all of them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, max_delay_ms: int = 72 * HOUR_MS):
+    output_mode = "update"
+
+    def __init__(self, spark: SparkSession, path: str, max_delay_ms: int = MAX_DELAY_MS):
         super().__init__(spark, path)
         self.max_delay_ms = max_delay_ms
-        self.late = CommitLog(spark, child(path, "late"), MESSAGE_SCHEMA)
-        self.table = FoldedTable(
-            spark,
-            child(path, "days"),
+        self.late = AppendedTable(self.folder, "late", MESSAGE_SCHEMA)
+        self.days = FoldedTable(
+            self.folder,
+            "days",
             "county string, day date, n_on_time bigint, n_late bigint, aqi_sum bigint, max_aqi int",
-            _add_up_days,
+            fold=_add_up_days,
             sort_by=["day"],
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return value_messages(stream).dropDuplicates(["message_id"])
+        return _first_deliveries(value_messages(stream))
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def apply(self, batch: DataFrame) -> None:
         on_time = F.col("received_ms") - F.col("epoch_ms") <= self.max_delay_ms
-        with cached(batch) as messages:
-            self.late.commit(batch_id, messages.where(~on_time))
+        with self.folder.new_version() as version, cached(batch) as messages:
+            self.late.write(version, messages.where(~on_time))
             shares = messages.withColumns(
                 {
                     "day": utc_date(),
@@ -98,11 +100,29 @@ class DailyMeansOnTime(StreamJob):
                     "max_aqi": F.when(on_time, F.col("aqi")),
                 }
             )
-            self.table.commit(batch_id, _add_up_days(shares))
+            self.days.write(version, _add_up_days(shares))
 
     def read(self) -> DataFrame:
         mean = F.try_divide("aqi_sum", "n_on_time").alias("mean_aqi")
-        return self.table.read().select("county", "day", "n_on_time", "n_late", mean, "max_aqi")
+        return self.days.read().select("county", "day", "n_on_time", "n_late", mean, "max_aqi")
+
+
+def _newest_standing(messages: DataFrame) -> DataFrame:
+    """Per county, the last word on its latest reading that is not withdrawn; `deleted` if all are."""
+    order = F.struct(F.expr("NOT withdrawn AS stands"), "epoch_ms", "received_ms", "message_id", "aqi", "withdrawn")
+    newest = messages.groupBy("county").agg(F.max(order).alias("newest"))
+    return newest.selectExpr("county", "newest.*", "newest.withdrawn AS deleted")
+
+
+def _first_deliveries(stream: DataFrame) -> DataFrame:
+    """In update mode, each distinct row once, in the batch that first brings it.
+
+    A stream's `dropDuplicates` would send all copies of a row to one task. An aggregation
+    combines them before the shuffle. Its `current_timestamp` is the same throughout a batch.
+    """
+    batches = stream.withColumn("_batch", F.current_timestamp())
+    seen = batches.groupBy(*stream.columns).agg(F.min("_batch").alias("_first"), F.max("_batch").alias("_last"))
+    return seen.where("_first = _last").select(*stream.columns)
 
 
 def _add_up_days(shares: DataFrame) -> DataFrame:

@@ -9,11 +9,10 @@ from hazeline.analyses import periods, words
 from hazeline.functions.calendar import utc_date
 from hazeline.operators.filters import accepted, rejected
 from hazeline.operators.totals import TOTALS_SCHEMA, merge_totals
-from hazeline.sources.commits import CommitLog, FoldedTable, KeyedTable
 from hazeline.sources.exports import FAULT_SCHEMA, parse_exports
-from hazeline.sources.folders import child
 from hazeline.sources.parquet import cached
 from hazeline.sources.reading_lines import MALFORMED_SCHEMA, tally_lines
+from hazeline.sources.stored import AppendedTable, KeyedTable, PublishedTable
 from hazeline.streaming.base import StreamJob
 
 
@@ -22,18 +21,21 @@ class ExportIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.quarantine = CommitLog(spark, child(path, "quarantine"), FAULT_SCHEMA)
-        self.table = CommitLog(
-            spark, child(path, "readings"), "file_id bigint, position int, county string, aqi int, epoch_ms bigint"
+        self.quarantine = AppendedTable(self.folder, "quarantine", FAULT_SCHEMA)
+        self.readings = AppendedTable(
+            self.folder, "readings", "file_id bigint, position int, county string, aqi int, epoch_ms bigint"
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return parse_exports(stream.select("file_id", "file_name", "body"))
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as elements:
-            self.quarantine.commit(batch_id, rejected(elements))
-            self.table.commit(batch_id, accepted(elements))
+    def apply(self, batch: DataFrame) -> None:
+        with self.folder.new_version() as version, cached(batch) as elements:
+            self.quarantine.write(version, rejected(elements))
+            self.readings.write(version, accepted(elements))
+
+    def read(self) -> DataFrame:
+        return self.readings.read()
 
 
 class PeriodExtremes(StreamJob):
@@ -44,27 +46,21 @@ class PeriodExtremes(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.quarantine = CommitLog(spark, child(path, "quarantine"), MALFORMED_SCHEMA)
-        self.totals = FoldedTable(
-            spark,
-            child(path, "totals"),
-            f"unit string, period string, {TOTALS_SCHEMA}",
-            lambda totals: merge_totals(totals, "unit", "period"),
-        )
-        self.table = CommitLog(
-            spark,
-            child(path, "extremes"),
-            "unit string, extreme string, period string, n_readings bigint, mean_aqi double",
+        self.quarantine = AppendedTable(self.folder, "quarantine", MALFORMED_SCHEMA)
+        self.totals = PublishedTable(self.folder, "totals", f"unit string, period string, {TOTALS_SCHEMA}")
+        self.extremes = PublishedTable(
+            self.folder, "extremes", "unit string, extreme string, period string, n_readings bigint, mean_aqi double"
         )
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with tally_lines(batch, [utc_date().alias("day")]) as (daily, malformed):
-            self.quarantine.commit(batch_id, malformed)
-            self.totals.commit(batch_id, self.totals.fold(periods.by_both_cycles(daily)))
-        self.table.commit(batch_id, periods.period_extremes(self.totals.read(), by=["unit"]))
+    def apply(self, batch: DataFrame) -> None:
+        with self.folder.new_version() as version, tally_lines(batch, [utc_date().alias("day")]) as (days, malformed):
+            self.quarantine.write(version, malformed)
+            so_far = self.totals.read().unionByName(periods.totals_in_both_cycles(days))
+            totals = self.totals.write(version, merge_totals(so_far, "unit", "period"))
+            self.extremes.write(version, periods.period_extremes(totals, by=["unit"]))
 
     def read(self) -> DataFrame:
-        return self.table.latest()
+        return self.extremes.read()
 
 
 class WordCount(StreamJob):
@@ -74,10 +70,14 @@ class WordCount(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.table = KeyedTable(spark, child(path, "counts"), "word string, n bigint", ["word"])
+        self.counts = KeyedTable(self.folder, "counts", "word string, n bigint", ["word"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return words.word_counts(stream.select(F.col("line").alias("text")))
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.commit(batch_id, batch)
+    def apply(self, batch: DataFrame) -> None:
+        with self.folder.new_version() as version:
+            self.counts.write(version, batch)
+
+    def read(self) -> DataFrame:
+        return self.counts.read()

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.analyses import changes, rankings
 from hazeline.defaults import TOP_COUNTIES, UNHEALTHY_ABOVE
 from hazeline.functions.calendar import CALENDAR_WEEKS, HOUR_MS, WeekRule, time_slot, year_and_week
-from hazeline.operators.filters import complete, matching
+from hazeline.operators.filters import complete
+from hazeline.operators.joins import KeyFilter
 from hazeline.operators.runs import with_runs
 from hazeline.operators.totals import TOTALS_SCHEMA, merge_totals, totals_by, with_mean
-from hazeline.sources.commits import CommitLog, FoldedTable, KeyedTable
-from hazeline.sources.folders import child
 from hazeline.sources.parquet import cached
+from hazeline.sources.stored import FoldedTable, KeyedTable, PublishedTable
 from hazeline.streaming.base import StreamJob
 
 
@@ -28,21 +28,21 @@ class CountyLeaderboard(StreamJob):
     def __init__(self, spark: SparkSession, path: str, k: int = TOP_COUNTIES):
         super().__init__(spark, path)
         self.k = k
-        self.table = CommitLog(
-            spark,
-            child(path, "leaderboards"),
+        self.lists = PublishedTable(
+            self.folder,
+            "leaderboards",
             "year int, side string, position int, county string, n_readings bigint, mean_aqi double",
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return rankings.yearly_county_means(stream)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as means:
-            self.table.commit(batch_id, rankings.leaderboards(means, ["year"], self.k))
+    def apply(self, batch: DataFrame) -> None:
+        with self.folder.new_version() as version:
+            self.lists.write(version, rankings.leaderboards(batch, ["year"], self.k))
 
     def read(self) -> DataFrame:
-        return self.table.latest()
+        return self.lists.read()
 
 
 class LargestWeeklyChange(StreamJob):
@@ -56,19 +56,25 @@ class LargestWeeklyChange(StreamJob):
         super().__init__(spark, path)
         self.rule = rule
         self.weeks = FoldedTable(
-            spark,
-            child(path, "weeks"),
+            self.folder,
+            "weeks",
             f"county string, year int, week int, {TOTALS_SCHEMA}",
-            lambda totals: merge_totals(totals, "county", "year", "week"),
+            fold=lambda totals: merge_totals(totals, "county", "year", "week"),
         )
-        self.table = KeyedTable(
-            spark, child(path, "changes"), "county string, n_weeks bigint, max_change double", ["county"]
+        self.changes = KeyedTable(
+            self.folder, "changes", "county string, n_weeks bigint, max_change double", ["county"]
         )
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.weeks.commit(batch_id, totals_by(complete(batch), "county", *year_and_week(self.rule)))
-        affected = self.weeks.read(narrow=matching(self.weeks.read_commit(batch_id), ["county"]))
-        self.table.commit(batch_id, changes.largest_weekly_change(with_mean(affected)))
+    def apply(self, batch: DataFrame) -> None:
+        with self.folder.new_version() as version:
+            arrived = self.weeks.write(version, totals_by(complete(batch), "county", *year_and_week(self.rule)))
+            stored = KeyFilter(arrived, ["county"]).candidates(self.weeks.unfolded())
+            # These are weekly totals already, so one shuffle can serve both the sums and the series.
+            weeks = self.weeks.fold(stored.unionByName(arrived).repartition("county"))
+            self.changes.write(version, changes.largest_weekly_change(with_mean(weeks)))
+
+    def read(self) -> DataFrame:
+        return self.changes.read()
 
 
 class UnhealthySpells(StreamJob):
@@ -83,36 +89,46 @@ class UnhealthySpells(StreamJob):
         super().__init__(spark, path)
         self.above = above
         self.max_gap_ms = max_gap_ms
-        self.table = KeyedTable(
-            spark,
-            child(path, "spells"),
+        self.spells = KeyedTable(
+            self.folder,
+            "spells",
             "county string, first_ms bigint, last_ms bigint, n_readings bigint, peak_aqi int",
             ["county", "first_ms"],
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return complete(stream).where(F.col("aqi") > self.above).select(
-            "county",
-            time_slot(self.max_gap_ms).alias("slot"),
-            F.col("epoch_ms").alias("first_ms"),
-            F.col("epoch_ms").alias("last_ms"),
-            F.lit(1).alias("n_readings"),
-            F.col("aqi").alias("peak_aqi"),
+        unhealthy = complete(stream).where(F.col("aqi") > self.above)
+        return unhealthy.selectExpr(
+            "county", "epoch_ms AS first_ms", "epoch_ms AS last_ms", "1 AS n_readings", "aqi AS peak_aqi"
         )
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(_join_spells(batch, "slot")) as slots:
-            old = self.table.read(narrow=matching(slots, ["county"]))
-            runs = with_runs(old.unionByName(slots), ["county"], F.col("first_ms"), self.max_gap_ms, F.col("last_ms"))
-            self.table.replace(batch_id, old, _join_spells(runs, "run"))
+    def apply(self, batch: DataFrame) -> None:
+        slots = batch.groupBy("county", time_slot(self.max_gap_ms, "first_ms").alias("slot")).agg(*_one_spell())
+        with self.folder.new_version() as version, cached(slots):
+            stored = self.spells.read(KeyFilter(slots, ["county"]).candidates)
+            self.spells.write(version, self._changed_spells(stored.unionByName(slots, allowMissingColumns=True)))
+
+    def read(self) -> DataFrame:
+        return self.spells.read()
+
+    def _changed_spells(self, pieces: DataFrame) -> DataFrame:
+        """The spells that hold a new slot, and a deletion for each stored spell that one of them swallows."""
+        runs = with_runs(pieces, ["county"], F.col("first_ms"), self.max_gap_ms, F.col("last_ms"))
+        stored_starts = F.collect_list(F.when(F.isnull("slot"), F.col("first_ms")))
+        return (
+            runs.groupBy("county", "run")
+            .agg(*_one_spell(), stored_starts.alias("stored_starts"), F.count("slot").alias("n_new"))
+            .where("n_new > 0")
+            .withColumn("start", F.explode(F.array_union(F.array("first_ms"), "stored_starts")))
+            .withColumns({"deleted": F.col("start") != F.col("first_ms"), "first_ms": F.col("start")})
+        )
 
 
-def _join_spells(spells: DataFrame, group: str) -> DataFrame:
-    """Make one spell of a county's spells that agree in the column `group`."""
-    joined = spells.groupBy("county", group).agg(
+def _one_spell() -> list[Column]:
+    """The aggregates that make one spell out of several."""
+    return [
         F.min("first_ms").alias("first_ms"),
         F.max("last_ms").alias("last_ms"),
         F.sum("n_readings").alias("n_readings"),
         F.max("peak_aqi").alias("peak_aqi"),
-    )
-    return joined.drop(group)
+    ]
