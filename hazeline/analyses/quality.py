@@ -8,8 +8,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.defaults import SCALE_MAX
+from hazeline.defaults import MAX_DELAY_MS, SCALE_MAX
+from hazeline.functions.calendar import HOUR_MS, utc_date
 from hazeline.operators.filters import READING_COLUMNS, complete, rejected
+from hazeline.operators.revisions import check_messages
 from hazeline.sources.exports import UNREADABLE, parse_exports
 from hazeline.sources.reading_lines import parse_lines
 
@@ -80,6 +82,27 @@ def quality_profile(readings: DataFrame, counties: DataFrame) -> DataFrame:
     return profile.join(known, "county", "left").fillna({"known": False})
 
 
+def feed_delay_profile(messages: DataFrame, max_delay_ms: int = MAX_DELAY_MS) -> DataFrame:
+    """Per day of receipt, how many messages came, in what state, and how long after their readings.
+
+    A message is early if it came before its reading's time, and late after `max_delay_ms`. The
+    usual delay is the mean over the rest. Redeliveries count only in `n_redeliveries`.
+    """
+    distinct = check_messages(messages.groupBy(*messages.columns).agg(F.count("*").alias("n_copies")))
+    usable = F.isnull("reason")
+    delay = F.when(usable, F.col("received_ms") - F.col("epoch_ms"))
+    return distinct.groupBy(utc_date("received_ms").alias("day")).agg(
+        F.count("*").alias("n_messages"),
+        F.sum(F.col("n_copies") - 1).alias("n_redeliveries"),
+        F.count("reason").alias("n_unusable"),
+        F.count_if(usable & F.col("withdrawn")).alias("n_withdrawals"),
+        F.count_if(delay < 0).alias("n_early"),
+        F.count_if(delay > max_delay_ms).alias("n_late"),
+        (F.avg(F.when(delay.between(0, max_delay_ms), delay)) / HOUR_MS).alias("usual_delay_hours"),
+        (F.max(delay) / HOUR_MS).alias("max_delay_hours"),
+    )
+
+
 def reconcile(exported: DataFrame, archived: DataFrame) -> DataFrame:
     """Per county, at how many times two tables give equal or different sets of values, or only one has any."""
     in_export, in_archive = F.col("in_export"), F.col("in_archive")

@@ -11,7 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazeline.analyses.daily import daily_peaks
 from hazeline.analyses.rankings import yearly_county_means
+from hazeline.defaults import UNHEALTHY_ABOVE
 from hazeline.functions.calendar import utc_date, utc_year
 from hazeline.operators.filters import complete
 from hazeline.operators.percentiles import histogram_percentiles
@@ -54,7 +56,7 @@ def population_weighted_means(readings: DataFrame, counties: DataFrame) -> DataF
 
     Only counties with a population above 0 take part.
     """
-    inhabited = counties.where(F.col("population") > 0).select("county", "state_name", "population")
+    inhabited = _inhabited(counties)
     residents = inhabited.groupBy("state_name").agg(F.sum("population").alias("state_population"))
     covered = (
         yearly_county_means(readings)
@@ -76,14 +78,27 @@ def population_weighted_means(readings: DataFrame, counties: DataFrame) -> DataF
     )
 
 
+def unhealthy_exposure(readings: DataFrame, counties: DataFrame, above: int = UNHEALTHY_ABOVE) -> DataFrame:
+    """Per state and year, the person-days that were monitored and those with a reading over `above`."""
+    county_years = (
+        daily_peaks(readings)
+        .groupBy("county", F.year("day").alias("year"))
+        .agg(F.count("*").alias("monitored"), F.count_if(F.col("aqi") > above).alias("unhealthy"))
+    )
+    person_days = (F.expr(f"sum({days} * population) AS {days}_person_days") for days in ("monitored", "unhealthy"))
+    exposure = county_years.join(_inhabited(counties), "county").groupBy("state_name", "year").agg(*person_days)
+    return exposure.withColumn("unhealthy_share", F.col("unhealthy_person_days") / F.col("monitored_person_days"))
+
+
 def aqi_percentiles(readings: DataFrame, counties: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Percentiles of all readings per state and year, as the columns p50, p90 and so on.
 
     AQI takes few distinct values, so counting them is cheaper than a quantile sketch, and exact.
     """
-    histogram = complete(readings).groupBy("county", utc_year().alias("year"), "aqi").agg(
-        F.count("*").alias("n_readings")
-    )
-    return histogram_percentiles(
-        with_state(histogram, counties), ["state_name", "year"], "aqi", "n_readings", percents
-    )
+    values = complete(readings).groupBy("county", utc_year().alias("year"), "aqi")
+    histogram = with_state(values.agg(F.count("*").alias("n_readings")), counties)
+    return histogram_percentiles(histogram, ["state_name", "year"], "aqi", "n_readings", percents)
+
+
+def _inhabited(counties: DataFrame) -> DataFrame:
+    return counties.where(F.col("population") > 0).select("county", "state_name", "population")

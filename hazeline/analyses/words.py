@@ -49,15 +49,13 @@ def frequent_words(texts: DataFrame, share: float = 0.001) -> DataFrame:
         .groupBy(F.spark_partition_id() % MERGE_GROUPS)
         .agg(F.expr(f"approx_top_k_accumulate(word, {tracked})").alias("sketch"), F.count("*").alias("n_tokens"))
     )
-    merged = partial.agg(
+    # With a constant key, a text without tokens gives no row instead of a sketch that Spark cannot build.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("n_tokens").alias("n_tokens")
     )
     estimates = F.expr(f"approx_top_k_estimate(sketch, {math.ceil(2 / share)})")
-    return (
-        merged.where(F.col("n_tokens") > 0)
-        .select(F.inline(estimates).alias("word", "n"), "n_tokens")
-        .where(F.col("n") >= F.col("n_tokens") * (0.75 * share))
-    )
+    candidates = merged.select(F.inline(estimates).alias("word", "n"), "n_tokens")
+    return candidates.where(F.col("n") >= F.col("n_tokens") * (0.75 * share))
 
 
 def _words(texts: DataFrame, by: Sequence[str] = ()) -> DataFrame:

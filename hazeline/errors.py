@@ -5,6 +5,10 @@ class HazelineError(Exception):
     """Base class of the errors below."""
 
 
+class UsageError(HazelineError):
+    """A command was given arguments that do not go together."""
+
+
 class OutputExistsError(HazelineError):
     """The output folder is already there and the job was not told to replace it."""
 

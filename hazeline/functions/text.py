@@ -19,10 +19,9 @@ def tokens(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0)
 
 
-def leading_fields(line: Column | str, count: int) -> list[Column]:
-    """The first `count` comma-separated fields, null where absent. Nothing is unquoted or trimmed."""
-    fields = F.split(line, ",", count + 1)
-    return [F.get(fields, index) for index in range(count)]
+def leading_fields(line: Column | str, count: int) -> Column:
+    """An array that starts with a line's first `count` comma-separated fields. Nothing is unquoted or trimmed."""
+    return F.split(line, ",", count + 1)
 
 
 def fits_one_field(text: Column) -> Column:

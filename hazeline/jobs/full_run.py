@@ -25,7 +25,7 @@ from hazeline.sources.versions import VersionedFolder, current_folder, publish
 log = logging.getLogger(__name__)
 
 
-def exports_to_reports(
+def run_all(
     spark: SparkSession,
     exports: Paths,
     output: str,
@@ -33,12 +33,11 @@ def exports_to_reports(
     *,
     bundled: bool = False,
     strict: bool = False,
-) -> DataFrame:
-    """Ingest the exports into the folder `ingest`, write each report to a folder of its name, and list their lines.
+) -> None:
+    """Ingest the exports into the folder `ingest`, then write each report to a folder of its name.
 
-    A stage that fails ends the run and publishes nothing. Started again with the same output
+    A stage that fails publishes nothing and fails the run. Started again with the same output
     folder, the job keeps every finished stage and does the rest, so new exports need a new folder.
-    The result has one (report, position, item, value) row per report line.
     """
     ingested = child(output, "ingest")
     if _is_pending(spark, ingested):
@@ -46,6 +45,10 @@ def exports_to_reports(
     pending = [report for report in reports if _is_pending(spark, child(output, report.name))]
     if pending:
         _write_reports(pending, read_readings(spark, current_folder(spark, ingested, "readings")), output)
+
+
+def list_reports(spark: SparkSession, output: str, reports: Sequence[Report] = STANDARD_REPORTS) -> DataFrame:
+    """One (report, position, item, value) row for each line of the reports of a finished run."""
     return reduce(DataFrame.unionByName, (_listing(spark, report, output) for report in reports))
 
 

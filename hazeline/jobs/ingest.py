@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hazeline.analyses import quality
 from hazeline.functions.calendar import utc_year
 from hazeline.operators.filters import accepted, rejected
-from hazeline.session import recommended_settings
+from hazeline.session import BATCH_SETTINGS, default_settings
 from hazeline.sources.exports import parse_exports, read_exports
 from hazeline.sources.folders import child
 from hazeline.sources.parquet import cached, publish_table, quarantine, require_none, store
@@ -48,7 +48,7 @@ def load_lines(lines: DataFrame, output: str, *, strict: bool = False) -> DataFr
             "year": F.when(~malformed, utc_year()),
         }
     )
-    with publish(lines.sparkSession, output) as version, recommended_settings(lines.sparkSession):
+    with publish(lines.sparkSession, output) as version, default_settings(lines.sparkSession, BATCH_SETTINGS):
         stored = store(outcomes, version.folder("lines"), partition_by=["outcome", "year"])
         if strict:
             require_none(stored.where("outcome = 'quarantined'"), child(version.folder("lines"), "outcome=quarantined"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,7 +67,8 @@ def _fit(profiles: DataFrame, max_misplaced: float) -> Column:
         if len(seeded) == len(centers) and misplaced <= max_misplaced:
             break
         assigned, centers = nearest, next_centers
-    return assigned
+    # With fewer distinct profiles than clusters, the numbers in use may have gaps.
+    return (F.array_position(F.lit(sorted(centers)).cast("array<int>"), assigned) - 1).cast("int")
 
 
 def _step(profiles: DataFrame, old: Column, new: Column) -> tuple[Centers, float]:
@@ -89,11 +92,13 @@ def _fill_up(profiles: DataFrame, centers: Centers) -> Centers:
 
 def _nearest(centers: Centers) -> Column:
     """The (distance, cluster) of the center nearest to a profile."""
-    options = (
-        F.struct(_distance(F.lit(center)).alias("distance"), F.lit(cluster).alias("cluster"))
-        for cluster, center in centers.items()
-    )
-    return F.array_min(F.array(*options))
+    # One JSON literal reaches Spark in a single call; a literal array takes one for each number.
+    literal = F.from_json(F.lit(json.dumps(centers)), "map<string, array<double>>")
+
+    def option(center: Column) -> Column:
+        return F.struct(_distance(center["value"]).alias("distance"), center["key"].cast("int").alias("cluster"))
+
+    return F.array_min(F.transform(F.map_entries(literal), option))
 
 
 def _distance(center: Column) -> Column:

@@ -8,11 +8,24 @@ from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazeline.plans import changes, ingest, means, models, places, quality, reports, series, streams, updates, words
+from hazeline.plans import (
+    certainty,
+    changes,
+    ingest,
+    means,
+    models,
+    places,
+    quality,
+    reports,
+    series,
+    streams,
+    updates,
+    words,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-TOPICS = (reports, ingest, quality, means, changes, places, series, words, updates, streams, models)
+TOPICS = (reports, ingest, quality, means, changes, places, series, certainty, words, updates, streams, models)
 
 
 def all_queries() -> dict[str, Query]:

@@ -28,6 +28,11 @@ def population_weighted_means(spark: SparkSession, tables: str) -> DataFrame:
     return states.population_weighted_means(*_readings_and_counties(spark, tables))
 
 
+def unhealthy_exposure(spark: SparkSession, tables: str) -> DataFrame:
+    """How many person-days of unhealthy air each state had in each year."""
+    return states.unhealthy_exposure(*_readings_and_counties(spark, tables))
+
+
 def approx_aqi_percentiles(spark: SparkSession, tables: str) -> DataFrame:
     """The median, 90th and 99th percentile of each state's readings, year by year."""
     return states.aqi_percentiles(*_readings_and_counties(spark, tables))

@@ -27,6 +27,11 @@ def readings_quality_profile(spark: SparkSession, tables: str) -> DataFrame:
     return quality.quality_profile(read_table(spark, tables, "readings"), read_table(spark, tables, "counties"))
 
 
+def feed_delay_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Day by day, the feed's volume, its redeliveries and how late its messages are."""
+    return quality.feed_delay_profile(read_table(spark, tables, "reading_feed"))
+
+
 def export_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
     """Per county, how far the exports and the archive agree."""
     exported = accepted(parse_exports(spread(read_table(spark, tables, "export_files"))))

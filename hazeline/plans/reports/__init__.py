@@ -50,8 +50,9 @@ def word_count_report(spark: SparkSession, tables: str) -> DataFrame:
 
 def exports_to_reports(spark: SparkSession, tables: str) -> DataFrame:
     """Every line of the six air-quality reports, made from the JSON exports in one restartable run."""
-    exports = as_export_bundles(read_table(spark, tables, "export_files"))
-    return full_run.exports_to_reports(spark, exports, work_path(spark, "output"), bundled=True)
+    output = work_path(spark, "output")
+    full_run.run_all(spark, as_export_bundles(read_table(spark, tables, "export_files")), output, bundled=True)
+    return full_run.list_reports(spark, output)
 
 
 def _from_reading_lines(spark: SparkSession, tables: str, report: reports.Report) -> DataFrame:

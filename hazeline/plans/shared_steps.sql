@@ -7,7 +7,9 @@ listed_counties AS (
 ),
 export_arrays AS (
     SELECT file_id, file_name, delivered_ms,
-           CASE WHEN json_valid(body) THEN
+           -- DuckDB lets trailing commas, NaN and Infinity pass, which JSON does not.
+           regexp_matches(regexp_replace(body, '"(\\.|[^"\\])*"', '0', 'g'), '(?i),\s*[]}]|nan|inf') AS lenient,
+           CASE WHEN json_valid(body) AND NOT lenient THEN
                CASE WHEN json_type(body) = 'ARRAY' THEN json_extract(body, '$[*]') END
            END AS elements
     FROM export_files

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
+BATCH_SETTINGS = {
     # A busy county makes one join partition large; split it even if that costs a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Tables stored by year have few partition values, so tasks can write them without sorting.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
+}
+
+STREAM_SETTINGS = {
     # Streams accept data however late, so their state must not be limited by the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -21,11 +24,11 @@ RECOMMENDED_SETTINGS = {
 
 
 @contextmanager
-def recommended_settings(spark: SparkSession) -> Iterator[None]:
-    """Within the block, apply each recommended setting that the session leaves unset."""
-    missing = [key for key in RECOMMENDED_SETTINGS if spark.conf.get(key, None) is None]
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply each of the settings that the session leaves unset."""
+    missing = [key for key in settings if spark.conf.get(key, None) is None]
     for key in missing:
-        spark.conf.set(key, RECOMMENDED_SETTINGS[key])
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:

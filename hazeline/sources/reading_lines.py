@@ -28,8 +28,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     null for a valid line, else the first that applies of 'missing_field', 'not_integer' and
     'out_of_range'.
     """
-    county, aqi, time = leading_fields("line", 3)
-    fields = lines.select("*", county.alias("county"), aqi.alias("aqi_text"), time.alias("time_text"))
+    texts = {name: F.get("fields", index) for index, name in enumerate(["county", "aqi_text", "time_text"])}
+    fields = lines.withColumn("fields", leading_fields("line", len(texts))).withColumns(texts)
     aqi, time = F.col("aqi_text"), F.col("time_text")
     typed = fields.withColumns({"aqi": strict_integer(aqi, "int"), "epoch_ms": strict_integer(time, "bigint")})
     reason = (

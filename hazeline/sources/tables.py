@@ -29,8 +29,13 @@ def table_path(tables: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables, name))
+    """Read one of the input tables in the folder `tables`."""
+    return read_as(spark, name, table_path(tables, name))
+
+
+def read_as(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Read Parquet files with the declared schema of an input table."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def with_row_ids(table: DataFrame) -> DataFrame:

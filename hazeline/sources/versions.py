@@ -12,6 +12,7 @@ A folder has one writer at a time.
 
 from __future__ import annotations
 
+import logging
 from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
@@ -23,6 +24,8 @@ from pyspark.sql import SparkSession
 from hazeline.errors import NoOutputError, OutputExistsError
 from hazeline.sources.folders import child, create_marker, exists, list_names
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Version:
@@ -68,6 +71,7 @@ class VersionedFolder:
         name = next(name for name in attempts if not exists(self.spark, child(self.path, name)))
         yield Version(number, child(self.path, name))
         create_marker(self.spark, child(self._marker_folder(number), name))
+        log.info("published %s", child(self.path, name))
 
     def _find(self, number: int) -> Version | None:
         names = list_names(self.spark, self._marker_folder(number))

@@ -26,7 +26,7 @@ def write_weekly_means(weekly: DataFrame, folder: str, layout: str) -> None:
 def read_weekly_means(spark: SparkSession, paths: Paths, layout: str) -> DataFrame:
     """Read weekly means as (county, year, week, mean_aqi). Empty and padded codes stay as they are."""
     names = LAYOUTS[layout]
-    fields = dict(zip(names, leading_fields("line", len(names))))
-    return read_lines(spark, paths).select(
-        *(fields[name].cast(data_type).alias(name) for name, data_type in COLUMN_TYPES.items())
+    lines = read_lines(spark, paths).select(leading_fields("line", len(names)).alias("fields"))
+    return lines.select(
+        *(F.get("fields", names.index(name)).cast(data_type).alias(name) for name, data_type in COLUMN_TYPES.items())
     )

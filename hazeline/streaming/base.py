@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from hazeline.errors import CheckpointMismatchError
-from hazeline.session import recommended_settings
+from hazeline.session import STREAM_SETTINGS, default_settings
 from hazeline.sources.folders import child
 from hazeline.sources.versions import VersionedFolder
 
+# A query copies the session's settings as it starts, so streams start one at a time.
+_STARTING = threading.Lock()
+
 
 class StreamJob(ABC):
     """A stream that keeps its checkpoint and tables in one folder, and resumes from there.
@@ -41,8 +45,7 @@ class StreamJob(ABC):
         """Follow `stream` at an interval such as '1 minute', or without one, until it has caught up."""
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._apply_once)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        # A query keeps the settings that it was started with.
-        with recommended_settings(self.folder.spark):
+        with _STARTING, default_settings(self.folder.spark, STREAM_SETTINGS):
             return writer.option("checkpointLocation", child(self.folder.path, "_checkpoint")).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
