@@ -12,8 +12,9 @@ from hazeline.analyses.rankings import county_means, leaderboards
 from hazeline.defaults import REPORT_YEAR, TOP_COUNTIES
 from hazeline.functions.calendar import ISO_WEEKS, utc_date, week_start
 from hazeline.operators.filters import TimeRange, complete
-from hazeline.operators.revisions import amend, usable_messages
+from hazeline.operators.revisions import amend, usable_messages, winning_messages
 from hazeline.operators.totals import totals_by
+from hazeline.sources.parquet import materialize
 
 # A 95% interval reaches this many standard errors to each side.
 Z_95 = 1.96
@@ -72,7 +73,7 @@ def ranking_restatements(
 ) -> DataFrame:
     """Each line of the two county rankings before and after the feed's corrections; `restated` if it differs."""
     before = readings.where(period.holds())
-    after = amend(before, usable_messages(messages).where(period.holds()))
+    after = amend(before, materialize(winning_messages(usable_messages(messages).where(period.holds()))))
 
     def lines(version: DataFrame, name: str) -> DataFrame:
         ranked = leaderboards(county_means(version, period), by=[], k=k)

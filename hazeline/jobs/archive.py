@@ -8,16 +8,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazeline.functions.calendar import CALENDAR_WEEKS, WeekRule, year_and_week
-from hazeline.operators.filters import READING_COLUMNS, accepted, complete, rejected
-from hazeline.operators.joins import KeyFilter
+from hazeline.functions.calendar import CALENDAR_WEEKS, WeekRule, utc_date
+from hazeline.operators.filters import accepted, complete, rejected
+from hazeline.operators.joins import KeyFilter, calendar_values, is_among
 from hazeline.operators.revisions import (
     READING_KEY,
     amend,
     check_messages,
     new_winners,
     usable_messages,
-    value_messages,
     winning_messages,
 )
 from hazeline.operators.totals import TOTALS_SCHEMA, summed_totals, totals_by, with_mean
@@ -27,7 +26,12 @@ from hazeline.sources.versions import VersionedFolder
 
 MESSAGE_SCHEMA = SCHEMAS["reading_feed"]
 ARCHIVE_SCHEMA = "county string, epoch_ms bigint, aqi int, message_id bigint"
-WEEK_KEY = ["county", "year", "week"]
+
+# Stored weeks are numbered like 202007 and sorted by that, so a refresh reads only the weeks that it touches.
+WEEK_KEY = ["county", "week_id"]
+NAMED_WEEK = ["county", "int(week_id DIV 100) AS year", "week_id % 100 AS week"]
+WEEK_SCHEMA = f"county string, week_id int, {TOTALS_SCHEMA}, old_n bigint, old_sum bigint"
+WINNER_SCHEMA = f"{MESSAGE_SCHEMA}, week_id int, is_first boolean, replaced_aqi int"
 
 
 class ReadingArchive:
@@ -61,11 +65,11 @@ class ReadingArchive:
 
     def read(self) -> DataFrame:
         """All rows after the last finished merge. `message_id` is null in those that no message has touched."""
-        messages = self.messages.unfolded()
-        written = self.rows.last_written()
-        if written and written.number > 1:
+        messages = self.messages.stored_rows()
+        compacted = self.rows.last_written()
+        if compacted > 1:
             # Older messages for these readings still take part, for they may outrank one that was merged later.
-            messages = KeyFilter(self.messages.written_since(written.number), READING_KEY).candidates(messages)
+            messages = KeyFilter(self.messages.written_after(compacted), READING_KEY).candidates(messages)
         return amend(self.rows.read(), messages)
 
     def compact(self) -> None:
@@ -88,18 +92,11 @@ class WeeklyMeansTable:
     def __init__(
         self, spark: SparkSession, path: str, archive: DataFrame | None = None, rule: WeekRule = CALENDAR_WEEKS
     ):
-        self.archive = None if archive is None else complete(archive).select(*READING_COLUMNS)
-        self.rule = rule
+        self.archive = None if archive is None else complete(archive)
+        self.week_id = rule.year(utc_date()) * 100 + rule.week(utc_date())
         self.folder = VersionedFolder(spark, path)
-        self.winners = KeyedTable(
-            self.folder, "winners", f"{MESSAGE_SCHEMA}, is_first boolean, replaced_aqi int", READING_KEY
-        )
-        self.weeks = KeyedTable(
-            self.folder,
-            "weeks",
-            f"county string, year int, week int, {TOTALS_SCHEMA}, old_n bigint, old_sum bigint",
-            WEEK_KEY,
-        )
+        self.winners = KeyedTable(self.folder, "winners", WINNER_SCHEMA, READING_KEY, sort_by=["week_id"])
+        self.weeks = KeyedTable(self.folder, "weeks", WEEK_SCHEMA, WEEK_KEY, sort_by=["week_id"])
 
     def refresh(self, messages: DataFrame) -> DataFrame:
         """Apply a batch of messages: upsert the weeks that change and delete those left empty.
@@ -109,15 +106,17 @@ class WeeklyMeansTable:
         """
         if self.archive is not None and not self.folder.n_versions():
             with self.folder.new_version() as version:
-                totals = totals_by(self.archive, "county", *year_and_week(self.rule))
+                totals = totals_by(self.archive, "county", self.week_id.alias("week_id"))
                 self.weeks.write(version, totals.withColumns({"old_n": F.lit(0), "old_sum": F.lit(0)}))
         arrived = usable_messages(messages)
+        in_these_weeks = is_among("week_id", calendar_values(arrived, self.week_id))
         with self.folder.new_version() as version:
-            known = KeyFilter(arrived, READING_KEY).candidates(self.winners.unfolded())
-            winners = self.winners.write(version, new_winners(known, arrived))
-            changed = self.weeks.write(version, self._changed_weeks(winners))
+            known = KeyFilter(arrived, READING_KEY).candidates(self.winners.stored_rows().where(in_these_weeks))
+            winners = self.winners.write(version, new_winners(known, arrived).withColumn("week_id", self.week_id))
+            stored = self.weeks.read(KeyFilter(winners, WEEK_KEY).candidates).where(in_these_weeks)
+            changed = self.weeks.write(version, _adjusted_weeks(stored, self._adjustments(winners)))
         return changed.selectExpr(
-            *WEEK_KEY,
+            *NAMED_WEEK,
             "old_n",
             "n_readings AS new_n",
             "try_divide(old_sum, old_n) AS old_mean",
@@ -126,28 +125,30 @@ class WeeklyMeansTable:
 
     def read(self) -> DataFrame:
         """(county, year, week, n_readings, mean_aqi) after the last finished refresh."""
-        return with_mean(self.weeks.read().drop("old_n", "old_sum"))
-
-    def _changed_weeks(self, winners: DataFrame) -> DataFrame:
-        week = ["county", *year_and_week(self.rule)]
-        stored = self.weeks.read(KeyFilter(winners.select(*week), WEEK_KEY).candidates)
-        put_in = value_messages(winners).select(*week, F.lit(1).alias("n_readings"), F.col("aqi").alias("aqi_sum"))
-        taken_out = self._replaced_readings(winners).select(*week, F.lit(-1), -F.col("aqi").cast("bigint"))
-        return (
-            stored.withColumns({"old_n": F.col("n_readings"), "old_sum": F.col("aqi_sum")})
-            .unionByName(put_in.union(taken_out), allowMissingColumns=True)
-            .groupBy(*WEEK_KEY)
-            .agg(*summed_totals(), F.sum("old_n").alias("old_n"), F.sum("old_sum").alias("old_sum"))
-            .fillna(0, ["old_n", "old_sum"])
-            .where("n_readings <> old_n OR aqi_sum <> old_sum")
-            .withColumn("deleted", F.col("n_readings") == 0)
-        )
+        return with_mean(self.weeks.read().selectExpr(*NAMED_WEEK, "n_readings", "aqi_sum"))
 
-    def _replaced_readings(self, winners: DataFrame) -> DataFrame:
-        """What new winners displace: the value of an earlier message, or else the archive's rows."""
-        replaced = complete(winners.selectExpr("county", "replaced_aqi AS aqi", "epoch_ms"))
+    def _adjustments(self, winners: DataFrame) -> DataFrame:
+        """Totals that put new winners in, and take out what they displace: an earlier message or archive rows."""
+        own = winners.selectExpr(
+            *WEEK_KEY,
+            "int(NOT withdrawn) - int(replaced_aqi IS NOT NULL) AS n_readings",
+            "if(withdrawn, 0L, aqi) - coalesce(replaced_aqi, 0L) AS aqi_sum",
+        )
         if self.archive is None:
-            return replaced
+            return own
         first = winners.where("is_first")
-        candidates = KeyFilter(first, READING_KEY).candidates(self.archive)
-        return replaced.unionByName(candidates.join(first, READING_KEY, "left_semi"))
+        archived = totals_by(KeyFilter(first, READING_KEY).candidates(self.archive), *READING_KEY)
+        displaced = archived.join(first, READING_KEY)
+        return own.unionByName(displaced.selectExpr(*WEEK_KEY, "-n_readings AS n_readings", "-aqi_sum AS aqi_sum"))
+
+
+def _adjusted_weeks(stored: DataFrame, adjustments: DataFrame) -> DataFrame:
+    """The weeks whose totals the adjustments change, with their totals before as `old_n` and `old_sum`."""
+    return (
+        stored.withColumns({"old_n": F.col("n_readings"), "old_sum": F.col("aqi_sum")})
+        .unionByName(adjustments.withColumns({"old_n": F.lit(0), "old_sum": F.lit(0)}))
+        .groupBy(*WEEK_KEY)
+        .agg(*summed_totals(), F.sum("old_n").alias("old_n"), F.sum("old_sum").alias("old_sum"))
+        .where("n_readings <> old_n OR aqi_sum <> old_sum")
+        .withColumn("deleted", F.col("n_readings") == 0)
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hazeline.operators.filters import accepted, rejected
 from hazeline.sources.exports import FAULT_SCHEMA, UNREADABLE, parse_exports
 from hazeline.sources.parquet import cached
-from hazeline.sources.stored import AppendedTable, FoldedTable
+from hazeline.sources.stored import FoldedTable, StoredTable
 from hazeline.sources.versions import VersionedFolder
 
 LEDGER_SCHEMA = "file_id bigint, file_name string, delivered_ms bigint, readable boolean"
@@ -27,7 +27,7 @@ class DeliveredReadings:
         self.folder = VersionedFolder(spark, path)
         self.ledger = FoldedTable(self.folder, "ledger", LEDGER_SCHEMA, fold=lambda entries: entries)
         self.records = FoldedTable(self.folder, "records", RECORD_SCHEMA, fold=self._keep_current)
-        self.quarantine = AppendedTable(self.folder, "quarantine", FAULT_SCHEMA)
+        self.quarantine = StoredTable(self.folder, "quarantine", FAULT_SCHEMA)
 
     def load(self, deliveries: DataFrame) -> None:
         """Load those of the (file_id, file_name, delivered_ms, body) rows that are not done yet: all, or none."""

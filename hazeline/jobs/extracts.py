@@ -27,7 +27,7 @@ def export_readings_text(readings: DataFrame, output: str, *, strict: bool = Fal
     """
     checked = check_writable(readings)
     with publish(readings.sparkSession, output) as version:
-        quarantine(rejected(checked), version, strict=strict)
+        quarantine(rejected(checked).hint("rebalance"), version, strict=strict)
         write_readings(accepted(checked), version.folder("readings"))
     return read_lines(readings.sparkSession, version.folder("readings")).select("line")
 

@@ -27,7 +27,8 @@ def ingest_exports(
     """
     parsed = parse_exports(read_exports(spark, exports, bundled=bundled))
     with publish(spark, output) as version, cached(parsed) as elements:
-        quarantine(rejected(elements).select("file_name", "position", "content", "reason"), version, strict=strict)
+        faults = rejected(elements).select("file_name", "position", "content", "reason")
+        quarantine(faults.hint("rebalance"), version, strict=strict)
         write_readings(accepted(elements), version.folder("readings"))
     return read_readings(spark, version.folder("readings"))
 

@@ -51,7 +51,7 @@ def cluster_profiles(readings: DataFrame, output: str, max_misplaced: float = 0.
     profiles = materialize(seasonal_profiles(readings))
     clustered = profiles.withColumn("cluster", _fit(profiles, max_misplaced))
     centers = publish_table(clustered.groupBy("cluster").agg(*_size_and_center()), output, "centers")
-    return clustered.join(centers, "cluster").select(
+    return clustered.join(F.broadcast(centers), "cluster").select(
         "county", "peak_month", "cluster", _distance(F.col("center")).alias("distance")
     )
 

@@ -108,4 +108,6 @@ def _contract_locally(edges: DataFrame, step: int, chunk_edges: int) -> DataFram
             yield contract(pa.Table.from_batches(chunk))
 
     ranks = (F.xxhash64(F.lit(step), end).alias(f"{end}_rank") for end in ("src", "dst"))
-    return edges.select("src", "dst", *ranks).mapInArrow(contract_chunks, "node bigint, piece bigint")
+    # Sorted, a task that is run again cuts the same chunks, and so agrees with its first attempt.
+    ordered = edges.sortWithinPartitions("src", "dst").select("src", "dst", *ranks)
+    return ordered.mapInArrow(contract_chunks, "node bigint, piece bigint")

@@ -41,7 +41,10 @@ class KeyFilter:
 
 
 def without_keys(large: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An exact anti join that shuffles only those rows of `large` that may have a match."""
+    """An exact anti join that shuffles only those rows of `large` that may have a match.
+
+    `small` should be a stored table with few rows per key. Spark can then split a busy key of `large`.
+    """
     unwanted = KeyFilter(small, keys)
     return unwanted.others(large).unionByName(unwanted.candidates(large).join(small, list(keys), "left_anti"))
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.errors import RejectedInputError
+from hazeline.session import default_settings
 from hazeline.sources.folders import shared_folder, work_path
 from hazeline.sources.versions import Version, publish
 
@@ -60,7 +61,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors while several outputs are written. Lost blocks are recomputed."""
-    rows.persist()
+    # Without this, a cached aggregate keeps every shuffle partition, however small, and so do the files made from it.
+    with default_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
         yield rows
     finally:

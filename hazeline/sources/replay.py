@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from hazeline.sources.exports import write_bundles
 from hazeline.sources.folders import work_path
-from hazeline.sources.parquet import store
-from hazeline.sources.tables import read_table, spread, stream_table, table_path
+from hazeline.sources.tables import read_as, read_table, stream_table, table_path
 from hazeline.sources.text_files import read_lines, stream_lines, write_lines
 
 BATCHES = 3
@@ -46,16 +45,22 @@ def replay_table(spark: SparkSession, tables: str, name: str, batches: int = BAT
     folder, table = table_path(tables, name), read_table(spark, tables, name)
     if len(table.inputFiles()) < batches:
         folder = work_path(spark, name)
-        table = store(spread(table, batches), folder)
+        table.write.option("maxRecordsPerFile", _rows_per_file(table, batches)).parquet(folder)
+        table = read_as(spark, name, folder)
     return stream_table(spark, name, folder, _files_per_batch(table, batches))
 
 
 def replay_lines(lines: DataFrame, column: str, batches: int = BATCHES) -> DataFrame:
     """Stream a column of lines in batches of text files."""
-    spark = lines.sparkSession
-    folder = as_text_files(spread(lines.select(column), batches), column)
+    spark, folder = lines.sparkSession, work_path(lines.sparkSession, "text")
+    write_lines(lines, F.col(column), folder, _rows_per_file(lines, batches))
     return stream_lines(spark, folder, _files_per_batch(read_lines(spark, folder), batches))
 
 
+def _rows_per_file(rows: DataFrame, batches: int) -> int:
+    """A file size that gives every core a file in every batch."""
+    return rows.count() // (batches * rows.sparkSession.sparkContext.defaultParallelism) + 1
+
+
 def _files_per_batch(scan: DataFrame, batches: int) -> int:
     return math.ceil(len(scan.inputFiles()) / batches)

@@ -6,7 +6,8 @@ and the tables of one folder always change together.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,11 +18,12 @@ from hazeline.sources.versions import Version, VersionedFolder
 
 # A folded table is stored whole again once reading it means opening this many folders.
 MAX_PARTS = 32
+SNAPSHOT = "-snapshot"
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
-class AppendedTable:
+class StoredTable:
     """A table that consists of the rows of all its versions.
 
     Args:
@@ -40,41 +42,54 @@ class AppendedTable:
         return self._scan([version.folder(self.name)])
 
     def read(self) -> DataFrame:
-        """The table as of the last finished version."""
-        return self.written_since(0)
+        """The table's content as of the last finished version."""
+        return self.stored_rows()
 
-    def written_since(self, number: int) -> DataFrame:
-        """The parts of the versions after some number, as they were written."""
-        later = self.folder.versions(after=number)
-        return self._scan([version.folder(self.name) for version in later if self._has(version, self.name)])
+    def stored_rows(self) -> DataFrame:
+        """The rows that the content is made from, as they were written."""
+        return self._scan(self._live_parts())
 
-    def _has(self, version: Version, name: str) -> bool:
-        return exists(self.folder.spark, version.folder(name))
+    def written_after(self, number: int) -> DataFrame:
+        """The rows that the versions after some number have written."""
+        return self._scan(part for part in self._parts(after=number) if not part.endswith(SNAPSHOT))
+
+    def last_written(self) -> int:
+        """The number of the last version that wrote to this table, or 0."""
+        spark, versions = self.folder.spark, self.folder.versions()
+        return next((version.number for version in versions if exists(spark, version.folder(self.name))), 0)
+
+    def obsolete_folders(self) -> list[str]:
+        """The table's folders that are no longer read, for a retention job to take once running readers are done."""
+        return sorted(set(self._parts()) - set(self._live_parts()))
+
+    def _parts(self, after: int = 0) -> Iterator[str]:
+        """The table's folders, newest first."""
+        names = (self.name, self.name + SNAPSHOT)
+        paths = (version.folder(name) for version in self.folder.versions(after) for name in names)
+        return (path for path in paths if exists(self.folder.spark, path))
+
+    def _live_parts(self) -> Iterator[str]:
+        return self._parts()
 
     def _write(self, rows: DataFrame, path: str) -> None:
         rows = rows.selectExpr(*(f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self.schema))
         (rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows).write.parquet(path)
 
-    def _scan(self, paths: Sequence[str]) -> DataFrame:
-        spark = self.folder.spark
+    def _scan(self, parts: Iterable[str]) -> DataFrame:
+        spark, paths = self.folder.spark, list(parts)
         if paths:
             return spark.read.schema(self.schema).parquet(*paths)
         return spark.range(0).select().to(self.schema).limit(0)
 
 
-class PublishedTable(AppendedTable):
+class PublishedTable(StoredTable):
     """A table that is written whole, each time in the place of what it held before."""
 
-    def read(self) -> DataFrame:
-        version = self.last_written()
-        return self._scan([version.folder(self.name)] if version else [])
-
-    def last_written(self) -> Version | None:
-        """The finished version that holds the table's rows."""
-        return next((version for version in self.folder.versions() if self._has(version, self.name)), None)
+    def _live_parts(self) -> Iterator[str]:
+        return islice(self._parts(), 1)
 
 
-class FoldedTable(AppendedTable):
+class FoldedTable(StoredTable):
     """A table whose content is `fold` applied to the rows of all its versions.
 
     `fold` is an aggregation that can be applied to its own output, such as sums or the newest
@@ -85,28 +100,21 @@ class FoldedTable(AppendedTable):
     def __init__(self, folder: VersionedFolder, name: str, schema: str, fold: Transform, sort_by: Sequence[str] = ()):
         super().__init__(folder, name, schema, sort_by)
         self.fold = fold
-        self.snapshot_name = f"{name}-snapshot"
 
     def write(self, version: Version, rows: DataFrame) -> DataFrame:
         parts = list(self._live_parts())
         if len(parts) >= MAX_PARTS:
-            self._write(self.fold(self._scan(parts)), version.folder(self.snapshot_name))
+            self._write(self.fold(self._scan(parts)), version.folder(self.name + SNAPSHOT))
         return super().write(version, rows)
 
     def read(self, narrow: Transform | None = None) -> DataFrame:
         """The table's content. `narrow` picks whole keys out of the stored rows, so that only those are folded."""
-        return self.fold(narrow(self.unfolded()) if narrow else self.unfolded())
-
-    def unfolded(self) -> DataFrame:
-        """The stored rows, for a batch to fold together with its own."""
-        return self._scan(list(self._live_parts()))
+        return self.fold(narrow(self.stored_rows()) if narrow else self.stored_rows())
 
     def _live_parts(self) -> Iterator[str]:
-        for version in self.folder.versions():
-            if self._has(version, self.name):
-                yield version.folder(self.name)
-            if self._has(version, self.snapshot_name):
-                yield version.folder(self.snapshot_name)
+        for part in self._parts():
+            yield part
+            if part.endswith(SNAPSHOT):
                 return
 
 

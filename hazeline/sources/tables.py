@@ -51,11 +51,11 @@ def stream_table(spark: SparkSession, name: str, folder: str, files_per_batch: i
     return reader.parquet(folder)
 
 
-def spread(scan: DataFrame, at_least: int | None = None) -> DataFrame:
-    """Give a small scan `at_least` so many partitions, by default one per core.
+def spread(scan: DataFrame) -> DataFrame:
+    """Give every core a part of a scan that is too small to have that many partitions.
 
     This pays before work that is heavy per row, such as parsing whole files. A large table is
     returned as it is, without a shuffle.
     """
-    wanted = at_least or scan.sparkSession.sparkContext.defaultParallelism
+    wanted = scan.sparkSession.sparkContext.defaultParallelism
     return scan if scan.rdd.getNumPartitions() >= wanted else scan.repartition(wanted)

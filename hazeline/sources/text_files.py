@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hazeline.functions.partitions import row_in_partition
 
 BYTE_ORDER_MARK = "\ufeff"
+MAX_LINES_PER_FILE = 100_000_000
 
 Paths = str | Sequence[str]
 
@@ -32,13 +33,13 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
     return _named_lines(reader.text(folder))
 
 
-def write_lines(rows: DataFrame, line: Column, folder: str) -> None:
+def write_lines(rows: DataFrame, line: Column, folder: str, lines_per_file: int = MAX_LINES_PER_FILE) -> None:
     """Write one `line` per row to a new folder. Sorted rows stay in order when the files are read by name."""
-    lines = rows.select(line.alias("line"), (row_in_partition() == 0).alias("opens_file"))
+    lines = rows.select(line.alias("line"), (row_in_partition() % lines_per_file == 0).alias("opens_file"))
     # Readers drop a byte order mark that opens a file, so one that is data has to follow a real one.
     at_risk = F.col("opens_file") & F.col("line").startswith(BYTE_ORDER_MARK)
     text = F.when(at_risk, F.concat(F.lit(BYTE_ORDER_MARK), "line")).otherwise(F.col("line"))
-    lines.select(text.alias("line")).write.option("maxRecordsPerFile", 0).text(folder)
+    lines.select(text.alias("line")).write.option("maxRecordsPerFile", lines_per_file).text(folder)
 
 
 def _named_lines(scan: DataFrame) -> DataFrame:

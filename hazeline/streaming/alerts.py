@@ -88,7 +88,7 @@ class NeighborConfirmations(StreamJob):
         with self.folder.new_version() as version:
             new_cover = self.cover.write(version, self._cover_of(batch))
             in_reach = is_among("slot", calendar_values(new_cover, "slot"))
-            cover = _widest_cover(self.cover.unfolded().where(in_reach).unionByName(new_cover))
+            cover = _widest_cover(self.cover.stored_rows().where(in_reach).unionByName(new_cover))
             counted = (
                 self._messages_to_count(batch, new_cover, in_reach)
                 .join(self._across_borders(cover), PLACE, "left")
@@ -114,7 +114,7 @@ class NeighborConfirmations(StreamJob):
     def _messages_to_count(self, arrived: DataFrame, new_cover: DataFrame, in_reach: Column) -> DataFrame:
         """The batch's messages and the stored ones that it may confirm, once each, with any stored count."""
         touched = KeyFilter(self._across_borders(new_cover).unionByName(new_cover), PLACE)
-        stored = touched.candidates(self.confirmations.unfolded().where(in_reach))
+        stored = touched.candidates(self.confirmations.stored_rows().where(in_reach))
         # A count never falls, so the greatest stored one is the newest.
         together = stored.unionByName(arrived, allowMissingColumns=True)
         return together.groupBy(*MESSAGE).agg(F.max("n_confirming").alias("n_stored"))

@@ -11,7 +11,7 @@ from hazeline.jobs.archive import MESSAGE_SCHEMA, WeeklyMeansTable
 from hazeline.operators.joins import KeyFilter
 from hazeline.operators.revisions import READING_KEY, usable_messages, value_messages, winning_messages
 from hazeline.sources.parquet import cached
-from hazeline.sources.stored import AppendedTable, FoldedTable, KeyedTable
+from hazeline.sources.stored import FoldedTable, KeyedTable, StoredTable
 from hazeline.streaming.base import StreamJob
 
 
@@ -59,7 +59,7 @@ class CurrentAqi(StreamJob):
     def _candidates(self, old: DataFrame, settled: DataFrame) -> DataFrame:
         withdrawals = settled.where("withdrawn")
         lost = KeyFilter(old.join(withdrawals, READING_KEY, "left_semi"), ["county"])
-        looked_up = winning_messages(lost.candidates(self.winners.unfolded().unionByName(settled)))
+        looked_up = winning_messages(lost.candidates(self.winners.stored_rows().unionByName(settled)))
         return lost.others(old.unionByName(settled)).unionByName(looked_up)
 
 
@@ -75,7 +75,7 @@ class DailyMeansOnTime(StreamJob):
     def __init__(self, spark: SparkSession, path: str, max_delay_ms: int = MAX_DELAY_MS):
         super().__init__(spark, path)
         self.max_delay_ms = max_delay_ms
-        self.late = AppendedTable(self.folder, "late", MESSAGE_SCHEMA)
+        self.late = StoredTable(self.folder, "late", MESSAGE_SCHEMA)
         self.days = FoldedTable(
             self.folder,
             "days",

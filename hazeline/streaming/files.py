@@ -12,7 +12,7 @@ from hazeline.operators.totals import TOTALS_SCHEMA, merge_totals
 from hazeline.sources.exports import FAULT_SCHEMA, parse_exports
 from hazeline.sources.parquet import cached
 from hazeline.sources.reading_lines import MALFORMED_SCHEMA, tally_lines
-from hazeline.sources.stored import AppendedTable, KeyedTable, PublishedTable
+from hazeline.sources.stored import KeyedTable, PublishedTable, StoredTable
 from hazeline.streaming.base import StreamJob
 
 
@@ -21,8 +21,8 @@ class ExportIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.quarantine = AppendedTable(self.folder, "quarantine", FAULT_SCHEMA)
-        self.readings = AppendedTable(
+        self.quarantine = StoredTable(self.folder, "quarantine", FAULT_SCHEMA)
+        self.readings = StoredTable(
             self.folder, "readings", "file_id bigint, position int, county string, aqi int, epoch_ms bigint"
         )
 
@@ -46,7 +46,7 @@ class PeriodExtremes(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.quarantine = AppendedTable(self.folder, "quarantine", MALFORMED_SCHEMA)
+        self.quarantine = StoredTable(self.folder, "quarantine", MALFORMED_SCHEMA)
         self.totals = PublishedTable(self.folder, "totals", f"unit string, period string, {TOTALS_SCHEMA}")
         self.extremes = PublishedTable(
             self.folder, "extremes", "unit string, extreme string, period string, n_readings bigint, mean_aqi double"

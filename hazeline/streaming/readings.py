@@ -68,7 +68,7 @@ class LargestWeeklyChange(StreamJob):
     def apply(self, batch: DataFrame) -> None:
         with self.folder.new_version() as version:
             arrived = self.weeks.write(version, totals_by(complete(batch), "county", *year_and_week(self.rule)))
-            stored = KeyFilter(arrived, ["county"]).candidates(self.weeks.unfolded())
+            stored = KeyFilter(arrived, ["county"]).candidates(self.weeks.stored_rows())
             # These are weekly totals already, so one shuffle can serve both the sums and the series.
             weeks = self.weeks.fold(stored.unionByName(arrived).repartition("county"))
             self.changes.write(version, changes.largest_weekly_change(with_mean(weeks)))

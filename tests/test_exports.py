@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from hazeline.sources.exports import parse_exports, read_exports, write_bundles
 from tests.support import bag, frame, rows, write_files
 
@@ -52,6 +54,7 @@ def test_an_invalid_element_costs_only_itself(spark):
         "invalid_aqi": [element(aqi=aqi) for aqi in ("null", "42.0", "1e2", "true", '" 42"', '"x"', "2147483648")],
         "invalid_time": [element(time=time) for time in ("5", "{}", "[5]", '{"$numberLong": 9223372036854775808}')],
     }
+    faults["invalid_county"] += [element().replace("GISJOIN", "gisjoin"), json.dumps(element())]
     cases = [(text, reason) for reason, texts in faults.items() for text in texts] + [(element(), None)]
     body = "[" + ",".join(text for text, _ in cases) + "]"
     parsed = parse_exports(frame(spark, "body string", [(body,)])).orderBy("position").collect()

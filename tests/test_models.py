@@ -206,14 +206,16 @@ def test_planted_faults_are_flagged_and_regional_smoke_is_not(spark):
     aqi[20:30, [100, 600, 700, 800]] *= 6
     aqi[3, 200:260] = 37
     aqi[8, 50::100] *= 8
+    aqi[35, 500] = 5000
     aqi[14] *= np.exp(0.2 * days / 365)
     readings = [(f"C{n}", int(aqi[n, day]), int(day) * DAY_MS) for n in range(n_counties) for day in days]
     ring = [(f"C{n}", None, "S", 1, [f"C{(n + step) % n_counties}" for step in (1, 2)]) for n in range(n_counties)]
 
     result = detect_faulty_monitors(frame(spark, "readings", readings), frame(spark, "counties", ring))
     monitors = indexed(result, ["county"])
-    flagged = {fault: list(monitors.index[monitors[fault]]) for fault in ("stuck", "spiking", "drifting", "faulty")}
-    assert flagged == {"stuck": ["C3"], "spiking": ["C8"], "drifting": ["C14"], "faulty": ["C14", "C3", "C8"]}
+    flagged = {fault: set(monitors.index[monitors[fault]]) for fault in ("stuck", "spiking", "drifting")}
+    assert flagged == {"stuck": {"C3"}, "spiking": {"C8", "C35"}, "drifting": {"C14"}}
+    assert monitors["faulty"].sum() == 4
     assert monitors.loc["C3", "stuck_days"] == max(len(list(run)) for _, run in groupby(aqi[3].astype(int)))
     assert monitors.loc["C8", "spike_days"] == 11
     assert monitors.loc["C8", "trusted_mean_aqi"] == pytest.approx(monitors.loc["C9", "mean_aqi"], rel=0.02)

@@ -34,7 +34,7 @@ def test_versions_count_up_and_an_abandoned_one_is_never_seen(spark, output):
 
 def test_tables_of_one_folder_change_together(spark, output):
     folder = VersionedFolder(spark, output)
-    log, newest = stored.AppendedTable(folder, "log", PAIRS), stored.PublishedTable(folder, "newest", PAIRS)
+    log, newest = stored.StoredTable(folder, "log", PAIRS), stored.PublishedTable(folder, "newest", PAIRS)
     assert rows(log.read()) == rows(newest.read()) == []
     for n in range(3):
         with suppress(InterruptedError), folder.new_version() as version:

@@ -107,7 +107,7 @@ def test_an_alert_is_appended_by_the_batch_that_first_triggers_it(spark, tmp_pat
     replay = Replay(spark, "watchlist_alerts", tmp_path, watchlists)
     assert rows(replay.deliver([message(1, "A", 0, 150)]).run().drop("day")) == [(1, "A", 100)]
     replay.deliver([message(2, "A", 1, 151)]).run()
-    assert rows(replay.job().alerts.written_since(1).select("watchlist_id", "alert_level")) == [(2, 150)]
+    assert rows(replay.job().alerts.written_after(1).select("watchlist_id", "alert_level")) == [(2, 150)]
 
 
 def test_confirmations_reach_exactly_one_day_both_ways(spark, tmp_path):
