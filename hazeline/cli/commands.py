@@ -14,6 +14,7 @@ from hazeline.functions.calendar import WEEK_RULES
 from hazeline.jobs import archive, extracts, full_run, reports
 from hazeline.jobs.deliveries import DeliveredReadings
 from hazeline.jobs.ingest import ingest_exports, load_lines
+from hazeline.jobs.splitting import split_export
 from hazeline.operators.filters import TimeRange
 from hazeline.plans.catalog import all_queries
 from hazeline.sources.parquet import store
@@ -28,6 +29,11 @@ def ingest(spark: SparkSession, exports: list[str], output: str, *, bundled: boo
     ingest_exports(spark, exports, output, bundled=bundled, strict=strict)
 
 
+def split(spark: SparkSession, export: str, output: str) -> None:
+    """Cut an export that is too large for one task into bundles, and print their folder."""
+    print(split_export(spark, export, output))
+
+
 def report(
     spark: SparkSession,
     report: str,
@@ -161,6 +167,7 @@ def _readings_text(spark: SparkSession, inputs: list[str]) -> list[str]:
 
 COMMANDS = (
     ingest,
+    split,
     report,
     all_reports,
     word_count,

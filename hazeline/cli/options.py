@@ -40,6 +40,7 @@ ARGUMENTS: dict[str, dict[str, Any]] = {
     "report": {"choices": REPORTS},
     "query": {"choices": all_queries(), "metavar": "query", "help": "a name printed by the command 'queries'"},
     "stream": {"choices": STREAMS},
+    "export": {"help": "one uncompressed JSON export file"},
     "exports": {"nargs": "+", "help": "JSON export files, or folders of them"},
     "inputs": {"nargs": "+", "help": "text files, folders of them, or the output folder of 'ingest'"},
     "readings": {"help": "a Parquet table of (county, aqi, epoch_ms)"},

@@ -26,6 +26,10 @@ class RejectedInputError(HazelineError):
         self.quarantine = quarantine
 
 
+class UnsplittableExportError(HazelineError):
+    """An export could not be cut into pieces that provably hold its elements."""
+
+
 class CheckpointMismatchError(HazelineError):
     """A stream's checkpoint and its tables do not belong together."""
 

@@ -1,0 +1,75 @@
+"""Cutting an export that is too large for one task into many small ones.
+
+The text that stands between elements at the start of the file is taken as a line separator, which
+lets Spark read all parts of the file at once. Each piece is then closed to an array of its own.
+That is a guess, but it can be checked: if the pieces account for every byte and each of them is
+well-formed, then so is the file, and they hold exactly its elements.
+"""
+
+from __future__ import annotations
+
+import json
+import re
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import suppress
+
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from hazeline.errors import UnsplittableExportError
+from hazeline.sources.exports import is_readable, read_exports, write_bundles
+from hazeline.sources.folders import first_bytes
+from hazeline.sources.versions import publish
+
+HEAD_BYTES = 1 << 20
+
+# A comma and, if an object follows, its first key. With the key's quotes this cannot occur inside a string.
+BETWEEN_ELEMENTS = re.compile(r'\s*(?P<separator>,\s*(?P<opening>(\{\s*"\w+")?))', re.ASCII)
+
+
+def split_export(spark: SparkSession, export: str, output: str) -> str:
+    """Write one uncompressed export file as the folder `bundles`, for a bundled ingest, and return that folder.
+
+    Nothing is published if the file is not one well-formed array, or if it nests arrays of
+    objects that begin just like its elements.
+    """
+    separator = _usual_separator(spark, export)
+    pieces = spark.read.text(export, lineSep=separator).select(
+        "value",
+        "_metadata.file_size",
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row")).alias("place"),
+    )
+    first, last, n_stray_bytes = pieces.agg(
+        F.min("place")["row"],
+        F.max("place")["row"],
+        F.max("file_size") - F.sum(F.octet_length("value")) - (F.count("*") - 1) * len(separator),
+    ).first()
+    if n_stray_bytes:
+        raise UnsplittableExportError(f"the pieces of {export} do not add up to its size")
+    opening = F.when(F.col("place.row") == first, "").otherwise("[" + separator.removeprefix(","))
+    closing = F.when(F.col("place.row") == last, "").otherwise("]")
+    with publish(spark, output) as version:
+        bundles = version.folder("bundles")
+        write_bundles(pieces.select(F.concat(opening, "value", closing).alias("body")), bundles)
+        if read_exports(spark, bundles, bundled=True).where(~is_readable(spark, F.col("body"))).count():
+            raise UnsplittableExportError(f"{export} does not fall into well-formed pieces at {separator!r}")
+    return bundles
+
+
+def _usual_separator(spark: SparkSession, export: str) -> str:
+    head = first_bytes(spark, export, HEAD_BYTES).decode(errors="replace")
+    for separator, _ in Counter(_separators(head)).most_common(1):
+        return separator
+    raise UnsplittableExportError(f"{export} does not start with an array of several objects")
+
+
+def _separators(head: str) -> Iterator[str]:
+    """What leads up to each further object of an array, as far as its beginning shows."""
+    decoder = json.JSONDecoder()
+    position = re.match(r"\s*\[?\s*", head).end()
+    with suppress(json.JSONDecodeError):
+        while between := BETWEEN_ELEMENTS.match(head, decoder.raw_decode(head, position)[1]):
+            position = between.start("opening")
+            if between["opening"]:
+                yield between["separator"]

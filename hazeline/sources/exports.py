@@ -2,7 +2,8 @@
 
 Spark's JSON reader drops a whole file for one odd element, takes a lone object for an array and
 ignores whatever follows the array. Here an export is read as text and parsed once in the JVM, so
-that each fault costs exactly what it touches. An array cannot be split, so work is spread by export.
+that each fault costs exactly what it touches. Work is spread by export, so one that is too large
+for a task goes through `hazeline.jobs.splitting` first.
 """
 
 from __future__ import annotations
@@ -61,14 +62,10 @@ def parse_exports(exports: DataFrame) -> DataFrame:
     valid element. An invalid one has 'invalid_county', 'invalid_aqi' or 'invalid_time', and its
     JSON as `content`. A body that is not exactly one well-formed array gives one row with reason
     'unreadable_file' and itself as `content`. An empty array gives no row.
-
-    A key that is repeated within an object keeps its last value. Spark offers that only as the
-    session setting `spark.sql.variant.allowDuplicateKeys`, which this function switches on.
     """
-    exports.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     kept = [name for name in exports.columns if name != "body"]
     # The body is dropped before the array is exploded, so that it is never copied to the elements.
-    arrays = exports.withColumn("elements", _elements(F.col("body"))).selectExpr(
+    arrays = exports.withColumn("elements", _elements(exports.sparkSession, F.col("body"))).selectExpr(
         *kept, "elements", "elements IS NOT NULL AS readable", "if(elements IS NULL, body, NULL) AS unreadable_body"
     )
     exploded = arrays.selectExpr(
@@ -102,12 +99,21 @@ def parse_exports(exports: DataFrame) -> DataFrame:
     return typed.withColumn("reason", reason).select(*kept, F.inline(F.array(record)))
 
 
-def _elements(body: Column) -> Column:
+def is_readable(spark: SparkSession, body: Column) -> Column:
+    """Whether a body is exactly one well-formed JSON array."""
+    return _elements(spark, body).isNotNull()
+
+
+def _elements(spark: SparkSession, body: Column) -> Column:
     """The elements of a body as variants; null unless the body is one well-formed array.
 
     The parser stops after the first complete value. To make it read to the very end, the body
     is put in an outer array before its own checksum, and counts only if that comes out second.
+
+    A key that is repeated within an object keeps its last value. Spark offers that only as a
+    session setting, which is switched on here.
     """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     checksum = F.xxhash64(body)
     sealed = F.concat(F.lit("["), body, F.lit(",["), checksum, F.lit("]]"))
     parsed = F.from_json(sealed, "array<array<variant>>", STRICT_JSON)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -31,6 +32,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    """The beginning of a file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readNBytes(count))
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Make an empty file, failing if it is there already."""
     file_system, location = _locate(spark, path)

@@ -37,8 +37,10 @@ def test_an_ingest_feeds_a_report_with_options(spark, tmp_path, output, capsys):
     assert "already exists" in capsys.readouterr().err
 
 
-def test_all_reports(spark, tmp_path, output):
-    assert main(["all-reports", write_files(tmp_path / "in", {"a.jsonl": f"{EXPORT}\n[]\n"}), output, "--bundled"]) == 0
+def test_all_reports_from_a_split_export(spark, tmp_path, output, capsys):
+    folder = write_files(tmp_path / "in", {"a.json": EXPORT})
+    assert main(["split", f"{folder}/a.json", str(tmp_path / "pieces")]) == 0
+    assert main(["all-reports", capsys.readouterr().out.strip(), output, "--bundled"]) == 0
     assert written_lines(spark, f"{output}/largest_weekly_change_report") == ["A\t0.0", "B\t70.0"]
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from contextlib import suppress
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -64,7 +65,9 @@ def test_upserts_and_deletions_hold_across_snapshots(spark, output, monkeypatch)
             table.write(version, frame(spark, f"{PAIRS}, deleted boolean", batch))
         expected |= {name: (n, deleted) for name, n, deleted in batch}
         assert dict(rows(table.read())) == {name: n for name, (n, deleted) in expected.items() if not deleted}
-        assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
+    in_use = {Path(urlparse(file).path).parent for file in table.read().inputFiles()}
+    assert len(in_use) <= 3
+    assert set(map(Path, table.obsolete_folders())) == set(Path(output).glob("v*/*")) - in_use
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark):
