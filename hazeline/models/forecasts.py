@@ -132,5 +132,6 @@ def _forecast_features() -> list[Column]:
 
 
 def _risk_features() -> list[Column]:
-    limit = to_log(F.lit(UNHEALTHY_ABOVE))
-    return [*(to_log(F.col(name)) - limit for name in ("mean", *LEVELS)), F.col("density")]
+    # The levels move together. As differences from the mean they do not, and the fit needs fewer passes.
+    mean = to_log(F.col("mean"))
+    return [mean - to_log(F.lit(UNHEALTHY_ABOVE)), *(to_log(F.col(name)) - mean for name in LEVELS), F.col("density")]

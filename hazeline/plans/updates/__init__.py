@@ -16,10 +16,11 @@ RUNS = 2
 
 
 def incremental_export_ingest(spark: SparkSession, tables: str) -> DataFrame:
-    """The records of each export's current delivery, loaded over several runs."""
+    """The records of each export's current delivery, from a run over some deliveries and then one over all."""
+    deliveries = read_table(spark, tables, "export_files")
     table = DeliveredReadings(spark, work_path(spark, "output"))
-    for deliveries in split_into_batches(spread(read_table(spark, tables, "export_files")), "file_id", RUNS):
-        table.load(deliveries)
+    table.load(spread(split_into_batches(deliveries, "file_id", RUNS)[0]))
+    table.load(spread(deliveries))
     return table.read()
 
 

@@ -17,6 +17,9 @@ from hazeline.streaming.base import StreamJob
 PLACE = ["county", "slot"]
 MESSAGE = ["message_id", "county", "epoch_ms", "aqi", "slot"]
 
+# From a message's slot to those in which it can confirm others.
+STEPS = [-1, 0, 1]
+
 
 class WatchlistAlerts(StreamJob):
     """Append an alert the first time that a watched county passes a list's level on a day.
@@ -43,7 +46,7 @@ class WatchlistAlerts(StreamJob):
         with self.folder.new_version() as version, cached(peaks):
             triggered = salted_join(self.levels, peaks, "county").where("aqi > alert_level")
             sent = self.alerts.read().where(is_among("slot", calendar_values(peaks, "slot")))
-            fresh = triggered.join(sent, ["watchlist_id", *PLACE], "left_anti")
+            fresh = triggered.join(KeyFilter(peaks, PLACE).candidates(sent), ["watchlist_id", *PLACE], "left_anti")
             self.alerts.write(version, fresh.withColumn("day", F.date_from_unix_date(F.col("slot").cast("int"))))
 
     def read(self) -> DataFrame:
@@ -55,7 +58,8 @@ class NeighborConfirmations(StreamJob):
 
     Messages are never paired with messages. Time is cut into slots as wide as the reach. Within
     a slot, all of a county's high messages together confirm the times up to some `until_ms` and
-    those from some `from_ms` on. A message thus meets one row per bordering county at most.
+    those from some `from_ms` on. A message thus meets one such cover per bordering county at
+    most, and is counted again only when one of those grows.
     """
 
     def __init__(
@@ -85,13 +89,14 @@ class NeighborConfirmations(StreamJob):
         return high.withColumn("slot", time_slot(self.reach_ms)).select(*MESSAGE)
 
     def apply(self, batch: DataFrame) -> None:
-        with self.folder.new_version() as version:
-            new_cover = self.cover.write(version, self._cover_of(batch))
-            in_reach = is_among("slot", calendar_values(new_cover, "slot"))
-            cover = _widest_cover(self.cover.stored_rows().where(in_reach).unionByName(new_cover))
+        with self.folder.new_version() as version, cached(batch) as arrived:
+            in_reach = is_among("slot", {slot + step for slot in calendar_values(arrived, "slot") for step in STEPS})
+            known = self.cover.stored_rows().where(in_reach)
+            cover = _widest_cover(known.unionByName(self._cover_of(arrived)))
+            widened = self.cover.write(version, cover.subtract(known))
             counted = (
-                self._messages_to_count(batch, new_cover, in_reach)
-                .join(self._across_borders(cover), PLACE, "left")
+                self._messages_to_count(arrived, widened, in_reach)
+                .join(self._across_borders(_widest_cover(known.unionByName(widened))), PLACE, "left")
                 .groupBy(*MESSAGE, "n_stored")
                 .agg(F.expr("count_if(epoch_ms <= until_ms OR epoch_ms >= from_ms) AS n_confirming"))
             )
@@ -101,19 +106,18 @@ class NeighborConfirmations(StreamJob):
         return self.confirmations.read().drop("slot")
 
     def _cover_of(self, messages: DataFrame) -> DataFrame:
-        """What messages confirm: the end of the slot before theirs, all of their own and the start of the next."""
-        step, time = F.col("step"), F.col("epoch_ms")
-        reached = messages.withColumn("step", F.explode(F.lit([-1, 0, 1]))).select(
+        """What each message confirms: the end of the slot before its own, all of that, and the start of the next."""
+        step, time, slot = F.col("step"), F.col("epoch_ms"), F.col("slot") + F.col("step")
+        return messages.withColumn("step", F.explode(F.lit(STEPS))).select(
             "county",
-            (F.col("slot") + step).alias("slot"),
-            F.when(step >= 0, time + self.reach_ms).alias("until_ms"),
+            slot.alias("slot"),
+            F.when(step >= 0, F.least(time + self.reach_ms, (slot + 1) * self.reach_ms)).alias("until_ms"),
             F.when(step < 0, time - self.reach_ms).alias("from_ms"),
         )
-        return _widest_cover(reached)
 
-    def _messages_to_count(self, arrived: DataFrame, new_cover: DataFrame, in_reach: Column) -> DataFrame:
-        """The batch's messages and the stored ones that it may confirm, once each, with any stored count."""
-        touched = KeyFilter(self._across_borders(new_cover).unionByName(new_cover), PLACE)
+    def _messages_to_count(self, arrived: DataFrame, widened: DataFrame, in_reach: Column) -> DataFrame:
+        """The batch's messages and the stored ones next to a widened cover, once each, with any stored count."""
+        touched = KeyFilter(self._across_borders(widened), PLACE)
         stored = touched.candidates(self.confirmations.stored_rows().where(in_reach))
         # A count never falls, so the greatest stored one is the newest.
         together = stored.unionByName(arrived, allowMissingColumns=True)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from hazeline.errors import CheckpointMismatchError
-from hazeline.session import STREAM_SETTINGS, default_settings
+from hazeline.session import BATCH_SETTINGS, STREAM_SETTINGS, default_settings
 from hazeline.sources.folders import child
 from hazeline.sources.versions import VersionedFolder
 
@@ -56,7 +56,8 @@ class StreamJob(ABC):
     def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
         n_applied = self.folder.n_versions()
         if batch_id == n_applied:
-            self.apply(batch)
+            with default_settings(self.folder.spark, BATCH_SETTINGS):
+                self.apply(batch)
         elif batch_id == n_applied - 1:
             # The state store only moves on when the batch is computed.
             batch.write.format("noop").mode("append").save()

@@ -118,6 +118,10 @@ def test_confirmations_reach_exactly_one_day_both_ways(spark, tmp_path):
     confirmed = replay.deliver([message(5, "B", HOUR_MS, 101)]).run().orderBy("message_id")
     assert [row.n_confirming for row in confirmed.collect()] == [0, 1, 1, 1, 0, 1]
 
+    replay.deliver([message(6, "B", HOUR_MS + 1, 101)]).run()
+    assert sorted(rows(replay.job().confirmations.written_after(2).select("message_id"))) == [(4,), (6,)]
+    assert rows(replay.job().cover.written_after(2).select("county", "slot")) == [("B", 1)]
+
 
 def test_tables_that_are_ahead_of_the_checkpoint_stop_the_stream(spark, tmp_path):
     replay = Replay(spark, "unhealthy_spells", tmp_path).deliver([("A", 101, 0)])
