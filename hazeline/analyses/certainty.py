@@ -14,7 +14,7 @@ from hazeline.functions.calendar import ISO_WEEKS, utc_date, week_start
 from hazeline.operators.filters import TimeRange, complete
 from hazeline.operators.revisions import amend, usable_messages, winning_messages
 from hazeline.operators.totals import totals_by
-from hazeline.sources.parquet import materialize
+from hazeline.runtime.lineage import materialize
 
 # A 95% interval reaches this many standard errors to each side.
 Z_95 = 1.96

@@ -18,9 +18,9 @@ from hazeline.jobs.splitting import split_export
 from hazeline.operators.filters import TimeRange
 from hazeline.plans.catalog import all_queries
 from hazeline.sources.parquet import store
+from hazeline.sources.reading_lines import read_reading_lines
 from hazeline.sources.tables import read_as, read_table
-from hazeline.sources.text_files import read_lines
-from hazeline.sources.versions import VersionedFolder, current_folder, publish
+from hazeline.sources.versions import current_folder, publish
 from hazeline.streaming.catalog import STREAMS
 
 
@@ -54,7 +54,7 @@ def report(
         if not hasattr(REPORTS[report], name):
             raise UsageError(f"--{name} does not apply to {report}")
     varied = dataclasses.replace(REPORTS[report], **chosen)
-    reports.run_report(spark, varied, _readings_text(spark, inputs), output, strict=strict, replace=replace)
+    reports.run_report(spark, varied, inputs, output, strict=strict, replace=replace)
 
 
 def all_reports(spark: SparkSession, exports: list[str], output: str, *, bundled: bool, strict: bool) -> None:
@@ -69,7 +69,7 @@ def word_count(spark: SparkSession, inputs: list[str], output: str, *, replace:
 
 def load(spark: SparkSession, inputs: list[str], output: str, *, strict: bool) -> None:
     """Store readings text as a typed table, partitioned by year."""
-    load_lines(read_lines(spark, _readings_text(spark, inputs)), output, strict=strict)
+    load_lines(read_reading_lines(spark, inputs), output, strict=strict)
 
 
 def export_text(spark: SparkSession, readings: str, output: str, *, strict: bool) -> None:
@@ -157,14 +157,6 @@ def where(spark: SparkSession, output: str, result: str) -> None:
     print(current_folder(spark, output, result))
 
 
-def _readings_text(spark: SparkSession, inputs: list[str]) -> list[str]:
-    """The inputs, with the current readings text in the place of any job's output folder."""
-    return [
-        current_folder(spark, path, "readings") if VersionedFolder(spark, path).n_versions() else path
-        for path in inputs
-    ]
-
-
 COMMANDS = (
     ingest,
     split,

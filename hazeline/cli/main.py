@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 from hazeline.cli.commands import COMMANDS
 from hazeline.cli.options import ARGUMENTS, setting
 from hazeline.errors import HazelineError
-from hazeline.session import BATCH_SETTINGS, default_settings
+from hazeline.runtime.settings import BATCH_SETTINGS, default_settings
 
 # Settings that only count when a session starts. --conf overrides them.
 STARTUP_SETTINGS = {

@@ -37,7 +37,7 @@ MONTHS = (
 
 def time_slot(width_ms: int, column: str = "epoch_ms") -> Column:
     """Number of the `width_ms` long slot that holds a time; times before 1970 get negative slots."""
-    return F.floor(F.col(column) / width_ms)
+    return F.expr(f"floor({column} / {width_ms})")
 
 
 def utc_date(column: str = "epoch_ms") -> Column:

@@ -63,14 +63,16 @@ class ReadingArchive:
             self.quarantine.write(version, rejected(checked))
             self.messages.write(version, winning_messages(accepted(checked)))
 
-    def read(self) -> DataFrame:
-        """All rows after the last finished merge. `message_id` is null in those that no message has touched."""
-        messages = self.messages.stored_rows()
-        compacted = self.rows.last_written()
+    def read(self, version: int | None = None) -> DataFrame:
+        """All rows, now or as of an earlier version. `message_id` is null in those that no message has touched."""
+        number = version or self.folder.n_versions()
+        rows, messages = self.rows.as_of(number), self.messages.as_of(number)
+        to_apply = messages.stored_rows()
+        compacted = rows.last_written()
         if compacted > 1:
             # Older messages for these readings still take part, for they may outrank one that was merged later.
-            messages = KeyFilter(self.messages.written_after(compacted), READING_KEY).candidates(messages)
-        return amend(self.rows.read(), messages)
+            to_apply = KeyFilter(messages.written_after(compacted), READING_KEY).candidates(to_apply)
+        return amend(rows.read(), to_apply)
 
     def compact(self) -> None:
         """Write the merged rows as a new version. What `read` returns stays the same."""

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.operators.filters import accepted, rejected
+from hazeline.runtime.lineage import cached
 from hazeline.sources.exports import FAULT_SCHEMA, UNREADABLE, parse_exports
-from hazeline.sources.parquet import cached
 from hazeline.sources.stored import FoldedTable, StoredTable
 from hazeline.sources.versions import VersionedFolder
 
@@ -26,7 +26,9 @@ class DeliveredReadings:
     def __init__(self, spark: SparkSession, path: str):
         self.folder = VersionedFolder(spark, path)
         self.ledger = FoldedTable(self.folder, "ledger", LEDGER_SCHEMA, fold=lambda entries: entries)
-        self.records = FoldedTable(self.folder, "records", RECORD_SCHEMA, fold=self._keep_current)
+        self.records = FoldedTable(
+            self.folder, "records", RECORD_SCHEMA, fold=lambda records: _current_records(records, self.ledger.read())
+        )
         self.quarantine = StoredTable(self.folder, "quarantine", FAULT_SCHEMA)
 
     def load(self, deliveries: DataFrame) -> None:
@@ -41,9 +43,11 @@ class DeliveredReadings:
 
     def read(self) -> DataFrame:
         """The table after the last finished run."""
-        return self.records.read()
+        number = self.folder.n_versions()
+        return _current_records(self.records.as_of(number).stored_rows(), self.ledger.as_of(number).read())
 
-    def _keep_current(self, records: DataFrame) -> DataFrame:
-        newest = F.max(F.struct("delivered_ms", "file_id"))["file_id"]
-        current = self.ledger.read().where("readable").groupBy("file_name").agg(newest.alias("file_id"))
-        return records.join(current.select("file_id"), "file_id", "left_semi").select(*records.columns)
+
+def _current_records(records: DataFrame, ledger: DataFrame) -> DataFrame:
+    newest = F.max(F.struct("delivered_ms", "file_id"))["file_id"]
+    current = ledger.where("readable").groupBy("file_name").agg(newest.alias("file_id"))
+    return records.join(current.select("file_id"), "file_id", "left_semi").select(*records.columns)

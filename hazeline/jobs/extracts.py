@@ -13,7 +13,8 @@ from hazeline.defaults import LISTED_COUNTIES, REPORT_YEAR
 from hazeline.functions.calendar import CALENDAR_WEEKS, WeekRule
 from hazeline.functions.text import fits_one_field
 from hazeline.operators.filters import TimeRange, accepted, complete, is_listed, rejected
-from hazeline.sources.parquet import cached, publish_table, quarantine
+from hazeline.runtime.lineage import cached
+from hazeline.sources.parquet import publish_table, quarantine
 from hazeline.sources.reading_lines import check_writable, write_readings
 from hazeline.sources.text_files import read_lines
 from hazeline.sources.versions import publish

@@ -16,8 +16,8 @@ from hazeline.functions.calendar import utc_date
 from hazeline.jobs.ingest import ingest_exports
 from hazeline.jobs.reports import write_report
 from hazeline.operators.totals import count_and_sum, merge_totals
-from hazeline.sources.folders import child
-from hazeline.sources.parquet import materialize
+from hazeline.runtime.folders import child
+from hazeline.runtime.lineage import materialize
 from hazeline.sources.reading_lines import read_readings
 from hazeline.sources.text_files import Paths
 from hazeline.sources.versions import VersionedFolder, current_folder, publish
@@ -44,7 +44,7 @@ def run_all(
         ingest_exports(spark, exports, ingested, bundled=bundled, strict=strict)
     pending = [report for report in reports if _is_pending(spark, child(output, report.name))]
     if pending:
-        _write_reports(pending, read_readings(spark, current_folder(spark, ingested, "readings")), output)
+        _write_reports(pending, read_readings(spark, ingested), output)
 
 
 def list_reports(spark: SparkSession, output: str, reports: Sequence[Report] = STANDARD_REPORTS) -> DataFrame:

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from hazeline.analyses import quality
 from hazeline.functions.calendar import utc_year
 from hazeline.operators.filters import accepted, rejected
-from hazeline.session import BATCH_SETTINGS, default_settings
+from hazeline.runtime.folders import child
+from hazeline.runtime.lineage import cached
+from hazeline.runtime.settings import BATCH_SETTINGS, default_settings
 from hazeline.sources.exports import parse_exports, read_exports
-from hazeline.sources.folders import child
-from hazeline.sources.parquet import cached, publish_table, quarantine, require_none, store
+from hazeline.sources.parquet import publish_table, quarantine, require_none, store
 from hazeline.sources.reading_lines import parse_lines, read_readings, write_readings
 from hazeline.sources.text_files import Paths
 from hazeline.sources.versions import publish

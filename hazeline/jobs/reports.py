@@ -15,7 +15,7 @@ from hazeline.functions.calendar import CALENDAR_WEEKS, WeekRule
 from hazeline.functions.text import report_line
 from hazeline.operators.totals import with_mean
 from hazeline.sources.parquet import quarantine, store
-from hazeline.sources.reading_lines import tally_lines
+from hazeline.sources.reading_lines import read_reading_lines, tally_lines
 from hazeline.sources.text_files import Paths, read_lines, write_lines
 from hazeline.sources.versions import Version, publish
 from hazeline.sources.weekly_lines import write_weekly_means
@@ -32,7 +32,7 @@ def run_report(
     """
     with (
         publish(spark, output, replace=replace) as version,
-        tally_lines(read_lines(spark, inputs), report.grain(), report.keeps()) as (totals, malformed),
+        tally_lines(read_reading_lines(spark, inputs), report.grain(), report.keeps()) as (totals, malformed),
     ):
         quarantine(malformed, version, strict=strict)
         return write_report(report, totals, version)

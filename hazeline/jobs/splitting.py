@@ -18,8 +18,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.errors import UnsplittableExportError
+from hazeline.runtime.folders import first_bytes
 from hazeline.sources.exports import is_readable, read_exports, write_bundles
-from hazeline.sources.folders import first_bytes
 from hazeline.sources.versions import publish
 
 HEAD_BYTES = 1 << 20
@@ -59,9 +59,10 @@ def split_export(spark: SparkSession, export: str, output: str) -> str:
 
 def _usual_separator(spark: SparkSession, export: str) -> str:
     head = first_bytes(spark, export, HEAD_BYTES).decode(errors="replace")
-    for separator, _ in Counter(_separators(head)).most_common(1):
-        return separator
-    raise UnsplittableExportError(f"{export} does not start with an array of several objects")
+    seen = Counter(_separators(head))
+    if not seen:
+        raise UnsplittableExportError(f"{export} does not start with an array of several objects")
+    return max(seen, key=seen.get)
 
 
 def _separators(head: str) -> Iterator[str]:

@@ -18,7 +18,7 @@ from hazeline.defaults import UNHEALTHY_ABOVE
 from hazeline.functions.calendar import utc_date, week_start
 from hazeline.models.features import from_log, on_scale, to_log, training_set, with_vector
 from hazeline.operators.filters import complete
-from hazeline.sources.parquet import materialize
+from hazeline.runtime.lineage import materialize
 from hazeline.sources.versions import publish
 
 # Backtests learn from the weeks that end before this Sunday and are scored on those from it on.

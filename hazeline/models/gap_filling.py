@@ -18,7 +18,8 @@ from hazeline.analyses.weekly import weekly_series
 from hazeline.functions.calendar import DAY_MS
 from hazeline.models.features import from_log, on_scale, to_log, training_set, with_vector
 from hazeline.operators.filters import TimeRange
-from hazeline.sources.parquet import materialize, publish_table
+from hazeline.runtime.lineage import materialize
+from hazeline.sources.parquet import publish_table
 
 FIRST_WEEK = date(2020, 1, 5)
 N_WEEKS = 52

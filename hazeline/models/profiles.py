@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from hazeline.functions.calendar import utc_date
 from hazeline.operators.filters import complete
 from hazeline.operators.totals import means_by
-from hazeline.sources.parquet import materialize, publish_table
+from hazeline.runtime.lineage import materialize
+from hazeline.sources.parquet import publish_table
 
 N_MONTHS = 12
 N_CLUSTERS = 4
@@ -107,5 +108,5 @@ def _distance(center: Column) -> Column:
 
 
 def _size_and_center() -> list[Column]:
-    center = F.array(*(F.avg(F.col("profile")[month]) for month in range(N_MONTHS)))
-    return [F.count("*").alias("n_counties"), center.alias("center")]
+    means = ", ".join(f"avg(profile[{month}])" for month in range(N_MONTHS))
+    return [F.expr("count(*) AS n_counties"), F.expr(f"array({means}) AS center")]

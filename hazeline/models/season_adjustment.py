@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from hazeline.functions.calendar import utc_date
 from hazeline.operators.filters import complete
 from hazeline.operators.totals import summed_totals, totals_by, with_mean
-from hazeline.sources.parquet import materialize
+from hazeline.runtime.lineage import materialize
 
 
 def season_adjusted_means(readings: DataFrame) -> DataFrame:

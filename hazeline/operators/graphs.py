@@ -7,6 +7,7 @@ true sizes to plan with, and lets the job go on when executors are lost.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import count
 
 import numpy as np
@@ -14,8 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazeline.sources.folders import child, work_path
-from hazeline.sources.parquet import materialize, store
+from hazeline.runtime.lineage import materialize
 
 # A task contracts about this many edges at a time, whatever the size of its partition.
 CHUNK_EDGES = 2_000_000
@@ -61,24 +61,16 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     The least source wins among equally near ones. The search spreads from all sources at once,
     one hop per step, until it reaches nothing new.
     """
-    folder = work_path(edges.sparkSession, "nearest")
-    paths = [child(folder, "hops-0")]
-    frontier = store(sources.selectExpr("node", "node AS source", "0 AS hops"), paths[0])
-    outward = materialize(edges.join(frontier, F.expr("dst = node"), "left_anti"))
-    layers = edges.sparkSession.read.schema(frontier.schema)
-    while not frontier.isEmpty():
-        offers = outward.join(frontier, F.expr("src = node")).selectExpr("dst AS node", "source", "hops + 1 AS hops")
-        # A neighbor of the frontier that was seen before lies in one of the last two layers, and keeps its fewer hops.
-        seen = paths[1:][-2:]
-        best = (
-            (offers.unionByName(layers.parquet(*seen)) if seen else offers)
-            .groupBy("node")
-            .agg(F.min("source").alias("source"), F.min("hops").alias("hops"))
-        )
-        fresh = best.where(F.col("hops") == len(paths))
-        paths.append(child(folder, f"hops-{len(paths)}"))
-        frontier = store(fresh, paths[-1])
-    return layers.parquet(*paths)
+    layers = [materialize(sources.selectExpr("node", "node AS source", "0 AS hops"))]
+    outward = materialize(edges.join(layers[0], F.expr("dst = node"), "left_anti"))
+    while not layers[-1].isEmpty():
+        offers = outward.join(layers[-1], F.expr("src = node")).selectExpr("dst AS node", "source", "hops + 1 AS hops")
+        # A neighbor that was reached before lies in one of the last two layers, and keeps its fewer hops.
+        known = layers[1:][-2:]
+        nodes = reduce(DataFrame.unionByName, known, offers).groupBy("node")
+        best = nodes.agg(F.min("source").alias("source"), F.min("hops").alias("hops"))
+        layers.append(materialize(best.where(F.col("hops") == len(layers))))
+    return reduce(DataFrame.unionByName, layers)
 
 
 def _contract_locally(edges: DataFrame, step: int, chunk_edges: int) -> DataFrame:

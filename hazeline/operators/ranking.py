@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline.functions.partitions import row_in_partition
-from hazeline.sources.parquet import cached, checkpoint
+from hazeline.runtime.lineage import cached, checkpoint
 
 
 def extremes(rows: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

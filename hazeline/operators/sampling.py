@@ -8,15 +8,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.operators.ranking import top_k
+from hazeline.runtime.lineage import materialize
+
+# Tickets lie below 2^63. These cut-offs keep a quarter of them, a sixteenth, and so on.
+CUTOFFS = [1 << bits for bits in range(61, 45, -2)]
+
+# So many of the largest strata are thinned by their cut-off. The others are ranked in full.
+MAX_THINNED_STRATA = 100_000
 
 
 def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int, seed: int = 0) -> DataFrame:
     """Draw `size` rows from each stratum, or all if fewer, with equal chances and no replacement.
 
     Adds `stratum_size`. A row's ticket is a hash of its content and the lowest tickets win, so a
-    retried task draws the same rows, and no task passes on more than `size` rows of a stratum.
+    retried task draws the same rows. The pass that counts a stratum also finds a cut-off with
+    enough tickets below it, which spares a large stratum from being sorted and changes no draw.
     Copies need a column that tells them apart, and the columns `strata` must not be null.
     """
-    drawn = top_k(rows.withColumn("_ticket", F.xxhash64(F.lit(seed), *rows.columns)), [F.asc("_ticket")], size, strata)
-    sizes = rows.groupBy(*strata).agg(F.count("*").alias("stratum_size"))
+    tickets = rows.withColumn("_ticket", F.shiftrightunsigned(F.xxhash64(F.lit(seed), *rows.columns), 1))
+    safe_cutoffs = (F.expr(f"if(count_if(_ticket < {cutoff}) >= {size}, {cutoff}, NULL)") for cutoff in CUTOFFS)
+    counted = tickets.groupBy(*strata).agg(F.count("*").alias("stratum_size"), F.least(*safe_cutoffs).alias("_cutoff"))
+    sizes = materialize(counted)
+    largest = sizes.where("_cutoff IS NOT NULL").orderBy(F.desc("stratum_size")).limit(MAX_THINNED_STRATA)
+    thinned = tickets.join(F.broadcast(largest), list(strata), "left").where("_cutoff IS NULL OR _ticket < _cutoff")
+    drawn = top_k(thinned.select(*tickets.columns), [F.asc("_ticket")], size, by=strata)
     return drawn.join(sizes, list(strata)).select(*rows.columns, "stratum_size")

@@ -15,12 +15,12 @@ TOTALS_SCHEMA = "n_readings bigint, aqi_sum bigint"
 
 def count_and_sum(value: str = "aqi") -> list[Column]:
     """The aggregates that make totals out of single values."""
-    return [F.count("*").alias("n_readings"), F.sum(value).alias("aqi_sum")]
+    return [F.expr("count(*) AS n_readings"), F.expr(f"sum({value}) AS aqi_sum")]
 
 
 def summed_totals() -> list[Column]:
     """The aggregates that make totals out of finer totals."""
-    return [F.sum("n_readings").alias("n_readings"), F.sum("aqi_sum").alias("aqi_sum")]
+    return [F.expr("sum(n_readings) AS n_readings"), F.expr("sum(aqi_sum) AS aqi_sum")]
 
 
 def totals_by(rows: DataFrame, *keys: Column | str, value: str = "aqi") -> DataFrame:
@@ -35,9 +35,7 @@ def merge_totals(totals: DataFrame, *keys: Column | str) -> DataFrame:
 
 def with_mean(totals: DataFrame) -> DataFrame:
     """Put `mean_aqi` in the place of the sum."""
-    return totals.withColumn("aqi_sum", F.col("aqi_sum") / F.col("n_readings")).withColumnRenamed(
-        "aqi_sum", "mean_aqi"
-    )
+    return totals.withColumn("aqi_sum", F.expr("aqi_sum / n_readings")).withColumnRenamed("aqi_sum", "mean_aqi")
 
 
 def means_by(rows: DataFrame, *keys: Column | str, value: str = "aqi") -> DataFrame:

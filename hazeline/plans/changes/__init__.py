@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.analyses import changes
 from hazeline.jobs.reports import run_change_ranking
-from hazeline.sources.folders import work_path
+from hazeline.runtime.folders import work_path
 from hazeline.sources.tables import read_table
 
 

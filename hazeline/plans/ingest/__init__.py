@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.jobs import extracts, ingest
-from hazeline.sources.folders import work_path
+from hazeline.runtime.folders import work_path
 from hazeline.sources.replay import as_export_bundles
 from hazeline.sources.tables import read_table, spread
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.models import forecasts, gap_filling, monitors, profiles, season_adjustment
-from hazeline.sources.folders import work_path
+from hazeline.runtime.folders import work_path
 from hazeline.sources.tables import read_table
 
 

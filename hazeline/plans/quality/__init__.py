@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.analyses import quality, summaries
 from hazeline.operators.filters import accepted
+from hazeline.runtime.folders import work_path
 from hazeline.sources.exports import parse_exports
-from hazeline.sources.folders import work_path
 from hazeline.sources.parquet import publish_table
 from hazeline.sources.tables import read_table, spread, with_row_ids
 

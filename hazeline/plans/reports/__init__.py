@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hazeline.analyses import reports
 from hazeline.jobs import full_run
 from hazeline.jobs.reports import run_report, run_word_count
-from hazeline.sources.folders import work_path
+from hazeline.runtime.folders import work_path
 from hazeline.sources.replay import as_export_bundles, as_text_files
 from hazeline.sources.tables import read_table
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazeline.sources.folders import work_path
+from hazeline.runtime.folders import work_path
 from hazeline.sources.replay import replay_lines, replay_table
 from hazeline.sources.tables import read_table
 from hazeline.streaming import alerts, feed, files, readings

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hazeline.jobs.archive import ReadingArchive, WeeklyMeansTable
 from hazeline.jobs.deliveries import DeliveredReadings
 from hazeline.operators.revisions import revision_history
-from hazeline.sources.folders import work_path
+from hazeline.runtime.folders import work_path
 from hazeline.sources.parquet import publish_table
 from hazeline.sources.replay import split_into_batches
 from hazeline.sources.tables import read_table, spread

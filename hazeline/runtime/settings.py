@@ -14,6 +14,11 @@ BATCH_SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "16",
 }
 
+CACHE_SETTINGS = {
+    # Otherwise a cached aggregate keeps every shuffle partition, however small, and so do the files made from it.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
 STREAM_SETTINGS = {
     # Streams accept data however late, so their state must not be limited by the heap.
     "spark.sql.streaming.stateStore.providerClass": (

@@ -1,16 +1,13 @@
-"""Writing typed results and cutting lineage."""
+"""Writing typed results and quarantines."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.errors import RejectedInputError
-from hazeline.session import default_settings
-from hazeline.sources.folders import shared_folder, work_path
 from hazeline.sources.versions import Version, publish
 
 
@@ -41,30 +38,3 @@ def require_none(rejected: DataFrame, path: str) -> None:
     n_rejected = rejected.agg(F.sum("n_copies" if "n_copies" in rejected.columns else F.lit(1))).first()[0]
     if n_rejected:
         raise RejectedInputError(n_rejected, path)
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once, into a table in the shared folder.
-
-    Later steps then read only the columns that they need, are planned with true sizes, and
-    survive the loss of the executors that made the rows.
-    """
-    return store(rows, work_path(rows.sparkSession, "step"))
-
-
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, for rows whose partitions and order have to stay as they are."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` on the executors while several outputs are written. Lost blocks are recomputed."""
-    # Without this, a cached aggregate keeps every shuffle partition, however small, and so do the files made from it.
-    with default_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
-        rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

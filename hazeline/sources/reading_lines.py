@@ -15,12 +15,22 @@ from pyspark.sql import functions as F
 from hazeline.functions.text import comma_line, fits_one_field, is_integer, leading_fields, strict_integer
 from hazeline.operators.filters import READING_COLUMNS, accepted, rejected
 from hazeline.operators.totals import totals_by
-from hazeline.sources.parquet import cached
-from hazeline.sources.text_files import Paths, read_lines, write_lines
+from hazeline.runtime.lineage import cached
+from hazeline.sources.text_files import Paths, path_list, read_lines, write_lines
+from hazeline.sources.versions import VersionedFolder, current_folder
 
 MALFORMED_SCHEMA = "file_name string, line string, reason string, n_copies bigint"
 
 
+def read_reading_lines(spark: SparkSession, paths: Paths) -> DataFrame:
+    """Read readings text as (file_name, line). The output folder of an ingest stands for its current readings."""
+
+    def resolve(path: str) -> str:
+        return current_folder(spark, path, "readings") if VersionedFolder(spark, path).is_in_use() else path
+
+    return read_lines(spark, [resolve(path) for path in path_list(paths)])
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add county, aqi, epoch_ms and reason to rows that have a `line`.
 
@@ -46,7 +56,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 def read_readings(spark: SparkSession, paths: Paths) -> DataFrame:
     """Read readings text as (county, aqi, epoch_ms). A malformed line fails the query."""
-    parsed = parse_lines(read_lines(spark, paths))
+    parsed = parse_lines(read_reading_lines(spark, paths))
     failure = F.raise_error(F.format_string("malformed line (%s) in %s: %s", "reason", "file_name", "line"))
     return parsed.where(F.when(F.col("reason").isNull(), True).otherwise(failure)).select(*READING_COLUMNS)
 

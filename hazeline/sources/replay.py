@@ -12,8 +12,8 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazeline.runtime.folders import work_path
 from hazeline.sources.exports import write_bundles
-from hazeline.sources.folders import work_path
 from hazeline.sources.tables import read_as, read_table, stream_table, table_path
 from hazeline.sources.text_files import read_lines, stream_lines, write_lines
 

@@ -7,13 +7,15 @@ and the tables of one folder always change together.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from copy import copy
 from itertools import islice
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hazeline.sources.folders import exists
+from hazeline.runtime.folders import exists
 from hazeline.sources.versions import Version, VersionedFolder
 
 # A folded table is stored whole again once reading it means opening this many folders.
@@ -35,6 +37,13 @@ class StoredTable:
         self.name = name
         self.schema = StructType.fromDDL(schema)
         self.sort_by = sort_by
+        self._up_to: int | None = None
+
+    def as_of(self, number: int) -> Self:
+        """The table as it was at a finished version. Tables read in this way agree even while a writer goes on."""
+        past = copy(self)
+        past._up_to = number
+        return past
 
     def write(self, version: Version, rows: DataFrame) -> DataFrame:
         """Store the table's part of an unfinished version, and return that part."""
@@ -55,7 +64,7 @@ class StoredTable:
 
     def last_written(self) -> int:
         """The number of the last version that wrote to this table, or 0."""
-        spark, versions = self.folder.spark, self.folder.versions()
+        spark, versions = self.folder.spark, self.folder.versions(up_to=self._up_to)
         return next((version.number for version in versions if exists(spark, version.folder(self.name))), 0)
 
     def obsolete_folders(self) -> list[str]:
@@ -65,7 +74,7 @@ class StoredTable:
     def _parts(self, after: int = 0) -> Iterator[str]:
         """The table's folders, newest first."""
         names = (self.name, self.name + SNAPSHOT)
-        paths = (version.folder(name) for version in self.folder.versions(after) for name in names)
+        paths = (version.folder(name) for version in self.folder.versions(after, self._up_to) for name in names)
         return (path for path in paths if exists(self.folder.spark, path))
 
     def _live_parts(self) -> Iterator[str]:
@@ -138,5 +147,5 @@ class KeyedTable(FoldedTable):
 
     def _newest(self, stored: DataFrame) -> DataFrame:
         others = [name for name in self.schema.names if name not in self.keys]
-        newest = stored.groupBy(*self.keys).agg(*(F.max_by(name, "version").alias(name) for name in others))
+        newest = stored.groupBy(*self.keys).agg(*(F.expr(f"max_by({name}, version) AS {name}") for name in others))
         return newest.where("NOT deleted").select(*self.schema.names)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazeline.sources.folders import child
+from hazeline.runtime.folders import child
 
 SCHEMAS = {
     "readings": "county string, aqi int, epoch_ms bigint",

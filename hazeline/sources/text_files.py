@@ -3,26 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from os import PathLike
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hazeline.functions.partitions import row_in_partition
 
 BYTE_ORDER_MARK = "\ufeff"
 MAX_LINES_PER_FILE = 100_000_000
 
-Paths = str | Sequence[str]
+Paths = str | PathLike | Sequence[str | PathLike]
 
 
 def path_list(paths: Paths) -> list[str]:
     """One path or several as a list."""
-    return [paths] if isinstance(paths, str) else list(paths)
+    return [str(paths)] if isinstance(paths, str | PathLike) else [str(path) for path in paths]
 
 
 def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
-    """Read files or folders as (file_name, line). LF, CR and CRLF all end a line."""
-    return _named_lines(spark.read.text(path_list(paths)))
+    """Read files, or all files below folders, as (file_name, line). LF, CR and CRLF all end a line."""
+    return _named_lines(spark.read.text(path_list(paths), recursiveFileLookup=True))
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -30,17 +30,16 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
     reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _named_lines(reader.text(folder))
+    return _named_lines(reader.text(folder, recursiveFileLookup=True))
 
 
 def write_lines(rows: DataFrame, line: Column, folder: str, lines_per_file: int = MAX_LINES_PER_FILE) -> None:
     """Write one `line` per row to a new folder. Sorted rows stay in order when the files are read by name."""
     lines = rows.select(line.alias("line"), (row_in_partition() % lines_per_file == 0).alias("opens_file"))
     # Readers drop a byte order mark that opens a file, so one that is data has to follow a real one.
-    at_risk = F.col("opens_file") & F.col("line").startswith(BYTE_ORDER_MARK)
-    text = F.when(at_risk, F.concat(F.lit(BYTE_ORDER_MARK), "line")).otherwise(F.col("line"))
-    lines.select(text.alias("line")).write.option("maxRecordsPerFile", lines_per_file).text(folder)
+    text = f"if(opens_file AND startswith(line, '{BYTE_ORDER_MARK}'), '{BYTE_ORDER_MARK}' || line, line) AS line"
+    lines.selectExpr(text).write.option("maxRecordsPerFile", lines_per_file).text(folder)
 
 
 def _named_lines(scan: DataFrame) -> DataFrame:
-    return scan.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
+    return scan.selectExpr("_metadata.file_path AS file_name", "value AS line")

@@ -22,7 +22,7 @@ from itertools import count
 from pyspark.sql import SparkSession
 
 from hazeline.errors import NoOutputError, OutputExistsError
-from hazeline.sources.folders import child, create_marker, exists, list_names
+from hazeline.runtime.folders import child, create_marker, exists, list_names
 
 log = logging.getLogger(__name__)
 
@@ -46,6 +46,10 @@ class VersionedFolder:
         self.spark = spark
         self.path = path
 
+    def is_in_use(self) -> bool:
+        """Whether a job has begun to write here, even if it has finished nothing."""
+        return exists(self.spark, child(self.path, _folder_name(1))) or self.n_versions() > 0
+
     def n_versions(self) -> int:
         """The number of the current version, or 0. It is searched for, since a stream makes too many to list."""
         beyond = 1
@@ -53,21 +57,22 @@ class VersionedFolder:
             beyond *= 2
         return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=lambda number: not self._find(number)) - 1
 
-    def versions(self, after: int = 0) -> Iterator[Version]:
-        """The finished versions, or those after some number, newest first."""
-        return map(self._find, range(self.n_versions(), after, -1))
+    def versions(self, after: int = 0, up_to: int | None = None) -> Iterator[Version]:
+        """The finished versions, or those within some numbers, newest first."""
+        return map(self._find, range(self.n_versions() if up_to is None else up_to, after, -1))
 
     def current(self) -> Version:
         """The last finished version."""
-        for version in self.versions():
-            return version
-        raise NoOutputError(f"{self.path} holds no finished output")
+        version = self._find(self.n_versions())
+        if version is None:
+            raise NoOutputError(f"{self.path} holds no finished output")
+        return version
 
     @contextmanager
     def new_version(self) -> Iterator[Version]:
         """An unused folder for the next version, which becomes current if the block ends without an error."""
         number = self.n_versions() + 1
-        attempts = (f"v{number:06d}" + (f"-retry{retry}" if retry else "") for retry in count())
+        attempts = (_folder_name(number, retry) for retry in count())
         name = next(name for name in attempts if not exists(self.spark, child(self.path, name)))
         yield Version(number, child(self.path, name))
         create_marker(self.spark, child(self._marker_folder(number), name))
@@ -91,3 +96,7 @@ def publish(spark: SparkSession, output: str, *, replace: bool = True) -> Abstra
 def current_folder(spark: SparkSession, output: str, name: str) -> str:
     """Where a job's current result of some name, such as 'report' or 'quarantine', lies."""
     return VersionedFolder(spark, output).current().folder(name)
+
+
+def _folder_name(number: int, retry: int = 0) -> str:
+    return f"v{number:06d}" + (f"-retry{retry}" if retry else "")

@@ -10,7 +10,7 @@ from hazeline.defaults import UNHEALTHY_ABOVE
 from hazeline.functions.calendar import DAY_MS, time_slot
 from hazeline.operators.joins import KeyFilter, calendar_values, is_among, salted_join
 from hazeline.operators.revisions import value_messages
-from hazeline.sources.parquet import cached, materialize
+from hazeline.runtime.lineage import cached, materialize
 from hazeline.sources.stored import FoldedTable, KeyedTable
 from hazeline.streaming.base import StreamJob
 

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from hazeline.errors import CheckpointMismatchError
-from hazeline.session import BATCH_SETTINGS, STREAM_SETTINGS, default_settings
-from hazeline.sources.folders import child
+from hazeline.runtime.folders import child
+from hazeline.runtime.settings import BATCH_SETTINGS, STREAM_SETTINGS, default_settings
 from hazeline.sources.versions import VersionedFolder
 
 # A query copies the session's settings as it starts, so streams start one at a time.

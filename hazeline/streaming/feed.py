@@ -10,7 +10,7 @@ from hazeline.functions.calendar import CALENDAR_WEEKS, WeekRule, utc_date
 from hazeline.jobs.archive import MESSAGE_SCHEMA, WeeklyMeansTable
 from hazeline.operators.joins import KeyFilter
 from hazeline.operators.revisions import READING_KEY, usable_messages, value_messages, winning_messages
-from hazeline.sources.parquet import cached
+from hazeline.runtime.lineage import cached
 from hazeline.sources.stored import FoldedTable, KeyedTable, StoredTable
 from hazeline.streaming.base import StreamJob
 

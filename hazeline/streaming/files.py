@@ -9,8 +9,8 @@ from hazeline.analyses import periods, words
 from hazeline.functions.calendar import utc_date
 from hazeline.operators.filters import accepted, rejected
 from hazeline.operators.totals import TOTALS_SCHEMA, merge_totals
+from hazeline.runtime.lineage import cached
 from hazeline.sources.exports import FAULT_SCHEMA, parse_exports
-from hazeline.sources.parquet import cached
 from hazeline.sources.reading_lines import MALFORMED_SCHEMA, tally_lines
 from hazeline.sources.stored import KeyedTable, PublishedTable, StoredTable
 from hazeline.streaming.base import StreamJob

@@ -12,7 +12,7 @@ from hazeline.operators.filters import complete
 from hazeline.operators.joins import KeyFilter
 from hazeline.operators.runs import with_runs
 from hazeline.operators.totals import TOTALS_SCHEMA, merge_totals, totals_by, with_mean
-from hazeline.sources.parquet import cached
+from hazeline.runtime.lineage import cached
 from hazeline.sources.stored import FoldedTable, KeyedTable, PublishedTable
 from hazeline.streaming.base import StreamJob
 

@@ -7,7 +7,7 @@ from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
-from hazeline.sources.folders import create_marker
+from hazeline.runtime.folders import create_marker
 
 _planned: dict[str, str] = {}
 

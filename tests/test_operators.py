@@ -13,7 +13,7 @@ from hazeline.operators.graphs import both_ways, connected_components, nearest_s
 from hazeline.operators.percentiles import histogram_percentiles
 from hazeline.operators.ranking import number_rows
 from hazeline.operators.runs import with_runs
-from hazeline.session import default_settings
+from hazeline.runtime.settings import default_settings
 from tests.support import bag, frame, rows
 
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from hazeline.analyses.reports import STANDARD_REPORTS, TOP_YEARLY_CHANGES
 from hazeline.plans.catalog import all_queries
-from hazeline.session import default_settings
+from hazeline.runtime.settings import default_settings
 from hazeline.sources.tables import read_table
 
 QUERIES = all_queries()

@@ -10,7 +10,7 @@ import pytest
 from hazeline.errors import UnsplittableExportError
 from hazeline.jobs.ingest import ingest_exports
 from hazeline.jobs.splitting import split_export
-from hazeline.session import default_settings
+from hazeline.runtime.settings import default_settings
 from hazeline.sources.versions import VersionedFolder
 from tests.support import bag, write_files, written_table
 

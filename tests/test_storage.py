@@ -10,10 +10,10 @@ from urllib.parse import urlparse
 import pytest
 
 from hazeline.errors import NoSharedFolderError
-from hazeline.session import default_settings
+from hazeline.runtime.folders import shared_folder
+from hazeline.runtime.lineage import cached, materialize
+from hazeline.runtime.settings import default_settings
 from hazeline.sources import stored
-from hazeline.sources.folders import shared_folder
-from hazeline.sources.parquet import materialize
 from hazeline.sources.versions import VersionedFolder
 from tests.support import frame, rows
 
@@ -75,6 +75,14 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_only_the_librarys_own_caching_is_undone(spark):
+    theirs, ours = spark.range(1).cache(), spark.range(2)
+    with cached(theirs), cached(ours):
+        assert ours.is_cached
+    assert theirs.is_cached and not ours.is_cached
+    theirs.unpersist()
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

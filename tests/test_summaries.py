@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from hazeline.analyses.summaries import reading_sample
 from hazeline.analyses.words import frequent_words
+from hazeline.operators import sampling
 from hazeline.plans import quality, words
-from hazeline.session import default_settings
+from hazeline.runtime.settings import default_settings
 from tests.support import bag, pandas_readings, rows
 
 
@@ -77,6 +78,13 @@ def test_sample_depends_on_the_seed_but_not_on_partitioning(spark, small_tables)
     assert bag(reading_sample(readings, seed=1)) != bag(reading_sample(readings))
 
 
+def test_thinning_large_strata_changes_no_draw(spark, monkeypatch):
+    readings = spark.range(50_000).selectExpr("length(bin(id)) AS county", "0 AS aqi", "id AS epoch_ms", "id AS row_id")
+    thinned = bag(reading_sample(readings))
+    monkeypatch.setattr(sampling, "MAX_THINNED_STRATA", 0)
+    assert bag(reading_sample(readings)) == thinned
+
+
 def test_each_copy_of_a_reading_has_its_own_chance(spark):
     readings = spark.range(30_000).selectExpr(
         "string(id DIV 300) AS county", "int(if(id % 3 = 0, 0, id)) AS aqi", "0L AS epoch_ms", "id AS row_id"

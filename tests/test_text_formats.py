@@ -37,10 +37,11 @@ def test_malformed_lines_get_the_first_reason_that_applies(spark):
     assert bag(parsed.select("line", "reason")) == bag(cases)
 
 
-def test_files_may_be_compressed_and_end_their_lines_in_any_way(spark, tmp_path):
-    folder = write_files(tmp_path, {"mixed.csv": "\ufeffA,1,0\r\nB,2,0\rC,3,0\nD,4,0"})
+def test_files_may_be_nested_or_compressed_and_end_their_lines_in_any_way(spark, tmp_path):
+    write_files(tmp_path / "nested", {"mixed.csv": "\ufeffA,1,0\r\nB,2,0\rC,3,0\nD,4,0"})
     (tmp_path / "more.csv.gz").write_bytes(gzip.compress(b"A,1,0\n"))
-    assert sorted(row.county for row in read_readings(spark, folder).collect()) == ["A", "A", "B", "C", "D"]
+    assert sorted(row.county for row in read_readings(spark, tmp_path).collect()) == ["A", "A", "B", "C", "D"]
+    assert read_readings(spark, f"{tmp_path}/*.gz").count() == 1
 
 
 def test_reading_fails_on_a_malformed_line_even_if_the_bad_field_is_unused(spark, tmp_path):

@@ -45,6 +45,7 @@ def test_an_older_message_never_undoes_a_newer_one(spark, output):
     with pytest.raises(Stopped), stop_before_publishing(output):
         archive.merge(frame(spark, "reading_feed", [message(99, "A", 3, None)]))
     assert bag(ReadingArchive(spark, output).read()) == bag(expected)
+    assert bag(archive.read(version=2)) == bag(expected[:3])
     assert rows(archive.quarantine.read().select("message_id", "reason")) == [(7, "no_county")]
 
 
