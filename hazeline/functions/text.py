@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A token is a run of anything but space, tab, LF, CR and form feed. Other spaces do not split.
-TOKEN_PATTERN = r"[^ \t\n\r\f]+"
+# Space, tab, LF, CR and form feed separate tokens. Other spaces do not.
+TOKEN_SEPARATORS = r"[ \t\n\r\f]"
 INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 
 # Report formats: a two-digit week, and a change with 8 decimals padded to 14 characters.
@@ -16,7 +16,7 @@ CHANGE_FORMAT = "%014.8f"
 
 def tokens(text: Column | str) -> Column:
     """The tokens of a text in order, with case and punctuation kept. None is empty."""
-    return F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0)
+    return F.array_remove(F.split(text, TOKEN_SEPARATORS), "")
 
 
 def leading_fields(line: Column | str, count: int) -> Column:

@@ -64,14 +64,15 @@ def _write_reports(reports: Sequence[Report], readings: DataFrame, output: str)
     spark = readings.sparkSession
     days = materialize(_shared_totals(reports, readings))
 
-    @inheritable_thread_target(spark)
     def write(report: Report) -> None:
         with publish(spark, child(output, report.name)) as version:
             write_report(report, merge_totals(days.where(report.keeps()), *report.grain()), version)
 
     with ThreadPoolExecutor(len(reports)) as pool:
-        for stage in [pool.submit(write, report) for report in reports]:
-            stage.result()
+        # Wrapped once per report, so that each thread gets its own copy of the caller's job properties.
+        stages = [pool.submit(inheritable_thread_target(spark)(write), report) for report in reports]
+    for stage in stages:
+        stage.result()
 
 
 def _shared_totals(reports: Sequence[Report], readings: DataFrame) -> DataFrame:

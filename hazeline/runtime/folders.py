@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
 from contextlib import closing
@@ -11,6 +10,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 from hazeline.errors import NoSharedFolderError
+from hazeline.runtime.settings import is_single_machine
 
 
 def child(folder: str, *names: str) -> str:
@@ -54,7 +54,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured is None and not re.fullmatch(r"local(\[.*\])?", context.master):
+        if configured is None and not is_single_machine(spark):
             raise NoSharedFolderError("set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(configured or _until_exit(spark, tempfile.mkdtemp(prefix="hazeline-")))
     return context.getCheckpointDir()

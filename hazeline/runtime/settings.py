@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -30,6 +31,18 @@ STREAM_SETTINGS = {
 }
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs in one local process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+def stream_settings(spark: SparkSession) -> dict[str, str]:
+    """The settings for a stream. Each shuffle partition gets a state store, and one machine needs only one per core."""
+    if is_single_machine(spark):
+        return {**STREAM_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return STREAM_SETTINGS
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply each of the settings that the session leaves unset."""

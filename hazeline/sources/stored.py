@@ -1,7 +1,8 @@
 """Parquet tables that are kept up to date batch by batch, in the versions of one output folder.
 
 A version holds only what its batch changed, so writing it does not get dearer as a table grows,
-and the tables of one folder always change together.
+and the tables of one folder always change together. Plain Parquet has no upsert; on a platform
+with a table format that has, this is the module to swap.
 """
 
 from __future__ import annotations

@@ -95,7 +95,10 @@ def publish(spark: SparkSession, output: str, *, replace: bool = True) -> Abstra
 
 def current_folder(spark: SparkSession, output: str, name: str) -> str:
     """Where a job's current result of some name, such as 'report' or 'quarantine', lies."""
-    return VersionedFolder(spark, output).current().folder(name)
+    folder = VersionedFolder(spark, output).current().folder(name)
+    if not exists(spark, folder):
+        raise NoOutputError(f"the current version of {output} has no result named {name}")
+    return folder
 
 
 def _folder_name(number: int, retry: int = 0) -> str:

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hazeline.errors import CheckpointMismatchError
 from hazeline.runtime.folders import child
-from hazeline.runtime.settings import BATCH_SETTINGS, STREAM_SETTINGS, default_settings
+from hazeline.runtime.settings import BATCH_SETTINGS, default_settings, stream_settings
 from hazeline.sources.versions import VersionedFolder
 
 # A query copies the session's settings as it starts, so streams start one at a time.
@@ -27,6 +27,7 @@ class StreamJob(ABC):
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         self.folder = VersionedFolder(spark, path)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -45,7 +46,7 @@ class StreamJob(ABC):
         """Follow `stream` at an interval such as '1 minute', or without one, until it has caught up."""
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._apply_once)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with _STARTING, default_settings(self.folder.spark, STREAM_SETTINGS):
+        with _STARTING, default_settings(self.spark, stream_settings(self.spark)):
             return writer.option("checkpointLocation", child(self.folder.path, "_checkpoint")).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -56,7 +57,7 @@ class StreamJob(ABC):
     def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
         n_applied = self.folder.n_versions()
         if batch_id == n_applied:
-            with default_settings(self.folder.spark, BATCH_SETTINGS):
+            with default_settings(self.spark, BATCH_SETTINGS):
                 self.apply(batch)
         elif batch_id == n_applied - 1:
             # The state store only moves on when the batch is computed.

@@ -2,11 +2,14 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
+from hazeline.plans.catalog import all_queries
 from hazeline.sources import versions
 from tests import awkward_tables, stops
 
@@ -65,3 +68,29 @@ def odd_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
     return awkward_tables.write(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def tables(request: pytest.FixtureRequest, inputs: str) -> str:
+    """The folder of the fixture that a test's parameter `inputs` names."""
+    return request.getfixturevalue(inputs)
+
+
+@pytest.fixture
+def result(started_queries: dict[tuple[str, str], Future], name: str, inputs: str) -> pa.Table:
+    """The rows of the named query in a test's parameter `name`, over its `inputs`."""
+    return started_queries[name, inputs].result()
+
+
+@pytest.fixture(scope="module")
+def started_queries(spark: SparkSession, request: pytest.FixtureRequest) -> Iterator[dict[tuple[str, str], Future]]:
+    """Compute the results for a module's selected tests several at a time, since small jobs leave most cores idle."""
+
+    def run(name: str, folder: str) -> pa.Table:
+        return all_queries()[name](spark, folder).toArrow()
+
+    tests = [test for test in request.session.items if test.module is request.module and "result" in test.fixturenames]
+    cases = dict.fromkeys((test.callspec.params["name"], test.callspec.params["inputs"]) for test in tests)
+    with ThreadPoolExecutor(4) as pool:
+        yield {(name, inputs): pool.submit(run, name, request.getfixturevalue(inputs)) for name, inputs in cases}
+        pool.shutdown(cancel_futures=True)

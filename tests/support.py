@@ -11,6 +11,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.sources.tables import SCHEMAS, table_path
@@ -61,6 +62,11 @@ def bag(result: DataFrame | Iterable[tuple]) -> Counter:
     return Counter(rows(result) if isinstance(result, DataFrame) else result)
 
 
+def query_cases(name: str, inputs: Iterable[str] = ("medium_tables", "odd_tables")) -> pytest.MarkDecorator:
+    """Give a test the fixtures `result` and `tables` for one named query over each of some inputs."""
+    return pytest.mark.parametrize(("name", "inputs"), [pytest.param(name, each, id=each) for each in inputs])
+
+
 def run_sql(statement: str, tables: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in SCHEMAS:

@@ -35,6 +35,8 @@ def test_an_ingest_feeds_a_report_with_options(spark, tmp_path, output, capsys):
 
     assert main(report) == 1
     assert "already exists" in capsys.readouterr().err
+    assert main(["where", output, "readings"]) == 1
+    assert "no result named readings" in capsys.readouterr().err
 
 
 def test_all_reports_from_a_split_export(spark, tmp_path, output, capsys):
@@ -45,16 +47,16 @@ def test_all_reports_from_a_split_export(spark, tmp_path, output, capsys):
 
 
 @pytest.mark.parametrize(
-    ("command", "result", "line"),
+    ("command", "folder", "line"),
     [
         (["export-text"], "readings", "A,10,1551744000000"),
         (["export-weeks", "--rule", "iso"], "year_first", "2019,10,A,10.0"),
         (["rank-changes"], "report", "0\t00070.00000000,B,10,2020-2019"),
     ],
 )
-def test_text_outputs_of_the_archive(spark, parquet, output, command, result, line):
+def test_text_outputs_of_the_archive(spark, parquet, output, command, folder, line):
     assert main([*command, parquet("readings", READINGS), output]) == 0
-    assert line in written_lines(spark, output, result)
+    assert line in written_lines(spark, output, folder)
 
 
 def test_typed_outputs(spark, parquet, tmp_path, output):

@@ -7,6 +7,7 @@ from itertools import groupby
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,20 +18,15 @@ from hazeline.models import forecasts, gap_filling
 from hazeline.models.monitors import detect_faulty_monitors
 from hazeline.models.profiles import cluster_profiles
 from hazeline.models.season_adjustment import season_adjusted_means
-from hazeline.plans import models, series
 from hazeline.sources.tables import read_table
-from tests.support import dated, frame, ms, pandas_readings, rows, written_table
+from tests.support import dated, frame, ms, pandas_readings, query_cases, rows, written_table
 
 WEEK = ["county", "week_start"]
 
 
-@pytest.fixture(params=["medium_tables", "odd_tables"])
-def tables(request) -> str:
-    return request.getfixturevalue(request.param)
-
-
-def indexed(result: DataFrame, keys: list[str]) -> pd.DataFrame:
-    return result.toArrow().to_pandas().set_index(keys).sort_index()
+def indexed(result: DataFrame | pa.Table, keys: list[str]) -> pd.DataFrame:
+    table = result.toArrow() if isinstance(result, DataFrame) else result
+    return table.to_pandas().set_index(keys).sort_index()
 
 
 def rmse(errors: pd.Series) -> float:
@@ -44,17 +40,18 @@ def backtest_weeks(tables: str) -> pd.DataFrame:
     return weeks[weeks["week_start"] >= date(2020, 7, 5)].merge(before).set_index(WEEK).sort_index()
 
 
-def test_adjusted_means_equal_the_least_squares_levels(spark, tables):
+@query_cases("season_adjusted_county_means")
+def test_adjusted_means_equal_the_least_squares_levels(tables, result):
     readings = pandas_readings(tables)
     county, month = pd.factorize(readings["county"], sort=True)[0], pd.factorize(readings["day"].dt.to_period("M"))[0]
     aqi, effects = readings["aqi"].to_numpy(float), np.zeros(month.max() + 1)
     for _ in range(500):
         levels = np.bincount(county, aqi - effects[month]) / np.bincount(county)
         effects = np.bincount(month, aqi - levels[county]) / np.bincount(month)
-    result = indexed(models.season_adjusted_county_means(spark, tables), ["county"])
-    np.testing.assert_allclose(result["adjusted_aqi"], levels, rtol=1e-9, atol=1e-4)
+    found = indexed(result, ["county"])
+    np.testing.assert_allclose(found["adjusted_aqi"], levels, rtol=1e-9, atol=1e-4)
     plain = readings.groupby("county")["aqi"].agg(["size", "mean"])
-    np.testing.assert_allclose(result[["n_readings", "mean_aqi"]], plain)
+    np.testing.assert_allclose(found[["n_readings", "mean_aqi"]], plain)
 
 
 def test_counties_that_share_no_month_are_adjusted_separately(spark):
@@ -76,14 +73,15 @@ def segments(means: pd.Series) -> list[pd.Series]:
     return segments(means.iloc[:cut]) + segments(means.iloc[cut:])
 
 
-def test_level_shifts_equal_a_search_over_all_cuts(spark, tables):
+@query_cases("county_level_shifts")
+def test_level_shifts_equal_a_search_over_all_cuts(tables, result):
     weekly = pandas_readings(tables).groupby(WEEK)["aqi"].mean()
     expected = [
         (*part.index[0], part.index[-1][1], len(part), pytest.approx(part.mean()))
         for _, means in weekly.groupby("county")
         for part in segments(means)
     ]
-    assert sorted(rows(series.county_level_shifts(spark, tables))) == expected
+    assert sorted(tuple(row.values()) for row in result.to_pylist()) == expected
 
 
 def test_a_tied_cut_is_made_early_and_a_shift_of_exactly_ten_is_none(spark):
@@ -93,6 +91,7 @@ def test_a_tied_cut_is_made_early_and_a_shift_of_exactly_ten_is_none(spark):
     assert rows(found.select("county", "n_weeks")) == [("steps", 2)] * 3 + [("ten", 4), ("tied", 2), ("tied", 3)]
 
 
+@pytest.mark.parametrize("inputs", ["medium_tables", "odd_tables"])
 def test_clusters_are_stable_and_beat_the_grouping_by_quarter(spark, tables, output):
     readings = pandas_readings(tables)
     means = readings.groupby(["county", readings["day"].dt.month])["aqi"].mean().unstack().dropna()
@@ -123,23 +122,26 @@ def test_there_are_fewer_than_four_clusters_only_for_fewer_shapes(spark, output,
     assert clusters == set(range(min(n_shapes, 4)))
 
 
-def test_forecast_beats_repeating_the_last_week(spark, tables):
-    expected, result = backtest_weeks(tables), indexed(models.next_week_forecast(spark, tables), WEEK)
-    assert list(result.index) == list(expected.index)
-    np.testing.assert_allclose(result[["previous_aqi", "actual_aqi"]], expected[["previous", "mean"]])
-    assert np.isfinite(result["predicted_aqi"]).all()
-    assert rmse(result["predicted_aqi"] - expected["mean"]) <= 0.98 * rmse(expected["previous"] - expected["mean"])
+@query_cases("next_week_forecast")
+def test_forecast_beats_repeating_the_last_week(tables, result):
+    expected, found = backtest_weeks(tables), indexed(result, WEEK)
+    assert list(found.index) == list(expected.index)
+    np.testing.assert_allclose(found[["previous_aqi", "actual_aqi"]], expected[["previous", "mean"]])
+    assert np.isfinite(found["predicted_aqi"]).all()
+    assert rmse(found["predicted_aqi"] - expected["mean"]) <= 0.98 * rmse(expected["previous"] - expected["mean"])
 
 
-def test_risk_is_a_probability_for_every_scored_week(spark, odd_tables):
-    result = indexed(models.unhealthy_week_risk(spark, odd_tables), WEEK)
-    assert result["unhealthy"].to_dict() == (backtest_weeks(odd_tables)["max"] > 100).to_dict()
-    assert result["risk"].between(0, 1).all()
+@query_cases("unhealthy_week_risk", ["odd_tables"])
+def test_risk_is_a_probability_for_every_scored_week(tables, result):
+    found = indexed(result, WEEK)
+    assert found["unhealthy"].to_dict() == (backtest_weeks(tables)["max"] > 100).to_dict()
+    assert found["risk"].between(0, 1).all()
 
 
-def test_risk_ranks_unhealthy_weeks_first_and_beats_a_constant(spark, medium_tables):
-    result = indexed(models.unhealthy_week_risk(spark, medium_tables), WEEK)
-    unhealthy, risk = result["unhealthy"], result["risk"]
+@query_cases("unhealthy_week_risk", ["medium_tables"])
+def test_risk_ranks_unhealthy_weeks_first_and_beats_a_constant(result):
+    found = indexed(result, WEEK)
+    unhealthy, risk = found["unhealthy"], found["risk"]
     area_under_curve = (risk.rank()[unhealthy].mean() - (unhealthy.sum() + 1) / 2) / (~unhealthy).sum()
     assert area_under_curve >= 0.8
     assert rmse(risk - unhealthy) < rmse(unhealthy.mean() - unhealthy)
@@ -168,20 +170,22 @@ def week_grid(tables: str) -> pd.DataFrame:
     return grid.assign(held_out=[(numbers[week] + ord(county[-1:] or "\0")) % 10 == 0 for county, week in cells])
 
 
-def test_estimates_cover_the_missing_and_the_held_out_weeks(spark, odd_tables):
-    grid = week_grid(odd_tables)
+@query_cases("missing_week_estimates", ["odd_tables"])
+def test_estimates_cover_the_missing_and_the_held_out_weeks(tables, result):
+    grid = week_grid(tables)
     expected = grid[grid["held_out"] | grid["mean"].isna()]
-    result = indexed(models.missing_week_estimates(spark, odd_tables), WEEK)
-    assert list(result.index) == list(expected.index)
-    np.testing.assert_allclose(result["actual_aqi"], expected["mean"])
-    assert np.isfinite(result["estimated_aqi"]).all()
+    found = indexed(result, WEEK)
+    assert list(found.index) == list(expected.index)
+    np.testing.assert_allclose(found["actual_aqi"], expected["mean"])
+    assert np.isfinite(found["estimated_aqi"]).all()
 
 
-def test_estimates_beat_the_county_mean_on_held_out_weeks(spark, medium_tables):
-    grid = week_grid(medium_tables)
+@query_cases("missing_week_estimates", ["medium_tables"])
+def test_estimates_beat_the_county_mean_on_held_out_weeks(tables, result):
+    grid = week_grid(tables)
     seen = grid[~grid["held_out"]].groupby("county")[["size", "sum"]].sum()
-    result = indexed(models.missing_week_estimates(spark, medium_tables), WEEK)
-    scored = result.join((seen["sum"] / seen["size"]).rename("usual")).dropna()
+    found = indexed(result, WEEK)
+    scored = found.join((seen["sum"] / seen["size"]).rename("usual")).dropna()
     assert len(scored) >= 500
     assert rmse(scored["estimated_aqi"] - scored["actual_aqi"]) <= 0.9 * rmse(scored["usual"] - scored["actual_aqi"])
 
@@ -221,8 +225,9 @@ def test_planted_faults_are_flagged_and_regional_smoke_is_not(spark):
     assert monitors.loc["C8", "trusted_mean_aqi"] == pytest.approx(monitors.loc["C9", "mean_aqi"], rel=0.02)
 
 
-def test_every_county_gets_a_verdict(spark, odd_tables):
-    monitors = indexed(models.faulty_monitor_detection(spark, odd_tables), ["county"])
-    assert list(monitors.index) == sorted(set(pandas_readings(odd_tables)["county"]))
+@query_cases("faulty_monitor_detection", ["odd_tables"])
+def test_every_county_gets_a_verdict(tables, result):
+    monitors = indexed(result, ["county"])
+    assert list(monitors.index) == sorted(set(pandas_readings(tables)["county"]))
     assert monitors["faulty"].dtype == bool
     assert list(monitors.index[monitors["stuck"]]) == ["stuck"]

@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
-
-import pyarrow as pa
 import pytest
 
 from hazeline.plans.catalog import all_queries, sql_definition
@@ -15,34 +11,18 @@ QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if sql_definition(query)]
 
 
-@pytest.fixture(scope="module")
-def results(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
-    """The selected cases' results. Several are computed at once, because small jobs leave most cores idle."""
-
-    def run(name: str, tables: str) -> pa.Table:
-        return QUERIES[name](spark, tables).toArrow()
-
-    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
-    with ThreadPoolExecutor(4) as pool:
-        yield {
-            (case["name"], case["inputs"]): pool.submit(run, case["name"], request.getfixturevalue(case["inputs"]))
-            for case in cases
-        }
-        pool.shutdown(cancel_futures=True)
-
-
 @pytest.mark.parametrize("name", WITH_SQL)
 @pytest.mark.parametrize("inputs", ["small_tables", "odd_tables"])
-def test_query_equals_its_sql(results, request, name, inputs):
-    expected = run_sql(sql_definition(QUERIES[name]), request.getfixturevalue(inputs))
+def test_query_equals_its_sql(name, tables, result):
+    expected = run_sql(sql_definition(QUERIES[name]), tables)
     assert expected.num_rows > 0
-    assert_same_rows(results[name, inputs].result(), expected)
+    assert_same_rows(result, expected)
 
 
 @pytest.mark.parametrize("name", QUERIES)
 @pytest.mark.parametrize("inputs", ["empty_tables"])
-def test_empty_tables_give_no_rows(results, name, inputs):
-    assert results[name, inputs].result().num_rows == 0
+def test_empty_tables_give_no_rows(result):
+    assert result.num_rows == 0
 
 
 def test_every_query_says_what_it_does():

@@ -16,8 +16,10 @@ from hazeline.functions.calendar import DAY_MS, HOUR_MS
 from hazeline.operators import joins
 from hazeline.plans.catalog import all_queries, sql_definition
 from hazeline.sources import stored
+from hazeline.sources.replay import BATCHES, replay_table
 from hazeline.sources.tables import read_table, table_path
 from hazeline.streaming.catalog import STREAMS
+from hazeline.streaming.readings import CountyLeaderboard
 from tests.stops import stop_after_publishing, stop_before_publishing
 from tests.support import arrow_table, assert_same_rows, frame, message, rows, run_sql
 
@@ -33,11 +35,12 @@ class Replay:
         self.arrivals.mkdir()
 
     def deliver(self, content: pa.Table | list[tuple]) -> Replay:
-        file = self.arrivals / uuid.uuid4().hex
+        file = self.arrivals.with_name(uuid.uuid4().hex)
         if self.kind.table is None:
             file.write_bytes("".join(f"{line}\n" for line in ["", *content.columns[-1].to_pylist()]).encode())
         else:
             pq.write_table(content if isinstance(content, pa.Table) else arrow_table(self.kind.table, content), file)
+        file.rename(self.arrivals / file.name)
         return self
 
     def job(self):
@@ -77,6 +80,31 @@ def test_stops_neither_lose_nor_double_anything(interrupted, odd_tables, name):
     assert_same_rows(interrupted[name].result(), run_sql(sql_definition(all_queries()[f"stream_{name}"]), odd_tables))
 
 
+def test_a_running_stream_publishes_as_files_arrive_and_a_county_can_return(spark, tmp_path):
+    replay = Replay(spark, "county_leaderboard", tmp_path)
+    job = CountyLeaderboard(spark, replay.output, k=1)
+    query = job.start(replay.kind.source(spark, str(replay.arrivals)), every="200 milliseconds")
+    cleanest = []
+    try:
+        for readings in ([("A", 10, 0), ("B", 20, 0)], [("A", 50, 0)], [("B", 90, 0)]):
+            replay.deliver(readings)
+            while job.folder.n_versions() == len(cleanest):
+                query.processAllAvailable()
+            cleanest += rows(job.read().where("side = 'cleanest'").select("county", "mean_aqi"))
+    finally:
+        query.stop()
+    assert cleanest == [("A", 10.0), ("B", 20.0), ("A", 30.0)]
+
+
+def test_a_stored_table_is_replayed_whole_in_several_batches(spark, small_tables, output):
+    sizes = []
+    writer = replay_table(spark, small_tables, "readings").writeStream.trigger(availableNow=True)
+    query = writer.foreachBatch(lambda batch, _: sizes.append(batch.count())).start(checkpointLocation=output)
+    query.awaitTermination()
+    assert len(sizes) == BATCHES and min(sizes) > 0
+    assert sum(sizes) == read_table(spark, small_tables, "readings").count()
+
+
 def test_withdrawing_the_newest_reading_brings_back_the_one_before(spark, tmp_path):
     replay = Replay(spark, "current_aqi", tmp_path)
     replay.deliver([message(1, "A", 1, 10), message(2, "A", 2, 20), message(3, "B", 1, 30), message(4, "C", 1, 40)])

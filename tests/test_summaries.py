@@ -13,22 +13,18 @@ from pyspark.sql import functions as F
 from hazeline.analyses.summaries import reading_sample
 from hazeline.analyses.words import frequent_words
 from hazeline.operators import sampling
-from hazeline.plans import quality, words
+from hazeline.plans import quality
 from hazeline.runtime.settings import default_settings
-from tests.support import bag, pandas_readings, rows
+from tests.support import bag, pandas_readings, query_cases, rows
 
 
-@pytest.fixture(params=["medium_tables", "odd_tables"])
-def tables(request) -> str:
-    return request.getfixturevalue(request.param)
-
-
-def test_coverage_estimates_are_within_five_percent(spark, tables):
+@query_cases("approx_monitoring_coverage")
+def test_coverage_estimates_are_within_five_percent(tables, result):
     readings = pandas_readings(tables)
     periods = {"all": readings}
     for pattern in ("%Y", "%Y-%m"):
         periods.update(iter(readings.groupby(readings["day"].dt.strftime(pattern))))
-    estimates = quality.approx_monitoring_coverage(spark, tables).collect()
+    estimates = list(result.to_pandas().itertuples())
     assert sorted(row.period for row in estimates) == sorted(periods)
     for row in estimates:
         period = periods[row.period]
@@ -37,11 +33,12 @@ def test_coverage_estimates_are_within_five_percent(spark, tables):
         assert 1 <= row.n_county_days == pytest.approx(len(period.drop_duplicates(["county", "day"])), rel=0.05)
 
 
-def test_frequent_words_are_all_found_and_rare_ones_never(spark, tables):
+@query_cases("approx_frequent_words")
+def test_frequent_words_are_all_found_and_rare_ones_never(tables, result):
     texts = pd.read_parquet(f"{tables}/documents.parquet")["text"].dropna()
     counts = Counter(word for text in texts for word in re.split("[ \t\n\r\f]", text) if word)
     total = counts.total()
-    found = words.approx_frequent_words(spark, tables).collect()
+    found = list(result.to_pandas().itertuples())
     assert {word for word, n in counts.items() if n >= 0.001 * total} <= {row.word for row in found}
     for row in found:
         assert row.n_tokens == total
@@ -53,11 +50,12 @@ def test_a_frequent_word_is_found_among_a_million_single_ones(spark):
     assert [row.word for row in frequent_words(spark.range(10**6).select(text.alias("text"))).collect()] == ["smog"]
 
 
-def test_sample_fills_every_stratum_without_bias(spark, tables):
+@query_cases("stratified_reading_sample")
+def test_sample_fills_every_stratum_without_bias(tables, result):
     readings = pandas_readings(tables)
     readings["year"] = readings["day"].dt.year
     stratum, reading = ["county", "year"], ["county", "year", "aqi", "epoch_ms"]
-    sample = quality.stratified_reading_sample(spark, tables).toArrow().to_pandas()
+    sample = result.to_pandas()
 
     sizes, drawn = readings.groupby(stratum).size(), sample.groupby(stratum)
     assert drawn.size().to_dict() == sizes.clip(upper=20).to_dict()
