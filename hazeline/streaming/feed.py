@@ -57,6 +57,7 @@ class CurrentAqi(StreamJob):
         return self.current.read().select("county", "epoch_ms", "aqi", "message_id")
 
     def _candidates(self, old: DataFrame, settled: DataFrame) -> DataFrame:
+        """A county's old row and new winners, or all of its winners if the old row may have been withdrawn."""
         withdrawals = settled.where("withdrawn")
         lost = KeyFilter(old.join(withdrawals, READING_KEY, "left_semi"), ["county"])
         looked_up = winning_messages(lost.candidates(self.winners.stored_rows().unionByName(settled)))

@@ -13,6 +13,7 @@ from hazeline.operators.graphs import both_ways, connected_components, nearest_s
 from hazeline.operators.percentiles import histogram_percentiles
 from hazeline.operators.ranking import number_rows
 from hazeline.operators.runs import with_runs
+from hazeline.runtime.lineage import materialize
 from hazeline.runtime.settings import default_settings
 from tests.support import bag, frame, rows
 
@@ -63,6 +64,21 @@ def test_anti_join_stays_exact_when_the_filter_overflows(spark, monkeypatch):
     assert bag(joins.without_keys(large, small, ["id"])) == bag([(n,) for n in range(1000) if n % 3] * 2)
 
 
+def test_spark_can_split_a_busy_key_of_the_anti_join(spark, capsys):
+    large = spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
+    small = materialize(spark.range(10).toDF("key"))
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    with default_settings(spark, as_if_large):
+        kept = joins.without_keys(large, small, ["key"])
+        assert len(kept.collect()) == 40_000 - 6
+    kept.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_salted_join_spreads_a_busy_key_and_loses_nothing(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_SPLIT_KEYS", 1)
     keys = ["busy"] * 200 + ["second"] * 50 + ["quiet", "alone", None]
