@@ -15,6 +15,8 @@ from hazeline.operators.graphs import both_ways
 
 # A running total is summed in up to 2^LANE_BITS independent stretches, so no task sees a whole shard.
 LANE_BITS = 14
+# The tables of a step have only a few numbers for each document.
+ROWS_PER_FILE = 1_000_000
 
 
 def assign_shards(docs: DataFrame, links: DataFrame, n_shards: int, max_steps: int = 12) -> DataFrame:
@@ -36,25 +38,31 @@ def assign_shards(docs: DataFrame, links: DataFrame, n_shards: int, max_steps: i
     size = F.greatest(F.col("size").cast("bigint"), F.lit(0)).alias("size")
     rows = store(docs.select("doc_id", size, F.struct(*other_columns(docs, "shard", "slot")).alias("row")))
     nodes = rows.groupBy("doc_id").agg(F.sum("size").alias("size"))
-    capacity = (rows.agg(F.sum("size")).first()[0] or 0) / n_shards
-    edges = store(both_ways(links.select("src", "dst").where("src <> dst")))
+    n_rows, total_size = rows.agg(F.count("*"), F.sum("size")).first()
+    capacity = (total_size or 0) / n_shards
+    n_files = max(docs.sparkSession.sparkContext.defaultParallelism, n_rows // ROWS_PER_FILE)
+
+    def save(step_rows: DataFrame) -> DataFrame:
+        return store(step_rows.coalesce(n_files))
+
+    edges = save(both_ways(links.select("src", "dst").where("src <> dst")))
 
     linked = nodes.join(edges.selectExpr("src AS doc_id").distinct(), "doc_id", "left_semi")
-    placed = store(linked.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(n_shards)).cast("int")))
-    standing = store(_with_votes(placed, edges))
+    placed = save(linked.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(n_shards)).cast("int")))
+    standing = save(_with_votes(placed, edges))
     for step in range(max_steps):
-        moves = store(_admitted_moves(standing, _room(standing, n_shards, capacity), step))
+        moves = save(_admitted_moves(standing, _room(standing, n_shards, capacity), step))
         if moves.isEmpty():
             break
         moved = standing.join(moves, "doc_id", "left")
-        placed = store(moved.select("doc_id", "size", F.coalesce("new_shard", "shard").alias("shard")))
-        standing = store(_with_votes(placed, edges))
+        placed = save(moved.select("doc_id", "size", F.coalesce("new_shard", "shard").alias("shard")))
+        standing = save(_with_votes(placed, edges))
 
     by_tie = _with_running_total(standing.withColumn("priority", F.col("own_votes")), "size", "shard")
-    staying = store(by_tie.where(F.expr("before + size") <= capacity).select("doc_id", "size", "shard"))
+    staying = save(by_tie.where(F.expr("before + size") <= capacity).select("doc_id", "size", "shard"))
     loose = nodes.join(staying, "doc_id", "left_anti")
     poured = _pour(loose, _room(staying, n_shards, capacity))
-    shards = store(staying.unionByName(poured).selectExpr("doc_id AS id", "shard"))
+    shards = save(staying.unionByName(poured).selectExpr("doc_id AS id", "shard"))
     assigned = rows.join(shards, F.expr("doc_id <=> id")).withColumns({"one": F.lit(1), "priority": F.lit(0)})
     return _with_running_total(assigned, "one", "shard").select("row.*", "shard", F.col("before").alias("slot"))
 
