@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hazeline.llm.arrays import binary_array, offsets_of, pack, run_starts, runs, segment_sums, unpack, unpack_all
@@ -51,7 +52,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, bucket_bytes: in
     estimates = corpus.estimates(partial(_window_keys, window=window))
     claims = corpus.with_answers(estimates, partial(_claim, window=window, n_shards=corpus.n_shards), _CLAIMS)
     verdicts = claims.groupBy("shard").applyInArrow(_judge_claims, _VERDICTS)
-    cut = corpus.with_answers(verdicts, partial(_cut, window=window), StructType([rows.schema["carried"], *result]))
+    schema = StructType([rows.schema["carried"], *result])
+    cut = corpus.with_answers(verdicts, partial(_cut, window=window, schema=to_arrow_schema(schema)), schema)
     return cut.select("carried.*", *result.names)
 
 
@@ -112,7 +114,7 @@ def _judge_claims(claims: pa.Table) -> pa.Table:
     return claims.select(["bucket", "followers", "leaders"]).append_column("lost", pa.array(lost, pa.binary()))
 
 
-def _cut(docs: pa.Table, verdicts: pa.Table, window: int) -> pa.Table:
+def _cut(docs: pa.Table, verdicts: pa.Table, window: int, schema: pa.Schema) -> pa.Table:
     lost, followers, leaders = (unpack_all(verdicts[name], np.int64) for name in ("lost", "followers", "leaders"))
     lost = np.concatenate([lost, followers[(leaders == _ALREADY_LOST) | np.isin(leaders, lost)]])
     words = Words(docs["text"])
@@ -133,7 +135,7 @@ def _cut(docs: pa.Table, verdicts: pa.Table, window: int) -> pa.Table:
             "n_removed": np.bincount(text_of, minlength=len(docs)),
             "removed": pa.ListArray.from_arrays(span_offsets.astype(np.int32), spans),
         }
-    )
+    ).cast(schema)
 
 
 def _without_spans(
