@@ -44,6 +44,7 @@ class KneserNeyModel:
     """
 
     def __init__(self, grams: np.ndarray, counts: np.ndarray, order: int):
+        self.n_grams = len(grams)
         self._levels = []
         for length in range(order, 0, -1):
             once, twice = np.count_nonzero(counts == 1), np.count_nonzero(counts == 2)
