@@ -1,3 +1,10 @@
 """Air Quality Index (AQI) analytics on Apache Spark."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Tasks carry the functions that they need, so executors do not have to have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -26,8 +26,8 @@ class RejectedInputError(HazelineError):
         self.quarantine = quarantine
 
 
-class UnsplittableExportError(HazelineError):
-    """An export could not be cut into pieces that provably hold its elements."""
+class ParameterMismatchError(HazelineError):
+    """A job was asked to build on output that was made from other inputs or with other parameters."""
 
 
 class CheckpointMismatchError(HazelineError):

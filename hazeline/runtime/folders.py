@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import tempfile
 import uuid
 from contextlib import closing
@@ -38,11 +39,32 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
-def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
-    """The beginning of a file."""
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a file, and not a folder, is there."""
     file_system, location = _locate(spark, path)
+    return file_system.isFile(location)
+
+
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below a folder."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
+def read_note(spark: SparkSession, path: str) -> dict | None:
+    """The content of a small JSON file; None if it is absent."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
     with closing(file_system.open(location)) as stream:
-        return bytes(stream.readNBytes(count))
+        return json.loads(bytes(stream.readAllBytes()))
+
+
+def write_note(spark: SparkSession, path: str, content: dict) -> None:
+    """Write a new small JSON file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(json.dumps(content, indent=2).encode())
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.runtime.folders import child
@@ -43,6 +44,28 @@ def with_row_ids(table: DataFrame) -> DataFrame:
     return table.withColumn("row_id", F.struct("_metadata.file_name", "_metadata.row_index"))
 
 
+def file_metadata(table: DataFrame) -> Column | None:
+    """Spark's description of the file behind each row; None for a table that is not one scan of files."""
+    try:
+        return table.metadataColumn("_metadata")
+    except AnalysisException:
+        return None
+
+
+def table_identity(table: DataFrame) -> str:
+    """A short text that changes when the table does. For a scan of files, no column is read to find it."""
+    if (metadata := file_metadata(table)) is None:
+        return content_identity(table)
+    return content_identity(table.select(metadata["file_size"], metadata["file_modification_time"]))
+
+
+def content_identity(table: DataFrame) -> str:
+    """A short text that depends on the rows of a table, but not on their order."""
+    # Small summands cannot overflow in any table that there may be.
+    checksums = (F.sum(F.shiftright(F.xxhash64(F.lit(seed), "*"), 48)) for seed in range(2))
+    return "{} rows with checksums {} and {}".format(*table.agg(F.count("*"), *checksums).first())
+
+
 def stream_table(spark: SparkSession, name: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow a folder into which Parquet files of an input table arrive."""
     reader = spark.readStream.schema(SCHEMAS[name])

@@ -14,18 +14,20 @@ from __future__ import annotations
 
 import logging
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from itertools import count
 
 from pyspark.sql import SparkSession
 
-from hazeline.errors import NoOutputError, OutputExistsError
-from hazeline.runtime.folders import child, create_marker, exists, list_names
+from hazeline.errors import NoOutputError, OutputExistsError, ParameterMismatchError
+from hazeline.runtime.folders import child, create_marker, exists, list_names, read_note, write_note
 
 log = logging.getLogger(__name__)
 
+PARAMETERS = "_parameters.json"
+
 
 @dataclass(frozen=True)
 class Version:
@@ -40,11 +42,17 @@ class Version:
 
 
 class VersionedFolder:
-    """Finds the finished versions in an output folder, and adds new ones."""
+    """Finds the finished versions in an output folder, and adds new ones.
+
+    Args:
+        parameters: what the content depends on. Each version records them, and one made with
+            others is not built on.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, parameters: Mapping[str, object] | None = None):
         self.spark = spark
         self.path = path
+        self.parameters = {name: str(value) for name, value in (parameters or {}).items()}
 
     def is_in_use(self) -> bool:
         """Whether a job has begun to write here, even if it has finished nothing."""
@@ -68,13 +76,37 @@ class VersionedFolder:
             raise NoOutputError(f"{self.path} holds no finished output")
         return version
 
+    def changed_parameters(self) -> list[str]:
+        """In words, how the parameters differ from those of the current version, if there is one."""
+        version = self._find(self.n_versions())
+        if version is None:
+            return []
+        recorded = read_note(self.spark, version.folder(PARAMETERS)) or {}
+        return [
+            f"{name} was {recorded.get(name)} and is now {self.parameters.get(name)}"
+            for name in sorted({*recorded, *self.parameters})
+            if recorded.get(name) != self.parameters.get(name)
+        ]
+
+    def require_same_parameters(self) -> None:
+        """Fail if the current version was made with other parameters."""
+        if changed := self.changed_parameters():
+            raise ParameterMismatchError(f"{self.path} cannot be continued: {'; '.join(changed)}")
+
     @contextmanager
-    def new_version(self) -> Iterator[Version]:
-        """An unused folder for the next version, which becomes current if the block ends without an error."""
+    def new_version(self, *, afresh: bool = False) -> Iterator[Version]:
+        """An unused folder for the next version, which becomes current if the block ends without an error.
+
+        A version that is made `afresh` takes nothing from the earlier ones, so its parameters may differ.
+        """
+        if not afresh:
+            self.require_same_parameters()
         number = self.n_versions() + 1
         attempts = (_folder_name(number, retry) for retry in count())
         name = next(name for name in attempts if not exists(self.spark, child(self.path, name)))
         yield Version(number, child(self.path, name))
+        if self.parameters:
+            write_note(self.spark, child(self.path, name, PARAMETERS), self.parameters)
         create_marker(self.spark, child(self._marker_folder(number), name))
         log.info("published %s", child(self.path, name))
 
@@ -90,7 +122,7 @@ def publish(spark: SparkSession, output: str, *, replace: bool = True) -> Abstra
     """A version that takes the place of whatever `output` held. Unless `replace`, the folder must be new."""
     if not replace and exists(spark, output):
         raise OutputExistsError(f"{output} already exists; ask for it to be replaced or name another folder")
-    return VersionedFolder(spark, output).new_version()
+    return VersionedFolder(spark, output).new_version(afresh=True)
 
 
 def current_folder(spark: SparkSession, output: str, name: str) -> str:

@@ -51,13 +51,13 @@ def output(tmp_path: Path) -> str:
 
 @pytest.fixture(scope="session")
 def small_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_tables() -> str:
     """Enough rows to judge the accuracy of sketches and models."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -94,3 +94,9 @@ def started_queries(spark: SparkSession, request: pytest.FixtureRequest) -> Iter
     with ThreadPoolExecutor(4) as pool:
         yield {(name, inputs): pool.submit(run, name, request.getfixturevalue(inputs)) for name, inputs in cases}
         pool.shutdown(cancel_futures=True)
+
+
+def _sample_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample tables {scale}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)

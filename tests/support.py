@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 from collections import Counter
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -12,8 +14,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 
+from hazeline.runtime.settings import default_settings
 from hazeline.sources.tables import SCHEMAS, table_path
 from hazeline.sources.versions import current_folder
 
@@ -26,6 +30,8 @@ ARROW_TYPES = {
     "array<string>": pa.list_(pa.string()),
 }
 
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def ms(time: str) -> int:
     """A UTC date or time in ISO form as epoch milliseconds."""
@@ -62,6 +68,26 @@ def bag(result: DataFrame | Iterable[tuple]) -> Counter:
     return Counter(rows(result) if isinstance(result, DataFrame) else result)
 
 
+def plan_text(result: DataFrame) -> str:
+    """The physical plan, with its filters in full."""
+    in_full = default_settings(result.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"})
+    with in_full, redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
+def counting_reads(table: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count of how many all jobs together have read."""
+    n_read = table.sparkSession.sparkContext.accumulator(0)
+
+    def count_batches(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    return table.mapInArrow(count_batches, table.schema), n_read
+
+
 def query_cases(name: str, inputs: Iterable[str] = ("medium_tables", "odd_tables")) -> pytest.MarkDecorator:
     """Give a test the fixtures `result` and `tables` for one named query over each of some inputs."""
     return pytest.mark.parametrize(("name", "inputs"), [pytest.param(name, each, id=each) for each in inputs])
