@@ -48,6 +48,11 @@ def regional_episodes(spark: SparkSession, tables: str) -> DataFrame:
     return regions.regional_episodes(*_readings_and_counties(spark, tables))
 
 
+def episode_attribution(spark: SparkSession, tables: str) -> DataFrame:
+    """Each county's yearly mean as it would have been without regional episodes such as smoke."""
+    return regions.episode_attribution(*_readings_and_counties(spark, tables))
+
+
 def nearest_monitored_county(spark: SparkSession, tables: str) -> DataFrame:
     """A 2020 AQI for every county, borrowed from the nearest monitored one where it has none."""
     return regions.nearest_monitored_county(*_readings_and_counties(spark, tables))
