@@ -10,11 +10,10 @@ from pyspark.sql import SparkSession
 from hazeline.cli.options import REPORTS
 from hazeline.defaults import LISTED_COUNTIES, REPORT_YEAR
 from hazeline.errors import UsageError
-from hazeline.functions.calendar import WEEK_RULES
+from hazeline.functions.calendar import CALENDAR_WEEKS, WeekRule
 from hazeline.jobs import archive, extracts, full_run, reports
 from hazeline.jobs.deliveries import DeliveredReadings
 from hazeline.jobs.ingest import ingest_exports, load_lines
-from hazeline.jobs.splitting import split_export
 from hazeline.operators.filters import TimeRange
 from hazeline.plans.catalog import all_queries
 from hazeline.sources.parquet import store
@@ -29,11 +28,6 @@ def ingest(spark: SparkSession, exports: list[str], output: str, *, bundled: boo
     ingest_exports(spark, exports, output, bundled=bundled, strict=strict)
 
 
-def split(spark: SparkSession, export: str, output: str) -> None:
-    """Cut an export that is too large for one task into bundles, and print their folder."""
-    print(split_export(spark, export, output))
-
-
 def report(
     spark: SparkSession,
     report: str,
@@ -45,10 +39,10 @@ def report(
     k: int | None,
     period: TimeRange | None,
     counties: Sequence[str] | None,
-    rule: str | None,
+    rule: WeekRule | None,
 ) -> None:
     """Write one of the six air-quality reports from readings text."""
-    options = {"k": k, "period": period, "counties": counties, "rule": WEEK_RULES.get(rule)}
+    options = {"k": k, "period": period, "counties": counties, "rule": rule}
     chosen = {name: value for name, value in options.items() if value is not None}
     for name in chosen:
         if not hasattr(REPORTS[report], name):
@@ -57,9 +51,11 @@ def report(
     reports.run_report(spark, varied, inputs, output, strict=strict, replace=replace)
 
 
-def all_reports(spark: SparkSession, exports: list[str], output: str, *, bundled: bool, strict: bool) -> None:
+def all_reports(
+    spark: SparkSession, exports: list[str], output: str, *, bundled: bool, strict: bool, replace: bool
+) -> None:
     """Ingest JSON exports and write all six reports. Run it again to finish a stopped run."""
-    full_run.run_all(spark, exports, output, bundled=bundled, strict=strict)
+    full_run.run_all(spark, exports, output, bundled=bundled, strict=strict, replace=replace)
 
 
 def word_count(spark: SparkSession, inputs: list[str], output: str, *, replace: bool) -> None:
@@ -77,9 +73,11 @@ def export_text(spark: SparkSession, readings: str, output: str, *, strict: bool
     extracts.export_readings_text(read_as(spark, "readings", readings), output, strict=strict)
 
 
-def export_weeks(spark: SparkSession, readings: str, output: str, *, replace: bool, rule: str = "calendar") -> None:
+def export_weeks(
+    spark: SparkSession, readings: str, output: str, *, replace: bool, rule: WeekRule = CALENDAR_WEEKS
+) -> None:
     """Write weekly means as text, in both layouts."""
-    extracts.export_weekly_means(read_as(spark, "readings", readings), output, rule=WEEK_RULES[rule], replace=replace)
+    extracts.export_weekly_means(read_as(spark, "readings", readings), output, rule=rule, replace=replace)
 
 
 def extract(
@@ -94,9 +92,11 @@ def extract(
     extracts.extract_counties(read_as(spark, "readings", readings), output, counties, period)
 
 
-def rank_changes(spark: SparkSession, readings: str, output: str, *, replace: bool, rule: str = "calendar") -> None:
+def rank_changes(
+    spark: SparkSession, readings: str, output: str, *, replace: bool, rule: WeekRule = CALENDAR_WEEKS
+) -> None:
     """Write the year-over-year report for all counties, without a cut-off."""
-    reports.run_change_ranking(read_as(spark, "readings", readings), output, rule=WEEK_RULES[rule], replace=replace)
+    reports.run_change_ranking(read_as(spark, "readings", readings), output, rule=rule, replace=replace)
 
 
 def load_deliveries(spark: SparkSession, deliveries: str, output: str) -> None:
@@ -113,9 +113,11 @@ def merge_feed(spark: SparkSession, readings: str, messages: str, output: str, *
         table.compact()
 
 
-def refresh_weeks(spark: SparkSession, readings: str, messages: str, output: str) -> None:
+def refresh_weeks(
+    spark: SparkSession, readings: str, messages: str, output: str, *, rule: WeekRule = CALENDAR_WEEKS
+) -> None:
     """Bring the stored weekly means of the readings up to date with feed messages."""
-    table = archive.WeeklyMeansTable(spark, output, read_as(spark, "readings", readings))
+    table = archive.WeeklyMeansTable(spark, output, read_as(spark, "readings", readings), rule)
     table.refresh(read_as(spark, "reading_feed", messages))
 
 
@@ -159,7 +161,6 @@ def where(spark: SparkSession, output: str, result: str) -> None:
 
 COMMANDS = (
     ingest,
-    split,
     report,
     all_reports,
     word_count,

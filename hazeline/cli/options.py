@@ -7,7 +7,7 @@ from datetime import UTC, datetime, timedelta
 from typing import Any
 
 from hazeline.analyses.reports import STANDARD_REPORTS
-from hazeline.functions.calendar import WEEK_RULES
+from hazeline.functions.calendar import WEEK_RULES, WEEKDAYS, WeekRule
 from hazeline.operators.filters import TimeRange
 from hazeline.plans.catalog import all_queries
 from hazeline.streaming.catalog import STREAMS
@@ -23,6 +23,14 @@ def time_range(text: str) -> TimeRange:
     return TimeRange(start, end)
 
 
+def week_rule(text: str) -> WeekRule:
+    """Parse the name of a standard rule, or FIRST_DAY,MIN_DAYS with ',calendar' for the date's own year."""
+    if text in WEEK_RULES:
+        return WEEK_RULES[text]
+    first_day, min_days = text.removesuffix(",calendar").split(",")
+    return WeekRule(WEEKDAYS.index(first_day.upper()) + 1, int(min_days), text.endswith(",calendar"))
+
+
 def positive(text: str) -> int:
     """Parse a whole number above 0."""
     if int(text) < 1:
@@ -40,7 +48,6 @@ ARGUMENTS: dict[str, dict[str, Any]] = {
     "report": {"choices": REPORTS},
     "query": {"choices": all_queries(), "metavar": "query", "help": "a name printed by the command 'queries'"},
     "stream": {"choices": STREAMS},
-    "export": {"help": "one uncompressed JSON export file"},
     "exports": {"nargs": "+", "help": "JSON export files, or folders of them"},
     "inputs": {"nargs": "+", "help": "text files, folders of them, or the output folder of 'ingest'"},
     "readings": {"help": "a Parquet table of (county, aqi, epoch_ms)"},
@@ -57,7 +64,13 @@ ARGUMENTS: dict[str, dict[str, Any]] = {
     "k": {"type": positive, "help": "the length of a ranking"},
     "period": {"type": time_range, "metavar": "START/END", "help": "like 2019-01-01/2020-01-01; END is left out"},
     "counties": {"type": lambda text: tuple(text.split(",")), "help": "county codes joined by commas"},
-    "rule": {"choices": WEEK_RULES, "help": "how dates get a year and a week number (default: calendar)"},
+    "rule": {
+        "type": week_rule,
+        "help": (
+            "how dates get a year and a week number: calendar (the default), sunday, iso, or a week's first day "
+            "and the least days in week 1, like monday,4; add ',calendar' to pair weeks with the date's own year"
+        ),
+    },
     "every": {"help": "keep running at an interval such as '1 minute', instead of stopping once caught up"},
     "files_per_batch": {"type": positive, "help": "the most files to take into one batch"},
 }

@@ -17,6 +17,11 @@ from pyspark.sql import functions as F
 HOUR_MS = 3_600_000
 DAY_MS = 24 * HOUR_MS
 
+# The times that the calendar covers: the years 1900 to 2100.
+FIRST_MS = -2_208_988_800_000
+LAST_MS = 4_133_980_799_999
+OFF_CALENDAR = "time_off_calendar"
+
 # Period names as the reports print them, in the order of Spark's dayofweek and month.
 WEEKDAYS = ("SUNDAY", "MONDAY", "TUESDAY", "WEDNESDAY", "THURSDAY", "FRIDAY", "SATURDAY")
 MONTHS = (
@@ -35,6 +40,11 @@ MONTHS = (
 )
 
 
+def on_calendar(column: str = "epoch_ms") -> Column:
+    """Whether a time lies in the years that are covered. One given in micro- or nanoseconds does not."""
+    return F.col(column).between(FIRST_MS, LAST_MS)
+
+
 def time_slot(width_ms: int, column: str = "epoch_ms") -> Column:
     """Number of the `width_ms` long slot that holds a time; times before 1970 get negative slots."""
     return F.expr(f"floor({column} / {width_ms})")

@@ -12,15 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.analyses.reports import STANDARD_REPORTS, Report
-from hazeline.functions.calendar import utc_date
-from hazeline.jobs.ingest import ingest_exports
+from hazeline.functions.calendar import OFF_CALENDAR, on_calendar, utc_date
+from hazeline.functions.text import comma_line
+from hazeline.jobs.ingest import write_ingested
 from hazeline.jobs.reports import write_report
+from hazeline.operators.filters import READING_COLUMNS
 from hazeline.operators.totals import count_and_sum, merge_totals
 from hazeline.runtime.folders import child
 from hazeline.runtime.lineage import materialize
+from hazeline.sources.exports import read_elements
+from hazeline.sources.parquet import require_none
 from hazeline.sources.reading_lines import read_readings
-from hazeline.sources.text_files import Paths
-from hazeline.sources.versions import VersionedFolder, current_folder, publish
+from hazeline.sources.text_files import Paths, files_identity
+from hazeline.sources.versions import VersionedFolder, current_folder
 
 log = logging.getLogger(__name__)
 
@@ -33,18 +37,30 @@ def run_all(
     *,
     bundled: bool = False,
     strict: bool = False,
+    replace: bool = False,
 ) -> None:
     """Ingest the exports into the folder `ingest`, then write each report to a folder of its name.
 
     A stage that fails publishes nothing and fails the run. Started again with the same output
-    folder, the job keeps every finished stage and does the rest, so new exports need a new folder.
+    folder, the job keeps every finished stage and does the rest. A stage that was made from other
+    exports or with other parameters fails the run instead, or with `replace` is made again.
+    Besides what an ingest quarantines, readings whose time lies outside the calendar are.
     """
-    ingested = child(output, "ingest")
-    if _is_pending(spark, ingested):
-        ingest_exports(spark, exports, ingested, bundled=bundled, strict=strict)
-    pending = [report for report in reports if _is_pending(spark, child(output, report.name))]
-    if pending:
-        _write_reports(pending, read_readings(spark, ingested), output)
+    ingested = VersionedFolder(
+        spark, child(output, "ingest"), {"exports": files_identity(spark, exports), "bundled": bundled}
+    )
+    if _is_pending(ingested, replace):
+        with ingested.new_version(afresh=True) as version:
+            write_ingested(_dated(read_elements(spark, exports, bundled=bundled)), version, strict=strict)
+    elif strict:
+        faults = ingested.current().folder("quarantine")
+        require_none(spark.read.parquet(faults), faults)
+    stages = [
+        (report, VersionedFolder(spark, child(output, report.name), {**ingested.parameters, "report": report}))
+        for report in reports
+    ]
+    if pending := [(report, stage) for report, stage in stages if _is_pending(stage, replace)]:
+        _write_reports(pending, read_readings(spark, ingested.path))
 
 
 def list_reports(spark: SparkSession, output: str, reports: Sequence[Report] = STANDARD_REPORTS) -> DataFrame:
@@ -52,26 +68,33 @@ def list_reports(spark: SparkSession, output: str, reports: Sequence[Report] = S
     return reduce(DataFrame.unionByName, (_listing(spark, report, output) for report in reports))
 
 
-def _is_pending(spark: SparkSession, stage: str) -> bool:
-    if VersionedFolder(spark, stage).n_versions():
-        log.info("keeping the finished stage %s", stage)
-        return False
-    return True
+def _is_pending(stage: VersionedFolder, replace: bool) -> bool:
+    if not stage.n_versions() or (replace and stage.changed_parameters()):
+        return True
+    stage.require_same_parameters()
+    log.info("keeping the finished stage %s", stage.path)
+    return False
 
 
-def _write_reports(reports: Sequence[Report], readings: DataFrame, output: str) -> None:
+def _dated(elements: DataFrame) -> DataFrame:
+    undated = F.isnull("reason") & ~on_calendar()
+    faults = {"reason": F.lit(OFF_CALENDAR), "content": comma_line(*READING_COLUMNS)}
+    return elements.withColumns({name: F.when(undated, value).otherwise(F.col(name)) for name, value in faults.items()})
+
+
+def _write_reports(stages: Sequence[tuple[Report, VersionedFolder]], readings: DataFrame) -> None:
     """Scan the readings once. What is left for each report is too little to fill a cluster, so they run together."""
     spark = readings.sparkSession
-    days = materialize(_shared_totals(reports, readings))
+    days = materialize(_shared_totals([report for report, _ in stages], readings))
 
-    def write(report: Report) -> None:
-        with publish(spark, child(output, report.name)) as version:
+    def write(report: Report, folder: VersionedFolder) -> None:
+        with folder.new_version(afresh=True) as version:
             write_report(report, merge_totals(days.where(report.keeps()), *report.grain()), version)
 
-    with ThreadPoolExecutor(len(reports)) as pool:
+    with ThreadPoolExecutor(len(stages)) as pool:
         # Wrapped once per report, so that each thread gets its own copy of the caller's job properties.
-        stages = [pool.submit(inheritable_thread_target(spark)(write), report) for report in reports]
-    for stage in stages:
+        running = [pool.submit(inheritable_thread_target(spark)(write), *stage) for stage in stages]
+    for stage in running:
         stage.result()
 
 

@@ -5,35 +5,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazeline.analyses import quality
+from hazeline.analyses import codes, quality
 from hazeline.functions.calendar import utc_year
-from hazeline.operators.filters import accepted, rejected
+from hazeline.operators.filters import READING_COLUMNS, accepted, rejected
 from hazeline.runtime.folders import child
-from hazeline.runtime.lineage import cached
+from hazeline.runtime.lineage import materialize
 from hazeline.runtime.settings import BATCH_SETTINGS, default_settings
-from hazeline.sources.exports import parse_exports, read_exports
+from hazeline.sources.exports import parse_exports, read_elements
 from hazeline.sources.parquet import publish_table, quarantine, require_none, store
-from hazeline.sources.reading_lines import parse_lines, read_readings, write_readings
+from hazeline.sources.reading_lines import parse_dated_lines, parse_lines, read_readings, write_readings
 from hazeline.sources.text_files import Paths
-from hazeline.sources.versions import publish
+from hazeline.sources.versions import Version, publish
 
 
 def ingest_exports(
     spark: SparkSession, exports: Paths, output: str, *, bundled: bool = False, strict: bool = False
 ) -> DataFrame:
-    """Flatten JSON export files into the text folder `readings`, and return it as read back.
+    """Flatten JSON export files of any size into the text folder `readings`, and return it as read back.
 
     Repeats all stay. Unreadable exports and invalid elements go to `quarantine`. If `strict`,
     either one fails the job and the earlier readings stay current. See `read_exports` for `bundled`.
     """
-    parsed = parse_exports(read_exports(spark, exports, bundled=bundled))
-    with publish(spark, output) as version, cached(parsed) as elements:
-        faults = rejected(elements).select("file_name", "position", "content", "reason")
-        quarantine(faults.hint("rebalance"), version, strict=strict)
-        write_readings(accepted(elements), version.folder("readings"))
+    with publish(spark, output) as version:
+        write_ingested(read_elements(spark, exports, bundled=bundled), version, strict=strict)
     return read_readings(spark, version.folder("readings"))
 
 
+def write_ingested(elements: DataFrame, version: Version, *, strict: bool) -> None:
+    """Write an ingest's `quarantine`, with each fault's export and position, and then its `readings`."""
+    identity = [name for name in ("file_id", "file_name") if name in elements.columns]
+    faults = rejected(elements).select(*identity, "position", "content", "reason")
+    quarantine(faults.hint("rebalance"), version, strict=strict)
+    write_readings(accepted(elements), version.folder("readings"))
+
+
 def load_lines(lines: DataFrame, output: str, *, strict: bool = False) -> DataFrame:
     """Store (file_name, line) rows as typed readings partitioned by year, and return those.
 
@@ -42,7 +47,7 @@ def load_lines(lines: DataFrame, output: str, *, strict: bool = False) -> DataFr
     file, its text and the reason.
     """
     malformed = F.col("reason").isNotNull()
-    outcomes = parse_lines(lines).withColumns(
+    outcomes = parse_dated_lines(lines).withColumns(
         {
             "file_name": F.when(malformed, F.col("file_name")),
             "line": F.when(malformed, F.col("line")),
@@ -57,6 +62,23 @@ def load_lines(lines: DataFrame, output: str, *, strict: bool = False) -> DataFr
     return stored.where("outcome = 'loaded'").drop("outcome", "file_name", "line", "reason")
 
 
+def repair_county_codes(lines: DataFrame, readings: DataFrame, counties: DataFrame, output: str) -> DataFrame:
+    """Rewrite (line_id, file_name, line) rows under their true counties, so that no report splits a county.
+
+    Writes the repaired text `readings`, the table `codes` of all unknown codes (see `trace_codes`),
+    and malformed lines to `quarantine`. Returns each valid line with its `code`, `county` and `basis`.
+    """
+    with publish(lines.sparkSession, output) as version, default_settings(lines.sparkSession, BATCH_SETTINGS):
+        parsed = materialize(parse_lines(lines).withColumn("line", F.when(F.isnotnull("reason"), F.col("line"))))
+        quarantine(rejected(parsed).drop(*READING_COLUMNS), version)
+        valid = accepted(parsed).withColumnRenamed("county", "code")
+        traced = store(codes.trace_codes(valid, readings, counties), version.folder("codes"))
+        found = "coalesce(county, code) AS county", "coalesce(basis, 'known') AS basis"
+        repaired = valid.join(traced, "code", "left").selectExpr("line_id", "code", *found, "aqi", "epoch_ms")
+        write_readings(repaired, version.folder("readings"))
+    return repaired
+
+
 def consolidate_readings(deliveries: DataFrame, lines: DataFrame, archive: DataFrame, output: str) -> DataFrame:
     """Store one value per county and time as the table `readings`, trusting exports, then text, then the archive."""
     origins = {

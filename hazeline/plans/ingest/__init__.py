@@ -31,6 +31,12 @@ def consolidated_readings(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def county_code_repair(spark: SparkSession, tables: str) -> DataFrame:
+    """The readings text with misspelt and retired county codes traced back to their county."""
+    inputs = (read_table(spark, tables, name) for name in ("reading_lines", "readings", "counties"))
+    return ingest.repair_county_codes(*inputs, work_path(spark, "output"))
+
+
 def readings_text_export(spark: SparkSession, tables: str) -> DataFrame:
     """The archive written out as readings text."""
     return extracts.export_readings_text(read_table(spark, tables, "readings"), work_path(spark, "output"))

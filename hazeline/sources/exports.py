@@ -2,18 +2,19 @@
 
 Spark's JSON reader drops a whole file for one odd element, takes a lone object for an array and
 ignores whatever follows the array. Here an export is read as text and parsed once in the JVM, so
-that each fault costs exactly what it touches. Work is spread by export, so one that is too large
-for a task goes through `hazeline.jobs.splitting` first.
+that each fault costs exactly what it touches. A large file is first cut into pieces by many tasks.
 """
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.functions.text import fits_one_field, strict_integer
-from hazeline.sources.text_files import Paths, path_list, read_lines, write_lines
+from hazeline.runtime.lineage import materialize
+from hazeline.sources.json_limits import elements_within_limits
+from hazeline.sources.json_pieces import EXCERPT_BYTES, SEPARATOR, cut_arrays
+from hazeline.sources.text_files import Paths, file_name, listed_files, read_lines, scan_files, write_lines
 
 # The fields of an element that are used. They are variants so that their JSON types can be checked.
 ELEMENT_SCHEMA = "struct<GISJOIN: variant, aqi: variant, epoch_time: struct<`$numberLong`: variant>>"
@@ -24,35 +25,78 @@ UNREADABLE = "unreadable_file"
 # What is kept in quarantine about an unreadable delivery or an invalid element.
 FAULT_SCHEMA = "file_id bigint, file_name string, position int, content string, reason string"
 
+# A larger file is cut into pieces, unless it is compressed. The result is the same either way.
+MAX_WHOLE_BYTES = 4 << 20
+COMPRESSED_SUFFIXES = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
+
+# Ends the label of a bundled export. JSON never holds this character, the ASCII record separator, unescaped.
+LABEL_END = "\x1e"
+
+
+def read_elements(spark: SparkSession, paths: Paths, *, bundled: bool = False) -> DataFrame:
+    """Parse export files of any size, as `parse_exports` does, into a table in the shared folder.
+
+    A file is unreadable as a whole even if only its last piece is, so no element can be passed on
+    before all are parsed. The `content` of an unreadable file is its first thousand bytes.
+    """
+    if bundled:
+        return materialize(parse_exports(read_exports(spark, paths, bundled=True)))
+    is_compressed = F.col("_metadata.file_name").rlike(COMPRESSED_SUFFIXES)
+    is_large = (F.col("_metadata.file_size") > MAX_WHOLE_BYTES) & ~is_compressed
+    excerpt = F.substring(F.col("body").cast("binary"), 1, EXCERPT_BYTES).cast("string")
+    bodies = _whole_files(spark, paths, ~is_large).withColumns({"first_position": F.expr("1L"), "excerpt": excerpt})
+    fragments = scan_files(spark, paths, "text", lineSep=SEPARATOR).where(is_large)
+    if not fragments.isEmpty():
+        split = F.col("_metadata.file_block_start").alias("split")
+        named = fragments.select(file_name(F.input_file_name()), "_metadata.file_size", split, "value")
+        bodies = bodies.unionByName(cut_arrays(named))
+    unreadable = F.col("reason").eqNullSafe(UNREADABLE)
+    in_file = {
+        "position": F.expr("first_position + position - 1"),
+        "content": F.when(unreadable, F.col("excerpt")).otherwise(F.col("content")),
+    }
+    elements = materialize(parse_exports(bodies).withColumns(in_file).drop("first_position", "excerpt"))
+    lost_files = materialize(elements.where(unreadable).distinct())
+    return elements.join(lost_files.select("file_name"), "file_name", "left_anti").unionByName(lost_files)
+
 
 def read_exports(spark: SparkSession, paths: Paths, *, bundled: bool = False) -> DataFrame:
     """Read JSON files, or folders of them, as one (file_name, body) row per export.
 
-    A file is one export. If `bundled`, the files are JSON Lines with a whole export on each line,
-    which is the form to use once there are too many exports to list them one by one.
+    A file is one export. If `bundled`, the files hold a whole export on each line, which is the
+    form to use once there are too many exports to list them one by one. A `file_id` is then added.
+    It and the name are those of the label that `write_bundles` puts on a line; a plain line goes by
+    its bundle's name.
     """
-    if bundled:
-        return read_lines(spark, paths).withColumnRenamed("line", "body")
-    paths = path_list(paths)
-    texts = spark.read.text(paths, wholetext=True, recursiveFileLookup=True)
-    file_name = F.input_file_name().alias("file_name")
-    # Scans pass over files of zero bytes. Those are failed deliveries and must be seen as such.
-    listed = spark.createDataFrame(pa.table({"file_name": pa.array(texts.inputFiles(), pa.string())}))
-    filled = spark.read.load(paths, format="binaryFile", recursiveFileLookup=True).select(file_name)
-    empty = listed.join(filled, "file_name", "left_anti").withColumn("body", F.lit(""))
-    return texts.select(file_name, F.col("value").alias("body")).unionByName(empty)
+    if not bundled:
+        return _whole_files(spark, paths, F.lit(True))
+    parts = F.split("line", LABEL_END, 2)
+    label = F.when(F.size("parts") == 2, F.from_json(F.get("parts", 0), "file_id bigint, file_name string"))
+    return (
+        read_lines(spark, paths)
+        .withColumn("parts", parts)
+        .withColumn("label", label)
+        .selectExpr(
+            "label.file_id",
+            "coalesce(label.file_name, file_name) AS file_name",
+            "if(label.file_name IS NULL, line, parts[1]) AS body",
+        )
+    )
 
 
 def write_bundles(exports: DataFrame, folder: str) -> None:
-    """Write each `body` as one line of a new folder of JSON Lines files.
+    """Write each `body` as one line in a new folder, after a label with its `file_id` and `file_name` if it has them.
 
     Line breaks become tabs. JSON treats the two alike, as spacing between values and as an error
     inside a string, so a bundled export is exactly as readable as it was.
     """
-    body = F.coalesce("body", F.lit(""))
+    line = F.coalesce("body", F.lit(""))
     for line_break in ("\r", "\n"):
-        body = F.replace(body, F.lit(line_break), F.lit("\t"))
-    write_lines(exports, body, folder)
+        line = F.replace(line, F.lit(line_break), F.lit("\t"))
+    if {"file_id", "file_name"} <= set(exports.columns):
+        label = F.to_json(F.struct("file_id", F.coalesce("file_name", F.lit("")).alias("file_name")))
+        line = F.concat(label, F.lit(LABEL_END), line)
+    write_lines(exports, line, folder)
 
 
 def parse_exports(exports: DataFrame) -> DataFrame:
@@ -61,12 +105,17 @@ def parse_exports(exports: DataFrame) -> DataFrame:
     Adds position (from 1), county, aqi, epoch_ms, reason and content. `reason` is null for a
     valid element. An invalid one has 'invalid_county', 'invalid_aqi' or 'invalid_time', and its
     JSON as `content`. A body that is not exactly one well-formed array gives one row with reason
-    'unreadable_file' and itself as `content`. An empty array gives no row.
+    'unreadable_file' and itself as `content`. An empty array gives no row. A key that is repeated
+    within an object keeps its last value.
     """
     kept = [name for name in exports.columns if name != "body"]
-    # The body is dropped before the array is exploded, so that it is never copied to the elements.
-    arrays = exports.withColumn("elements", _elements(exports.sparkSession, F.col("body"))).selectExpr(
-        *kept, "elements", "elements IS NOT NULL AS readable", "if(elements IS NULL, body, NULL) AS unreadable_body"
+    # Only the bodies that the JVM refuses go on, to a second parser. None is ever copied to its elements.
+    first_try = exports.withColumn("elements", _elements(F.col("body"))).selectExpr(
+        *kept, "elements", "if(elements IS NULL, body, NULL) AS refused"
+    )
+    second_try = F.transform(F.arrow_udf(elements_within_limits, "array<string>")("refused"), F.parse_json)
+    arrays = first_try.withColumn("elements", F.coalesce("elements", second_try)).selectExpr(
+        *kept, "elements", "elements IS NOT NULL AS readable", "if(elements IS NULL, refused, NULL) AS unreadable_body"
     )
     exploded = arrays.selectExpr(
         *kept, "readable", "unreadable_body", "posexplode(coalesce(elements, array(NULL))) AS (index, json)"
@@ -99,21 +148,20 @@ def parse_exports(exports: DataFrame) -> DataFrame:
     return typed.withColumn("reason", reason).select(*kept, F.inline(F.array(record)))
 
 
-def is_readable(spark: SparkSession, body: Column) -> Column:
-    """Whether a body is exactly one well-formed JSON array."""
-    return _elements(spark, body).isNotNull()
+def _whole_files(spark: SparkSession, paths: Paths, condition: Column) -> DataFrame:
+    texts, name = scan_files(spark, paths, "text", wholetext=True), file_name(F.input_file_name())
+    # Scans pass over files of zero bytes. Those are failed deliveries and must be seen as such.
+    listed, filled = listed_files(texts).select(file_name(F.col("path"))), scan_files(spark, paths, "binaryFile")
+    empty = listed.join(filled.select(name), "file_name", "left_anti").withColumn("body", F.lit(""))
+    return texts.where(condition).select(name, F.col("value").alias("body")).unionByName(empty)
 
 
-def _elements(spark: SparkSession, body: Column) -> Column:
-    """The elements of a body as variants; null unless the body is one well-formed array.
+def _elements(body: Column) -> Column:
+    """The elements of a body as variants; null unless the body is one well-formed array within the parser's limits.
 
     The parser stops after the first complete value. To make it read to the very end, the body
     is put in an outer array before its own checksum, and counts only if that comes out second.
-
-    A key that is repeated within an object keeps its last value. Spark offers that only as a
-    session setting, which is switched on here.
     """
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     checksum = F.xxhash64(body)
     sealed = F.concat(F.lit("["), body, F.lit(",["), checksum, F.lit("]]"))
     parsed = F.from_json(sealed, "array<array<variant>>", STRICT_JSON)

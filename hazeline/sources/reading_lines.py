@@ -12,6 +12,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazeline.functions.calendar import OFF_CALENDAR, on_calendar
 from hazeline.functions.text import comma_line, fits_one_field, is_integer, leading_fields, strict_integer
 from hazeline.operators.filters import READING_COLUMNS, accepted, rejected
 from hazeline.operators.totals import totals_by
@@ -54,6 +55,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return typed.select(*lines.columns, parsed)
 
 
+def parse_dated_lines(lines: DataFrame) -> DataFrame:
+    """Like `parse_lines`, for work with dates: a time outside the calendar is null, with a `reason` of its own."""
+    reason = F.coalesce("reason", F.when(~on_calendar(), OFF_CALENDAR))
+    return parse_lines(lines).withColumns({"reason": reason, "epoch_ms": F.when(on_calendar(), F.col("epoch_ms"))})
+
+
 def read_readings(spark: SparkSession, paths: Paths) -> DataFrame:
     """Read readings text as (county, aqi, epoch_ms). A malformed line fails the query."""
     parsed = parse_lines(read_reading_lines(spark, paths))
@@ -72,7 +79,7 @@ def tally_lines(
     """
     is_malformed = F.col("reason").isNotNull()
     evidence = [F.when(is_malformed, F.col(name)).alias(name) for name in ("file_name", "line")]
-    parsed = parse_lines(lines).where(is_malformed | keep)
+    parsed = parse_dated_lines(lines).where(is_malformed | keep)
     with cached(totals_by(parsed, *grain, *evidence, "reason")) as tally:
         malformed = rejected(tally).select("file_name", "line", "reason", F.col("n_readings").alias("n_copies"))
         yield accepted(tally).drop("file_name", "line"), malformed

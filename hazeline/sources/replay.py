@@ -28,7 +28,7 @@ def as_text_files(lines: DataFrame, column: str) -> str:
 
 
 def as_export_bundles(deliveries: DataFrame) -> str:
-    """Write the deliveries' bodies as JSON files with one export per line, and return their folder."""
+    """Write the deliveries as files with one labelled export per line, and return their folder."""
     folder = work_path(deliveries.sparkSession, "exports")
     write_bundles(deliveries, folder)
     return folder

@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from os import PathLike
+from os.path import splitext
+from urllib.parse import quote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hazeline.functions.partitions import row_in_partition
+from hazeline.runtime.folders import is_file, qualified
 
 BYTE_ORDER_MARK = "\ufeff"
 MAX_LINES_PER_FILE = 100_000_000
 
+_MOUNT = "viewfs://hazeline-"
+
 Paths = str | PathLike | Sequence[str | PathLike]
 
 
@@ -20,9 +27,49 @@ def path_list(paths: Paths) -> list[str]:
     return [str(paths)] if isinstance(paths, str | PathLike) else [str(path) for path in paths]
 
 
+def scan_files(spark: SparkSession, paths: Paths, file_format: str, **options: object) -> DataFrame:
+    """Scan the named files, and all files below the named folders but those that start with `_` or `.`.
+
+    Spark passes over such a file even when it is named, so it is mounted under another name.
+    """
+    reader = spark.read.format(file_format).options(recursiveFileLookup=True, **options)
+    mount, visible = f"{_MOUNT}{uuid.uuid4().hex}", []
+    for path in path_list(paths):
+        if path.rpartition("/")[2].startswith(("_", ".")) and is_file(spark, path):
+            target = qualified(spark, path)
+            # The suffix stays, for it names the file's compression.
+            link = f"/{target.encode().hex()}.{''.join(filter(str.isalnum, splitext(path)[1]))}"
+            reader.option(f"fs.viewfs.mounttable.{urlsplit(mount).netloc}.link.{link}", quote(target, "/:@"))
+            path = mount + link
+        visible.append(path)
+    return reader.load(visible)
+
+
+def file_name(scanned_path: Column) -> Column:
+    """The real path of a file that `scan_files` has read."""
+    target = F.unhex(F.regexp_extract(scanned_path, r"/([0-9a-f]+)\.[^/]*$", 1)).cast("string")
+    return F.when(scanned_path.startswith(_MOUNT), target).otherwise(scanned_path).alias("file_name")
+
+
+def files_identity(spark: SparkSession, paths: Paths) -> str:
+    """A short text that changes when one of the files is added, removed, renamed or written again."""
+    files = scan_files(spark, paths, "binaryFile")
+    checksum = F.sum(F.xxhash64(file_name(F.col("path")), "length", "modificationTime").cast("decimal(38)"))
+    n_bytes, total = files.agg(F.sum("length"), checksum).first()
+    return f"{listed_files(files).count()} files of {n_bytes or 0} bytes with checksum {total or 0}"
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The `path` of every file behind a scan, even the empty ones that it passes over. The list stays in the JVM."""
+    spark = scan.sparkSession
+    paths = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(scan._jdf.inputFiles())
+    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(paths, strings).toDF(), spark).toDF("path")
+
+
 def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     """Read files, or all files below folders, as (file_name, line). LF, CR and CRLF all end a line."""
-    return _named_lines(spark.read.text(path_list(paths), recursiveFileLookup=True))
+    return _named_lines(scan_files(spark, paths, "text"))
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -42,4 +89,4 @@ def write_lines(rows: DataFrame, line: Column, folder: str, lines_per_file: int
 
 
 def _named_lines(scan: DataFrame) -> DataFrame:
-    return scan.selectExpr("_metadata.file_path AS file_name", "value AS line")
+    return scan.select(file_name(F.col("_metadata.file_path")), F.col("value").alias("line"))

@@ -7,6 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from hazeline.cli.main import main
+from hazeline.cli.options import week_rule
+from hazeline.functions.calendar import CALENDAR_WEEKS, ISO_WEEKS, WeekRule
 from hazeline.jobs.archive import ReadingArchive, WeeklyMeansTable
 from hazeline.jobs.deliveries import DeliveredReadings
 from hazeline.streaming.files import WordCount
@@ -39,10 +41,9 @@ def test_an_ingest_feeds_a_report_with_options(spark, tmp_path, output, capsys):
     assert "no result named readings" in capsys.readouterr().err
 
 
-def test_all_reports_from_a_split_export(spark, tmp_path, output, capsys):
-    folder = write_files(tmp_path / "in", {"a.json": EXPORT})
-    assert main(["split", f"{folder}/a.json", str(tmp_path / "pieces")]) == 0
-    assert main(["all-reports", capsys.readouterr().out.strip(), output, "--bundled"]) == 0
+def test_all_reports_from_exports_on_the_lines_of_one_file(spark, tmp_path, output):
+    folder = write_files(tmp_path / "in", {"a.jsonl": f"{EXPORT}\n{EXPORT}\n"})
+    assert main(["all-reports", folder, output, "--bundled", "--strict", "--replace"]) == 0
     assert written_lines(spark, f"{output}/largest_weekly_change_report") == ["A\t0.0", "B\t70.0"]
 
 
@@ -51,6 +52,7 @@ def test_all_reports_from_a_split_export(spark, tmp_path, output, capsys):
     [
         (["export-text"], "readings", "A,10,1551744000000"),
         (["export-weeks", "--rule", "iso"], "year_first", "2019,10,A,10.0"),
+        (["export-weeks", "--rule", "wednesday,7"], "year_first", "2019,09,A,10.0"),
         (["rank-changes"], "report", "0\t00070.00000000,B,10,2020-2019"),
     ],
 )
@@ -102,3 +104,11 @@ def test_misuse_is_explained(spark, capsys, arguments, complaint):
 def test_queries_are_listed_without_a_session(capsys):
     assert main(["queries"]) == 0
     assert "weekly_means " in capsys.readouterr().out
+
+
+def test_any_week_rule_can_be_named():
+    rules = [CALENDAR_WEEKS, ISO_WEEKS, WeekRule(first_day=2, min_days=4, calendar_year=True)]
+    assert [week_rule(text) for text in ("calendar", "monday,4", "Monday,4,calendar")] == rules
+    for text in ("monday", "someday,1", "monday,8", "monday,4,fiscal"):
+        with pytest.raises(ValueError):
+            week_rule(text)

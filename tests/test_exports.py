@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import json
 
+from hazeline.plans import ingest
 from hazeline.sources.exports import parse_exports, read_exports, write_bundles
-from tests.support import bag, frame, rows, write_files
+from hazeline.sources.tables import read_table
+from tests.support import bag, frame, rows, write_files, written_table
 
 
 def element(county: str = '"A"', aqi: str = "42", time: str = '{"$numberLong": "5"}') -> str:
@@ -73,10 +75,38 @@ def test_bundling_changes_no_result(spark, output):
     exports = frame(spark, "body string", [(body,) for body in bodies]).coalesce(1)
     write_bundles(exports, output)
     bundled = parse_exports(read_exports(spark, output, bundled=True))
-    assert bag(bundled.drop("file_name", "content")) == bag(parse_exports(exports).drop("content"))
+    assert bag(bundled.drop("file_id", "file_name", "content")) == bag(parse_exports(exports).drop("content"))
 
 
 def test_every_file_is_one_export_even_if_empty_or_nested(spark, tmp_path):
     write_files(tmp_path, {"a state.json": "[\n]", "no bytes.json": ""})
     write_files(tmp_path / "later", {"b.json": "[1]"})
     assert sorted(row.body for row in read_exports(spark, str(tmp_path)).collect()) == ["", "[\n]", "[1]"]
+
+
+def test_an_element_beyond_the_parsers_limits_costs_at_most_itself(spark):
+    digits, deep = "1" * 1001, "[" * 5000 + "]" * 5000
+    ignored = [f'"x": {digits}', f'"x": {deep}', f'"{"k" * 60_000}": 1', f'"x": "{"s" * 21_000_000}"']
+    cases = {element().replace("{", f"{{{field}, ", 1): None for field in ignored}
+    cases |= {element(aqi=digits): "invalid_aqi", element(county=digits): "invalid_county", deep: "invalid_county"}
+    bodies = [f"[{element()}, {odd}, {element(aqi='42.0')}]" for odd in cases]
+    bodies += [f"[{element()}, {odd}]" for odd in (deep.replace("[]", "[1 1]"), deep[1:], f"0{digits}")]
+    parsed = parse_exports(frame(spark, "number int, body string", enumerate(bodies)))
+    found = sorted(rows(parsed.select("number", "position", "reason")))
+    expected = [each for reason in cases.values() for each in (None, reason, "invalid_aqi")]
+    assert [reason for _, _, reason in found] == expected + ["unreadable_file"] * 3
+
+
+def test_parsing_changes_no_setting_of_the_session(spark):
+    session = spark.newSession()
+    before = session.conf.getAll
+    parse_exports(frame(session, "body string", [("[]",)]))
+    assert session.conf.getAll == before
+
+
+def test_the_quarantine_names_each_faults_own_export(spark, odd_tables, output, monkeypatch):
+    monkeypatch.setattr(ingest, "work_path", lambda *_: output)
+    ingest.export_ingest(spark, odd_tables)
+    columns = ["file_id", "file_name", "position", "reason"]
+    faults = parse_exports(read_table(spark, odd_tables, "export_files")).where("reason IS NOT NULL").select(columns)
+    assert bag(written_table(spark, output, "quarantine").select(columns)) == bag(faults) != {}

@@ -1,54 +1,88 @@
-"""Cutting one large export into bundles. The broken exports are made up for these tests."""
+"""Ingesting exports that are cut into pieces by many tasks. The odd and broken exports are made up for these tests."""
 
 from __future__ import annotations
 
+import gzip
 import json
 from pathlib import Path
 
-import pytest
-
-from hazeline.errors import UnsplittableExportError
 from hazeline.jobs.ingest import ingest_exports
-from hazeline.jobs.splitting import split_export
 from hazeline.runtime.settings import default_settings
-from hazeline.sources.versions import VersionedFolder
-from tests.support import bag, write_files, written_table
+from hazeline.sources import exports
+from hazeline.sources.json_pieces import SEPARATOR, cut_arrays
+from tests.support import bag, rows, write_files, written_table
+from tests.test_damaged_input import damaged
 
-READINGS = [(f"C{number % 7}", number, number * 1000) for number in range(500)]
+READINGS = [(f"C{number % 7}", number, number * 1000) for number in range(200)]
+ELEMENT = '{"GISJOIN": "A", "aqi": 1, "epoch_time": {"$numberLong": "2"}}'
 
 
 def elements() -> list:
-    """The readings with decoys in strings and nested objects, some reordered, and three invalid elements."""
+    """The readings with decoys in strings and nested objects, the second half reordered, and three invalid elements."""
+    decoys = {"note": '},{"_id\\', "nested": [{"_id": {"_id": 1}}, {"_id": "]"}]}
     objects = [
-        {"_id": {"_id": aqi}, "GISJOIN": county, "note": '},{"_id"', "aqi": aqi, "epoch_time": {"$numberLong": time}}
+        {"_id": {"_id": aqi}, "GISJOIN": county, **decoys, "aqi": aqi, "epoch_time": {"$numberLong": time}}
         for county, aqi, time in READINGS
     ]
-    objects[1::5] = [dict(reversed(element.items())) for element in objects[1::5]]
-    return [None, *objects[:300], [1], *objects[300:], 7]
-
-
-@pytest.mark.parametrize("layout", [{"separators": (",", ":")}, {"indent": 2}])
-def test_many_tasks_cut_an_export_without_changing_its_elements(spark, tmp_path, output, layout):
-    folder = write_files(tmp_path / "in", {"state.json": json.dumps(elements(), **layout) + "\n"})
-    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "1013"}):
-        bundles = split_export(spark, f"{folder}/state.json", f"{output}/split")
-    assert len(list(Path(bundles).glob("part-*"))) > 40
-    assert bag(ingest_exports(spark, bundles, f"{output}/ingest", bundled=True)) == bag(READINGS)
-    assert written_table(spark, f"{output}/ingest", "quarantine").count() == 3
-
-
-@pytest.mark.parametrize(
-    "text",
-    [
-        json.dumps(elements())[:-200],
-        json.dumps(elements()) * 2,
-        json.dumps([*elements(), {"_id": [{"_id": 1}, {"_id": 2}]}]),
-        '{"error": "timeout"}',
-    ],
-    ids=["cut off", "two arrays", "nested lookalikes", "no array"],
-)
-def test_a_doubtful_cut_publishes_nothing(spark, tmp_path, output, text):
-    folder = write_files(tmp_path / "in", {"state.json": text})
-    with pytest.raises(UnsplittableExportError):
-        split_export(spark, f"{folder}/state.json", output)
-    assert VersionedFolder(spark, output).n_versions() == 0
+    objects[100:] = [dict(reversed(element.items())) for element in objects[100:]]
+    return [None, *objects[:150], [1], *objects[150:], 7]
+
+
+def cutting(spark, split_bytes: int, lines_per_block: int):
+    settings = {"files.maxPartitionBytes": split_bytes, "files.openCostInBytes": 0}
+    settings["execution.arrow.maxRecordsPerBatch"] = lines_per_block
+    return default_settings(spark, {f"spark.sql.{name}": str(value) for name, value in settings.items()})
+
+
+def test_many_tasks_cut_an_export_into_small_pieces(spark, tmp_path):
+    folder = write_files(tmp_path, {"state.json": json.dumps(elements(), indent=1)})
+    with cutting(spark, 3001, 10_000):
+        place = "_metadata.file_path AS file_name", "_metadata.file_size", "_metadata.file_block_start AS split"
+        fragments = spark.read.text(folder, lineSep=SEPARATOR).selectExpr(*place, "value")
+        assert fragments.rdd.getNumPartitions() > 10
+        pieces = sorted(rows(cut_arrays(fragments).select("first_position", "body")))
+    assert len(pieces) > 10 and max(len(body) for _, body in pieces) < 3500
+    numbered = [each for first, body in pieces for each in enumerate(json.loads(body), first)]
+    assert numbered == list(enumerate(elements(), 1))
+
+
+def test_rows_positions_and_quarantine_are_the_same_however_a_file_is_cut(spark, tmp_path, monkeypatch):
+    whole = json.dumps(elements(), separators=(",", ":"))
+    broken = [whole[:-200], whole * 2, f"{whole}}}", f"\ufeff{whole}", whole.replace('"aqi":150', '"aqi":x')]
+    broken += ['{"error": "timeout"}', "[{},{},]", "[,{},{}]", "[{},{}, ,{}]", '[{},{},"]', "[{}],[{}]", "}", ""]
+    files = {"good.json": whole, "spaced.json": f" [\n{ELEMENT}\n,\t{ELEMENT}\r\n]\n", "none.json": "[ ]"}
+    files["numbers.json"] = "[1,2]"
+    files |= {f"broken-{number}.json": text for number, text in enumerate(broken)}
+    sample = json.dumps(elements()[:4])
+    files |= {f"damaged-{number}.json": text for number, text in damaged(sample, [*'[]{},"\\ ', "],["], 60)}
+    folder = write_files(tmp_path, files)
+
+    uncut = exports.read_elements(spark, folder).collect()
+    good = sorted((row.position, row.county, row.aqi, row.epoch_ms) for row in uncut if "good" in row.file_name)
+    assert [row[1:] for row in good if row[1]] == READINGS and len(good) == len(READINGS) + 3
+    assert [row.reason for row in uncut if "broken-" in row.file_name] == ["unreadable_file"] * len(broken)
+
+    monkeypatch.setattr(exports, "MAX_WHOLE_BYTES", 0)
+    for split_bytes, lines_per_block in ((20_011, 7), (1 << 20, 1)):
+        with cutting(spark, split_bytes, lines_per_block):
+            assert bag(exports.read_elements(spark, folder)) == bag(uncut)
+
+
+def test_a_huge_first_element_and_a_compressed_file(spark, tmp_path, output):
+    first = {"padding": [{"x": "y" * 100}] * 45_000, **json.loads(ELEMENT)}
+    text = json.dumps([first, *elements()])
+    assert len(text) > exports.MAX_WHOLE_BYTES
+    folder = write_files(tmp_path / "in", {"large.json": text})
+    Path(folder, "packed.json.gz").write_bytes(gzip.compress(text.encode(), compresslevel=0))
+    assert bag(ingest_exports(spark, folder, output)) == bag([("A", 1, 2), *READINGS] * 2)
+    assert bag(written_table(spark, output, "quarantine").select("position")) == bag([(2,), (153,), (204,)] * 2)
+
+
+def test_a_named_file_is_read_although_spark_would_hide_it(spark, tmp_path, output, monkeypatch):
+    monkeypatch.setattr(exports, "MAX_WHOLE_BYTES", 100)
+    files = {"_a b.json": f"[{ELEMENT}, null]", ".b": f"[{ELEMENT}, {ELEMENT}]", "c.json": f"[{ELEMENT}]"}
+    folder = write_files(tmp_path / "in", files | {"_d.json": ""})
+    Path(folder, "_e.json.gz").write_bytes(gzip.compress(files["c.json"].encode()))
+    assert rows(ingest_exports(spark, list(Path(folder).iterdir()), output)) == [("A", 1, 2)] * 5
+    faults = written_table(spark, output, "quarantine").select("file_name", "position")
+    assert bag(faults) == bag([(f"file:{folder}/_a b.json", 2), (f"file:{folder}/_d.json", None)])
