@@ -8,9 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazeline.functions.calendar import CALENDAR_WEEKS, WeekRule, utc_date
-from hazeline.operators.filters import accepted, complete, rejected
-from hazeline.operators.joins import KeyFilter, calendar_values, is_among
+from hazeline.errors import NoOutputError
+from hazeline.functions.calendar import CALENDAR_WEEKS, DAY_MS, WeekRule, time_slot, utc_date
+from hazeline.operators.filters import accepted, around_days, complete, rejected
+from hazeline.operators.joins import KeyFilter, is_among
 from hazeline.operators.revisions import (
     READING_KEY,
     amend,
@@ -20,8 +21,9 @@ from hazeline.operators.revisions import (
     winning_messages,
 )
 from hazeline.operators.totals import TOTALS_SCHEMA, summed_totals, totals_by, with_mean
+from hazeline.runtime.lineage import cached
 from hazeline.sources.stored import FoldedTable, KeyedTable, PublishedTable
-from hazeline.sources.tables import SCHEMAS
+from hazeline.sources.tables import SCHEMAS, table_identity
 from hazeline.sources.versions import VersionedFolder
 
 MESSAGE_SCHEMA = SCHEMAS["reading_feed"]
@@ -57,7 +59,8 @@ class ReadingArchive:
                 self.rows.write(version, complete(readings).withColumn("message_id", F.lit(None)))
 
     def merge(self, messages: DataFrame) -> None:
-        """Merge a batch of messages. Those that cannot be used go to `quarantine`."""
+        """Merge a batch of messages into an archive that was created. Unusable ones go to `quarantine`."""
+        self._require_created()
         checked = check_messages(messages)
         with self.folder.new_version() as version:
             self.quarantine.write(version, rejected(checked))
@@ -76,9 +79,14 @@ class ReadingArchive:
 
     def compact(self) -> None:
         """Write the merged rows as a new version. What `read` returns stays the same."""
+        self._require_created()
         with self.folder.new_version() as version:
             self.rows.write(version, self.read())
 
+    def _require_created(self) -> None:
+        if not self.folder.n_versions():
+            raise NoOutputError(f"{self.folder.path} holds no archive; create it first")
+
 
 class WeeklyMeansTable:
     """Weekly means that follow the feed.
@@ -88,7 +96,8 @@ class WeeklyMeansTable:
     correction to the busiest county costs as little as any other, and a repeated one does nothing.
 
     Args:
-        archive: the readings that the feed amends, the same in every run; None if it stands alone.
+        archive: the readings that the feed amends; None if it stands alone. The stored totals rest
+            on them and on the `rule`, so a refresh with another archive or rule is refused.
     """
 
     def __init__(
@@ -96,7 +105,8 @@ class WeeklyMeansTable:
     ):
         self.archive = None if archive is None else complete(archive)
         self.week_id = rule.year(utc_date()) * 100 + rule.week(utc_date())
-        self.folder = VersionedFolder(spark, path)
+        identity = None if archive is None else table_identity(archive)
+        self.folder = VersionedFolder(spark, path, {"rule": rule, "archive": identity})
         self.winners = KeyedTable(self.folder, "winners", WINNER_SCHEMA, READING_KEY, sort_by=["week_id"])
         self.weeks = KeyedTable(self.folder, "weeks", WEEK_SCHEMA, WEEK_KEY, sort_by=["week_id"])
 
@@ -110,13 +120,13 @@ class WeeklyMeansTable:
             with self.folder.new_version() as version:
                 totals = totals_by(self.archive, "county", self.week_id.alias("week_id"))
                 self.weeks.write(version, totals.withColumns({"old_n": F.lit(0), "old_sum": F.lit(0)}))
-        arrived = usable_messages(messages)
-        in_these_weeks = is_among("week_id", calendar_values(arrived, self.week_id))
-        with self.folder.new_version() as version:
+        with self.folder.new_version() as version, cached(winning_messages(usable_messages(messages))) as arrived:
+            weeks, days = arrived.agg(F.collect_set(self.week_id), F.collect_set(time_slot(DAY_MS))).first()
+            in_these_weeks = is_among("week_id", weeks)
             known = KeyFilter(arrived, READING_KEY).candidates(self.winners.stored_rows().where(in_these_weeks))
             winners = self.winners.write(version, new_winners(known, arrived).withColumn("week_id", self.week_id))
             stored = self.weeks.read(KeyFilter(winners, WEEK_KEY).candidates).where(in_these_weeks)
-            changed = self.weeks.write(version, _adjusted_weeks(stored, self._adjustments(winners)))
+            changed = self.weeks.write(version, _adjusted_weeks(stored, self._adjustments(winners, days)))
         return changed.selectExpr(
             *NAMED_WEEK,
             "old_n",
@@ -129,7 +139,7 @@ class WeeklyMeansTable:
         """(county, year, week, n_readings, mean_aqi) after the last finished refresh."""
         return with_mean(self.weeks.read().selectExpr(*NAMED_WEEK, "n_readings", "aqi_sum"))
 
-    def _adjustments(self, winners: DataFrame) -> DataFrame:
+    def _adjustments(self, winners: DataFrame, days: list[int]) -> DataFrame:
         """Totals that put new winners in, and take out what they displace: an earlier message or archive rows."""
         own = winners.selectExpr(
             *WEEK_KEY,
@@ -139,7 +149,8 @@ class WeeklyMeansTable:
         if self.archive is None:
             return own
         first = winners.where("is_first")
-        archived = totals_by(KeyFilter(first, READING_KEY).candidates(self.archive), *READING_KEY)
+        nearby = self.archive.where(around_days(days))
+        archived = totals_by(KeyFilter(first, READING_KEY).candidates(nearby), *READING_KEY)
         displaced = archived.join(first, READING_KEY)
         return own.unionByName(displaced.selectExpr(*WEEK_KEY, "-n_readings AS n_readings", "-aqi_sum AS aqi_sum"))
 

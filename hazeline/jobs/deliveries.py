@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.operators.filters import accepted, rejected
-from hazeline.runtime.lineage import cached
+from hazeline.operators.joins import KeyFilter
+from hazeline.runtime.lineage import materialize
 from hazeline.sources.exports import FAULT_SCHEMA, UNREADABLE, parse_exports
 from hazeline.sources.stored import FoldedTable, StoredTable
+from hazeline.sources.tables import file_metadata, spread
 from hazeline.sources.versions import VersionedFolder
 
 LEDGER_SCHEMA = "file_id bigint, file_name string, delivered_ms bigint, readable boolean"
@@ -20,21 +22,34 @@ class DeliveredReadings:
 
     A file's current delivery is its readable one with the greatest delivered_ms, then file_id.
     The ledger lists the deliveries that are done and so decides which are current. Records that
-    have been replaced are hidden at once, and left out of the table's next snapshot.
+    have been replaced are hidden at once, and left out when their part of the table is next merged.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.folder = VersionedFolder(spark, path)
-        self.ledger = FoldedTable(self.folder, "ledger", LEDGER_SCHEMA, fold=lambda entries: entries)
+        self.ledger = StoredTable(self.folder, "ledger", LEDGER_SCHEMA)
         self.records = FoldedTable(
-            self.folder, "records", RECORD_SCHEMA, fold=lambda records: _current_records(records, self.ledger.read())
+            self.folder, "records", RECORD_SCHEMA, fold=lambda records: _not_replaced(records, self.ledger.read())
         )
         self.quarantine = StoredTable(self.folder, "quarantine", FAULT_SCHEMA)
 
     def load(self, deliveries: DataFrame) -> None:
-        """Load those of the (file_id, file_name, delivered_ms, body) rows that are not done yet: all, or none."""
-        pending = deliveries.join(self.ledger.read(), "file_id", "left_anti")
-        with self.folder.new_version() as version, cached(parse_exports(pending.drop("delivered_ms"))) as elements:
+        """Load those of the (file_id, file_name, delivered_ms, body) rows that are not done yet: all, or none.
+
+        Those are found without their bodies. Bodies are then read only from files at least as new
+        as the oldest that holds one, and parsed where they are read. With nothing new, none is read.
+        """
+        metadata = file_metadata(deliveries)
+        stored_at = F.lit(0) if metadata is None else F.unix_micros(metadata["file_modification_time"])
+        listed = deliveries.select("file_id", "file_name", "delivered_ms", stored_at.alias("stored_at"))
+        pending = materialize(listed.join(self.ledger.read(), "file_id", "left_anti"))
+        since, least, greatest = pending.agg(F.min("stored_at"), F.min("file_id"), F.max("file_id")).first()
+        if since is None:
+            return
+        recent = spread(deliveries.where((stored_at >= since) & F.col("file_id").between(least, greatest)))
+        parsed = parse_exports(KeyFilter(pending, ["file_id"]).candidates(recent.drop("delivered_ms")))
+        with self.folder.new_version() as version:
+            elements = _only_of(materialize(parsed), pending)
             self.records.write(version, accepted(elements))
             faults = self.quarantine.write(version, rejected(elements))
             unreadable = faults.where(F.col("reason") == UNREADABLE).select("file_id", "reason")
@@ -44,10 +59,17 @@ class DeliveredReadings:
     def read(self) -> DataFrame:
         """The table after the last finished run."""
         number = self.folder.n_versions()
-        return _current_records(self.records.as_of(number).stored_rows(), self.ledger.as_of(number).read())
+        return _not_replaced(self.records.as_of(number).stored_rows(), self.ledger.as_of(number).read())
+
+
+def _only_of(elements: DataFrame, pending: DataFrame) -> DataFrame:
+    """Drop the finished deliveries that a key filter has let pass. Mostly there are none, and nothing is joined."""
+    strays = elements.select("file_id").distinct().join(pending, "file_id", "left_anti")
+    return elements if strays.isEmpty() else elements.join(materialize(strays), "file_id", "left_anti")
 
 
-def _current_records(records: DataFrame, ledger: DataFrame) -> DataFrame:
-    newest = F.max(F.struct("delivered_ms", "file_id"))["file_id"]
-    current = ledger.where("readable").groupBy("file_name").agg(newest.alias("file_id"))
-    return records.join(current.select("file_id"), "file_id", "left_semi").select(*records.columns)
+def _not_replaced(records: DataFrame, ledger: DataFrame) -> DataFrame:
+    readable = ledger.where("readable")
+    current = readable.groupBy("file_name").agg(F.max(F.struct("delivered_ms", "file_id"))["file_id"].alias("file_id"))
+    replaced = readable.select("file_id").join(current, "file_id", "left_anti")
+    return records.join(replaced, "file_id", "left_anti").select(*records.columns)

@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from heapq import nlargest
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hazeline.functions.calendar import DAY_MS
+
 READING_COLUMNS = ("county", "aqi", "epoch_ms")
 
+MAX_TIME_RANGES = 32
+
 
 @dataclass(frozen=True)
 class TimeRange:
@@ -23,6 +31,18 @@ class TimeRange:
         return (F.col(column) >= self.start_ms) & (F.col(column) < self.end_ms)
 
 
+def around_days(days: Iterable[int]) -> Column:
+    """A filter that all times of some days, numbered from 1970, pass. It leaves out the longest gaps between them."""
+    days = sorted(days)
+    if not days:
+        return F.lit(False)
+    gaps = [(day + 1, following) for day, following in pairwise(days) if following > day + 1]
+    longest = sorted(nlargest(MAX_TIME_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    ends = [days[0], *(end for gap in longest for end in gap), days[-1] + 1]
+    ranges = (TimeRange(start * DAY_MS, end * DAY_MS) for start, end in zip(ends[::2], ends[1::2], strict=True))
+    return reduce(operator.or_, (each.holds() for each in ranges))
+
+
 def is_listed(values: Sequence[str], column: str = "county") -> Column:
     """Whether a column holds exactly one of `values`."""
     return F.col(column).isin(list(values))

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 # A key filter has at most 2^20 words of 64 bits.
 FILTER_WORD_BITS = 20
 
+# Stored tables are sorted by these buckets, so their number cannot change.
+COUNTY_BUCKETS = 4096
+
 # A salted join splits at most this many keys. Any other key holds less than a 10,000th of the rows.
 MAX_SPLIT_KEYS = 10_000
 
@@ -40,13 +43,32 @@ class KeyFilter:
         return rows.join(self._words, self._is_set, "left_anti")
 
 
+class CountyFilter:
+    """Picks a batch's counties out of a table that is stored in the order of its `bucket`, a `county_bucket`.
+
+    The buckets let the scan skip most of the table, and a key filter sifts what it does read.
+    """
+
+    def __init__(self, batch: DataFrame):
+        self._in_buckets = is_among("bucket", batch.agg(F.collect_set(county_bucket())).first()[0])
+        self._counties = KeyFilter(batch, ["county"])
+
+    def __call__(self, stored: DataFrame) -> DataFrame:
+        return self._counties.candidates(stored.where(self._in_buckets))
+
+
+def county_bucket() -> Column:
+    """A county's number, by hash, among `COUNTY_BUCKETS`."""
+    return F.pmod(F.hash("county"), F.lit(COUNTY_BUCKETS))
+
+
 def without_keys(large: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An exact anti join that shuffles only those rows of `large` that may have a match.
+    """An anti join in one scan of `large`.
 
-    `small` should be a stored table with few rows per key. Spark can then split a busy key of `large`.
+    `small` should be a stored table with few rows per key. Spark then knows whether it is small
+    enough to broadcast, and otherwise can split a busy key of `large`.
     """
-    unwanted = KeyFilter(small, keys)
-    return unwanted.others(large).unionByName(unwanted.candidates(large).join(small, list(keys), "left_anti"))
+    return large.join(small.select(*keys), list(keys), "left_anti").select(*large.columns)
 
 
 def salted_join(skewed: DataFrame, other: DataFrame, key: str, rows_per_salt: int = 10_000) -> DataFrame:

@@ -10,7 +10,7 @@ from hazeline.operators.revisions import revision_history
 from hazeline.runtime.folders import work_path
 from hazeline.sources.parquet import publish_table
 from hazeline.sources.replay import split_into_batches
-from hazeline.sources.tables import read_table, spread
+from hazeline.sources.tables import read_table
 
 RUNS = 2
 
@@ -19,8 +19,8 @@ def incremental_export_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """The records of each export's current delivery, from a run over some deliveries and then one over all."""
     deliveries = read_table(spark, tables, "export_files")
     table = DeliveredReadings(spark, work_path(spark, "output"))
-    table.load(spread(split_into_batches(deliveries, "file_id", RUNS)[0]))
-    table.load(spread(deliveries))
+    table.load(split_into_batches(deliveries, "file_id", RUNS)[0])
+    table.load(deliveries)
     return table.read()
 
 

@@ -16,12 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hazeline.runtime.folders import exists
+from hazeline.runtime.folders import exists, total_bytes
 from hazeline.sources.versions import Version, VersionedFolder
 
-# A folded table is stored whole again once reading it means opening this many folders.
+# Every 32nd version merges the last 32 parts, every 1024th the last 32 of those merged ones, and so on.
+# A row is thus copied once for each such level, and a reader opens fewer than 32 folders of each.
 MAX_PARTS = 32
-SNAPSHOT = "-snapshot"
+# Appended rows never shrink by merging, so parts that together are larger than this stay as they are.
+MAX_MERGED_BYTES = 1 << 30
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -48,8 +50,14 @@ class StoredTable:
 
     def write(self, version: Version, rows: DataFrame) -> DataFrame:
         """Store the table's part of an unfinished version, and return that part."""
-        self._write(rows, version.folder(self.name))
-        return self._scan([version.folder(self.name)])
+        part = self._part(version)
+        self._write(rows, part)
+        for span in _spans(version.number)[:-1]:
+            recent = [part, *self._live_parts(after=version.number - span)]
+            if (merged := self._merge(recent, is_all=span == version.number)) is not None:
+                self._write(merged.hint("rebalance"), self._part(version, span))
+                break
+        return self._scan([part])
 
     def read(self) -> DataFrame:
         """The table's content as of the last finished version."""
@@ -61,25 +69,40 @@ class StoredTable:
 
     def written_after(self, number: int) -> DataFrame:
         """The rows that the versions after some number have written."""
-        return self._scan(part for part in self._parts(after=number) if not part.endswith(SNAPSHOT))
+        return self._scan(self._present(map(self._part, self.folder.versions(number, self._up_to))))
 
     def last_written(self) -> int:
         """The number of the last version that wrote to this table, or 0."""
         spark, versions = self.folder.spark, self.folder.versions(up_to=self._up_to)
-        return next((version.number for version in versions if exists(spark, version.folder(self.name))), 0)
+        return next((version.number for version in versions if exists(spark, self._part(version))), 0)
 
     def obsolete_folders(self) -> list[str]:
         """The table's folders that are no longer read, for a retention job to take once running readers are done."""
-        return sorted(set(self._parts()) - set(self._live_parts()))
-
-    def _parts(self, after: int = 0) -> Iterator[str]:
-        """The table's folders, newest first."""
-        names = (self.name, self.name + SNAPSHOT)
-        paths = (version.folder(name) for version in self.folder.versions(after, self._up_to) for name in names)
-        return (path for path in paths if exists(self.folder.spark, path))
-
-    def _live_parts(self) -> Iterator[str]:
-        return self._parts()
+        versions = self.folder.versions(up_to=self._up_to)
+        parts = self._present(self._part(version, span) for version in versions for span in _spans(version.number))
+        return sorted(set(parts) - set(self._live_parts()))
+
+    def _part(self, version: Version, span: int = 1) -> str:
+        """The folder for the rows of `span` versions, up to this one."""
+        return version.folder(self.name if span == 1 else f"{self.name}-last{span}")
+
+    def _present(self, parts: Iterable[str]) -> Iterator[str]:
+        return (part for part in parts if exists(self.folder.spark, part))
+
+    def _live_parts(self, after: int = 0) -> Iterator[str]:
+        """The fewest folders that hold the versions after some number, newest first."""
+        number = self.folder.n_versions() if self._up_to is None else self._up_to
+        while number > after:
+            version = next(self.folder.versions(up_to=number))
+            spans = {self._part(version, span): span for span in _spans(number)}
+            if widest := next(self._present(spans), None):
+                yield widest
+            number -= spans.get(widest, 1)
+
+    def _merge(self, parts: list[str], is_all: bool) -> DataFrame | None:
+        """The rows that can stand for some parts, or None if the parts should stay."""
+        is_small = sum(total_bytes(self.folder.spark, part) for part in parts) <= MAX_MERGED_BYTES
+        return self._scan(parts) if is_small else None
 
     def _write(self, rows: DataFrame, path: str) -> None:
         rows = rows.selectExpr(*(f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self.schema))
@@ -95,37 +118,30 @@ class StoredTable:
 class PublishedTable(StoredTable):
     """A table that is written whole, each time in the place of what it held before."""
 
-    def _live_parts(self) -> Iterator[str]:
-        return islice(self._parts(), 1)
+    def _live_parts(self, after: int = 0) -> Iterator[str]:
+        return islice(super()._live_parts(after), 1)
+
+    def _merge(self, parts: list[str], is_all: bool) -> None:
+        return None
 
 
 class FoldedTable(StoredTable):
     """A table whose content is `fold` applied to the rows of all its versions.
 
     `fold` is an aggregation that can be applied to its own output, such as sums or the newest
-    row per key. From time to time a version also stores the content before it as a snapshot,
-    after which the older versions are no longer read.
+    row per key. Parts are folded as they are merged.
     """
 
     def __init__(self, folder: VersionedFolder, name: str, schema: str, fold: Transform, sort_by: Sequence[str] = ()):
         super().__init__(folder, name, schema, sort_by)
         self.fold = fold
 
-    def write(self, version: Version, rows: DataFrame) -> DataFrame:
-        parts = list(self._live_parts())
-        if len(parts) >= MAX_PARTS:
-            self._write(self.fold(self._scan(parts)), version.folder(self.name + SNAPSHOT))
-        return super().write(version, rows)
-
     def read(self, narrow: Transform | None = None) -> DataFrame:
         """The table's content. `narrow` picks whole keys out of the stored rows, so that only those are folded."""
         return self.fold(narrow(self.stored_rows()) if narrow else self.stored_rows())
 
-    def _live_parts(self) -> Iterator[str]:
-        for part in self._parts():
-            yield part
-            if part.endswith(SNAPSHOT):
-                return
+    def _merge(self, parts: list[str], is_all: bool) -> DataFrame:
+        return self.fold(self._scan(parts))
 
 
 class KeyedTable(FoldedTable):
@@ -144,9 +160,22 @@ class KeyedTable(FoldedTable):
         return super().write(version, rows.withColumn("version", F.lit(version.number)))
 
     def read(self, narrow: Transform | None = None) -> DataFrame:
-        return super().read(narrow).drop("deleted", "version")
+        return super().read(narrow).where("NOT deleted").drop("deleted", "version")
+
+    def _merge(self, parts: list[str], is_all: bool) -> DataFrame:
+        """A deletion has to be kept for as long as an older part may hold its key."""
+        newest = super()._merge(parts, is_all)
+        return newest.where("NOT deleted") if is_all else newest
 
     def _newest(self, stored: DataFrame) -> DataFrame:
         others = [name for name in self.schema.names if name not in self.keys]
         newest = stored.groupBy(*self.keys).agg(*(F.expr(f"max_by({name}, version) AS {name}") for name in others))
-        return newest.where("NOT deleted").select(*self.schema.names)
+        return newest.select(*self.schema.names)
+
+
+def _spans(number: int) -> list[int]:
+    """How many versions a part in this version may stand for: the powers of `MAX_PARTS` that divide its number."""
+    spans = [1]
+    while number % (spans[0] * MAX_PARTS) == 0:
+        spans.insert(0, spans[0] * MAX_PARTS)
+    return spans

@@ -47,7 +47,7 @@ def test_tables_of_one_folder_change_together(spark, output):
     assert rows(newest.read()) == [("a", 1)]
 
 
-def test_upserts_and_deletions_hold_across_snapshots(spark, output, monkeypatch):
+def test_upserts_and_deletions_hold_across_merges(spark, output, monkeypatch):
     monkeypatch.setattr(stored, "MAX_PARTS", 3)
     folder = VersionedFolder(spark, output)
     table = stored.KeyedTable(folder, "table", PAIRS, ["name"])
@@ -70,6 +70,31 @@ def test_upserts_and_deletions_hold_across_snapshots(spark, output, monkeypatch)
     assert set(map(Path, table.obsolete_folders())) == set(Path(output).glob("v*/*")) - in_use
 
 
+def test_a_deletion_outlives_the_merging_of_recent_parts(spark, output, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_PARTS", 2)
+    folder = VersionedFolder(spark, output)
+    table = stored.KeyedTable(folder, "table", PAIRS, ["name"])
+    for number in range(1, 7):
+        with folder.new_version() as version:
+            if number not in (2, 3):
+                table.write(version, frame(spark, f"{PAIRS}, deleted boolean", [("ab"[number % 2], number, number == 5)]))
+    assert rows(table.read()) == [("a", 6)]
+    assert sorted(rows(table.as_of(4).read())) == [("a", 4), ("b", 1)]
+
+
+@pytest.mark.parametrize(("limit", "parts"), [(1 << 20, ["log", "log-last2", "log-last4"]), (0, ["log"] * 7)])
+def test_appended_rows_are_merged_only_while_recent_and_small(spark, output, monkeypatch, limit, parts):
+    monkeypatch.setattr(stored, "MAX_PARTS", 2)
+    monkeypatch.setattr(stored, "MAX_MERGED_BYTES", limit)
+    folder = VersionedFolder(spark, output)
+    log = stored.StoredTable(folder, "log", PAIRS)
+    for n in range(7):
+        with folder.new_version() as version:
+            log.write(version, frame(spark, PAIRS, [("a", n)]))
+    assert sorted(rows(log.read())) == [("a", n) for n in range(7)]
+    assert sorted(part.name for part in {Path(file).parent for file in log.read().inputFiles()}) == parts
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)

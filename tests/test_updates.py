@@ -3,23 +3,28 @@
 from __future__ import annotations
 
 import json
+import os
 
+import pyarrow.parquet as pq
 import pytest
 
 from hazeline.analyses.changes import weekly_means
-from hazeline.functions.calendar import DAY_MS, HOUR_MS
+from hazeline.errors import NoOutputError, ParameterMismatchError
+from hazeline.functions.calendar import DAY_MS, HOUR_MS, ISO_WEEKS
+from hazeline.jobs import deliveries
 from hazeline.jobs.archive import ReadingArchive, WeeklyMeansTable
 from hazeline.jobs.deliveries import DeliveredReadings
 from hazeline.operators.revisions import amend, revision_history, usable_messages
+from hazeline.runtime.settings import default_settings
 from hazeline.sources import stored
 from hazeline.sources.replay import split_into_batches
 from hazeline.sources.tables import read_table
 from tests.stops import Stopped, stop_before_publishing
-from tests.support import bag, frame, message, rows
+from tests.support import NO_BROADCAST, arrow_table, bag, frame, message, plan_text, rows
 
 
 @pytest.fixture(autouse=True)
-def frequent_snapshots(monkeypatch):
+def frequent_merges(monkeypatch):
     monkeypatch.setattr(stored, "MAX_PARTS", 2)
 
 
@@ -97,3 +102,75 @@ def test_history_passes_over_messages_that_change_nothing(spark, step_ms):
     history = revision_history(frame(spark, "reading_feed", [*messages, *messages, outranked]))
     periods = [(1, 3, 10), (3, 6, 20), (8, 9, 20), (9, None, 10)]
     assert bag(history) == bag(("A", 0, a * step_ms, b and b * step_ms, aqi, a) for a, b, aqi in periods)
+
+
+def test_an_archive_has_to_be_created_before_anything_is_merged(spark, output):
+    archive = ReadingArchive(spark, output)
+    with pytest.raises(NoOutputError):
+        archive.merge(frame(spark, "reading_feed", [message(1, "A", 1, 10)]))
+    with pytest.raises(NoOutputError):
+        archive.compact()
+    assert archive.folder.n_versions() == 0
+
+
+def test_reading_the_merged_archive_scans_its_rows_once(spark, output):
+    archive = ReadingArchive(spark, output)
+    archive.create(frame(spark, "readings", [("A", 1, 1)]))
+    archive.merge(frame(spark, "reading_feed", [message(1, "A", 1, 10)]))
+    with default_settings(spark, NO_BROADCAST):
+        assert plan_text(archive.read()).count("v000001/rows") == 1
+
+
+def test_a_refresh_prunes_the_archive_and_refuses_another_one_or_another_rule(spark, tmp_path, output, monkeypatch):
+    def archive_with(name: str, aqi: int):
+        pq.write_table(arrow_table("readings", [("A", aqi, 0)]), tmp_path / f"{name}.parquet")
+        return spark.read.parquet(f"{tmp_path}/*.parquet")
+
+    archive = archive_with("first", 10)
+    messages = frame(spark, "reading_feed", [message(1, "A", 0, 20), message(2, "A", 900 * DAY_MS + 5, 30)])
+    table, plans = WeeklyMeansTable(spark, output, archive), []
+    write = table.weeks.write
+    monkeypatch.setattr(table.weeks, "write", lambda version, new: plans.append(plan_text(new)) or write(version, new))
+    table.refresh(messages)
+    for start in (0, 900 * DAY_MS):
+        assert f"And(GreaterThanOrEqual(epoch_ms,{start}),LessThan(epoch_ms,{start + DAY_MS}))" in plans[-1]
+
+    assert rows(WeeklyMeansTable(spark, output, archive).refresh(messages)) == []
+    with pytest.raises(ParameterMismatchError, match="rule was"):
+        WeeklyMeansTable(spark, output, archive, ISO_WEEKS).refresh(messages)
+    for other in (archive_with("grown", 100), frame(spark, "readings", [("A", 11, 0)]), None):
+        with pytest.raises(ParameterMismatchError, match="archive was"):
+            WeeklyMeansTable(spark, output, other).refresh(messages)
+    assert sorted(row.mean_aqi for row in table.read().collect()) == [20, 30]
+
+
+def test_only_new_files_bodies_are_read_and_no_join_shuffles_them(spark, tmp_path, output, monkeypatch):
+    def deliver(second: int, *file_ids: int):
+        content = arrow_table("export_files", [delivery(file_id, str(file_id), 0, [file_id]) for file_id in file_ids])
+        pq.write_table(content, tmp_path / f"{second}.parquet")
+        os.utime(tmp_path / f"{second}.parquet", (second, second))
+        return spark.read.parquet(f"{tmp_path}/*.parquet")
+
+    parsed, parse = [], deliveries.parse_exports
+    monkeypatch.setattr(deliveries, "parse_exports", lambda bodies: parsed.append(bodies) or parse(bodies))
+    monkeypatch.setattr(deliveries, "spread", lambda scan: scan)
+    table = DeliveredReadings(spark, output)
+    with default_settings(spark, NO_BROADCAST):
+        table.load(deliver(1, 1, 3))
+        everything = deliver(2, 0, 2, 4)
+        table.load(everything)
+        table.load(everything)
+        plan = plan_text(parsed[-1])
+    assert len(parsed) == table.folder.n_versions() == 2
+    above_bodies, _, scan = plan.partition("FileScan")
+    assert "Exchange" not in above_bodies and "file_modification_time" in scan.partition("Format:")[0]
+    assert sorted(row.aqi for row in table.read().collect()) == [0, 1, 2, 3, 4]
+
+
+def test_finished_deliveries_that_slip_through_the_key_filter_are_not_doubled(spark, output, monkeypatch):
+    monkeypatch.setattr("hazeline.operators.joins.FILTER_WORD_BITS", 1)
+    everything = frame(spark, "export_files", [delivery(n, str(n), 0, [n]) for n in range(300)])
+    table = DeliveredReadings(spark, output)
+    table.load(everything.where("file_id % 2 = 0"))
+    table.load(everything)
+    assert sorted(row.aqi for row in table.read().collect()) == list(range(300))
