@@ -11,7 +11,8 @@ from hazeline.functions.calendar import DAY_MS, time_slot
 from hazeline.operators.joins import KeyFilter, calendar_values, is_among, salted_join
 from hazeline.operators.revisions import value_messages
 from hazeline.runtime.lineage import cached, materialize
-from hazeline.sources.stored import FoldedTable, KeyedTable
+from hazeline.sources.stored import FoldedTable, KeyedTable, StoredTable
+from hazeline.sources.tables import content_identity
 from hazeline.streaming.base import StreamJob
 
 PLACE = ["county", "slot"]
@@ -26,18 +27,18 @@ class WatchlistAlerts(StreamJob):
 
     A list that names a county twice gets the lower level, and a missing level means unhealthy.
     A batch is reduced to each county's daily peak before it meets the lists, so a busy county
-    on many lists costs one row per list and day, not one per list and message.
+    on many lists costs one row per list and day, not one per list and message. The lists may
+    change between runs, and then apply to the messages that are still to come.
     """
 
     def __init__(self, spark: SparkSession, path: str, watchlists: DataFrame):
         super().__init__(spark, path)
         level = F.min(F.coalesce("alert_level", F.lit(UNHEALTHY_ABOVE))).alias("alert_level")
         self.levels = materialize(watchlists.where("county IS NOT NULL").groupBy("watchlist_id", "county").agg(level))
-        self.alerts = FoldedTable(
+        self.alerts = StoredTable(
             self.folder,
             "alerts",
             "watchlist_id bigint, county string, day date, alert_level int, slot bigint",
-            fold=lambda alerts: alerts,
             sort_by=["slot"],
         )
 
@@ -65,8 +66,8 @@ class NeighborConfirmations(StreamJob):
     def __init__(
         self, spark: SparkSession, path: str, counties: DataFrame, above: int = UNHEALTHY_ABOVE, reach_ms: int = DAY_MS
     ):
-        super().__init__(spark, path)
         self.borders = materialize(borders(counties))
+        super().__init__(spark, path, above=above, reach_ms=reach_ms, borders=content_identity(self.borders))
         self.above = above
         self.reach_ms = reach_ms
         self.cover = FoldedTable(

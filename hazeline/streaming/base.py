@@ -22,13 +22,16 @@ class StreamJob(ABC):
 
     Every batch makes exactly one version of the folder. After a stop, Spark presents the batch
     that it had not closed again, and that is passed over if its version was finished.
+
+    Args:
+        parameters: what the stored results depend on. A stream refuses to resume with others.
     """
 
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, **parameters: object):
         self.spark = spark
-        self.folder = VersionedFolder(spark, path)
+        self.folder = VersionedFolder(spark, path, {"stream": type(self).__name__, **parameters})
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job, including any aggregation kept in Spark's state store."""
@@ -44,6 +47,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow `stream` at an interval such as '1 minute', or without one, until it has caught up."""
+        self.folder.require_same_parameters()
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._apply_once)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         with _STARTING, default_settings(self.spark, stream_settings(self.spark)):

@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.defaults import MAX_DELAY_MS
-from hazeline.functions.calendar import CALENDAR_WEEKS, WeekRule, utc_date
+from hazeline.functions.calendar import CALENDAR_WEEKS, DAY_MS, WeekRule, time_slot, utc_date
 from hazeline.jobs.archive import MESSAGE_SCHEMA, WeeklyMeansTable
-from hazeline.operators.joins import KeyFilter
+from hazeline.operators.joins import CountyFilter, KeyFilter, calendar_values, county_bucket, is_among
 from hazeline.operators.revisions import READING_KEY, usable_messages, value_messages, winning_messages
 from hazeline.runtime.lineage import cached
 from hazeline.sources.stored import FoldedTable, KeyedTable, StoredTable
 from hazeline.streaming.base import StreamJob
 
+BUCKETED = f"{MESSAGE_SCHEMA}, bucket int"
+
 
 class WeeklyMeans(StreamJob):
     """Keep the weekly means of the standing readings. A week whose readings are all withdrawn disappears."""
@@ -21,6 +23,7 @@ class WeeklyMeans(StreamJob):
     def __init__(self, spark: SparkSession, path: str, rule: WeekRule = CALENDAR_WEEKS):
         super().__init__(spark, path)
         self.means = WeeklyMeansTable(spark, path, rule=rule)
+        self.folder = self.means.folder
 
     def apply(self, batch: DataFrame) -> None:
         self.means.refresh(batch)
@@ -41,41 +44,40 @@ class CurrentAqi(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.winners = FoldedTable(self.folder, "winners", MESSAGE_SCHEMA, fold=winning_messages)
-        self.current = KeyedTable(self.folder, "current", MESSAGE_SCHEMA, ["county"])
+        self.winners = FoldedTable(self.folder, "winners", BUCKETED, fold=_bucketed_winners, sort_by=["bucket"])
+        self.current = KeyedTable(self.folder, "current", BUCKETED, ["county"], sort_by=["bucket"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return winning_messages(usable_messages(stream))
+        return _bucketed_winners(usable_messages(stream))
 
     def apply(self, batch: DataFrame) -> None:
         with self.folder.new_version() as version:
             settled = self.winners.write(version, batch)
-            with cached(self.current.read(KeyFilter(settled, ["county"]).candidates)) as old:
-                self.current.write(version, _newest_standing(self._candidates(old, settled)))
+            with cached(self.current.read(CountyFilter(settled))) as old:
+                newest = _newest_standing(self._candidates(old, settled))
+                self.current.write(version, newest.withColumn("bucket", county_bucket()))
 
     def read(self) -> DataFrame:
         return self.current.read().select("county", "epoch_ms", "aqi", "message_id")
 
     def _candidates(self, old: DataFrame, settled: DataFrame) -> DataFrame:
-        """A county's old row and new winners, or all of its winners if the old row may have been withdrawn."""
-        withdrawals = settled.where("withdrawn")
-        lost = KeyFilter(old.join(withdrawals, READING_KEY, "left_semi"), ["county"])
-        looked_up = winning_messages(lost.candidates(self.winners.stored_rows().unionByName(settled)))
-        return lost.others(old.unionByName(settled)).unionByName(looked_up)
+        """A county's old row and new winners, and all of its earlier winners if the old row has been withdrawn."""
+        lost = CountyFilter(old.join(settled.where("withdrawn"), READING_KEY, "left_semi"))
+        return winning_messages(lost(self.winners.stored_rows()).unionByName(old).unionByName(settled))
 
 
 class DailyMeansOnTime(StreamJob):
     """Provisional daily means of the messages received within `max_delay_ms` of their reading.
 
     Later ones are counted and set aside in the table `late`. Each message counts once, however
-    late its redelivery, so the state store remembers all of them.
+    late its redelivery. The ids of counted messages are stored by day of receipt, which a
+    redelivery repeats, so a batch looks up only its own days.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, path: str, max_delay_ms: int = MAX_DELAY_MS):
-        super().__init__(spark, path)
+        super().__init__(spark, path, max_delay_ms=max_delay_ms)
         self.max_delay_ms = max_delay_ms
+        self.counted = StoredTable(self.folder, "counted", "message_id bigint, slot bigint", sort_by=["slot"])
         self.late = StoredTable(self.folder, "late", MESSAGE_SCHEMA)
         self.days = FoldedTable(
             self.folder,
@@ -86,11 +88,16 @@ class DailyMeansOnTime(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return _first_deliveries(value_messages(stream))
+        return value_messages(stream).withColumn("slot", time_slot(DAY_MS, "received_ms"))
 
     def apply(self, batch: DataFrame) -> None:
         on_time = F.col("received_ms") - F.col("epoch_ms") <= self.max_delay_ms
-        with self.folder.new_version() as version, cached(batch) as messages:
+        with (
+            self.folder.new_version() as version,
+            cached(batch.distinct()) as arrived,
+            cached(self._first_deliveries(arrived)) as messages,
+        ):
+            self.counted.write(version, messages)
             self.late.write(version, messages.where(~on_time))
             shares = messages.withColumns(
                 {
@@ -107,6 +114,10 @@ class DailyMeansOnTime(StreamJob):
         mean = F.try_divide("aqi_sum", "n_on_time").alias("mean_aqi")
         return self.days.read().select("county", "day", "n_on_time", "n_late", mean, "max_aqi")
 
+    def _first_deliveries(self, arrived: DataFrame) -> DataFrame:
+        counted = self.counted.read().where(is_among("slot", calendar_values(arrived, "slot")))
+        return arrived.join(KeyFilter(arrived, ["message_id"]).candidates(counted), "message_id", "left_anti")
+
 
 def _newest_standing(messages: DataFrame) -> DataFrame:
     """Per county, the last word on its latest reading that is not withdrawn; `deleted` if all are."""
@@ -115,15 +126,8 @@ def _newest_standing(messages: DataFrame) -> DataFrame:
     return newest.selectExpr("county", "newest.*", "newest.withdrawn AS deleted")
 
 
-def _first_deliveries(stream: DataFrame) -> DataFrame:
-    """In update mode, each distinct row once, in the batch that first brings it.
-
-    A stream's `dropDuplicates` would send all copies of a row to one task. An aggregation
-    combines them before the shuffle. Its `current_timestamp` is the same throughout a batch.
-    """
-    batches = stream.withColumn("_batch", F.current_timestamp())
-    seen = batches.groupBy(*stream.columns).agg(F.min("_batch").alias("_first"), F.max("_batch").alias("_last"))
-    return seen.where("_first = _last").select(*stream.columns)
+def _bucketed_winners(messages: DataFrame) -> DataFrame:
+    return winning_messages(messages).withColumn("bucket", county_bucket())
 
 
 def _add_up_days(shares: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from hazeline.analyses import changes, rankings
 from hazeline.defaults import TOP_COUNTIES, UNHEALTHY_ABOVE
 from hazeline.functions.calendar import CALENDAR_WEEKS, HOUR_MS, WeekRule, time_slot, year_and_week
 from hazeline.operators.filters import complete
-from hazeline.operators.joins import KeyFilter
+from hazeline.operators.joins import CountyFilter, county_bucket
 from hazeline.operators.runs import with_runs
 from hazeline.operators.totals import TOTALS_SCHEMA, merge_totals, totals_by, with_mean
 from hazeline.runtime.lineage import cached
@@ -26,7 +26,7 @@ class CountyLeaderboard(StreamJob):
     output_mode = "complete"
 
     def __init__(self, spark: SparkSession, path: str, k: int = TOP_COUNTIES):
-        super().__init__(spark, path)
+        super().__init__(spark, path, k=k)
         self.k = k
         self.lists = PublishedTable(
             self.folder,
@@ -53,13 +53,14 @@ class LargestWeeklyChange(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, path: str, rule: WeekRule = CALENDAR_WEEKS):
-        super().__init__(spark, path)
+        super().__init__(spark, path, rule=rule)
         self.rule = rule
         self.weeks = FoldedTable(
             self.folder,
             "weeks",
-            f"county string, year int, week int, {TOTALS_SCHEMA}",
-            fold=lambda totals: merge_totals(totals, "county", "year", "week"),
+            f"county string, bucket int, year int, week int, {TOTALS_SCHEMA}",
+            fold=lambda totals: merge_totals(totals, "county", "bucket", "year", "week"),
+            sort_by=["bucket"],
         )
         self.changes = KeyedTable(
             self.folder, "changes", "county string, n_weeks bigint, max_change double", ["county"]
@@ -67,8 +68,9 @@ class LargestWeeklyChange(StreamJob):
 
     def apply(self, batch: DataFrame) -> None:
         with self.folder.new_version() as version:
-            arrived = self.weeks.write(version, totals_by(complete(batch), "county", *year_and_week(self.rule)))
-            stored = KeyFilter(arrived, ["county"]).candidates(self.weeks.stored_rows())
+            totals = totals_by(complete(batch), "county", *year_and_week(self.rule))
+            arrived = self.weeks.write(version, totals.withColumn("bucket", county_bucket()))
+            stored = CountyFilter(arrived)(self.weeks.stored_rows())
             # These are weekly totals already, so one shuffle can serve both the sums and the series.
             weeks = self.weeks.fold(stored.unionByName(arrived).repartition("county"))
             self.changes.write(version, changes.largest_weekly_change(with_mean(weeks)))
@@ -86,14 +88,15 @@ class UnhealthySpells(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, path: str, above: int = UNHEALTHY_ABOVE, max_gap_ms: int = 72 * HOUR_MS):
-        super().__init__(spark, path)
+        super().__init__(spark, path, above=above, max_gap_ms=max_gap_ms)
         self.above = above
         self.max_gap_ms = max_gap_ms
         self.spells = KeyedTable(
             self.folder,
             "spells",
-            "county string, first_ms bigint, last_ms bigint, n_readings bigint, peak_aqi int",
+            "county string, first_ms bigint, last_ms bigint, n_readings bigint, peak_aqi int, bucket int",
             ["county", "first_ms"],
+            sort_by=["bucket"],
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -105,11 +108,11 @@ class UnhealthySpells(StreamJob):
     def apply(self, batch: DataFrame) -> None:
         slots = batch.groupBy("county", time_slot(self.max_gap_ms, "first_ms").alias("slot")).agg(*_one_spell())
         with self.folder.new_version() as version, cached(slots):
-            stored = self.spells.read(KeyFilter(slots, ["county"]).candidates)
-            self.spells.write(version, self._changed_spells(stored.unionByName(slots, allowMissingColumns=True)))
+            pieces = self.spells.read(CountyFilter(slots)).unionByName(slots, allowMissingColumns=True)
+            self.spells.write(version, self._changed_spells(pieces).withColumn("bucket", county_bucket()))
 
     def read(self) -> DataFrame:
-        return self.spells.read()
+        return self.spells.read().drop("bucket")
 
     def _changed_spells(self, pieces: DataFrame) -> DataFrame:
         """The spells that hold a new slot, and a deletion for each stored spell that one of them swallows."""

@@ -12,7 +12,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
-from hazeline.functions.calendar import DAY_MS, HOUR_MS
+from hazeline.errors import ParameterMismatchError
+from hazeline.functions.calendar import DAY_MS, HOUR_MS, ISO_WEEKS
 from hazeline.operators import joins
 from hazeline.plans.catalog import all_queries, sql_definition
 from hazeline.sources import stored
@@ -21,7 +22,7 @@ from hazeline.sources.tables import read_table, table_path
 from hazeline.streaming.catalog import STREAMS
 from hazeline.streaming.readings import CountyLeaderboard
 from tests.stops import stop_after_publishing, stop_before_publishing
-from tests.support import arrow_table, assert_same_rows, frame, message, rows, run_sql
+from tests.support import arrow_table, assert_same_rows, frame, message, plan_text, rows, run_sql
 
 TEXT_INPUTS = {"period_extremes": "reading_lines", "word_count": "text_lines"}
 
@@ -65,7 +66,7 @@ def run_with_stops(spark, name: str, tables: str, folder: Path) -> pa.Table:
 
 @pytest.fixture(scope="module")
 def interrupted(spark, odd_tables, tmp_path_factory):
-    """Every stream's run with stops, under frequent snapshots and key filters that let many other keys pass."""
+    """Every stream's run with stops, under frequent merges and key filters that let many other keys pass."""
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
         patch.setattr(stored, "MAX_PARTS", 2)
         patch.setattr(joins, "FILTER_WORD_BITS", 1)
@@ -158,3 +159,45 @@ def test_tables_that_are_ahead_of_the_checkpoint_stop_the_stream(spark, tmp_path
             pass
     with pytest.raises(StreamingQueryException, match="CheckpointMismatchError"):
         replay.run()
+
+
+@pytest.mark.parametrize(
+    ("name", "change"),
+    [
+        ("county_leaderboard", {"k": 3}),
+        ("largest_weekly_change", {"rule": ISO_WEEKS}),
+        ("weekly_means", {"rule": ISO_WEEKS}),
+        ("unhealthy_spells", {"above": 150}),
+        ("unhealthy_spells", {"max_gap_ms": 1}),
+        ("daily_means_on_time", {"max_delay_ms": 1}),
+        ("neighbor_confirmations", {"reach_ms": 1}),
+    ],
+)
+def test_a_stream_refuses_to_resume_with_other_parameters(spark, tmp_path, name, change):
+    replay = Replay(spark, name, tmp_path, *(frame(spark, lookup, []) for lookup in STREAMS[name].lookups))
+    with replay.job().folder.new_version():
+        pass
+    changed = replay.kind.job(spark, replay.output, *replay.lookups, **change)
+    with pytest.raises(ParameterMismatchError, match=f"continued: {next(iter(change))} was [^;]*$"):
+        changed.start(replay.kind.source(spark, str(replay.arrivals)))
+
+
+def test_the_weekly_means_read_each_batch_once(spark, tmp_path):
+    replay = Replay(spark, "weekly_means", tmp_path)
+    for batch in range(2):
+        replay.deliver([message(10 * batch + n, "A", n * DAY_MS, n) for n in range(10)])
+    query = replay.job().start(replay.kind.source(spark, str(replay.arrivals), 1))
+    query.awaitTermination()
+    assert [progress.numInputRows for progress in query.recentProgress] == [10, 10]
+
+
+def test_a_batchs_counties_are_pushed_into_the_scan_of_stored_history(spark, tmp_path):
+    replay = Replay(spark, "unhealthy_spells", tmp_path)
+    replay.deliver([(f"C{n}", 101, 0) for n in range(100)]).run()
+    history = replay.job().spells.stored_rows()
+    for file in history.inputFiles():
+        buckets = pq.read_table(file)["bucket"].to_pylist()
+        assert buckets == sorted(buckets)
+    wanted = joins.CountyFilter(frame(spark, "county string", [("C7",)]))(history)
+    assert rows(wanted.select("county")) == [("C7",)]
+    assert f"EqualTo(bucket,{wanted.first().bucket})" in plan_text(wanted)
