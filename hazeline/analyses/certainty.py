@@ -8,11 +8,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazeline.analyses.rankings import county_means, leaderboards
+from hazeline.analyses.rankings import leaderboards
 from hazeline.defaults import REPORT_YEAR, TOP_COUNTIES
 from hazeline.functions.calendar import ISO_WEEKS, utc_date, week_start
 from hazeline.operators.filters import TimeRange, complete
-from hazeline.operators.revisions import amend, usable_messages, winning_messages
+from hazeline.operators.revisions import READING_KEY, usable_messages, value_messages, winning_messages
 from hazeline.operators.totals import totals_by
 from hazeline.runtime.lineage import materialize
 
@@ -72,12 +72,15 @@ def ranking_restatements(
     readings: DataFrame, messages: DataFrame, period: TimeRange = REPORT_YEAR, k: int = TOP_COUNTIES
 ) -> DataFrame:
     """Each line of the two county rankings before and after the feed's corrections; `restated` if it differs."""
-    before = readings.where(period.holds())
-    after = amend(before, materialize(winning_messages(usable_messages(messages).where(period.holds()))))
-
-    def lines(version: DataFrame, name: str) -> DataFrame:
-        ranked = leaderboards(county_means(version, period), by=[], k=k)
-        return ranked.selectExpr("side", "position", f"county AS {name}_county", f"mean_aqi AS {name}_mean")
-
-    paired = lines(before, "old").join(lines(after, "new"), ["side", "position"], "full")
-    return paired.withColumn("restated", F.expr("NOT (old_county <=> new_county AND old_mean <=> new_mean)"))
+    winners = materialize(winning_messages(usable_messages(messages).where(period.holds())))
+    displaced = winners.select(*READING_KEY, F.lit(True).alias("displaced"))
+    archived = complete(readings).where(period.holds()).join(displaced, READING_KEY, "left")
+    values = archived.selectExpr("county", "aqi AS old", "if(displaced, NULL, aqi) AS new").unionByName(
+        value_messages(winners).selectExpr("county", "aqi AS new"), allowMissingColumns=True
+    )
+    versions = ("old", "new")
+    means = values.groupBy("county").agg(*(F.try_divide(F.sum(name), F.count(name)).alias(name) for name in versions))
+    ranked = leaderboards(means.unpivot("county", versions, "version", "mean_aqi").dropna(), by=["version"], k=k)
+    paired = ranked.groupBy("side", "position").pivot("version", list(versions))
+    lines = paired.agg(F.max("county").alias("county"), F.max("mean_aqi").alias("mean"))
+    return lines.withColumn("restated", F.expr("NOT (old_county <=> new_county AND old_mean <=> new_mean)"))

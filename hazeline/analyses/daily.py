@@ -16,6 +16,7 @@ from hazeline.functions.calendar import DAY_MS, time_slot, utc_date
 from hazeline.operators.filters import complete
 from hazeline.operators.runs import with_runs
 from hazeline.operators.totals import totals_by, with_mean
+from hazeline.runtime.lineage import materialize
 
 # The index's health bands as (name, least value, greatest value). The outer two are open-ended.
 HEALTH_BANDS = (
@@ -102,13 +103,15 @@ def reporting_gaps(readings: DataFrame, min_days: int = 14) -> DataFrame:
     Such a silence cannot hide inside a slot of `min_days`, so only the first and last reporting
     day of each slot are shuffled. `ongoing` marks a county that never reported again.
     """
-    kept = complete(readings)
-    slots = kept.groupBy("county", time_slot(min_days * DAY_MS).alias("slot")).agg(
-        F.min(utc_date()).alias("first_seen"), F.max(utc_date()).alias("last_seen")
-    )
-    horizon = kept.agg(F.max(utc_date())).scalar()
+    slots = complete(readings).groupBy("county", time_slot(min_days * DAY_MS).alias("slot"))
+    seen = slots.agg(F.min(utc_date()).alias("first_seen"), F.max(utc_date()).alias("last_seen"))
     resumed = F.lead("first_seen").over(Window.partitionBy("county").orderBy("slot"))
-    silences = slots.withColumn("resumed", resumed).select(
+    # Every county's last day is among these few rows, so they also tell the last day of all.
+    breaks = materialize(
+        seen.withColumn("resumed", resumed).where(f"resumed IS NULL OR datediff(resumed, last_seen) > {min_days}")
+    )
+    horizon = breaks.agg(F.max("last_seen")).scalar()
+    silences = breaks.select(
         "county",
         F.date_add("last_seen", 1).alias("first_day"),
         F.coalesce(F.date_sub("resumed", 1), horizon).alias("last_day"),

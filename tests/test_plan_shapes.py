@@ -5,12 +5,13 @@ from __future__ import annotations
 import re
 
 import pytest
-from pyspark.sql import DataFrame
 
+from hazeline.analyses import certainty, daily, regions
 from hazeline.analyses.reports import STANDARD_REPORTS, TOP_YEARLY_CHANGES
 from hazeline.plans.catalog import all_queries
 from hazeline.runtime.settings import default_settings
 from hazeline.sources.tables import read_table
+from tests.support import NO_BROADCAST, counting_reads, plan_text
 
 QUERIES = all_queries()
 
@@ -38,16 +39,6 @@ SHUFFLES = {
 }
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explain(result: DataFrame) -> str:
-        with default_settings(result.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
-            result.explain()
-        return capsys.readouterr().out
-
-    return explain
-
-
 def assert_reduced_before_any_shuffle(plan: str) -> None:
     """The archive is scanned once, aggregated within that stage, and never meets Python or a cross join."""
     above, _ = re.split(r".*FileScan.*readings\.parquet.*", plan)
@@ -56,37 +47,53 @@ def assert_reduced_before_any_shuffle(plan: str) -> None:
 
 
 @pytest.mark.parametrize("name", SHUFFLES)
-def test_readings_are_reduced_before_they_are_shuffled(spark, small_tables, plan_of, name):
-    plan = plan_of(QUERIES[name](spark, small_tables))
+def test_readings_are_reduced_before_they_are_shuffled(spark, small_tables, name):
+    plan = plan_text(QUERIES[name](spark, small_tables))
     assert_reduced_before_any_shuffle(plan)
     assert "SinglePartition" not in plan
     assert plan.count("- Exchange") <= SHUFFLES[name]
 
 
 @pytest.mark.parametrize("report", STANDARD_REPORTS, ids=lambda report: report.name)
-def test_reports_never_sort_all_of_their_groups(spark, small_tables, plan_of, report):
-    plan = plan_of(report.compute(read_table(spark, small_tables, "readings")))
+def test_reports_never_sort_all_of_their_groups(spark, small_tables, report):
+    plan = plan_text(report.compute(read_table(spark, small_tables, "readings")))
     assert_reduced_before_any_shuffle(plan)
     assert "rangepartitioning" not in plan
 
 
-def test_filters_and_columns_reach_the_scan(spark, small_tables, plan_of):
-    assert "GreaterThanOrEqual(epoch_ms,1577836800000)" in plan_of(QUERIES["mean_by_county"](spark, small_tables))
-    assert "GreaterThan(aqi,100)" in plan_of(QUERIES["unhealthy_streaks"](spark, small_tables))
-    assert "ReadSchema: struct<epoch_ms:bigint>" in plan_of(QUERIES["calendar_fields"](spark, small_tables))
-    assert "In(county, [G0600070" in plan_of(TOP_YEARLY_CHANGES.compute(read_table(spark, small_tables, "readings")))
+def test_filters_and_columns_reach_the_scan(spark, small_tables):
+    assert "GreaterThanOrEqual(epoch_ms,1577836800000)" in plan_text(QUERIES["mean_by_county"](spark, small_tables))
+    assert "GreaterThan(aqi,100)" in plan_text(QUERIES["unhealthy_streaks"](spark, small_tables))
+    assert "ReadSchema: struct<epoch_ms:bigint>" in plan_text(QUERIES["calendar_fields"](spark, small_tables))
+    assert "In(county, [G0600070" in plan_text(TOP_YEARLY_CHANGES.compute(read_table(spark, small_tables, "readings")))
 
 
 @pytest.mark.parametrize(
     "name",
     ["state_county_rankings", "top_words_by_source", "stratified_reading_sample", "watchlist_top_yearly_changes"],
 )
-def test_top_lists_are_cut_before_their_shuffle(spark, small_tables, plan_of, name):
-    assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan_of(QUERIES[name](spark, small_tables)))
+def test_top_lists_are_cut_before_their_shuffle(spark, small_tables, name):
+    assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial"(QUERIES[name](spark, small_tables)))
 
 
-def test_lines_and_exports_are_parsed_once(spark, small_tables, plan_of):
-    assert plan_of(QUERIES["rejected_reading_lines"](spark, small_tables)).count("split(") == 1
-    plan = plan_of(QUERIES["export_reconciliation"](spark, small_tables))
+def test_lines_and_exports_are_parsed_once(spark, small_tables):
+    assert plan_text(QUERIES["rejected_reading_lines"](spark, small_tables)).count("split(") == 1
+    plan = plan_text(QUERIES["export_reconciliation"](spark, small_tables))
     assert plan.count("from_json(") == plan.count("variant_get(") == 1
     assert not re.search(r"Generate.*\bbody#", plan)
+
+
+@pytest.mark.parametrize(
+    ("analysis", "other_tables"),
+    [
+        (daily.reporting_gaps, []),
+        (certainty.ranking_restatements, ["reading_feed"]),
+        (regions.episode_attribution, ["counties"]),
+    ],
+)
+def test_analyses_of_several_steps_read_the_archive_once(spark, small_tables, analysis, other_tables):
+    archive = read_table(spark, small_tables, "readings")
+    readings, n_read = counting_reads(archive)
+    with default_settings(spark, NO_BROADCAST):
+        analysis(readings, *(read_table(spark, small_tables, name) for name in other_tables)).collect()
+    assert n_read.value == archive.count()
