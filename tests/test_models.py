@@ -225,6 +225,28 @@ def test_planted_faults_are_flagged_and_regional_smoke_is_not(spark):
     assert monitors.loc["C8", "trusted_mean_aqi"] == pytest.approx(monitors.loc["C9", "mean_aqi"], rel=0.02)
 
 
+def test_one_wild_reading_is_left_out_however_many_others_share_its_day(spark):
+    rng = np.random.default_rng(5)
+    per_day = {"sparse": 1, "dense": 48, "dense on scale": 48, "smoke 1": 1, "smoke 2": 1}
+    aqi = {county: rng.integers(30, 80, (200, n)) for county, n in per_day.items()}
+    aqi["sparse"][:] = rng.integers(10, 150, (200, 1))
+    wild = {"sparse": 999, "dense": 999, "dense on scale": 450}
+    for county, value in wild.items():
+        aqi[county][100, 0] = value
+    for county in ("smoke 1", "smoke 2"):
+        aqi[county][[50, 100, 150]] = 700
+    readings = [(code, int(v), day * DAY_MS + n) for code in aqi for (day, n), v in np.ndenumerate(aqi[code])]
+    counties = frame(spark, "counties", [("smoke 1", None, "S", 1, ["smoke 2"]), ("smoke 2", None, "S", 1, None)])
+
+    monitors = indexed(detect_faulty_monitors(frame(spark, "readings", readings), counties), ["county"])
+    for county, value in wild.items():
+        found = monitors.loc[county]
+        assert (found["spike_days"], found["peak_aqi"], found["off_scale_readings"]) == (1, value, value > 500)
+        assert found["trusted_mean_aqi"] == pytest.approx(aqi[county][aqi[county] != value].mean())
+    smoke = monitors.loc[["smoke 1", "smoke 2"]]
+    assert not smoke["faulty"].any() and not smoke["spike_days"].any()
+
+
 @query_cases("faulty_monitor_detection", ["odd_tables"])
 def test_every_county_gets_a_verdict(tables, result):
     monitors = indexed(result, ["county"])
