@@ -3,10 +3,3 @@
 Documents are rows with an integer `doc_id` and a `text`. Where an operator adds columns, they take
 the place of input columns of the same name. Nothing else in the library depends on this package.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry the functions that they need, so executors do not have to have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

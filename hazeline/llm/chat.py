@@ -154,7 +154,8 @@ def _in_depth_first_order(turns: DataFrame) -> DataFrame:
     size = F.sum(F.octet_length(role) + F.octet_length(text) + 64)
     conv_id = F.col("conv_id").cast("bigint").alias("conv_id")
     conversations = turns.groupBy(conv_id).agg(in_order.alias("turns"), size.alias("size"))
-    return conversations.orderBy(F.transform("turns", lambda turn: F.xxhash64(turn["role"], turn["text"])), "conv_id")
+    path = F.transform("turns", lambda turn: F.xxhash64(turn["role"], turn["text"]))
+    return conversations.withColumn("path", path).orderBy("path", "conv_id")
 
 
 def _tokenize(conversations: list[list[dict]], tokenizer: PieceTokenizer, train_turn_end: bool) -> list[list[_Turn]]:

@@ -91,7 +91,8 @@ def _admitted_moves(standing: DataFrame, room: list[float], step: int) -> DataFr
     willing = standing.where(F.expr("best.votes > own_votes") & (F.expr("best.leader < doc_id") | toss))
     wishes = willing.selectExpr("doc_id", "size", "shard", "best.target", "best.votes - own_votes AS priority")
 
-    flows = wishes.selectExpr("stack(2, shard, target, size, 0L, target, shard, 0L, size) AS (shard, target, there, back)")
+    both_ends = "stack(2, shard, target, size, 0L, target, shard, 0L, size)"
+    flows = wishes.selectExpr(f"{both_ends} AS (shard, target, there, back)")
     demand = flows.groupBy("shard", "target").agg(F.sum("there").alias("there"), F.sum("back").alias("back"))
     surplus = F.greatest(F.expr("there - back"), F.lit(0))
     share = F.coalesce(F.try_divide(surplus, F.sum(surplus).over(Window.partitionBy("target"))), F.lit(0.0))

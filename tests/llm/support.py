@@ -17,8 +17,8 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "one",
     "  two\twords \n",
-    "no break em\x85next\x1cfile\x00nul",
-    "\U0001f600 \U0001d538\U0001d539 é é İ 梦",
+    "no\u00a0break\u2003em\x85next\x1cfile\x00nul",
+    "\U0001f600 \U0001d538\U0001d539 e\u0301 é İ 梦",
     "x" * 70_000,
     "la " * 300,
 ]

@@ -79,7 +79,7 @@ def test_a_very_common_opening_is_spread_over_bounded_trees(spark, tokenizer):
 def test_odd_rows(spark, tokenizer):
     texts = [*ODD_TEXTS, "</s>[INST] ok [/INST]", " ▁&#9601; ", prose(random.Random(1), 30_000)]
     content = turn_rows({1: [("assistant", text) for text in texts]})
-    content += [(2, None, "user", "last"), (2, 1, "user", "b"), (2, 1, "user", "a"), (2, 1, "user", "a"), (2, 0, None, "")]
+    content += [(2, None, "user", "last"), (2, 1, "user", "b"), *[(2, 1, "user", "a")] * 2, (2, 0, None, "")]
     content += [(None, 0, "odd\nrole</s>", "x"), (3, 0, "user", "assistant\nnot trained")]
     trees = build_prefix_trees(with_extra_columns(frame(spark, TURNS, content), "turns", "size"), tokenizer)
     assert read_back(trees, tokenizer) == {

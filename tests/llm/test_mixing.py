@@ -15,7 +15,7 @@ WEIGHTED = "source string, source_size bigint, weight double"
 
 
 def test_weights_go_round_in_code_point_order_with_null_last(spark):
-    names = ["B", "a", "￮", "\U0001d538", None]
+    names = ["B", "a", "\uffee", "\U0001d538", None]
     sizes = mixing.source_sizes(frame(spark, SIZED, [(1, name, None) for name in reversed(names)]))
     expected = [(name, 0, weight) for name, weight in zip(names, [1, 2, 3, 1, 2], strict=True)]
     assert bag(mixing.with_cyclic_weights(sizes, [1, 2, 3])) == bag(expected)
@@ -24,7 +24,8 @@ def test_weights_go_round_in_code_point_order_with_null_last(spark):
 def test_the_excess_is_shared_again_until_no_target_is_above_its_cap(spark):
     sources = [("tiny", 10, 1.0), ("small", 80, 1.0), ("large", 610, 1.0), (None, 300, 1.0), ("empty", 0, 1.0)]
     sources += [("unweighted", 0, None)]
-    plan = {row.source: (row.target, row.rate) for row in mixing.plan_mixture(frame(spark, WEIGHTED, sources)).collect()}
+    planned = mixing.plan_mixture(frame(spark, WEIGHTED, sources))
+    plan = {row.source: (row.target, row.rate) for row in planned.collect()}
     expected = {"tiny": (30, 3), "small": (240, 3), "large": (365, 365 / 610), None: (365, 365 / 300)}
     assert plan == expected | {"empty": (0, 0), "unweighted": (0, 0)}
 
@@ -45,7 +46,8 @@ def test_documents_are_repeated_at_their_sources_rate(spark):
     for first, source in enumerate(sources):
         own, rate = [copies[doc_id] for doc_id in range(first, 8000, 4)], rates.get(source, 0)
         assert set(own) == {math.floor(rate), math.ceil(rate)} and sum(own) / len(own) == pytest.approx(rate, abs=0.04)
-    assert bag(mixing.mix_documents(docs.repartition(7), plan)) == bag(mixed) != bag(mixing.mix_documents(docs, plan, 1))
+    assert bag(mixing.mix_documents(docs.repartition(7), plan)) == bag(mixed)
+    assert bag(mixing.mix_documents(docs, plan, seed=1)) != bag(mixed)
 
 
 def test_repeated_rows_null_ids_and_an_empty_table(spark):

@@ -72,7 +72,7 @@ def test_decoding_ids_that_no_text_encodes_to(tokenizer, library):
     word, half_a_character = library.piece_to_id("▁the"), library.piece_to_id("<0xC3>")
     lists = [[1, word, word, 2], [half_a_character, word], [0], [-1], [10**6], [None, word], [], None]
     unknown = library.decode([0])
-    expected = ["the the", "� the", unknown, unknown, unknown, "the", "", None]
+    expected = ["the the", "\ufffd the", unknown, unknown, unknown, "the", "", None]
     assert tokenizer.decode(pa.array(lists, IDS)).to_pylist() == expected
 
 

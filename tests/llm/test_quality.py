@@ -47,7 +47,8 @@ def test_thresholds_adapt_to_each_group_and_small_groups_borrow_theirs(spark):
     groups = [("en", "news"), ("en", "code"), (None, None), ("en", "tiny"), (None, "tiny"), ("rare", "tiny")]
     probes = [(number, *group, with_symbols(rng, 40)) for number, group in enumerate(groups, 1)]
     unusable = [(7, "en", "news", None), (8, "only", "short", "too short")]
-    docs = with_extra_columns(frame(spark, GROUPED, [*usual, *probes, *probes, *unusable]), "kept", "n_words", "symbols")
+    content = [*usual, *probes, *probes, *unusable]
+    docs = with_extra_columns(frame(spark, GROUPED, content), "kept", "n_words", "symbols")
     kept = quality.keep_good_documents(docs)
     assert kept.columns == docs.columns and extra_columns_intact(kept)
     assert Counter(row.doc_id for row in kept.collect()) == {0: len(usual), 2: 2, 3: 2, 5: 2}
@@ -56,12 +57,13 @@ def test_thresholds_adapt_to_each_group_and_small_groups_borrow_theirs(spark):
 def test_sketches_merge_exactly_and_find_the_quartiles(spark):
     rng = random.Random(3)
     n_symbols = [rng.randrange(10, 90) for _ in range(400)]
-    measured = quality.measure(frame(spark, GROUPED, [(i, "en", "a", with_symbols(rng, n)) for i, n in enumerate(n_symbols)]))
+    measured = quality.measure(frame(spark, GROUPED, [(0, "en", "a", with_symbols(rng, n)) for n in n_symbols]))
     first, second = (quality.sketch_signals(measured.where(f"doc_id % 2 = {half}")) for half in (0, 1))
     whole = quality.fit_thresholds(quality.sketch_signals(measured), reach=1)
     assert bag(quality.fit_thresholds(first.union(second), reach=1)) == bag(whole)
     lower, upper = np.quantile(n_symbols, [0.25, 0.75], method="inverted_cdf") / 100
-    assert whole.first().max_symbols == pytest.approx(2 * upper - lower, abs=quality.RELATIVE_ERROR * (2 * upper + lower))
+    error = quality.RELATIVE_ERROR * (2 * upper + lower)
+    assert whole.first().max_symbols == pytest.approx(2 * upper - lower, abs=error)
 
 
 def test_an_empty_table_gives_no_rows(spark):

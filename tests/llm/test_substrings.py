@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 
 from hazeline.llm import count_min
 from hazeline.llm.substrings import remove_repeated_passages
-from tests.llm.support import ODD_TEXTS, documents, extra_columns_intact, prose, random_words, with_extra_columns, words_of
+from tests.llm.support import (
+    ODD_TEXTS,
+    documents,
+    extra_columns_intact,
+    prose,
+    random_words,
+    with_extra_columns,
+    words_of,
+)
 from tests.support import bag, rows
 
 
