@@ -15,17 +15,21 @@ from pyspark.sql import functions as F
 
 from hazeline.llm.arrays import offsets_of, run_starts
 from hazeline.llm.count_min import BUCKET_BYTES, BucketedCorpus, read_estimates
-from hazeline.llm.frames import links_to_first, other_columns, store
+from hazeline.llm.frames import arrow_schema, other_columns, store
 from hazeline.llm.signatures import prefix_signatures
 from hazeline.llm.words import Words, window_hashes
-from hazeline.operators.graphs import connected_components
+from hazeline.operators.graphs import CHUNK_EDGES, connected_components
+from hazeline.operators.joins import KeyFilter
 
 # Each pass lets this many times more documents of a signature be compared with the rest of it.
-PROBE_GROWTH = 32
+PROBE_GROWTH = 256
+
+# A posting's shape is its size and reach, rounded to this many bits. That bounds the shapes of one signature.
+SHAPE_BITS = 8
 
 _PROFILES = (
-    "doc_id bigint, n_shingles bigint, n_shared bigint, rarity double, set_digest binary, "
-    "shared array<bigint>, signatures array<bigint>"
+    "doc_id bigint, n_shingles bigint, set_digest binary, rarity double, shared array<bigint>, "
+    "signatures array<bigint>, reaches array<bigint>"
 )
 
 
@@ -43,8 +47,8 @@ def similarity_components(
     only when other links already connect it, so a large family of near copies costs about one
     comparison per member and the components are still those of all links.
 
-    A null or blank text has no shingles and is its own component. Rows that repeat a `doc_id` each
-    come back, and share a component. A null `doc_id` links to nothing and has a null component.
+    A null or blank text has no shingles and is its own component. Rows that repeat a `doc_id` are
+    each judged by their own text. A null `doc_id` links to nothing and has a null component.
     Other columns are ignored, and an empty table gives no rows.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
@@ -52,13 +56,15 @@ def similarity_components(
     ratio = Fraction(threshold).limit_denominator(1_000_000)
     corpus = BucketedCorpus(docs.select(F.col("doc_id").cast("bigint"), "text").toDF("doc_id", "text"), bucket_bytes)
     estimates = corpus.estimates(lambda bucket: np.concatenate(_shingle_sets(bucket["text"], shingle_words)))
-    profile = partial(_profile, shingle_words=shingle_words, threshold=ratio, n_shards=corpus.n_shards)
+    profile = partial(
+        _profile, shingle_words=shingle_words, threshold=ratio, n_shards=corpus.n_shards, schema=arrow_schema(_PROFILES)
+    )
     profiles = store(corpus.with_answers(estimates, profile, _PROFILES))
 
-    labels = _link(profiles.where("set_digest IS NOT NULL AND doc_id IS NOT NULL"), ratio)
-    firsts = links_to_first(labels, "component").selectExpr("src AS doc_id", "dst")
-    labelled = profiles.select("doc_id", "n_shingles").join(firsts, "doc_id", "left")
-    return labelled.select("doc_id", "n_shingles", F.coalesce("dst", "doc_id").alias("component_id"))
+    may_link = F.isnotnull("set_digest") & F.isnotnull("doc_id")
+    components = _Linker(profiles.where(may_link), ratio, corpus.n_shards).components()
+    linked = profiles.where(may_link).join(components, "set_digest").select("doc_id", "n_shingles", "component_id")
+    return linked.union(profiles.where(~may_link).select("doc_id", "n_shingles", "doc_id"))
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -89,102 +95,128 @@ def _shingle_sets(texts: pa.ChunkedArray, shingle_words: int) -> list[np.ndarray
     return sets
 
 
-def _profile(docs: pa.Table, estimates: pa.Table, shingle_words: int, threshold: Fraction, n_shards: int) -> pa.Table:
+def _profile(
+    docs: pa.Table, estimates: pa.Table, shingle_words: int, threshold: Fraction, n_shards: int, schema: pa.Schema
+) -> pa.Table:
     """What the join needs of each document. Of one without signatures, which has no link, that is only its size."""
     sets = _shingle_sets(docs["text"], shingle_words)
-    sizes = np.array([len(tokens) for tokens in sets], np.int64)
-    frequencies = np.split(read_estimates(np.concatenate(sets), estimates, n_shards), offsets_of(sizes)[1:-1])
-    details = []
-    for tokens, frequency in zip(sets, frequencies, strict=True):
-        signatures = prefix_signatures(tokens, frequency, threshold) if len(tokens) else ()
-        if not len(signatures):
-            details.append((None,) * 5)
-            continue
-        shared = tokens[frequency > 1].view(np.int64)
-        digest = blake2b(tokens.tobytes(), digest_size=16).digest()
-        details.append((len(shared), np.mean(1 / frequency), digest, shared, signatures.view(np.int64)))
-    n_shared, rarity, digests, shared, signatures = zip(*details, strict=True)
-    return pa.table(
-        {
-            "doc_id": docs["doc_id"],
-            "n_shingles": sizes,
-            "n_shared": pa.array(n_shared, pa.int64()),
-            "rarity": pa.array(rarity, pa.float64()),
-            "set_digest": pa.array(digests, pa.binary()),
-            "shared": pa.array(shared, pa.list_(pa.int64())),
-            "signatures": pa.array(signatures, pa.list_(pa.int64())),
-        }
-    )
-
-
-def _link(profiles: DataFrame, threshold: Fraction) -> DataFrame:
-    """(doc_id, component) for every linked document.
-
-    Equal sets are linked at once and go on as one. Then, pass by pass, some probes of each signature
-    are compared with its members in other components, and leave the signature. The first probe is its
-    most typical member. A signature is done when all that remain of it are in one component.
-    """
-    links = store(links_to_first(profiles, "set_digest"))
-    distinct_sets = store(profiles.groupBy("set_digest").agg(F.min("doc_id").alias("doc_id")))
-    # Two sets of one repeated doc_id are told apart by their set_id.
-    postings = profiles.join(distinct_sets, ["doc_id", "set_digest"], "left_semi").selectExpr(
-        "explode(signatures) AS signature", "xxhash64(set_digest) AS set_id", "doc_id", "n_shingles", "n_shared", "rarity"
-    )
-    members = _with_typical_probes(postings)
-    for step in count(1):
-        links = links.unionByName(store(_verified(_candidates(members, threshold), profiles, threshold)))
-        labels = store(connected_components(links).withColumnRenamed("node", "doc_id"))
-        waiting = members.where("NOT probe").drop("component", "probe").join(labels, "doc_id", "left")
-        members = _with_outside_probes(waiting.withColumn("component", F.coalesce("component", "doc_id")), step)
-        if members is None:
-            return labels
-
-
-def _with_typical_probes(postings: DataFrame) -> DataFrame:
-    """The members of signatures that several sets have. The set with the commonest shingles is the `probe`."""
-    postings = store(postings)
-    typical = F.min(F.struct("rarity", "set_id"))["set_id"].alias("typical")
-    shared = store(postings.groupBy("signature").agg(typical, F.count("*").alias("n")).where("n > 1").drop("n"))
-    members = postings.join(shared, "signature")
-    roles = {"component": F.col("doc_id"), "probe": F.expr("set_id = typical")}
-    return store(members.withColumns(roles).drop("rarity", "typical"))
-
-
-def _with_outside_probes(members: DataFrame, step: int) -> DataFrame | None:
-    """The members of signatures that still span components, or None if there are none.
-
-    About `PROBE_GROWTH ** step` of those outside a signature's largest component, or all of them,
-    are marked as `probe`. The rest wait for the next pass, which most of them no longer need.
+    bounds = offsets_of([len(tokens) for tokens in sets])[1:-1]
+    frequencies = np.split(read_estimates(np.concatenate(sets), estimates, n_shards), bounds)
+    profiles = []
+    for doc_id, tokens, frequency in zip(docs["doc_id"].to_pylist(), sets, frequencies, strict=True):
+        profiles.append({"doc_id": doc_id, "n_shingles": len(tokens)})
+        signatures, reaches = prefix_signatures(tokens, frequency, threshold)
+        if len(signatures):
+            profiles[-1] |= {
+                "set_digest": blake2b(tokens.tobytes(), digest_size=16).digest(),
+                "rarity": np.mean(1 / frequency),
+                # Shingles of only one document cannot be in an intersection.
+                "shared": tokens[frequency > 1].view(np.int64),
+                "signatures": signatures.view(np.int64),
+                "reaches": reaches,
+            }
+    return pa.Table.from_pylist(profiles, schema)
+
+
+class _Linker:
+    """Finds the components of some profiles without comparing all the members of a signature with each other.
+
+    Equal sets go on as one. A posting is a set under one of its signatures. Each posting is first
+    compared with the most typical set of its signature, which links most of a family. After that, a
+    signature matters only while it spans components, and only its postings outside the largest of
+    them are probes. A pass takes a bounded number of those, since its links often spare the rest.
     """
-    sizes = members.groupBy("signature", "component").agg(F.count("*").alias("n"))
-    largest = F.max(F.struct("n", "component"))["component"].alias("largest")
-    spread = sizes.groupBy("signature").agg(largest, (F.sum("n") - F.max("n")).alias("n_outside"))
-    unsettled = store(spread.where("n_outside > 0"))
-    if unsettled.isEmpty():
-        return None
-    draw = F.pmod(F.xxhash64("set_id", F.lit(step)), F.lit(1 << 40)) / (1 << 40)
-    probe = F.expr("component <> largest") & (draw * F.col("n_outside") < float(PROBE_GROWTH**step))
-    return store(members.join(unsettled, "signature").withColumn("probe", probe).drop("largest", "n_outside"))
-
-
-def _candidates(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each probe with the members of its signatures that are in another component and could be similar enough."""
-    probes, others = members.where("probe").alias("a"), members.alias("b")
-    could_link = _similar(F.least("a.n_shared", "b.n_shared"), F.expr("a.n_shingles + b.n_shingles"), threshold)
-    once = F.expr("NOT b.probe OR a.doc_id < b.doc_id")
-    pairs = probes.join(others, F.expr("a.signature = b.signature AND a.component <> b.component") & once & could_link)
-    ends = pairs.selectExpr("a.doc_id AS src", "a.set_id AS src_set", "b.doc_id AS dst", "b.set_id AS dst_set")
-    return ends.distinct()
-
-
-def _verified(candidates: DataFrame, profiles: DataFrame, threshold: Fraction) -> DataFrame:
-    """The (src, dst) of the candidates that link. Shingles of only one document cannot be in an intersection."""
-    for end in ("dst", "src"):
-        sets = profiles.select("doc_id", F.xxhash64("set_digest"), "n_shingles", "shared")
-        candidates = candidates.join(sets.toDF(end, f"{end}_set", f"{end}_size", f"{end}_shared"), [end, f"{end}_set"])
-    common = F.size(F.array_intersect("src_shared", "dst_shared")).cast("bigint")
-    return candidates.where(_similar(common, F.expr("src_size + dst_size"), threshold)).select("src", "dst")
-
-
-def _similar(common: Column, both_sizes: Column, threshold: Fraction) -> Column:
-    return common * threshold.denominator >= (both_sizes - common) * threshold.numerator
+
+    def __init__(self, profiles: DataFrame, threshold: Fraction, n_tasks: int):
+        self.threshold = threshold
+        self.n_tasks = n_tasks
+        details = (F.first(name).alias(name) for name in profiles.drop("doc_id", "set_digest").columns)
+        distinct = profiles.groupBy("set_digest").agg(F.min("doc_id").alias("doc_id"), *details)
+        self.sets = self._store(distinct.withColumn("node", F.monotonically_increasing_id()))
+
+    def components(self) -> DataFrame:
+        """(set_digest, component_id) for every distinct set."""
+        postings = self.sets.selectExpr(
+            "node", "n_shingles", "rarity", "inline(arrays_zip(signatures, reaches)) AS (signature, reach)"
+        )
+        links = self._verified(self._pairs_with_typical(postings))
+        labels = self._labels(links)
+        for step in count(1):
+            quota = PROBE_GROWTH**step
+            postings = self._with_probes(_with_component(postings, labels), quota)
+            if postings.isEmpty():
+                break
+            links = links.union(self._verified(self._pairs_with_probes(postings)))
+            labels = self._labels(links)
+            postings = postings.where(F.col("n_outside") > quota).select("node", "n_shingles", "signature", "reach")
+            if postings.isEmpty():
+                break
+        members = _with_component(self.sets.select("node", "set_digest", "doc_id"), labels)
+        firsts = self._store(members.groupBy("component").agg(F.min("doc_id").alias("component_id")))
+        return members.join(firsts, "component").select("set_digest", "component_id")
+
+    def _pairs_with_typical(self, postings: DataFrame) -> DataFrame:
+        typical = F.min(F.struct("rarity", "node", "n_shingles", "reach")).alias("probe")
+        shared = self._store(postings.groupBy("signature").agg(typical, F.count("*").alias("n")).where("n > 1"))
+        return self._within_reach(postings.join(shared, "signature").where("node <> probe.node"))
+
+    def _with_probes(self, postings: DataFrame, quota: int) -> DataFrame:
+        """The postings of signatures that span components. Up to about `quota` of each are given `partners`.
+
+        Those are the shapes in the signature that a probe could link with. It never meets the others.
+        """
+        unit = f"shiftleft(1L, greatest(length(bin(n_shingles)) - {SHAPE_BITS}, 0))"
+        shape = F.expr(f"struct(n_shingles - n_shingles % {unit} AS n_shingles, reach | {unit} - 1 AS reach)")
+        postings = postings.withColumn("shape", shape)
+        parts = (
+            postings.groupBy("signature", "component")
+            .agg(F.count("*").alias("n"), F.collect_set("shape").alias("shapes"))
+            .selectExpr("signature", "component", "n", "posexplode(shapes) AS (place, shape)")
+        )
+        signatures = parts.groupBy("signature").agg(
+            F.expr("max(struct(n, component)).component AS largest"),
+            F.expr("sum(if(place = 0, n, 0)) - max(n) AS n_outside"),
+            F.collect_set("shape").alias("shapes"),
+        )
+        draw = F.pmod(F.xxhash64("node", F.lit(quota)), F.col("n_outside"))
+        partners = F.filter("shapes", lambda other: self._could_link(F.col("shape"), other))
+        unsettled = postings.join(self._store(signatures.where("n_outside > 0")), "signature")
+        is_probe = F.expr("component <> largest") & (draw < quota)
+        return self._store(unsettled.withColumn("partners", F.when(is_probe, partners)).drop("largest", "shapes"))
+
+    def _pairs_with_probes(self, postings: DataFrame) -> DataFrame:
+        probe = F.struct("node", "component", "n_shingles", "reach").alias("probe")
+        probes = postings.select("signature", F.explode("partners").alias("shape"), probe)
+        met = probes.join(postings.withColumn("partners", F.isnotnull("partners")), ["signature", "shape"])
+        return self._within_reach(met.where("component <> probe.component AND (NOT partners OR node < probe.node)"))
+
+    def _within_reach(self, met: DataFrame) -> DataFrame:
+        possible = met.where(self._could_link(F.col("probe"), F.struct("n_shingles", "reach")))
+        return possible.selectExpr("probe.node AS src", "node AS dst").distinct()
+
+    def _verified(self, candidates: DataFrame) -> DataFrame:
+        """The (src, dst) candidates that link. Only sets that may be among them are shuffled."""
+        pairs = self._store(candidates)
+        wanted = KeyFilter(pairs.select(F.explode(F.array("src", "dst")).alias("node")), ["node"])
+        sets = wanted.candidates(self.sets).select("node", "n_shingles", "shared")
+        for end in ("dst", "src"):
+            pairs = pairs.join(sets.toDF(end, f"{end}_size", f"{end}_shared"), end)
+        common = F.size(F.array_intersect("src_shared", "dst_shared")).cast("bigint")
+        return self._store(pairs.where(self._suffices(common, F.expr("src_size + dst_size"))).select("src", "dst"))
+
+    def _labels(self, links: DataFrame) -> DataFrame:
+        return self._store(connected_components(links.coalesce(links.count() // CHUNK_EDGES + 1)))
+
+    def _could_link(self, a: Column, b: Column) -> Column:
+        return self._suffices(F.least(a["reach"], b["reach"]), a["n_shingles"] + b["n_shingles"])
+
+    def _suffices(self, common: Column, both_sizes: Column) -> Column:
+        return common * self.threshold.denominator >= (both_sizes - common) * self.threshold.numerator
+
+    def _store(self, rows: DataFrame) -> DataFrame:
+        """These tables are far smaller than the texts, so they never need more files than the sketch has shards."""
+        return store(rows.coalesce(self.n_tasks))
+
+
+def _with_component(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    return rows.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))

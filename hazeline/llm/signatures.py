@@ -20,21 +20,24 @@ from hazeline.llm.arrays import mix, ranges, run_starts
 CLASS_FREQUENCIES = (32, 1024)
 
 
-def prefix_signatures(tokens: np.ndarray, frequencies: np.ndarray, threshold: Fraction) -> np.ndarray:
-    """The distinct signatures of one non-empty set, given as ascending 64-bit hashes.
-
-    A token's frequency must be the same in all sets, and 1 only if no other set has the token.
-    Such tokens cannot match, so a set whose prefix has no others gets no signature at all.
+def prefix_signatures(
+    tokens: np.ndarray, frequencies: np.ndarray, threshold: Fraction
+) -> tuple[np.ndarray, np.ndarray]:
+    """The signatures of one set, given as ascending 64-bit hashes, and the reach of each.
+
+    The reach is the most tokens that the set can have in common with another if this signature is
+    the first that they share. A token's frequency must be the same in all sets, and 1 only if no
+    other set has the token. Such tokens cannot match, so a prefix of nothing else has no signature.
     """
     smallest_partner = math.ceil(threshold * len(tokens))
     may_lack = len(tokens) - smallest_partner
-    if np.count_nonzero(frequencies == 1) > may_lack:
-        return np.empty(0, np.uint64)
+    if not len(tokens) or np.count_nonzero(frequencies == 1) > may_lack:
+        return np.empty(0, np.uint64), np.empty(0, np.int64)
     order = np.argsort(frequencies, kind="stable")
     # Two sets meet at the level of the smaller one.
     levels = range(_level(smallest_partner), _level(len(tokens)) + 1)
     found = [_signatures_at(level, tokens[order], frequencies[order], may_lack, threshold) for level in levels]
-    return np.unique(np.concatenate(found))
+    return tuple(map(np.concatenate, zip(*found, strict=True)))
 
 
 def _level(size: int) -> int:
@@ -56,7 +59,7 @@ def _cells_per_class(level: int, threshold: Fraction) -> int:
 
 def _signatures_at(
     level: int, tokens: np.ndarray, frequencies: np.ndarray, may_lack: int, threshold: Fraction
-) -> np.ndarray:
+) -> tuple[np.ndarray, np.ndarray]:
     n_cells = _cells_per_class(level, threshold)
     classes = 1 + np.searchsorted(CLASS_FREQUENCIES, frequencies, "right") * (n_cells > 0)
     cells = classes * max(n_cells, 1) + (tokens % max(n_cells, 1)).astype(np.int64)
@@ -67,17 +70,18 @@ def _signatures_at(
     # From its k-th token on, each token of a cell has to be removed to leave the cell without a signature.
     counts = np.empty(len(tokens), bool)
     counts[by_cell] = rank_in_cell >= classes[by_cell] - 1
-    in_prefix = by_cell <= np.flatnonzero(counts)[may_lack]
+    lacking = (np.cumsum(counts) - counts)[by_cell]
 
     values, classes = mix(tokens[by_cell] + level), classes[by_cell]
-    member = np.flatnonzero(in_prefix & (frequencies[by_cell] > 1))
-    combined, signatures = values[member], []
+    member = np.flatnonzero((lacking <= may_lack) & (frequencies[by_cell] > 1))
+    combined, reach = values[member], len(tokens) - lacking[member]
+    signatures, reaches = [], []
     for size in range(1, len(CLASS_FREQUENCIES) + 2):
         complete = classes[member] == size
         signatures.append(combined[complete])
+        reaches.append(reach[complete])
         # Each incomplete combination grows by every earlier token of its cell.
-        member, combined = member[~complete], combined[~complete]
-        n_earlier = rank_in_cell[member]
+        n_earlier = np.where(complete, 0, rank_in_cell[member])
         member = ranges(member - n_earlier, n_earlier)
-        combined = np.repeat(combined, n_earlier) + values[member]
-    return np.concatenate(signatures)
+        combined, reach = np.repeat(combined, n_earlier) + values[member], np.repeat(reach, n_earlier)
+    return np.concatenate(signatures), np.concatenate(reaches)
