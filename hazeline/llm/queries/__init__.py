@@ -67,9 +67,9 @@ def sentencepiece_round_trip(spark: SparkSession, tables: str) -> DataFrame:
 
 def balanced_shards(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's place in 40 shards of nearly equal bytes that keep equal texts together."""
-    size = (F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + RECORD_OVERHEAD_BYTES).alias("size")
-    text_crc32 = F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32")
-    content = F.unhex(F.sha2("text", 256)).alias("content")
+    text = F.coalesce("text", F.lit(""))
+    size = (F.octet_length(text).cast("bigint") + RECORD_OVERHEAD_BYTES).alias("size")
+    text_crc32, content = F.crc32(text).alias("text_crc32"), F.unhex(F.sha2(text, 256)).alias("content")
     docs = store(read_corpus(spark, tables).select("doc_id", size, text_crc32, content))
     placed = sharding.assign_shards(docs.drop("content"), links_to_first(docs, "content"), N_SHARDS)
     law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
