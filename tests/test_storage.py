@@ -77,7 +77,8 @@ def test_a_deletion_outlives_the_merging_of_recent_parts(spark, output, monkeypa
     for number in range(1, 7):
         with folder.new_version() as version:
             if number not in (2, 3):
-                table.write(version, frame(spark, f"{PAIRS}, deleted boolean", [("ab"[number % 2], number, number == 5)]))
+                change = ("ab"[number % 2], number, number == 5)
+                table.write(version, frame(spark, f"{PAIRS}, deleted boolean", [change]))
     assert rows(table.read()) == [("a", 6)]
     assert sorted(rows(table.as_of(4).read())) == [("a", 4), ("b", 1)]
 
