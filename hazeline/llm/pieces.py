@@ -1,13 +1,16 @@
 """SentencePiece encoding and decoding, a whole batch of texts at a time.
 
-The distinct words of a batch are concatenated and indexed by a suffix array. A binary search for
-every piece gives all its occurrences, and relaxing those edges in the order of their positions
-gives the encoding (see `lattice`). The ids are those that the SentencePiece library gives.
+Texts are cut into words wherever no piece can span. The distinct words of a batch are concatenated
+and indexed by a suffix array. A binary search for every piece gives all its occurrences, and relaxing
+those edges in the order of their positions gives the encoding (see `lattice`). The ids are those that
+the SentencePiece library gives, except where two unigram paths tie within its single precision.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -60,7 +63,7 @@ class PieceTokenizer:
         self._scores[self._unknown] = self._scores[list(pieces.values())].min() - 10
         usable = self._merges.reachable if self._merges else set(pieces.values())
         self._matcher = PieceMatcher({piece.encode(): i for piece, i in pieces.items() if i in usable}, self._unknown)
-        self._splits_at_spaces = not any(" " in piece.lstrip(" ") for piece in pieces)
+        self._parts_words = _never_adjacent(pieces)
         self._adds_space = normalizer.add_dummy_prefix
         self._squeezes_spaces = normalizer.remove_extra_whitespaces
         self._normalizing_model = model_bytes if normalizer.precompiled_charsmap or self._squeezes_spaces else None
@@ -91,8 +94,12 @@ class PieceTokenizer:
         words, word_offsets = self._split(_with_plain_spaces(binary if verbatim else self._normalize(binary)))
         encoded = words.dictionary_encode()
         by_word = self._encode_words(encoded.dictionary).take(encoded.indices)
-        offsets = by_word.offsets.take(word_offsets).cast(pa.int32())
-        return pa.ListArray.from_arrays(offsets, by_word.values, mask=texts.is_null())
+        ids, offsets = by_word.values.to_numpy(), by_word.offsets.to_numpy()[word_offsets]
+        if not self.spells_any_character:
+            # A run of unknown characters is one token.
+            repeats = np.setdiff1d(np.flatnonzero((ids == self._unknown) & ~run_starts(ids)), offsets)
+            ids, offsets = np.delete(ids, repeats), offsets - np.searchsorted(repeats, offsets)
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids, mask=texts.is_null())
 
     def decode(self, token_ids: pa.ListArray, verbatim: bool = False) -> pa.Array:
         """The text of each list of ids. Control ids and nulls have none; an id beyond the vocabulary is unknown."""
@@ -120,9 +127,7 @@ class PieceTokenizer:
         """Cut the texts where no piece can span. Gives the words, and the offsets between the texts' words."""
         data, offsets = flat_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        if self._splits_at_spaces:
-            space = data == ord(" ")
-            is_cut[1:-1] = space[1:] > space[:-1]
+        is_cut[1:-1] = self._parts_words[data[:-1].astype(np.uint16) << 8 | data[1:]]
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         return binary_array(data, cuts), np.searchsorted(cuts, offsets)
@@ -140,12 +145,10 @@ class PieceTokenizer:
         return pa.concat_arrays(encoded)
 
     def _spell_unknown(self, path: Edges, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The position and id of each token. Unknown characters become their bytes, or else one id for a run."""
-        unknown = path.piece == self._unknown
+        """The position and id of each token. Unknown characters become their bytes if the model has them."""
         if not self.spells_any_character:
-            kept = ~unknown | run_starts(unknown) | (path.start != np.roll(path.end, 1))
-            return path.start[kept], path.piece[kept]
-        n_tokens = np.where(unknown, path.end - path.start, 1)
+            return path.start, path.piece
+        n_tokens = np.where(path.piece == self._unknown, path.end - path.start, 1)
         starts, ids = ranges(path.start, n_tokens), np.repeat(path.piece, n_tokens)
         return starts, np.where(ids == self._unknown, self._byte_ids[text[starts]], ids)
 
@@ -172,6 +175,15 @@ def decode_documents(encoded: DataFrame, tokenizer: PieceTokenizer) -> DataFrame
     return derive(encoded, "token_ids", lambda ids: {"decoded": tokenizer.decode(ids)}, "decoded string")
 
 
+def _never_adjacent(pieces: Iterable[str]) -> np.ndarray:
+    """For every two bytes, as one 16-bit number, whether no piece and no character has them side by side."""
+    apart = np.ones((256, 256), bool)
+    apart[:, 0x80:0xC0] = False
+    for pair in {pair for piece in pieces for pair in pairwise(piece.encode())}:
+        apart[pair] = False
+    return apart.ravel()
+
+
 def _with_plain_spaces(texts: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
     """Pieces are matched with a one-byte space in place of the three-byte mark."""
     mark = SPACE_MARK.encode()
