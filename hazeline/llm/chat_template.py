@@ -18,7 +18,7 @@ _ESCAPE = re.compile(r"&#([0-9]+);")
 
 
 def escape(text: str) -> str:
-    """Write the first character of each control string as a numeric character reference: `&#60;/s>`."""
+    """Write the first character of each control string by its number, as in `&#60;/s>`."""
     return _CONTROL.sub(lambda found: f"&#{ord(found[0])};", text)
 
 

@@ -10,6 +10,10 @@ cut into shards by key, while the documents are dealt into buckets of a few mega
 3. A second pass over the buckets reads the estimates beside the documents.
 
 The texts are shuffled once. A key that occurs everywhere costs its shard one entry per bucket.
+
+Every bucket writes to every shard, so the rows get shorter as the corpus grows. Beyond about a
+terabyte, raise `bucket_bytes` with the square root of its size, to 128 MB at 100 TB. A task needs
+about 30 times a bucket's size in memory.
 """
 
 from __future__ import annotations

@@ -67,12 +67,14 @@ def similarity_components(
     return linked.union(profiles.where(~may_link).select("doc_id", "n_shingles", "doc_id"))
 
 
-def drop_near_copies(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+def drop_near_copies(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, bucket_bytes: int = BUCKET_BYTES
+) -> DataFrame:
     """Keep, with all its columns, the document with the smallest `doc_id` of each of `similarity_components`.
 
     Of rows that repeat a `doc_id`, the one with the first text stays. Rows without a `doc_id` all stay.
     """
-    components = similarity_components(docs, shingle_words, threshold)
+    components = similarity_components(docs, shingle_words, threshold, bucket_bytes)
     copies = components.where("doc_id <> component_id").select("doc_id")
     rows = docs.select("doc_id", "text", F.struct(*other_columns(docs, "text")).alias("carried"))
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("text")))

@@ -131,7 +131,8 @@ def _revisits(index: DataFrame, min_bytes: int) -> DataFrame:
     original = F.max(F.struct("page_id", "url", "capture")).alias("original")
     originals = store(candidates.groupBy("content").agg(original, F.count("*").alias("n")).where("n > 1"))
     revisits = candidates.join(originals, "content").where("capture <> original.capture")
-    return revisits.select("capture", "original").distinct()
+    # With the true size at hand, Spark leaves the payloads where they are if the revisits are few.
+    return store(revisits.select("capture", "original").distinct())
 
 
 def _train_dictionary(captures: DataFrame, n_captures: int, date: str) -> bytes:
