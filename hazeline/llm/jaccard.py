@@ -31,116 +31,65 @@ _PROFILES = (
     "doc_id bigint, n_shingles bigint, set_digest binary, rarity double, shared array<bigint>, "
     "signatures array<bigint>, reaches array<bigint>"
 )
+_MAY_LINK = "set_digest IS NOT NULL AND doc_id IS NOT NULL"
 
 
-def similarity_components(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, bucket_bytes: int = BUCKET_BYTES
-) -> DataFrame:
-    """One (doc_id, n_shingles, component_id) row per document: the smallest `doc_id` that links lead to.
+class JaccardJoin:
+    """The links between documents whose sets of shingles have a Jaccard similarity of at least `threshold`.
 
     A document's set is its distinct runs of `shingle_words` words, with A to Z in lower case; a
-    shorter text is one shingle. Two documents link if the Jaccard similarity of their sets is at
-    least `threshold`, in exact arithmetic on 64-bit shingle hashes.
+    shorter text is one shingle. Similarity is decided in exact arithmetic on 64-bit shingle hashes.
 
-    Shingles are counted over the whole corpus, documents that share a prefix signature (see
-    `signatures`) are candidates, and candidates are verified on their whole sets. A pair is skipped
-    only when other links already connect it, so a large family of near copies costs about one
-    comparison per member and the components are still those of all links.
+    Creating the join counts all shingles and gives each set its prefix signatures (see `signatures`).
+    Equal sets go on as one. A posting is a set under one of its signatures; postings of one
+    signature are candidates, and candidates are verified on their whole sets.
 
-    A null or blank text has no shingles and is its own component. Rows that repeat a `doc_id` are
-    each judged by their own text. A null `doc_id` links to nothing and has a null component.
-    Other columns are ignored, and an empty table gives no rows.
+    A null or blank text has no shingles and links to nothing, and neither does a row without a
+    `doc_id`. Rows that repeat a `doc_id` are each judged by their own text. Other columns are
+    ignored, and an empty table gives no rows.
     """
-    if shingle_words < 1 or not 0 < threshold <= 1:
-        raise ValueError("shingles have at least one word, and the threshold lies above 0 and at most at 1")
-    ratio = Fraction(threshold).limit_denominator(1_000_000)
-    corpus = BucketedCorpus(docs.select(F.col("doc_id").cast("bigint"), "text").toDF("doc_id", "text"), bucket_bytes)
-    estimates = corpus.estimates(lambda bucket: np.concatenate(_shingle_sets(bucket["text"], shingle_words)))
-    profile = partial(
-        _profile, shingle_words=shingle_words, threshold=ratio, n_shards=corpus.n_shards, schema=arrow_schema(_PROFILES)
-    )
-    profiles = store(corpus.with_answers(estimates, profile, _PROFILES))
-
-    may_link = F.isnotnull("set_digest") & F.isnotnull("doc_id")
-    components = _Linker(profiles.where(may_link), ratio, corpus.n_shards).components()
-    linked = profiles.where(may_link).join(components, "set_digest").select("doc_id", "n_shingles", "component_id")
-    return linked.union(profiles.where(~may_link).select("doc_id", "n_shingles", "doc_id"))
-
-
-def drop_near_copies(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, bucket_bytes: int = BUCKET_BYTES
-) -> DataFrame:
-    """Keep, with all its columns, the document with the smallest `doc_id` of each of `similarity_components`.
-
-    Of rows that repeat a `doc_id`, the one with the first text stays. Rows without a `doc_id` all stay.
-    """
-    components = similarity_components(docs, shingle_words, threshold, bucket_bytes)
-    copies = components.where("doc_id <> component_id").select("doc_id")
-    rows = docs.select("doc_id", "text", F.struct(*other_columns(docs, "text")).alias("carried"))
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("text")))
-    firsts = rows.where("doc_id IS NOT NULL").join(copies, "doc_id", "left_anti").withColumn("place", place)
-    return docs.where("doc_id IS NULL").unionByName(firsts.where("place = 1").select("carried.*", "text"))
 
+    def __init__(
+        self, docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, bucket_bytes: int = BUCKET_BYTES
+    ):
+        if shingle_words < 1 or not 0 < threshold <= 1:
+            raise ValueError("shingles have at least one word, and the threshold lies above 0 and at most at 1")
+        ratio, schema = Fraction(threshold).limit_denominator(1_000_000), arrow_schema(_PROFILES)
+        corpus = BucketedCorpus(docs.selectExpr("bigint(doc_id) AS doc_id", "text AS text"), bucket_bytes)
+        estimates = corpus.estimates(lambda bucket: np.concatenate(_shingle_sets(bucket["text"], shingle_words)))
+        profile = partial(
+            _profile, shingle_words=shingle_words, threshold=ratio, n_shards=corpus.n_shards, schema=schema
+        )
+        self._threshold, self._n_files = ratio, corpus.n_shards
+        self._profiles = store(corpus.with_answers(estimates, profile, _PROFILES))
+        details = (F.first(name).alias(name) for name in self._profiles.drop("doc_id", "set_digest").columns)
+        distinct = self._profiles.where(_MAY_LINK).groupBy("set_digest").agg(F.min("doc_id").alias("doc_id"), *details)
+        self._sets = self._store(distinct.withColumn("node", F.monotonically_increasing_id()))
+
+    def representatives(self) -> DataFrame:
+        """(doc_id, n_shingles, representative) for every document: the smallest `doc_id` with the same set."""
+        return self._per_document(self._sets.selectExpr("set_digest", "doc_id AS representative"))
+
+    def pairs(self) -> DataFrame:
+        """(doc_a, doc_b, similarity) for every link between two `representatives`, the smaller id first."""
+        alone = self._postings().withColumn("component", F.col("node"))
+        links = self._verified(self._pairs_with_probes(self._with_probes(alone, quota=1 << 62)))
+        for end in ("src", "dst"):
+            links = links.join(self._sets.selectExpr(f"node AS {end}", f"doc_id AS {end}_id"), end)
+        return links.selectExpr("least(src_id, dst_id) AS doc_a", "greatest(src_id, dst_id) AS doc_b", "similarity")
 
-def _shingle_sets(texts: pa.ChunkedArray, shingle_words: int) -> list[np.ndarray]:
-    """Each text's distinct shingle hashes, ascending."""
-    words = Words(pc.ascii_lower(texts))
-    word_hashes = words.hashes()
-    shingles = window_hashes(word_hashes, shingle_words)
-    sets = []
-    for first, n_words in zip(words.offsets[:-1].tolist(), words.counts.tolist(), strict=True):
-        if n_words < shingle_words:
-            sets.append(window_hashes(word_hashes[first : first + n_words], n_words))
-        else:
-            own = np.sort(shingles[first : first + n_words - shingle_words + 1])
-            sets.append(own[run_starts(own)])
-    return sets
-
-
-def _profile(
-    docs: pa.Table, estimates: pa.Table, shingle_words: int, threshold: Fraction, n_shards: int, schema: pa.Schema
-) -> pa.Table:
-    """What the join needs of each document. Of one without signatures, which has no link, that is only its size."""
-    sets = _shingle_sets(docs["text"], shingle_words)
-    bounds = offsets_of([len(tokens) for tokens in sets])[1:-1]
-    frequencies = np.split(read_estimates(np.concatenate(sets), estimates, n_shards), bounds)
-    profiles = []
-    for doc_id, tokens, frequency in zip(docs["doc_id"].to_pylist(), sets, frequencies, strict=True):
-        profiles.append({"doc_id": doc_id, "n_shingles": len(tokens)})
-        signatures, reaches = prefix_signatures(tokens, frequency, threshold)
-        if len(signatures):
-            profiles[-1] |= {
-                "set_digest": blake2b(tokens.tobytes(), digest_size=16).digest(),
-                "rarity": np.mean(1 / frequency),
-                # Shingles of only one document cannot be in an intersection.
-                "shared": tokens[frequency > 1].view(np.int64),
-                "signatures": signatures.view(np.int64),
-                "reaches": reaches,
-            }
-    return pa.Table.from_pylist(profiles, schema)
-
-
-class _Linker:
-    """Finds the components of some profiles without comparing all the members of a signature with each other.
-
-    Equal sets go on as one. A posting is a set under one of its signatures. Each posting is first
-    compared with the most typical set of its signature, which links most of a family. After that, a
-    signature matters only while it spans components, and only its postings outside the largest of
-    them are probes. A pass takes a bounded number of those, since its links often spare the rest.
-    """
+    def components(self) -> DataFrame:
+        """(doc_id, n_shingles, component_id) for every document: the smallest `doc_id` that links lead to.
 
-    def __init__(self, profiles: DataFrame, threshold: Fraction, n_tasks: int):
-        self.threshold = threshold
-        self.n_tasks = n_tasks
-        details = (F.first(name).alias(name) for name in profiles.drop("doc_id", "set_digest").columns)
-        distinct = profiles.groupBy("set_digest").agg(F.min("doc_id").alias("doc_id"), *details)
-        self.sets = self._store(distinct.withColumn("node", F.monotonically_increasing_id()))
+        A pair is skipped only when other links already connect it, so these are the components of
+        all `pairs`, while a large family of near copies costs about one comparison per member.
 
-    def components(self) -> DataFrame:
-        """(set_digest, component_id) for every distinct set."""
-        postings = self.sets.selectExpr(
-            "node", "n_shingles", "rarity", "inline(arrays_zip(signatures, reaches)) AS (signature, reach)"
-        )
+        Each posting is first compared with the most typical set of its signature. After that, a
+        signature matters only while it spans components, and only its postings outside the largest
+        of them are probes. A pass takes a bounded number of those, since its links often spare the
+        rest, and passes go on until none is left.
+        """
+        postings = self._postings()
         links = self._verified(self._pairs_with_typical(postings))
         labels = self._labels(links)
         for step in count(1):
@@ -153,9 +102,19 @@ class _Linker:
             postings = postings.where(F.col("n_outside") > quota).select("node", "n_shingles", "signature", "reach")
             if postings.isEmpty():
                 break
-        members = _with_component(self.sets.select("node", "set_digest", "doc_id"), labels)
+        members = _with_component(self._sets.select("node", "set_digest", "doc_id"), labels)
         firsts = self._store(members.groupBy("component").agg(F.min("doc_id").alias("component_id")))
-        return members.join(firsts, "component").select("set_digest", "component_id")
+        return self._per_document(members.join(firsts, "component").select("set_digest", "component_id"))
+
+    def _per_document(self, per_set: DataFrame) -> DataFrame:
+        """Give each document its set's id from (set_digest, id) rows. One that cannot link keeps its own."""
+        sizes = self._profiles.select("set_digest", "doc_id", "n_shingles")
+        linked = sizes.where(_MAY_LINK).join(per_set, "set_digest").drop("set_digest")
+        return linked.union(sizes.where(f"NOT ({_MAY_LINK})").select("doc_id", "n_shingles", "doc_id"))
+
+    def _postings(self) -> DataFrame:
+        each = "inline(arrays_zip(signatures, reaches)) AS (signature, reach)"
+        return self._sets.selectExpr("node", "n_shingles", "rarity", each)
 
     def _pairs_with_typical(self, postings: DataFrame) -> DataFrame:
         typical = F.min(F.struct("rarity", "node", "n_shingles", "reach")).alias("probe")
@@ -189,22 +148,24 @@ class _Linker:
     def _pairs_with_probes(self, postings: DataFrame) -> DataFrame:
         probe = F.struct("node", "component", "n_shingles", "reach").alias("probe")
         probes = postings.select("signature", F.explode("partners").alias("shape"), probe)
-        met = probes.join(postings.withColumn("partners", F.isnotnull("partners")), ["signature", "shape"])
-        return self._within_reach(met.where("component <> probe.component AND (NOT partners OR node < probe.node)"))
+        met = probes.join(postings.withColumn("probes_too", F.isnotnull("partners")), ["signature", "shape"])
+        return self._within_reach(met.where("component <> probe.component AND (NOT probes_too OR probe.node < node)"))
 
     def _within_reach(self, met: DataFrame) -> DataFrame:
         possible = met.where(self._could_link(F.col("probe"), F.struct("n_shingles", "reach")))
         return possible.selectExpr("probe.node AS src", "node AS dst").distinct()
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
-        """The (src, dst) candidates that link. Only sets that may be among them are shuffled."""
+        """The (src, dst) candidates that link, with their `similarity`. Hardly any other set is shuffled."""
         pairs = self._store(candidates)
         wanted = KeyFilter(pairs.select(F.explode(F.array("src", "dst")).alias("node")), ["node"])
-        sets = wanted.candidates(self.sets).select("node", "n_shingles", "shared")
+        sets = wanted.candidates(self._sets).select("node", "n_shingles", "shared")
         for end in ("dst", "src"):
             pairs = pairs.join(sets.toDF(end, f"{end}_size", f"{end}_shared"), end)
-        common = F.size(F.array_intersect("src_shared", "dst_shared")).cast("bigint")
-        return self._store(pairs.where(self._suffices(common, F.expr("src_size + dst_size"))).select("src", "dst"))
+        common = "bigint(size(array_intersect(src_shared, dst_shared))) AS common"
+        measured = pairs.selectExpr("src", "dst", common, "src_size + dst_size AS sizes")
+        links = measured.where(self._suffices(F.col("common"), F.col("sizes")))
+        return self._store(links.selectExpr("src", "dst", "common / (sizes - common) AS similarity"))
 
     def _labels(self, links: DataFrame) -> DataFrame:
         return self._store(connected_components(links.coalesce(links.count() // CHUNK_EDGES + 1)))
@@ -213,11 +174,64 @@ class _Linker:
         return self._suffices(F.least(a["reach"], b["reach"]), a["n_shingles"] + b["n_shingles"])
 
     def _suffices(self, common: Column, both_sizes: Column) -> Column:
-        return common * self.threshold.denominator >= (both_sizes - common) * self.threshold.numerator
+        return common * self._threshold.denominator >= (both_sizes - common) * self._threshold.numerator
 
     def _store(self, rows: DataFrame) -> DataFrame:
         """These tables are far smaller than the texts, so they never need more files than the sketch has shards."""
-        return store(rows.coalesce(self.n_tasks))
+        return store(rows.coalesce(self._n_files))
+
+
+def drop_near_copies(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, bucket_bytes: int = BUCKET_BYTES
+) -> DataFrame:
+    """Keep, with all its columns, the document with the smallest `doc_id` of each component of a `JaccardJoin`.
+
+    Of rows that repeat a `doc_id`, the one with the first text stays. Rows without a `doc_id` all stay.
+    """
+    components = JaccardJoin(docs, shingle_words, threshold, bucket_bytes).components()
+    copies = components.where("doc_id <> component_id").select("doc_id")
+    rows = docs.select("doc_id", "text", F.struct(*other_columns(docs, "text")).alias("carried"))
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("text")))
+    firsts = rows.where("doc_id IS NOT NULL").join(copies, "doc_id", "left_anti").withColumn("place", place)
+    return docs.where("doc_id IS NULL").unionByName(firsts.where("place = 1").select("carried.*", "text"))
+
+
+def _shingle_sets(texts: pa.ChunkedArray, shingle_words: int) -> list[np.ndarray]:
+    """Each text's distinct shingle hashes, ascending."""
+    words = Words(pc.ascii_lower(texts))
+    word_hashes = words.hashes()
+    shingles = window_hashes(word_hashes, shingle_words)
+    sets = []
+    for first, n_words in zip(words.offsets[:-1].tolist(), words.counts.tolist(), strict=True):
+        if n_words < shingle_words:
+            sets.append(window_hashes(word_hashes[first : first + n_words], n_words))
+        else:
+            own = np.sort(shingles[first : first + n_words - shingle_words + 1])
+            sets.append(own[run_starts(own)])
+    return sets
+
+
+def _profile(
+    docs: pa.Table, estimates: pa.Table, shingle_words: int, threshold: Fraction, n_shards: int, schema: pa.Schema
+) -> pa.Table:
+    """What the join needs of each document. Of one without signatures, which has no link, that is only its size."""
+    sets = _shingle_sets(docs["text"], shingle_words)
+    bounds = offsets_of([len(tokens) for tokens in sets])[1:-1]
+    frequencies = np.split(read_estimates(np.concatenate(sets), estimates, n_shards), bounds)
+    profiles = []
+    for doc_id, tokens, frequency in zip(docs["doc_id"].to_pylist(), sets, frequencies, strict=True):
+        profiles.append({"doc_id": doc_id, "n_shingles": len(tokens)})
+        signatures, reaches = prefix_signatures(tokens, frequency, threshold)
+        if len(signatures):
+            profiles[-1] |= {
+                "set_digest": blake2b(tokens.tobytes(), digest_size=16).digest(),
+                "rarity": np.mean(1 / frequency),
+                # Shingles of only one document cannot be in an intersection.
+                "shared": tokens[frequency > 1].view(np.int64),
+                "signatures": signatures.view(np.int64),
+                "reaches": reaches,
+            }
+    return pa.Table.from_pylist(profiles, schema)
 
 
 def _with_component(rows: DataFrame, labels: DataFrame) -> DataFrame:

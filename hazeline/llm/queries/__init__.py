@@ -91,7 +91,7 @@ def warc_round_trip(spark: SparkSession, tables: str) -> DataFrame:
 
 def jaccard_components(spark: SparkSession, tables: str) -> DataFrame:
     """The groups of documents that a Jaccard similarity of 0.85 or more on 4-word shingles connects."""
-    return jaccard.similarity_components(read_corpus(spark, tables), shingle_words=4, threshold=0.85)
+    return jaccard.JaccardJoin(read_corpus(spark, tables), shingle_words=4, threshold=0.85).components()
 
 
 def substring_dedup(spark: SparkSession, tables: str) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 
 from hazeline.llm import jaccard, signatures
 from hazeline.llm.arrays import mix
-from hazeline.llm.jaccard import drop_near_copies, similarity_components
+from hazeline.llm.jaccard import JaccardJoin, drop_near_copies
 from hazeline.llm.signatures import prefix_signatures
 from tests.llm.support import (
     ODD_TEXTS,
@@ -26,15 +26,19 @@ from tests.support import bag, rows
 LOWER_ASCII = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
-def by_brute_force(texts: list[str | None], width: int, percent: int) -> list[tuple]:
+def by_brute_force(texts: list[str | None], width: int, percent: int) -> tuple[list[tuple], list[tuple], list[tuple]]:
+    """The expected representatives, pairs and components."""
     sequences = [words_of((text or "").translate(LOWER_ASCII)) for text in texts]
     sets = [{tuple(own[at : at + width]) for at in range(max(len(own) - width + 1, bool(own)))} for own in sequences]
-    component = list(range(len(texts)))
-    for a, b in combinations(range(len(texts)), 2):
+    first = [sets.index(own) if own else doc_id for doc_id, own in enumerate(sets)]
+    pairs, component = [], list(first)
+    for a, b in combinations(sorted(set(first)), 2):
         if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
+            pairs.append((a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])))
             low, high = sorted((component[a], component[b]))
             component = [low if label == high else label for label in component]
-    return [(doc_id, len(sets[doc_id]), component[doc_id]) for doc_id in range(len(texts))]
+    representatives, components = ([(n, len(sets[n]), ids[n]) for n in range(len(texts))] for ids in (first, component))
+    return representatives, pairs, components
 
 
 def edited(rng: random.Random, words: list[str], n_edits: int) -> list[str]:
@@ -72,7 +76,7 @@ def test_frequent_tokens_are_combined_without_multiplying_the_signatures():
 
 
 @pytest.mark.parametrize(("width", "percent"), [(4, 85), (1, 60)])
-def test_components_equal_brute_force(spark, monkeypatch, width, percent):
+def test_pairs_and_components_equal_brute_force(spark, monkeypatch, width, percent):
     monkeypatch.setattr(signatures, "CLASS_FREQUENCIES", (4, 12))
     monkeypatch.setattr(jaccard, "PROBE_GROWTH", 8)
     rng = random.Random(width)
@@ -83,21 +87,22 @@ def test_components_equal_brute_force(spark, monkeypatch, width, percent):
             family.append(edited(rng, rng.choice(family), rng.randint(0, 1 + n_words // (10 * width))))
         texts += map(" ".join, family)
     rng.shuffle(texts)
-    found = similarity_components(documents(spark, enumerate(texts)), width, percent / 100, bucket_bytes=4000)
-    assert sorted(rows(found)) == by_brute_force(texts, width, percent)
+    join = JaccardJoin(documents(spark, enumerate(texts)), width, percent / 100, bucket_bytes=4000)
+    found = join.representatives(), join.pairs(), join.components()
+    assert tuple(sorted(rows(each)) for each in found) == by_brute_force(texts, width, percent)
 
 
 def test_a_large_family_costs_about_one_comparison_per_member(spark, monkeypatch):
     rng, n_compared = random.Random(2), []
-    base, verify = random_words(rng, 300), jaccard._Linker._verified
+    base, verify = random_words(rng, 300), JaccardJoin._verified
 
     def counting(linker, candidates):
         n_compared.append(candidates.count())
         return verify(linker, candidates)
 
-    monkeypatch.setattr(jaccard._Linker, "_verified", counting)
+    monkeypatch.setattr(JaccardJoin, "_verified", counting)
     texts = [" ".join([*base[: n % 300], f"own{n}", *base[n % 300 :]]) for n in range(1000)] + [" ".join(base)] * 1000
-    found = similarity_components(documents(spark, enumerate(texts)))
+    found = JaccardJoin(documents(spark, enumerate(texts))).components()
     assert bag(found.select("component_id")) == {(0,): 2000}
     assert sum(n_compared) <= 1000
 
@@ -106,7 +111,7 @@ def test_the_threshold_is_inclusive_and_odd_ids_have_a_result(spark):
     words = [f"w{n}" for n in range(200)]
     content = list(enumerate(map(" ".join, [words[:100], words[:85], words[100:], words[116:]]), 1))
     content += [(5, "x"), (5, "x"), (None, "x"), (6, "y"), (7, "y"), (7, "z"), (8, "z")]
-    found = similarity_components(with_extra_columns(documents(spark, content), "component_id"), 1, 0.85)
+    found = JaccardJoin(with_extra_columns(documents(spark, content), "component_id"), 1, 0.85).components()
     expected = [(1, 100, 1), (2, 85, 1), (3, 100, 3), (4, 84, 4), (5, 1, 5), (5, 1, 5), (None, 1, None)]
     assert bag(found) == bag([*expected, (6, 1, 6), (7, 1, 6), (7, 1, 7), (8, 1, 7)])
 
@@ -121,4 +126,4 @@ def test_one_document_of_each_group_stays(spark):
 
 
 def test_an_empty_table_gives_no_rows(spark):
-    assert rows(similarity_components(documents(spark, []))) == []
+    assert rows(JaccardJoin(documents(spark, [])).components()) == []
