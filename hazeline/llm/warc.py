@@ -80,6 +80,9 @@ def write_archives(
     index = store(captures.select("capture", "page_id", "url", "content", F.octet_length("payload").alias("size")))
     dictionary = _train_dictionary(captures, index.count(), date)
     records = captures.drop("content").join(_revisits(index, min_revisit_bytes), "capture", "left")
+    if not index.groupBy("capture").count().where("count > 1").isEmpty():
+        # Repeated rows have to meet to be given record ids of their own.
+        records = records.repartition("capture")
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = chain.from_iterable(part.to_pylist() for part in sliced(batches, "payload"))
