@@ -68,19 +68,18 @@ def delete(whole: Column | str, removed: Column | str) -> Column:
 def likeness(one: Column | str, other: Column | str) -> Column:
     """From 0 to 1, about the share of their text that two fingerprints have in common paragraphs.
 
-    Equal fingerprints give exactly 1. Otherwise this is the cosine of the signed lanes, with a
-    standard error of at most 0.07 while no lane has wrapped around, which takes tens of megabytes
-    of text or a paragraph that is repeated thousands of times.
+    Equal fingerprints give exactly 1. Otherwise this is the Dice coefficient of the signed lanes,
+    with a standard error of at most 0.07 while no lane has wrapped around, which takes tens of
+    megabytes of text or a paragraph that is repeated thousands of times.
     """
 
-    def cosine(a: pa.Array, b: pa.Array) -> pa.Array:
+    def dice(a: pa.Array, b: pa.Array) -> pa.Array:
         a, b = _to_lanes(a), _to_lanes(b)
         x, y = (lanes[:, UNIFORM_LANES:].view("<i2").astype(np.float64) for lanes in (a, b))
-        norms = np.sqrt(np.einsum("ij,ij->i", x, x) * np.einsum("ij,ij->i", y, y))
-        estimate = np.clip(np.einsum("ij,ij->i", x, y) / np.maximum(norms, 1), 0, 1)
+        estimate = np.clip(2 * np.vecdot(x, y) / np.maximum(np.vecdot(x, x) + np.vecdot(y, y), 1), 0, 1)
         return pa.array(np.where((a == b).all(axis=1), 1.0, estimate))
 
-    return F.arrow_udf(cosine, "double")(one, other)
+    return F.arrow_udf(dice, "double")(one, other)
 
 
 def _sum_paragraphs(texts: pa.Array, separator: bytes) -> np.ndarray:
