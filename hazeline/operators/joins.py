@@ -38,10 +38,6 @@ class KeyFilter:
         """The rows that may have a wanted key. Their key columns must be of the same types as the batch's."""
         return rows.join(self._words, self._is_set, "left_semi")
 
-    def others(self, rows: DataFrame) -> DataFrame:
-        """The rows that are not candidates."""
-        return rows.join(self._words, self._is_set, "left_anti")
-
 
 class CountyFilter:
     """Picks a batch's counties out of a table that is stored in the order of its `bucket`, a `county_bucket`.

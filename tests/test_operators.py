@@ -54,7 +54,6 @@ def test_key_filter_keeps_every_wanted_row_and_hardly_any_other(spark):
     wanted = joins.KeyFilter(spark.range(0, 100_000, 100), ["id"])
     candidates = {row.id for row in wanted.candidates(spark.range(100_000)).collect()}
     assert set(range(0, 100_000, 100)) <= candidates and len(candidates) < 1020
-    assert wanted.others(spark.range(100_000)).count() == 100_000 - len(candidates)
 
 
 def test_anti_join_stays_exact_when_the_filter_overflows(spark, monkeypatch):
