@@ -64,6 +64,9 @@ def test_anti_join_stays_exact_when_the_filter_overflows(spark, monkeypatch):
 
 
 def test_spark_can_split_a_busy_key_of_the_anti_join(spark, capsys):
+    spark = spark.newSession()
+    # Among only eight partitions, a third of the rows is not yet what Spark counts as skewed.
+    spark.conf.set("spark.sql.shuffle.partitions", "32")
     large = spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
     small = materialize(spark.range(10).toDF("key"))
     as_if_large = {

@@ -73,7 +73,7 @@ def test_filters_and_columns_reach_the_scan(spark, small_tables):
     ["state_county_rankings", "top_words_by_source", "stratified_reading_sample", "watchlist_top_yearly_changes"],
 )
 def test_top_lists_are_cut_before_their_shuffle(spark, small_tables, name):
-    assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial"(QUERIES[name](spark, small_tables)))
+    assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan_text(QUERIES[name](spark, small_tables)))
 
 
 def test_lines_and_exports_are_parsed_once(spark, small_tables):
