@@ -31,7 +31,7 @@ STANDARD_MODEL = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
 
 # The more text is encoded together, the more of its words are repeats.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 # How many bytes of distinct words go into one suffix array.
 INDEX_BYTES = 256 << 10
 
