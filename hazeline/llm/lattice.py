@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from typing import NamedTuple
+from collections.abc import Mapping
+from typing import NamedTuple, Protocol
 
 import numpy as np
 
-from hazeline.llm.arrays import ranges, run_starts, runs
+from hazeline.llm.arrays import ranges, run_starts
 
 # No UTF-8 text holds this byte, so no piece matches across it.
 SEPARATOR = 0xFF
 
+# Array operations pay off only for a level of at least this many edges.
+MIN_LEVEL_EDGES = 64
+
+_MAX_CHARACTER_BYTES = 4
+
 
 class Edges(NamedTuple):
     """Occurrences of pieces: `piece[i]` spans the bytes from `start[i]` up to `end[i]`."""
@@ -24,9 +29,17 @@ class Edges(NamedTuple):
         return Edges(self.start[which], self.end[which], self.piece[which])
 
 
-# Picks, of all the edges into some positions, one for each position. It is also given the piece on the
-# chosen path before each edge, or -1 where there is none, and returns the indices of its picks.
-Chooser = Callable[[Edges, np.ndarray], np.ndarray]
+class Rule(Protocol):
+    """How one of the edges into a position is chosen.
+
+    `before` is the piece on the chosen path before an edge, or -1 where there is none.
+    """
+
+    def winners(self, rivals: Edges, before: np.ndarray) -> np.ndarray:
+        """Of all the edges into some positions, the index of one for each position."""
+
+    def takes_lead(self, start: int, end: int, piece: int, before: int) -> bool:
+        """Whether an edge beats those into its position that were offered so far."""
 
 
 def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
@@ -55,6 +68,7 @@ class PieceMatcher:
         self._lengths = np.array([len(piece) for piece in ordered], np.int64)
         self._is_character = np.array([len(piece.decode()) == 1 for piece in ordered], bool)
         self._unknown = unknown
+        self.longest_edge = max(self._depth, _MAX_CHARACTER_BYTES)
 
     def edges(self, text: np.ndarray) -> Edges:
         """Every occurrence of every piece, and an edge for each character or separator that is no piece."""
@@ -75,48 +89,100 @@ class PieceMatcher:
         )
 
 
-def best_path(edges: Edges, length: int, choose: Chooser) -> Edges:
-    """Relax the edges in the order of their positions, and return those of the winning path through the text.
+class Lattice:
+    """The winning edge into each position of a text.
 
-    A position that no edge spans lies on every path. The stretches between such cuts are
-    independent, so the first position of all of them is relaxed at once, then the second, and so on.
+    A position that no edge spans, a cut, lies on every path, so the stretches between cuts are independent.
     """
-    spanning = np.bincount(edges.start + 1, minlength=length + 1) - np.bincount(edges.end, minlength=length + 1)
-    is_cut = np.cumsum(spanning) == 0
-    last_cut = np.maximum.accumulate(np.where(is_cut, np.arange(length + 1), 0))
-    depth = edges.end - last_cut[edges.start]
-    depth = depth.astype(np.min_scalar_type(depth.max(initial=0)))
-    order = np.argsort(depth, kind="stable")
-
-    piece_into = np.full(length + 1, -1, np.int32)
-    came_from = np.zeros(length + 1, np.int64)
-    for level in runs(depth[order]):
-        rivals = edges.take(order[level])
-        winners = rivals.take(choose(rivals, np.where(is_cut[rivals.start], -1, piece_into[rivals.start])))
-        piece_into[winners.end], came_from[winners.end] = winners.piece, winners.start
-
-    on_path = np.zeros(length + 1, bool)
-    at = np.flatnonzero(is_cut)[1:]
-    while len(at):
-        on_path[at] = True
-        at = came_from[at]
-        at = at[~is_cut[at]]
-    ends = np.flatnonzero(on_path)
-    return Edges(came_from[ends], ends, piece_into[ends])
-
-
-def highest_score(scores: np.ndarray, length: int) -> Chooser:
+
+    def __init__(self, length: int, rule: Rule):
+        self._rule = rule
+        self._is_cut = np.ones(length + 1, bool)
+        self._piece_into = np.full(length + 1, -1, np.int32)
+        self._came_from = np.zeros(length + 1, np.int32)
+
+    def relax(self, edges: Edges, low: int, high: int) -> None:
+        """Settle the positions above `low` and up to `high`, given all edges that reach or span them.
+
+        The first position of all stretches is relaxed at once, then the second, and so on. What is
+        then left of the few longest stretches is relaxed edge by edge.
+        """
+        width = high - low
+        opened, closed = (
+            np.bincount(np.clip(at - low, 0, width + 1), minlength=width + 2) for at in (edges.start + 1, edges.end)
+        )
+        self._is_cut[low + 1 : high + 1] = np.cumsum(opened - closed)[1:-1] == 0
+        last_cut = np.maximum.accumulate(np.where(self._is_cut[low:high], np.arange(width), 0))
+        depth_at = np.arange(1, width + 1) - last_cut
+        own = np.flatnonzero((edges.end > low) & (edges.end <= high))
+        depth = depth_at.astype(np.min_scalar_type(depth_at.max()))[edges.end[own] - low - 1]
+        order, level_sizes = own[np.argsort(depth, kind="stable")], np.bincount(depth)
+
+        n_wide = np.flatnonzero(level_sizes >= MIN_LEVEL_EDGES).max(initial=0) + 1
+        *levels, rest = np.split(order, np.cumsum(level_sizes[:n_wide]))
+        for level in filter(len, levels):
+            self._relax_together(edges.take(level))
+        self._relax_in_turn(edges.take(rest))
+
+    def path(self) -> Edges:
+        """The edges of the winning path, once all positions are settled."""
+        on_path = np.zeros(len(self._is_cut), bool)
+        at = np.flatnonzero(self._is_cut)[1:]
+        while len(at):
+            on_path[at] = True
+            at = self._came_from[at]
+            at = at[~self._is_cut[at]]
+        ends = np.flatnonzero(on_path)
+        return Edges(self._came_from[ends], ends, self._piece_into[ends])
+
+    def _relax_together(self, rivals: Edges) -> None:
+        before = np.where(self._is_cut[rivals.start], -1, self._piece_into[rivals.start])
+        winners = rivals.take(self._rule.winners(rivals, before))
+        self._piece_into[winners.end], self._came_from[winners.end] = winners.piece, winners.start
+
+    def _relax_in_turn(self, edges: Edges) -> None:
+        is_cut, piece_into, came_from = map(memoryview, (self._is_cut, self._piece_into, self._came_from))
+        for start, end, piece in zip(*map(memoryview, edges), strict=True):
+            if self._rule.takes_lead(start, end, piece, -1 if is_cut[start] else piece_into[start]):
+                piece_into[end], came_from[end] = piece, start
+
+
+def best_path(text: np.ndarray, matcher: PieceMatcher, rule: Rule, index_bytes: int) -> Edges:
+    """The edges of the winning path through a text.
+
+    It is indexed in overlapping windows of `index_bytes`, so the edges of a very long word never exist all at once.
+    """
+    lattice = Lattice(len(text), rule)
+    for low in range(0, len(text), index_bytes):
+        first, high = max(0, low - matcher.longest_edge), min(low + index_bytes, len(text))
+        edges = matcher.edges(text[first : high + matcher.longest_edge])
+        for positions in (edges.start, edges.end):
+            positions += first
+        lattice.relax(edges, low, high)
+    return lattice.path()
+
+
+class HighestScore:
     """The Viterbi rule of unigram models, for one text. The longest piece wins a tie."""
-    best = np.full(length + 1, -np.inf)
 
-    def choose(rivals: Edges, before: np.ndarray) -> np.ndarray:
-        total = np.where(before < 0, 0.0, best[rivals.start]) + scores[rivals.piece]
+    def __init__(self, scores: np.ndarray, length: int):
+        self._scores = scores
+        self._best = np.full(length + 1, -np.inf)
+        self._best_start = np.zeros(length + 1, np.int32)
+
+    def winners(self, rivals: Edges, before: np.ndarray) -> np.ndarray:
+        total = np.where(before < 0, 0.0, self._best[rivals.start]) + self._scores[rivals.piece]
         ranked = np.lexsort((rivals.start, -total, rivals.end))
         winners = ranked[run_starts(rivals.end[ranked])]
-        best[rivals.end[winners]] = total[winners]
+        self._best[rivals.end[winners]] = total[winners]
         return winners
 
-    return choose
+    def takes_lead(self, start: int, end: int, piece: int, before: int) -> bool:
+        total = (0.0 if before < 0 else self._best.item(start)) + self._scores.item(piece)
+        leads = (total, -start) > (self._best.item(end), -self._best_start.item(end))
+        if leads:
+            self._best[end], self._best_start[end] = total, start
+        return leads
 
 
 def _from_each_position(text: np.ndarray, dtype: np.dtype | str) -> np.ndarray:

@@ -9,15 +9,17 @@ therefore follow the piece that won at its start, and relaxing by that test repr
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import cached_property, lru_cache
 from itertools import pairwise
 
 import numpy as np
 
 from hazeline.llm.arrays import look_up, mix
-from hazeline.llm.lattice import Chooser, Edges
+from hazeline.llm.lattice import Edges
 
 _NEVER = np.iinfo(np.int32).max
 _MEMO_BITS = 20
+_RECENT_PAIRS = 1 << 16
 
 
 class MergeOrder:
@@ -28,9 +30,9 @@ class MergeOrder:
     """
 
     def __init__(self, pieces: Mapping[str, int], scores: Sequence[float]):
-        self._n_ids = len(scores)
+        self.n_ids = len(scores)
         priority = np.unique(-np.asarray(scores), return_inverse=True)[1].tolist()
-        states, self._first_state = [], np.zeros(self._n_ids, np.int64)
+        states, self._first_state = [], np.zeros(self.n_ids, np.int64)
         # The ids that their own text encodes to. No encoding holds any other.
         self.reachable: set[int] = set()
         for piece, piece_id in pieces.items():
@@ -48,7 +50,7 @@ class MergeOrder:
                 self.reachable.add(piece_id)
         self._next_merge, self._leftmost, self._rightmost = np.array(states, np.int32).T.copy()
         joins = sorted(
-            (pieces[piece[:cut]] * self._n_ids + pieces[piece[cut:]], priority[piece_id])
+            (pieces[piece[:cut]] * self.n_ids + pieces[piece[cut:]], priority[piece_id])
             for piece, piece_id in pieces.items()
             for cut in range(1, len(piece))
             if piece[:cut] in pieces and piece[cut:] in pieces
@@ -64,7 +66,7 @@ class MergeOrder:
         pair, a, b = np.arange(len(left)), self._first_state[left], self._first_state[right]
         while len(pair):
             in_left, in_right = self._next_merge[a], self._next_merge[b]
-            across = look_up(*self._joins, self._pair_keys(self._rightmost[a], self._leftmost[b]), _NEVER)
+            across = look_up(*self._joins, self.pair_keys(self._rightmost[a], self._leftmost[b]), _NEVER)
             # Among merges of equal priority, the leftmost goes first.
             joined = (across < in_left) & (across <= in_right)
             apart[pair[joined]] = False
@@ -72,24 +74,47 @@ class MergeOrder:
             pair, a, b = pair[goes_on], (a + (in_left <= in_right))[goes_on], (b + (in_left > in_right))[goes_on]
         return apart
 
-    def chooser(self) -> Chooser:
-        """The rule for `best_path`. It remembers its recent verdicts in a table of fixed size."""
-        memo = np.full(1 << _MEMO_BITS, -1, np.int64)
-
-        def choose(rivals: Edges, before: np.ndarray) -> np.ndarray:
-            inner = np.flatnonzero(before >= 0)
-            pairs = self._pair_keys(before[inner], rivals.piece[inner])
-            slots = (mix(pairs.view(np.uint64)) >> 64 - _MEMO_BITS).view(np.int64)
-            entries = memo[slots]
-            if len(new := np.flatnonzero(entries >> 1 != pairs)):
-                distinct, index = np.unique(pairs[new], return_inverse=True)
-                verdicts = self.stay_apart(*np.divmod(distinct, self._n_ids))
-                memo[slots[new]] = entries[new] = (distinct << 1 | verdicts)[index]
-            allowed = np.ones(len(before), bool)
-            allowed[inner] = entries & 1
-            return np.flatnonzero(allowed)
-
-        return choose
-
-    def _pair_keys(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return left.astype(np.int64) * self._n_ids + right
+    def pair_stays_apart(self, left: int, right: int) -> bool:
+        """`stay_apart` for one pair, without the cost of arrays."""
+        a, b = self._first_state.item(left), self._first_state.item(right)
+        while True:
+            in_left, in_right = self._next_merge.item(a), self._next_merge.item(b)
+            across = self._join_by_key.get(self._rightmost.item(a) * self.n_ids + self._leftmost.item(b), _NEVER)
+            if across < in_left and across <= in_right:
+                return False
+            if in_left == in_right == _NEVER:
+                return True
+            a, b = a + (in_left <= in_right), b + (in_left > in_right)
+
+    def pair_keys(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Each two ids as one number."""
+        return left.astype(np.int64) * self.n_ids + right
+
+    @cached_property
+    def _join_by_key(self) -> dict[int, int]:
+        return dict(zip(*self._joins.tolist(), strict=True))
+
+
+class FollowsMerges:
+    """The rule of BPE models for `best_path`. It remembers a bounded number of its recent verdicts."""
+
+    def __init__(self, merges: MergeOrder):
+        self._merges = merges
+        self._memo = np.full(1 << _MEMO_BITS, -1, np.int64)
+        self._stays_apart = lru_cache(_RECENT_PAIRS)(merges.pair_stays_apart)
+
+    def winners(self, rivals: Edges, before: np.ndarray) -> np.ndarray:
+        inner = np.flatnonzero(before >= 0)
+        pairs = self._merges.pair_keys(before[inner], rivals.piece[inner])
+        slots = (mix(pairs.view(np.uint64)) >> 64 - _MEMO_BITS).view(np.int64)
+        entries = self._memo[slots]
+        if len(new := np.flatnonzero(entries >> 1 != pairs)):
+            distinct, index = np.unique(pairs[new], return_inverse=True)
+            verdicts = self._merges.stay_apart(*np.divmod(distinct, self._merges.n_ids))
+            self._memo[slots[new]] = entries[new] = (distinct << 1 | verdicts)[index]
+        allowed = np.ones(len(before), bool)
+        allowed[inner] = entries & 1
+        return np.flatnonzero(allowed)
+
+    def takes_lead(self, start: int, end: int, piece: int, before: int) -> bool:
+        return before < 0 or self._stays_apart(before, piece)

@@ -22,8 +22,8 @@ from sentencepiece import sentencepiece_model_pb2 as model_format
 
 from hazeline.llm.arrays import as_binary, binary_array, bounded_slices, flat_bytes, offsets_of, ranges, run_starts
 from hazeline.llm.frames import derive
-from hazeline.llm.lattice import SEPARATOR, Edges, PieceMatcher, best_path, highest_score
-from hazeline.llm.merges import MergeOrder
+from hazeline.llm.lattice import SEPARATOR, Edges, HighestScore, PieceMatcher, best_path
+from hazeline.llm.merges import FollowsMerges, MergeOrder
 
 STANDARD_MODEL = "piece_bpe_32k.model"
 
@@ -133,12 +133,12 @@ class PieceTokenizer:
         return binary_array(data, cuts), np.searchsorted(cuts, offsets)
 
     def _encode_words(self, words: pa.LargeBinaryArray) -> pa.LargeListArray:
-        by_merges = self._merges.chooser() if self._merges else None
+        by_merges = FollowsMerges(self._merges) if self._merges else None
         encoded = [pa.array([], pa.large_list(pa.int32()))]
-        for part in bounded_slices(pc.binary_length(words).to_numpy(), INDEX_BYTES):
+        for part in bounded_slices(pc.binary_length(words).to_numpy() + 1, INDEX_BYTES):
             data, offsets = flat_bytes(words[part])
             text = np.insert(data, offsets[1:], SEPARATOR)
-            path = best_path(self._matcher.edges(text), len(text), by_merges or highest_score(self._scores, len(text)))
+            path = best_path(text, self._matcher, by_merges or HighestScore(self._scores, len(text)), INDEX_BYTES)
             starts, ids = self._spell_unknown(path.take(text[path.start] != SEPARATOR), text)
             first_tokens = np.searchsorted(starts, offsets + np.arange(len(offsets)))
             encoded.append(pa.LargeListArray.from_arrays(first_tokens, ids))
@@ -156,8 +156,8 @@ class PieceTokenizer:
 def encode_documents(docs: DataFrame, tokenizer: PieceTokenizer, keep_text: bool = True) -> DataFrame:
     """Add `token_ids`, the encoding of the whole `text`, without a shuffle.
 
-    A null text gives null and an empty one no ids. Other columns and repeated rows are passed on,
-    and an empty table gives no rows.
+    A null text gives null and an empty one no ids. A very long one is encoded whole, even if it has
+    no break between words. Other columns and repeated rows are passed on, and an empty table gives no rows.
     """
 
     def encode(texts: pa.Array) -> dict[str, pa.Array]:

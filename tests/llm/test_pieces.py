@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
-from hazeline.llm import pieces, queries
+from hazeline.llm import lattice, pieces, queries
 from hazeline.llm.pieces import STANDARD_MODEL, PieceTokenizer, decode_documents, encode_documents
 from tests.llm.support import ODD_TEXTS, documents, extra_columns_intact, prose, with_extra_columns
 from tests.support import rows
@@ -61,6 +61,34 @@ def test_other_models_encode_as_in_the_library(monkeypatch, kind, squeeze):
         assert tokenizer.decode(encoded).to_pylist() == [library.decode(ids) for ids in encoded.to_pylist()]
 
 
+@pytest.mark.parametrize("kind", ["BPE", "UNIGRAM"])
+@pytest.mark.parametrize(("index_bytes", "min_level_edges"), [(1, 1), (7, 1), (7, 10**9), (300, 1), (300, 10**9)])
+def test_neither_windows_nor_the_way_of_relaxing_change_an_encoding(monkeypatch, kind, index_bytes, min_level_edges):
+    monkeypatch.setattr(pieces, "INDEX_BYTES", index_bytes)
+    monkeypatch.setattr(lattice, "MIN_LEVEL_EDGES", min_level_edges)
+    rng = random.Random(4)
+    for _ in range(3):
+        model = small_model(kind, rng).SerializeToString()
+        texts = ["".join(rng.choices("abc" * 6 + " é\U0001f600", k=rng.randrange(120))) for _ in range(10)]
+        expected = SentencePieceProcessor(model_proto=model).encode(texts)
+        assert PieceTokenizer(model).encode(pa.array(texts)).to_pylist() == expected
+
+
+@pytest.mark.parametrize("letters", ["a", "-", " ", "acgt", "-=", "оа", "梦龘"])
+def test_a_word_longer_than_the_index_is_matched_a_window_at_a_time(monkeypatch, tokenizer, library, letters):
+    indexed, suffix_array = [], lattice.suffix_array
+
+    def measured_suffix_array(text, depth):
+        indexed.append(len(text))
+        return suffix_array(text, depth)
+
+    monkeypatch.setattr(pieces, "INDEX_BYTES", 5000)
+    monkeypatch.setattr(lattice, "suffix_array", measured_suffix_array)
+    texts = ["before", "".join(random.Random(5).choices(letters, k=30_001)), "after"]
+    assert tokenizer.encode(pa.array(texts)).to_pylist() == library.encode(texts)
+    assert max(indexed) < 5200
+
+
 def test_a_model_with_user_defined_symbols_is_refused():
     model = small_model("BPE", random.Random(2))
     model.pieces.add(piece="<sep>", type="USER_DEFINED")
