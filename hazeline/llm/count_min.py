@@ -11,9 +11,9 @@ cut into shards by key, while the documents are dealt into buckets of a few mega
 
 The texts are shuffled once. A key that occurs everywhere costs its shard one entry per bucket.
 
-Every bucket writes to every shard, so the rows get shorter as the corpus grows. Beyond about a
-terabyte, raise `bucket_bytes` with the square root of its size, to 128 MB at 100 TB. A task needs
-about 30 times a bucket's size in memory.
+Every bucket writes to every shard, so with buckets of one size the rows would multiply with the
+square of the corpus. From about 350 GB on, buckets therefore grow with its square root, to 128 MB at
+100 TB. A task needs about 30 times a bucket's size in memory. The size never changes a result.
 """
 
 from __future__ import annotations
@@ -29,8 +29,11 @@ from pyspark.sql import functions as F
 from hazeline.llm.arrays import mix, pack, runs, unpack, unpack_all
 
 # How much text a bucket holds, and how much text's keys a shard counts. Together they bound a task's memory.
-BUCKET_BYTES = 8 << 20
+MIN_BUCKET_BYTES = 8 << 20
+MAX_BUCKET_BYTES = 128 << 20
 BUCKETS_PER_SHARD = 2
+# A row from a bucket to a shard stands for at least this much text, or its framing would outweigh its keys.
+TEXT_BYTES_PER_ROW = 384
 
 DEPTH = 3
 # At this width about one in a hundred of the keys that occur once is overestimated.
@@ -69,16 +72,23 @@ def shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
     return (keys >> 32) * n_shards >> 32
 
 
+def bucket_size(corpus_bytes: int) -> int:
+    """The least bytes of text per bucket with which the rows between buckets and shards grow only as the corpus."""
+    balanced = math.isqrt(corpus_bytes * TEXT_BYTES_PER_ROW // BUCKETS_PER_SHARD)
+    return min(max(balanced, MIN_BUCKET_BYTES), MAX_BUCKET_BYTES)
+
+
 class BucketedCorpus:
     """Documents dealt into buckets by `doc_id`, for several passes over one shuffle.
 
     Every pass gets a bucket as an Arrow table in the order of `doc_id` (null last) and `text`.
+    Without `bucket_bytes`, buckets are sized by `bucket_size`.
     """
 
-    def __init__(self, docs: DataFrame, bucket_bytes: int = BUCKET_BYTES):
+    def __init__(self, docs: DataFrame, bucket_bytes: int | None = None):
         size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_OVERHEAD_BYTES)).first()[0] or 0
         cores = docs.sparkSession.sparkContext.defaultParallelism
-        n_buckets = max(4 * cores, math.ceil(size / bucket_bytes))
+        n_buckets = max(4 * cores, math.ceil(size / (bucket_bytes or bucket_size(size))))
         self.n_shards = math.ceil(n_buckets / BUCKETS_PER_SHARD)
         identity = F.coalesce("doc_id", F.xxhash64("text"))
         self._docs = docs.withColumn("bucket", F.pmod(F.xxhash64(identity), F.lit(n_buckets)))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline.llm.arrays import offsets_of, run_starts
-from hazeline.llm.count_min import BUCKET_BYTES, BucketedCorpus, read_estimates
+from hazeline.llm.count_min import BucketedCorpus, read_estimates
 from hazeline.llm.frames import arrow_schema, other_columns, store
 from hazeline.llm.signatures import prefix_signatures
 from hazeline.llm.words import Words, window_hashes
@@ -50,7 +50,7 @@ class JaccardJoin:
     """
 
     def __init__(
-        self, docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, bucket_bytes: int = BUCKET_BYTES
+        self, docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, bucket_bytes: int | None = None
     ):
         if shingle_words < 1 or not 0 < threshold <= 1:
             raise ValueError("shingles have at least one word, and the threshold lies above 0 and at most at 1")
@@ -182,7 +182,7 @@ class JaccardJoin:
 
 
 def drop_near_copies(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, bucket_bytes: int = BUCKET_BYTES
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, bucket_bytes: int | None = None
 ) -> DataFrame:
     """Keep, with all its columns, the document with the smallest `doc_id` of each component of a `JaccardJoin`.
 

@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hazeline.llm.arrays import binary_array, offsets_of, pack, run_starts, runs, segment_sums, unpack, unpack_all
-from hazeline.llm.count_min import BUCKET_BYTES, BucketedCorpus, messages, read_estimates, shard_of
+from hazeline.llm.count_min import BucketedCorpus, messages, read_estimates, shard_of
 from hazeline.llm.frames import other_columns
 from hazeline.llm.words import Words, window_hashes
 
@@ -28,7 +28,7 @@ _VERDICTS = "bucket bigint, followers binary, leaders binary, lost binary"
 _ALREADY_LOST = -1
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 50, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = 50, bucket_bytes: int | None = None) -> DataFrame:
     """Cut from each `text` all runs of `window` words that also occur in a document with a smaller `doc_id`.
 
     Every row comes back, with the shortened `text`, its former `n_words`, `n_removed`, and in
