@@ -79,8 +79,9 @@ def bucket_size(corpus_bytes: int) -> int:
 
 
 class BucketedCorpus:
-    """Documents dealt into buckets by `doc_id`, for several passes over one shuffle.
+    """Documents dealt into buckets by `doc_id` and `text`, for several passes over one shuffle.
 
+    Rows that share only one of the two, such as copies or texts under a placeholder id, are spread evenly.
     Every pass gets a bucket as an Arrow table in the order of `doc_id` (null last) and `text`.
     Without `bucket_bytes`, buckets are sized by `bucket_size`.
     """
@@ -90,8 +91,7 @@ class BucketedCorpus:
         cores = docs.sparkSession.sparkContext.defaultParallelism
         n_buckets = max(4 * cores, math.ceil(size / (bucket_bytes or bucket_size(size))))
         self.n_shards = math.ceil(n_buckets / BUCKETS_PER_SHARD)
-        identity = F.coalesce("doc_id", F.xxhash64("text"))
-        self._docs = docs.withColumn("bucket", F.pmod(F.xxhash64(identity), F.lit(n_buckets)))
+        self._docs = docs.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_buckets)))
 
     def with_answers(
         self, answers: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: object
