@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.llm.arrays import mix, pack, runs, unpack, unpack_all
+from hazeline.llm.frames import store
 
 # How much text a bucket holds, and how much text's keys a shard counts. Together they bound a task's memory.
 MIN_BUCKET_BYTES = 8 << 20
@@ -82,16 +83,27 @@ class BucketedCorpus:
     """Documents dealt into buckets by `doc_id` and `text`, for several passes over one shuffle.
 
     Rows that share only one of the two, such as copies or texts under a placeholder id, are spread evenly.
+    If the repeats of one whole row would overfill a bucket, rows are dealt by their place in the
+    input instead, and stored, so that all passes and repeated tasks see the same buckets.
+
     Every pass gets a bucket as an Arrow table in the order of `doc_id` (null last) and `text`.
     Without `bucket_bytes`, buckets are sized by `bucket_size`.
     """
 
     def __init__(self, docs: DataFrame, bucket_bytes: int | None = None):
-        size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_OVERHEAD_BYTES)).first()[0] or 0
+        identity = F.xxhash64("doc_id", "text")
+        row_bytes = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_OVERHEAD_BYTES
+        equal_rows = docs.groupBy(identity).agg(F.sum(row_bytes).alias("together"), F.max(row_bytes).alias("one"))
+        size, most_repeated = (n or 0 for n in equal_rows.selectExpr("sum(together)", "max(together - one)").first())
+        bucket_bytes = bucket_bytes or bucket_size(size)
         cores = docs.sparkSession.sparkContext.defaultParallelism
-        n_buckets = max(4 * cores, math.ceil(size / (bucket_bytes or bucket_size(size))))
+        n_buckets = max(4 * cores, math.ceil(size / bucket_bytes))
         self.n_shards = math.ceil(n_buckets / BUCKETS_PER_SHARD)
-        self._docs = docs.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_buckets)))
+        if most_repeated <= bucket_bytes:
+            self._docs = docs.withColumn("bucket", F.pmod(identity, F.lit(n_buckets)))
+        else:
+            place = F.xxhash64(F.monotonically_increasing_id())
+            self._docs = store(docs.withColumn("bucket", F.pmod(place, F.lit(n_buckets))))
 
     def with_answers(
         self, answers: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: object

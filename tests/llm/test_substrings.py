@@ -65,3 +65,9 @@ def test_all_passes_share_one_shuffle_of_the_texts(spark, small_tables, capsys):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert rows(remove_repeated_passages(documents(spark, []))) == []
+
+
+def test_repeats_of_one_row_are_cut_alike_in_whatever_buckets_they_fall(spark):
+    content = [(1, "a b c d"), *[(2, "x b c d y z w")] * 300, (3, "q y z w")]
+    found = remove_repeated_passages(documents(spark, content), window=3, bucket_bytes=2000)
+    assert sorted(rows(found.select("doc_id", "text"))) == [(1, "a b c d"), *[(2, "x y z w")] * 300, (3, "q ")]
