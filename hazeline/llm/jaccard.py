@@ -189,7 +189,8 @@ def drop_near_copies(
     Of rows that repeat a `doc_id`, the one with the first text stays. Rows without a `doc_id` all stay.
     """
     components = JaccardJoin(docs, shingle_words, threshold, bucket_bytes).components()
-    copies = components.where("doc_id <> component_id").select("doc_id")
+    # With their true size at hand, Spark drops a modest number of copies before it shuffles any text.
+    copies = store(components.where("doc_id <> component_id").select("doc_id"))
     rows = docs.select("doc_id", "text", F.struct(*other_columns(docs, "text")).alias("carried"))
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("text")))
     firsts = rows.where("doc_id IS NOT NULL").join(copies, "doc_id", "left_anti").withColumn("place", place)
