@@ -18,6 +18,8 @@ COUNTY_BUCKETS = 4096
 
 # A salted join splits at most this many keys. Any other key holds less than a 10,000th of the rows.
 MAX_SPLIT_KEYS = 10_000
+# One task makes all copies of a row, and more copies than a job has tasks would gain nothing.
+MAX_SALTS = 100_000
 
 
 class KeyFilter:
@@ -70,9 +72,10 @@ def without_keys(large: DataFrame, small: DataFrame, keys: Sequence[str]) -> Dat
 def salted_join(skewed: DataFrame, other: DataFrame, key: str, rows_per_salt: int = 10_000) -> DataFrame:
     """An inner join in which the distinct rows of a busy key in `skewed` are spread over many tasks.
 
-    Only the rows of `other` that have such a key are copied, once for each `rows_per_salt` partners.
+    Only the rows of `other` that have such a key are copied, once for each `rows_per_salt` partners
+    and at most `MAX_SALTS` times.
     """
-    salts = skewed.groupBy(key).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
+    salts = skewed.groupBy(key).agg(F.least(F.ceil(F.count("*") / rows_per_salt), F.lit(MAX_SALTS)).alias("_salts"))
     busiest = F.broadcast(salts.where("_salts > 1").orderBy(F.desc("_salts"), key).limit(MAX_SPLIT_KEYS))
     n_salts = F.coalesce("_salts", F.lit(1))
 

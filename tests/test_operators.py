@@ -92,6 +92,16 @@ def test_salted_join_spreads_a_busy_key_and_loses_nothing(spark, monkeypatch):
         assert len(set(rows(joined.where("name = 'busy'").select(F.spark_partition_id())))) > 4
 
 
+def test_a_salted_join_makes_a_bounded_number_of_copies_and_loses_nothing(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_SALTS", 2)
+    skewed = frame(spark, "id bigint, name string", enumerate(["busy"] * 200))
+    other = frame(spark, "name string, n int", [("busy", 1)])
+    with default_settings(spark, {**NO_COALESCING, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = joins.salted_join(skewed, other, "name", rows_per_salt=1)
+        assert bag(joined) == bag(skewed.join(other, "name"))
+        assert len(set(rows(joined.select(F.spark_partition_id())))) <= 2
+
+
 @pytest.mark.parametrize("chunk_edges", [50, 10**6])
 def test_components_of_a_chain_a_star_and_a_random_graph(spark, chunk_edges):
     rng = random.Random(3)
