@@ -9,7 +9,8 @@ the SentencePiece library gives, except where two unigram paths tie within its s
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Mapping
 from itertools import pairwise
 from pathlib import Path
 
@@ -36,6 +37,27 @@ BATCH_BYTES = 4 << 20
 INDEX_BYTES = 256 << 10
 
 
+class UserSymbols:
+    """A BPE model's user-defined symbols. The leftmost and longest is one token, which merges with no other."""
+
+    def __init__(self, ids: Mapping[str, int]):
+        longest_first = sorted((symbol.encode() for symbol in ids), key=len, reverse=True)
+        self._pattern = re.compile(b"|".join(map(re.escape, longest_first)))
+        self._words = pa.array(longest_first, pa.large_binary())
+        self._encodings = pa.array([[ids[symbol.decode()]] for symbol in longest_first], pa.large_list(pa.int32()))
+
+    def isolate(self, data: np.ndarray, offsets: np.ndarray, is_cut: np.ndarray) -> None:
+        """Change the cuts through the texts at `offsets` so that each symbol is a word of its own."""
+        for bounds in pairwise(offsets.tolist()):
+            for match in self._pattern.finditer(data, *bounds):
+                is_cut[match.start() : match.end()] = False
+                is_cut[match.start()] = is_cut[match.end()] = True
+
+    def override(self, words: pa.LargeBinaryArray, encodings: pa.LargeListArray) -> pa.LargeListArray:
+        """The words' `encodings`, but a single id for those that are a symbol."""
+        return pc.coalesce(self._encodings.take(pc.index_in(words, self._words)), encodings)
+
+
 class PieceTokenizer:
     """A BPE or unigram SentencePiece model, given as the bytes of its file."""
 
@@ -46,14 +68,21 @@ class PieceTokenizer:
             trainer.model_type not in (trainer.BPE, trainer.UNIGRAM)
             or trainer.treat_whitespace_as_suffix
             or model.denormalizer_spec.precompiled_charsmap
-            or any(entry.type in (kinds.USER_DEFINED, kinds.UNUSED) for entry in model.pieces)
+            or any(entry.type == kinds.UNUSED for entry in model.pieces)
         ):
-            raise ValueError("only BPE and unigram models without user-defined symbols or decoding rules are supported")
+            raise ValueError("only BPE and unigram models without unused pieces or decoding rules are supported")
 
         def ids_of(kind: int) -> dict[str, int]:
             return {entry.piece: index for index, entry in enumerate(model.pieces) if entry.type == kind}
 
-        pieces = {piece.replace(SPACE_MARK, " "): index for piece, index in ids_of(kinds.NORMAL).items()}
+        normal, user_defined = ids_of(kinds.NORMAL), ids_of(kinds.USER_DEFINED)
+        if user_defined and trainer.model_type != trainer.BPE:
+            raise ValueError("user-defined symbols are supported only in BPE models")
+        spelling = {index: piece.replace(SPACE_MARK, " ") for piece, index in (normal | user_defined).items()}
+        # A symbol with an unmarked space never matches, and no piece forms around a character that is a symbol.
+        symbols = {spelling[index]: index for symbol, index in user_defined.items() if " " not in symbol}
+        pieces = {spelling[index]: index for piece, index in normal.items() if user_defined.keys().isdisjoint(piece)}
+        self._symbols = UserSymbols(symbols) if symbols else None
         self.control_ids = ids_of(kinds.CONTROL)
         (self._unknown,) = ids_of(kinds.UNKNOWN).values()
         self._byte_ids = np.array([index for _, index in sorted(ids_of(kinds.BYTE).items())], np.int32)
@@ -69,12 +98,12 @@ class PieceTokenizer:
         self._normalizing_model = model_bytes if normalizer.precompiled_charsmap or self._squeezes_spaces else None
 
         surfaces = dict.fromkeys(range(len(model.pieces)), b"")
-        surfaces |= {index: piece.encode() for piece, index in pieces.items()}
+        surfaces |= {index: piece.encode() for index, piece in spelling.items()}
         surfaces |= {index: bytes([value]) for value, index in enumerate(self._byte_ids.tolist())}
         surfaces[self._unknown] = trainer.unk_surface.encode()
         self._surfaces = pa.array(surfaces.values(), pa.large_binary())
         self._opens_word = np.zeros(len(surfaces), bool)
-        self._opens_word[[index for piece, index in pieces.items() if piece.startswith(" ")]] = True
+        self._opens_word[[index for index, piece in spelling.items() if piece.startswith(" ")]] = True
 
     @classmethod
     def load(cls, path: str | None = None) -> PieceTokenizer:
@@ -129,6 +158,8 @@ class PieceTokenizer:
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[1:-1] = self._parts_words[data[:-1].astype(np.uint16) << 8 | data[1:]]
         is_cut[offsets] = True
+        if self._symbols:
+            self._symbols.isolate(data, offsets, is_cut)
         cuts = np.flatnonzero(is_cut)
         return binary_array(data, cuts), np.searchsorted(cuts, offsets)
 
@@ -142,7 +173,8 @@ class PieceTokenizer:
             starts, ids = self._spell_unknown(path.take(text[path.start] != SEPARATOR), text)
             first_tokens = np.searchsorted(starts, offsets + np.arange(len(offsets)))
             encoded.append(pa.LargeListArray.from_arrays(first_tokens, ids))
-        return pa.concat_arrays(encoded)
+        by_pieces = pa.concat_arrays(encoded)
+        return self._symbols.override(words, by_pieces) if self._symbols else by_pieces
 
     def _spell_unknown(self, path: Edges, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The position and id of each token. Unknown characters become their bytes if the model has them."""

@@ -89,8 +89,26 @@ def test_a_word_longer_than_the_index_is_matched_a_window_at_a_time(monkeypatch,
     assert max(indexed) < 5200
 
 
-def test_a_model_with_user_defined_symbols_is_refused():
-    model = small_model("BPE", random.Random(2))
+@pytest.mark.parametrize("squeeze", [False, True])
+@pytest.mark.parametrize("symbols", [["<sep>", "<sep>a", "p><"], ["c", "abab", "aba"], ["▁▁", "▁a", "é.", "a b"]])
+def test_user_defined_symbols_encode_as_in_the_library(symbols, squeeze):
+    rng = random.Random(6)
+    model = small_model("BPE", rng, squeeze)
+    known = {entry.piece: entry for entry in model.pieces}
+    for symbol in symbols:
+        (known.get(symbol) or model.pieces.add(piece=symbol)).type = ModelProto.SentencePiece.USER_DEFINED
+    fragments = [*"aabbc  zé", *(symbol.replace("▁", " ") for symbol in symbols)]
+    texts = ["<se", "p>", "", *("".join(rng.choices(fragments, k=rng.randrange(25))) for _ in range(300))]
+    model_bytes = model.SerializeToString()
+    tokenizer, library = PieceTokenizer(model_bytes), SentencePieceProcessor(model_proto=model_bytes)
+    encoded = tokenizer.encode(pa.array(texts))
+    assert encoded.to_pylist() == library.encode(texts)
+    assert tokenizer.decode(encoded).to_pylist() == [library.decode(ids) for ids in encoded.to_pylist()]
+    assert tokenizer.encode(pa.array([None, ""])).to_pylist() == [None, []]
+
+
+def test_a_unigram_model_with_user_defined_symbols_is_refused():
+    model = small_model("UNIGRAM", random.Random(2))
     model.pieces.add(piece="<sep>", type="USER_DEFINED")
     with pytest.raises(ValueError, match="user-defined"):
         PieceTokenizer(model.SerializeToString())
