@@ -19,7 +19,7 @@ from hazeline.llm.frames import arrow_schema, other_columns, store
 from hazeline.llm.signatures import prefix_signatures
 from hazeline.llm.words import Words, window_hashes
 from hazeline.operators.graphs import CHUNK_EDGES, connected_components
-from hazeline.operators.joins import KeyFilter
+from hazeline.operators.joins import KeyFilter, salted_join
 
 # Each pass lets this many times more documents of a signature be compared with the rest of it.
 PROBE_GROWTH = 256
@@ -27,6 +27,10 @@ PROBE_GROWTH = 256
 # A posting's shape is its size and reach, rounded to this many bits. That bounds the shapes of one signature.
 SHAPE_BITS = 8
 
+# A large group's id is copied once for this many members, which adds under half a percent of rows.
+# Spark's own splitting goes by bytes, and overlooks such members because they compress to almost nothing.
+MEMBERS_PER_SALT = 256
+
 _PROFILES = (
     "doc_id bigint, n_shingles bigint, set_digest binary, rarity double, shared array<bigint>, "
     "signatures array<bigint>, reaches array<bigint>"
@@ -102,14 +106,15 @@ class JaccardJoin:
             postings = postings.where(F.col("n_outside") > quota).select("node", "n_shingles", "signature", "reach")
             if postings.isEmpty():
                 break
-        members = _with_component(self._sets.select("node", "set_digest", "doc_id"), labels)
+        members = self._store(_with_component(self._sets.select("node", "set_digest", "doc_id"), labels))
         firsts = self._store(members.groupBy("component").agg(F.min("doc_id").alias("component_id")))
-        return self._per_document(members.join(firsts, "component").select("set_digest", "component_id"))
+        named = salted_join(members, firsts, "component", MEMBERS_PER_SALT)
+        return self._per_document(named.select("set_digest", "component_id"))
 
     def _per_document(self, per_set: DataFrame) -> DataFrame:
         """Give each document its set's id from (set_digest, id) rows. One that cannot link keeps its own."""
         sizes = self._profiles.select("set_digest", "doc_id", "n_shingles")
-        linked = sizes.where(_MAY_LINK).join(per_set, "set_digest").drop("set_digest")
+        linked = salted_join(sizes.where(_MAY_LINK), per_set, "set_digest", MEMBERS_PER_SALT).drop("set_digest")
         return linked.union(sizes.where(f"NOT ({_MAY_LINK})").select("doc_id", "n_shingles", "doc_id"))
 
     def _postings(self) -> DataFrame:

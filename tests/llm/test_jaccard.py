@@ -7,11 +7,13 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from hazeline.llm import jaccard, signatures
 from hazeline.llm.arrays import mix
 from hazeline.llm.jaccard import JaccardJoin, drop_near_copies
 from hazeline.llm.signatures import prefix_signatures
+from hazeline.runtime.settings import default_settings
 from tests.llm.support import (
     ODD_TEXTS,
     documents,
@@ -21,7 +23,7 @@ from tests.llm.support import (
     with_extra_columns,
     words_of,
 )
-from tests.support import bag, rows
+from tests.support import NO_BROADCAST, bag, rows
 
 LOWER_ASCII = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -107,6 +109,14 @@ def test_a_large_family_costs_about_one_comparison_per_member(spark, monkeypatch
     assert sum(n_compared) <= 1000
 
 
+def test_a_large_group_of_exact_copies_is_labelled_by_many_tasks(spark):
+    join = JaccardJoin(documents(spark, [(n, "the same text" if n % 3 else f"own{n}") for n in range(18_000)]))
+    with default_settings(spark, {**NO_BROADCAST, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        copies = join.representatives().withColumn("task", F.spark_partition_id()).where("representative = 1")
+        per_task = bag(copies.select("task"))
+    assert per_task.total() == 12_000 and max(per_task.values()) < 4000
+
+
 def test_the_threshold_is_inclusive_and_odd_ids_have_a_result(spark):
     words = [f"w{n}" for n in range(200)]
     content = list(enumerate(map(" ".join, [words[:100], words[:85], words[100:], words[116:]]), 1))
