@@ -18,6 +18,7 @@ from hazeline.operators.filters import complete
 from hazeline.operators.joins import KeyFilter, salted_join
 from hazeline.operators.ranking import number_rows, top_k
 from hazeline.operators.totals import means_by, merge_totals, totals_by, with_mean
+from hazeline.runtime.sizing import dealt_by, with_short_scans
 
 # Year over year, means are rounded half-up before they are subtracted, and changes before they are ranked.
 MEAN_DECIMALS = 6
@@ -45,8 +46,10 @@ def weekly_change_by_week_rule(readings: DataFrame, rules: Mapping[str, WeekRule
     """Each county's largest weekly change under several named week rules.
 
     The readings are totalled once, over the stretches of days that no rule divides. Each rule
-    then puts its own weeks together from those.
+    then puts its own weeks together from those. The readings are counted first, so that more of
+    them make more tasks and not larger ones; for Parquet files that reads no column.
     """
+    n_readings = readings.count()
     cuts = (WeekRule(first_day).start(utc_date()) for first_day in sorted({rule.first_day for rule in rules.values()}))
     stretches = totals_by(complete(readings), "county", F.greatest(F.trunc(utc_date(), "year"), *cuts).alias("day"))
     day = F.col("day")
@@ -54,9 +57,9 @@ def weekly_change_by_week_rule(readings: DataFrame, rules: Mapping[str, WeekRule
         F.struct(F.lit(name).alias("week_rule"), rule.year(day).alias("year"), rule.week(day).alias("week"))
         for name, rule in rules.items()
     )
-    labelled = stretches.repartition("county").select("*", F.inline(F.array(*weeks)))
+    labelled = dealt_by(stretches, "county", n_readings * len(rules)).select("*", F.inline(F.array(*weeks)))
     weekly = with_mean(merge_totals(labelled, "county", "week_rule", "year", "week"))
-    return largest_weekly_change(weekly, by=["county", "week_rule"]).drop("n_weeks")
+    return with_short_scans(largest_weekly_change(weekly, by=["county", "week_rule"]).drop("n_weeks"), n_readings)
 
 
 def yearly_deltas(weekly: DataFrame) -> DataFrame:
