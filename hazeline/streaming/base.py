@@ -33,6 +33,10 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = VersionedFolder(spark, path, {"stream": type(self).__name__, **parameters})
 
+    def settings(self) -> dict[str, str]:
+        """The settings that the stream starts with, where the session leaves them unset."""
+        return stream_settings(self.spark)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job, including any aggregation kept in Spark's state store."""
         return stream
@@ -50,7 +54,7 @@ class StreamJob(ABC):
         self.folder.require_same_parameters()
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._apply_once)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with _STARTING, default_settings(self.spark, stream_settings(self.spark)):
+        with _STARTING, default_settings(self.spark, self.settings()):
             return writer.option("checkpointLocation", child(self.folder.path, "_checkpoint")).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

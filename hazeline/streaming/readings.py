@@ -13,6 +13,8 @@ from hazeline.operators.joins import CountyFilter, county_bucket
 from hazeline.operators.runs import with_runs
 from hazeline.operators.totals import TOTALS_SCHEMA, merge_totals, totals_by, with_mean
 from hazeline.runtime.lineage import cached
+from hazeline.runtime.settings import TOTALS_SETTINGS
+from hazeline.runtime.sizing import dealt_by
 from hazeline.sources.stored import FoldedTable, KeyedTable, PublishedTable
 from hazeline.streaming.base import StreamJob
 
@@ -66,13 +68,17 @@ class LargestWeeklyChange(StreamJob):
             self.folder, "changes", "county string, n_weeks bigint, max_change double", ["county"]
         )
 
+    def settings(self) -> dict[str, str]:
+        """Without a state store, a batch's totals need not fit into one partition per core."""
+        return TOTALS_SETTINGS
+
     def apply(self, batch: DataFrame) -> None:
         with self.folder.new_version() as version:
             totals = totals_by(complete(batch), "county", *year_and_week(self.rule))
             arrived = self.weeks.write(version, totals.withColumn("bucket", county_bucket()))
-            stored = CountyFilter(arrived)(self.weeks.stored_rows())
+            affected = CountyFilter(arrived)(self.weeks.stored_rows()).unionByName(arrived)
             # These are weekly totals already, so one shuffle can serve both the sums and the series.
-            weeks = self.weeks.fold(stored.unionByName(arrived).repartition("county"))
+            weeks = self.weeks.fold(dealt_by(affected, "county", affected.count()))
             self.changes.write(version, changes.largest_weekly_change(with_mean(weeks)))
 
     def read(self) -> DataFrame:

@@ -11,6 +11,8 @@ from hazeline.functions.calendar import DAY_MS, WEEK_RULES
 from hazeline.runtime import sizing
 from hazeline.runtime.settings import default_settings
 from hazeline.sources.parquet import store
+from hazeline.sources.tables import stream_table
+from hazeline.streaming.readings import LargestWeeklyChange
 from tests.support import bag, frame, ms
 
 N_WEEKS = 10
@@ -56,3 +58,14 @@ def test_a_long_scan_is_divided_by_its_rows_and_no_setting_stays_changed(spark,
     assert spark.conf.getAll == before
     assert tasks.count() == n_rows
     assert largest_share(tasks) <= 2 * ROWS_PER_TASK
+
+
+@pytest.mark.parametrize("n_counties", [400, 2000])
+def test_a_stream_sizes_its_tasks_by_the_history_of_the_counties_in_a_batch(spark, monkeypatch, tmp_path, n_counties):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", ROWS_PER_TASK)
+    arrivals, job = str(tmp_path / "arrivals"), LargestWeeklyChange(spark, str(tmp_path / "output"))
+    for weeks in (range(1, N_WEEKS), range(1)):
+        frame(spark, "readings", rising_readings(n_counties, weeks)).write.mode("append").parquet(arrivals)
+        result = job.catch_up(stream_table(spark, "readings", arrivals))
+    assert largest_share(job.changes.written_after(1).select(F.input_file_name())) * N_WEEKS <= 2 * ROWS_PER_TASK
+    assert bag(result) == bag((f"C{county}", N_WEEKS, 17.0) for county in range(n_counties))
