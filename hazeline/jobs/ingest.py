@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hazeline.analyses import codes, quality
 from hazeline.functions.calendar import utc_year
 from hazeline.operators.filters import READING_COLUMNS, accepted, rejected
+from hazeline.runtime import sizing
 from hazeline.runtime.folders import child
 from hazeline.runtime.lineage import materialize
 from hazeline.runtime.settings import BATCH_SETTINGS, default_settings
@@ -80,10 +81,18 @@ def repair_county_codes(lines: DataFrame, readings: DataFrame, counties: DataFra
 
 
 def consolidate_readings(deliveries: DataFrame, lines: DataFrame, archive: DataFrame, output: str) -> DataFrame:
-    """Store one value per county and time as the table `readings`, trusting exports, then text, then the archive."""
+    """Store one value per county and time as the table `readings`, trusting exports, then text, then the archive.
+
+    Few readings share a county and time, so a task holds nearly every row that it is given, before
+    the shuffle and after it. The lines and the archive are therefore counted first, to size the tasks
+    by; for Parquet files that reads no column. The exports could only be counted by parsing them twice.
+    """
+    spark = archive.sparkSession
     origins = {
         "export": accepted(parse_exports(deliveries)),
         "line": accepted(parse_lines(lines)),
         "archive": archive,
     }
-    return publish_table(quality.consolidate(origins), output, "readings")
+    n_rows = lines.count() + archive.count()
+    with default_settings(spark, sizing.task_settings(spark, n_rows, sizing.ROWS_PER_TASK)):
+        return publish_table(quality.consolidate(origins), output, "readings")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.runtime.lineage import materialize
 from hazeline.runtime.settings import TOTALS_SETTINGS, default_settings
@@ -26,19 +26,29 @@ def dealt_by(rows: DataFrame, key: str, n_rows: int) -> DataFrame:
     return rows.repartition(max(math.ceil(n_rows / ROWS_PER_TASK), n_cores), key)
 
 
-def with_short_scans(result: DataFrame, n_rows: int) -> DataFrame:
-    """A result that starts from totals over a scan of `n_rows` rows, with no task totalling too many of them.
+def task_settings(spark: SparkSession, n_rows: int, rows_per_task: int) -> dict[str, str]:
+    """Settings that divide scans and shuffles of `n_rows` rows into tasks of about `rows_per_task`.
 
-    While one task per core is enough, `result` is returned as it is. Otherwise it is computed now
-    and stored, because Spark divides a scan by the settings that are in force when it runs.
+    There are none while one task per core is enough.
     """
-    spark, n_tasks = result.sparkSession, math.ceil(n_rows / ROWS_PER_SCAN_TASK)
+    n_tasks = math.ceil(n_rows / rows_per_task)
     if n_tasks <= spark.sparkContext.defaultParallelism:
-        return result
+        return {}
     n_shuffled = max(n_tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    counts = {
+    return TOTALS_SETTINGS | {
         "spark.sql.files.minPartitionNum": str(n_tasks),
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(n_shuffled),
     }
-    with default_settings(spark, TOTALS_SETTINGS | counts):
+
+
+def with_short_scans(result: DataFrame, n_rows: int) -> DataFrame:
+    """A result that starts from totals over a scan of `n_rows` rows, with no task totalling too many of them.
+
+    While one task per core is enough, `result` is returned as it is. Otherwise it is computed now
+    and stored, because Spark divides a scan by the settings that are in force when it runs.
+    """
+    settings = task_settings(result.sparkSession, n_rows, ROWS_PER_SCAN_TASK)
+    if not settings:
+        return result
+    with default_settings(result.sparkSession, settings):
         return materialize(result)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hazeline.analyses.changes import weekly_change_by_week_rule
 from hazeline.functions.calendar import DAY_MS, WEEK_RULES
+from hazeline.jobs.ingest import consolidate_readings
 from hazeline.runtime import sizing
 from hazeline.runtime.settings import default_settings
 from hazeline.sources.parquet import store
@@ -17,6 +18,11 @@ from tests.support import bag, frame, ms
 
 N_WEEKS = 10
 ROWS_PER_TASK = 1000
+# Spark would merge the tiny shuffle partitions of a test.
+NO_MERGING = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+}
 
 
 def rising_readings(n_counties: int, weeks: range = range(N_WEEKS)) -> list[tuple]:
@@ -69,3 +75,47 @@ def test_a_stream_sizes_its_tasks_by_the_history_of_the_counties_in_a_batch(spar
         result = job.catch_up(stream_table(spark, "readings", arrivals))
     assert largest_share(job.changes.written_after(1).select(F.input_file_name())) * N_WEEKS <= 2 * ROWS_PER_TASK
     assert bag(result) == bag((f"C{county}", N_WEEKS, 17.0) for county in range(n_counties))
+
+
+@pytest.mark.parametrize("tasks_per_core", [3, 6])
+def test_consolidation_sizes_its_tasks_by_rows_on_both_sides_of_the_shuffle(
+    spark, monkeypatch, tmp_path, output, tasks_per_core
+):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", ROWS_PER_TASK)
+    n_rows = tasks_per_core * spark.sparkContext.defaultParallelism * ROWS_PER_TASK
+    with default_settings(spark, {"spark.sql.files.maxRecordsPerFile": str(ROWS_PER_TASK)}):
+        times = store(spark.range(n_rows), str(tmp_path / "times"))
+    # Each reading's value tells which task scanned it, and its file which task wrote it.
+    archive = times.selectExpr("'A' AS county", "spark_partition_id() AS aqi", "id AS epoch_ms")
+    with default_settings(spark, NO_MERGING):
+        before = spark.conf.getAll
+        result = consolidate_readings(
+            frame(spark, "export_files", []), frame(spark, "reading_lines", []), archive, output
+        )
+        assert spark.conf.getAll == before
+    assert result.count() == n_rows
+    assert largest_share(result.select("aqi")) <= 2 * ROWS_PER_TASK
+    assert largest_share(result.select(F.input_file_name())) <= 2 * ROWS_PER_TASK
+
+
+def test_consolidation_in_small_tasks_counts_repeats_and_skips_nulls(spark, monkeypatch, output):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 1)
+    n_copies = 2 * spark.sparkContext.defaultParallelism
+    # The exports and lines, sound and broken, are made up for this test.
+    bodies = ['[{"GISJOIN": "A", "aqi": -1, "epoch_time": {"$numberLong": "1"}}, null]', "[]", "[{", None]
+    texts = ["A,5,1", "A,5,2", "A,6,2", ",7,1", "", "A,x,3"]
+    archive = [("A", 9, 1), ("A", 9, 3)] * n_copies + [(None, 1, 1), ("A", None, 1), ("A", 1, None)]
+    result = consolidate_readings(
+        frame(spark, "export_files", [(1, "f", 0, body) for body in bodies]),
+        frame(spark, "reading_lines", [(1, "f", text) for text in texts]),
+        frame(spark, "readings", archive),
+        output,
+    )
+    assert bag(result) == bag(
+        [
+            ("A", 1, -1, "export", n_copies + 2),
+            ("A", 2, 6, "line", 2),
+            ("A", 3, 9, "archive", n_copies),
+            ("", 1, 7, "line", 1),
+        ]
+    )
