readings_quality_profile: shuffle the readings once

Symptom: The profile shuffled about six times the size of the archive.
Evidence: On 0.06 GB, 12.9 million rows were shuffled to find copies (185 MB) and again to find conflicts (157 MB), since neither grouping merged much.
Fix: Gather each county's distinct readings in series of one time of day over 100 days, and count copies and conflicts from those after a single shuffle. Tasks are sized by rows, because gathering sorts them. Results are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 784 -> 779 s, shuffle 4.06 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 21 -> 6 s, peak JVM execution memory of a task 940 -> 84 MB; at 6 GB of input CPU 4169 -> 3282 s, shuffle 26.63 -> 12.27 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 3.54 GB, longest task 14 -> 5 s, peak JVM execution memory of a task 940 -> 106 MB; with hot keys, at 1 GB of input CPU 745 -> 730 s, shuffle 3.54 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.58 GB, longest task 19 -> 6 s, peak JVM execution memory of a task 940 -> 84 MB.

@@ -9,12 +9,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.defaults import MAX_DELAY_MS, SCALE_MAX
-from hazeline.functions.calendar import HOUR_MS, utc_date
+from hazeline.functions.calendar import DAY_MS, HOUR_MS, time_slot, utc_date
 from hazeline.operators.filters import READING_COLUMNS, complete, rejected
 from hazeline.operators.revisions import check_messages
+from hazeline.runtime.sizing import with_short_scans
 from hazeline.sources.exports import UNREADABLE, parse_exports
 from hazeline.sources.reading_lines import parse_lines
 
+# How many days of a county's readings the profile gathers in one row. No result depends on it.
+SERIES_DAYS = 100
+
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines that no analysis can use, unchanged, each with its `reason`."""
@@ -54,32 +58,38 @@ def audit_exports(deliveries: DataFrame) -> DataFrame:
 def quality_profile(readings: DataFrame, counties: DataFrame) -> DataFrame:
     """Per county code, null included: nulls, off-scale values, repeats, conflicts and whether it is known.
 
-    No row is skipped. A conflict is a time with two or more different values. Counting narrows
-    from distinct rows to times to counties, so neither copies nor a busy county pile up anywhere.
+    No row is skipped. A conflict is a time with two or more different values. The readings are
+    shuffled once, in series: a county's distinct values at one time of day over `SERIES_DAYS` days.
+    Copies add nothing to a series and more frequent readings make more series, so neither piles up.
+    The readings are counted first, to size the tasks by; for Parquet files that reads no column.
     """
-    aqi, timed = F.col("aqi"), F.col("epoch_ms").isNotNull()
+    # `start_ms` and `day` add up to the exact time, so all rows of one time meet in one series.
+    dated = readings.withColumn("day", time_slot(DAY_MS) % SERIES_DAYS)
+    series = dated.groupBy("county", (F.col("epoch_ms") - F.col("day") * DAY_MS).alias("start_ms")).agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(F.isnull("aqi")).alias("n_null_aqi"),
+        F.count_if(~F.col("aqi").between(0, SCALE_MAX)).alias("n_off_scale"),
+        F.sort_array(F.collect_set(F.struct("day", "aqi"))).alias("distinct_rows"),
+    )
 
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("n_rows")).otherwise(0))
 
-    distinct_rows = readings.groupBy(*READING_COLUMNS).agg(F.count("*").alias("n_rows"))
-    times = distinct_rows.groupBy("county", "epoch_ms").agg(
-        F.sum("n_rows").alias("n_rows"),
-        rows_where(aqi.isNull()).alias("n_null_aqi"),
-        rows_where(~aqi.between(0, SCALE_MAX)).alias("n_off_scale"),
-        F.sum(F.col("n_rows") - 1).alias("n_repeats"),
-        (F.count(aqi) > 1).alias("has_rivals"),
-    )
-    profile = times.groupBy("county").agg(
+    def has_greater_rival(row: Column, index: Column) -> Column:
+        return row["aqi"].isNotNull() & (row["day"] == F.get("distinct_rows", index + 1)["day"])
+
+    conflicts = F.array_distinct(F.filter("distinct_rows", has_greater_rival)["day"])
+    profile = series.groupBy("county").agg(
         F.sum("n_rows").alias("n_rows"),
         F.sum("n_null_aqi").alias("n_null_aqi"),
-        rows_where(~timed).alias("n_null_time"),
+        rows_where(F.isnull("start_ms")).alias("n_null_time"),
         F.sum("n_off_scale").alias("n_off_scale"),
-        F.sum("n_repeats").alias("n_repeats"),
-        F.count_if(timed & F.col("has_rivals")).alias("n_conflicts"),
+        F.sum(F.col("n_rows") - F.size("distinct_rows")).alias("n_repeats"),
+        F.sum(F.size(conflicts)).alias("n_conflicts"),
     )
     known = counties.select("county", F.lit(True).alias("known"))
-    return profile.join(known, "county", "left").fillna({"known": False})
+    result = profile.join(known, "county", "left").fillna({"known": False})
+    return with_short_scans(result, readings.count(), collects=True)
 
 
 def feed_delay_profile(messages: DataFrame, max_delay_ms: int = MAX_DELAY_MS) -> DataFrame:

@@ -16,6 +16,8 @@ from hazeline.runtime.settings import TOTALS_SETTINGS, default_settings
 ROWS_PER_TASK = 1_000_000
 # A task that only totals what it scans holds a row once at most, so it can take more.
 ROWS_PER_SCAN_TASK = 4_000_000
+# To collect sets or lists, Spark sorts every row together with its key, so such a task gets fewer.
+ROWS_PER_COLLECTING_TASK = 500_000
 
 
 def dealt_by(rows: DataFrame, key: str, n_rows: int) -> DataFrame:
@@ -41,13 +43,14 @@ def task_settings(spark: SparkSession, n_rows: int, rows_per_task: int) -> dict[
     }
 
 
-def with_short_scans(result: DataFrame, n_rows: int) -> DataFrame:
+def with_short_scans(result: DataFrame, n_rows: int, *, collects: bool = False) -> DataFrame:
     """A result that starts from totals over a scan of `n_rows` rows, with no task totalling too many of them.
 
     While one task per core is enough, `result` is returned as it is. Otherwise it is computed now
     and stored, because Spark divides a scan by the settings that are in force when it runs.
+    `collects` says that the totals include sets or lists.
     """
-    settings = task_settings(result.sparkSession, n_rows, ROWS_PER_SCAN_TASK)
+    settings = task_settings(result.sparkSession, n_rows, ROWS_PER_COLLECTING_TASK if collects else ROWS_PER_SCAN_TASK)
     if not settings:
         return result
     with default_settings(result.sparkSession, settings):

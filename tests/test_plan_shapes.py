@@ -35,7 +35,7 @@ SHUFFLES = {
     "county_mean_intervals": 2,
     "weekend_effect": 2,
     "state_county_rankings": 2,
-    "readings_quality_profile": 3,
+    "readings_quality_profile": 2,
 }
 
 
