@@ -1,7 +1,7 @@
 """Analyses of each county's daily series.
 
 Readings are reduced to days before anything is ordered, so a window or list never holds more
-than the calendar does.
+than the calendar does. The one exception is `daily_peaks` by month, for counties that fit in a task.
 """
 
 from __future__ import annotations
@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from hazeline.defaults import UNHEALTHY_ABOVE
 from hazeline.functions.calendar import DAY_MS, time_slot, utc_date
-from hazeline.operators.filters import complete
+from hazeline.operators.filters import complete, is_listed
 from hazeline.operators.runs import with_runs
 from hazeline.operators.totals import totals_by, with_mean
 from hazeline.runtime.lineage import materialize
+from hazeline.runtime.sizing import count_with_busy_keys, with_short_scans
 
 # The index's health bands as (name, least value, greatest value). The outer two are open-ended.
 HEALTH_BANDS = (
@@ -29,9 +30,26 @@ HEALTH_BANDS = (
 )
 
 
-def daily_peaks(readings: DataFrame) -> DataFrame:
-    """(county, day, aqi), where a day's value is its greatest reading."""
-    return complete(readings).groupBy("county", utc_date().alias("day")).agg(F.max("aqi").alias("aqi"))
+def daily_peaks(readings: DataFrame, *, by_month: bool = False, busy: Sequence[str] = ()) -> DataFrame:
+    """(county, day, aqi), where a day's value is its greatest reading.
+
+    `by_month` adds the `month` of the year and shuffles by county and month, so that grouping by
+    those needs no second shuffle. That shuffle carries each distinct value of a day. The `busy`
+    counties are reduced to their peaks before it, since theirs would pile up in twelve tasks.
+    """
+    dated = complete(readings).select("county", utc_date().alias("day"), "aqi")
+    peaks = dated.groupBy("county", "day").agg(F.max("aqi").alias("aqi"))
+    if not by_month:
+        return peaks
+    candidates = dated.where(~is_listed(busy)).unionByName(peaks.where(is_listed(busy)))
+    months = candidates.groupBy("county", F.month("day").alias("month")).agg(
+        F.sort_array(F.collect_set(F.struct("day", "aqi"))).alias("values")
+    )
+
+    def is_last_of_day(value: Column, index: Column) -> Column:
+        return ~value["day"].eqNullSafe(F.get("values", index + 1)["day"])
+
+    return months.select("county", "month", F.inline(F.filter("values", is_last_of_day)))
 
 
 def annual_county_summary(readings: DataFrame) -> DataFrame:
@@ -129,13 +147,13 @@ def seasonal_anomalies(readings: DataFrame, min_baseline: int = 20, threshold: f
 
     A baseline is the sums over all years minus the day's own year, so no day is paired with
     another. The sums are exact integers, so a baseline of equal values has a spread of exactly 0
-    and, like one with fewer than `min_baseline` days, reports nothing.
+    and, like one with fewer than `min_baseline` days, reports nothing. A first pass over the
+    county codes sizes the tasks and finds the busy counties.
     """
+    n_readings, busy = count_with_busy_keys(readings, "county")
     aqi = F.col("aqi").cast("bigint")
     months = (
-        daily_peaks(readings)
-        .withColumn("month", F.month("day"))
-        .repartition("county", "month")
+        daily_peaks(readings, by_month=True, busy=busy)
         .groupBy("county", "month", F.year("day"))
         .agg(
             F.count("*").alias("n"),
@@ -154,11 +172,12 @@ def seasonal_anomalies(readings: DataFrame, min_baseline: int = 20, threshold: f
         (total / n).alias("baseline_aqi"),
         F.sqrt(spread / (n * (n - 1))).alias("baseline_sd"),
     )
-    return (
+    anomalies = (
         baselines.select("county", F.inline("days"), "baseline_aqi", "baseline_sd")
         .withColumn("score", (F.col("aqi") - F.col("baseline_aqi")) / F.col("baseline_sd"))
         .where(F.abs("score") > threshold)
     )
+    return with_short_scans(anomalies, n_readings, collects=True)
 
 
 def _peak_day() -> Column:

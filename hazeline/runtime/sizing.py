@@ -19,6 +19,17 @@ ROWS_PER_SCAN_TASK = 4_000_000
 # To collect sets or lists, Spark sorts every row together with its key, so such a task gets fewer.
 ROWS_PER_COLLECTING_TASK = 500_000
 
+MAX_BUSY_KEYS = 1000
+
+
+def count_with_busy_keys(rows: DataFrame, key: str) -> tuple[int, list]:
+    """The number of rows, and the non-null values of `key` that have more rows than a collecting task should get.
+
+    Those come from a sketch of fixed size, so they may decide a plan but never a result.
+    """
+    n_rows, commonest = rows.selectExpr("count(*)", f"approx_top_k({key}, {MAX_BUSY_KEYS}, {MAX_BUSY_KEYS})").first()
+    return n_rows, [value for value, count in commonest if value is not None and count > ROWS_PER_COLLECTING_TASK]
+
 
 def dealt_by(rows: DataFrame, key: str, n_rows: int) -> DataFrame:
     """Repartition by a key, into enough tasks for following steps that hold up to `n_rows` rows in all."""

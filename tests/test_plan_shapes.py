@@ -29,7 +29,7 @@ SHUFFLES = {
     "annual_county_summary": 2,
     "unhealthy_streaks": 2,
     "rolling_means": 2,
-    "seasonal_anomalies": 2,
+    "seasonal_anomalies": 1,
     "filled_weekly_series": 2,
     "county_trends": 2,
     "county_mean_intervals": 2,
